@@ -1,0 +1,21 @@
+"""Building CASE expressions from tables of alternatives."""
+
+from collections.abc import Iterable, Mapping
+from typing import Any
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def first_that_applies(cases: Iterable[tuple[Column, Any]], default: Any = None) -> Column:
+    """The value of the first (condition, value) pair whose condition holds."""
+    chosen = None
+    for condition, value in cases:
+        chosen = F.when(condition, value) if chosen is None else chosen.when(condition, value)
+    return F.lit(default) if chosen is None else chosen.otherwise(default)
+
+
+def switch(subject: Column | str, values: Mapping[Any, Any], default: Any = None) -> Column:
+    """The value that `values` holds for the subject."""
+    subject = F.col(subject) if isinstance(subject, str) else subject
+    return first_that_applies(((subject == key, value) for key, value in values.items()), default)
