@@ -29,11 +29,15 @@ class MatrixLayout(WorkbookLayout):
     `numbered_by`, they run from the lowest to the highest number that it has for the file's mask.
     """
 
+    code_column: ClassVar[int]
     first_column: ClassVar[int] = 0
     numbered_by: ClassVar[str | None] = None
     faults = ("date",)
     hand_typed_codes = True
 
+    def is_needed(self) -> Column:
+        return F.col("col_no").isin(self.code_column, *self.columns)
+
     def is_price_column(self) -> Column:
         """Whether column `col_no` can hold prices."""
         if self.numbered_by:
@@ -66,7 +70,8 @@ class MatrixLayout(WorkbookLayout):
             is_price=in_body & by_layout(lambda layout: layout.is_price_column()),
             is_needed=in_body & by_layout(lambda layout: layout.is_needed()),
         )
-        return listings.where(by_layout(lambda layout: layout.is_listing()))
+        code = cell(by_layout(lambda layout: layout.code_column)).text
+        return listings.where(by_layout(lambda layout: layout.is_listing())).withColumn("code", code)
 
 
 def column_number() -> Column:
@@ -78,12 +83,11 @@ class Iafivemin(MatrixLayout):
     """The lowest prices per region: a sheet per region, a list per column, a date in the banner."""
 
     name = "iafivemin"
-    first_row, columns, numbered_by = 7, (0,), "id2"
+    first_row, code_column, numbered_by = 7, 0, "id2"
 
     def fields(self) -> dict[str, Column]:
         created = text_after(heading(0, 0).text, "создан", skip=1)
         return {
-            "code": cell(0).text,
             "id1": F.col("sheet"),
             "id2": column_number(),
             "dateprice": parse_date(created, DAY_FIRST_WITH_TIME),
@@ -94,17 +98,16 @@ class Iametr(MatrixLayout):
     """Price and quantity columns in turn, each pair below its seller and time of measurement."""
 
     name = "iametr"
-    first_row, first_column, columns = 3, 11, (0,)
+    first_row, code_column, first_column = 3, 0, 11
 
     def is_price_column(self) -> Column:
         return super().is_price_column() & (F.col("col_no") % 2 == self.first_column % 2)
 
     def is_listing(self) -> Column:
-        return cell(0).kind == "text"
+        return cell(self.code_column).kind == "text"
 
     def fields(self) -> dict[str, Column]:
         return {
-            "code": cell(0).text,
             "id1": heading(0).text,
             "id2": F.col("sheet"),
             "dateprice": parse_date(heading(1).text, DAY_FIRST_WITH_TIME),
@@ -115,14 +118,13 @@ class Pharmmarket(MatrixLayout):
     """A seller and a date above each column."""
 
     name = "pharmmarket"
-    first_row, first_column, columns = 6, 6, (2,)
+    first_row, code_column, first_column = 6, 2, 6
 
     def is_listing(self) -> Column:
-        return cell(2).exists
+        return cell(self.code_column).exists
 
     def fields(self) -> dict[str, Column]:
         return {
-            "code": cell(2).text,
             "id1": heading(3).text,
             "dateprice": parse_date(heading(4).text, DAY_FIRST),
         }
@@ -132,28 +134,27 @@ class Top1000(MatrixLayout):
     """Best sellers, where one row may stand for several of our codes."""
 
     name = "top1000"
-    first_row, columns, numbered_by = 7, (14,), "id1"
+    first_row, code_column, numbered_by = 7, 14, "id1"
     code_separator = ";"
 
     def is_listing(self) -> Column:
-        return cell(14).exists
+        return cell(self.code_column).exists
 
     def fields(self) -> dict[str, Column]:
-        return {"code": cell(14).text, "id1": column_number(), "dateprice": heading(3, 2).serial_date}
+        return {"id1": column_number(), "dateprice": heading(3, 2).serial_date}
 
 
 class Farmnet(MatrixLayout):
     """A platform's matrix, keyed by its product number. Our code beside it only teaches links."""
 
     name = "farmnet"
-    first_row, first_column, columns = 1, 4, (0, 1)
+    first_row, code_column, first_column, columns = 1, 1, 4, (0,)
     faults = ("key",)
 
     def fields(self) -> dict[str, Column]:
         return {
             "product_id": integer_key(cell(0).text),
             "producer_id": F.lit(""),
-            "code": cell(1).text,
             "id1": heading(0).text,
             "wanted": parse_number(F.col("price_text")) > 0,
         }
@@ -172,7 +173,7 @@ class Fefivemin(MatrixLayout):
     """
 
     name = "fefivemin"
-    first_row, columns = 5, (0, 1, 2)
+    first_row, name_column, code_column, maker_column = 5, 0, 1, 2
     faults = ("date", "banner")
     code_separator = ","
     hand_typed_codes = False
@@ -185,12 +186,12 @@ class Fefivemin(MatrixLayout):
         return heading(4).text.contains("Мин цена")
 
     def fields(self) -> dict[str, Column]:
-        codes = cell(1)
+        codes = cell(self.code_column)
         is_number = (codes.kind == "number") & F.isnotnull(parse_price(codes.text))
         return {
-            "product_id": strip(cell(0).text),
+            "product_id": strip(cell(self.name_column).text),
             "code": F.when(is_number, fit_code(integer_key(codes.text))).otherwise(codes.text),
-            "producer_id": strip(cell(2).text),
+            "producer_id": strip(cell(self.maker_column).text),
             "id1": strip(piece(heading(3, 0).text, ":", 2)),
             "id2": strip(cell(F.try_add("col_no", F.lit(1))).text),
             "dateprice": parse_date(piece(heading(0, 0).text, " ", 3), DAY_FIRST),

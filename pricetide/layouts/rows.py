@@ -23,7 +23,7 @@ class WorkbookLayout(Layout):
     """Sheets whose data starts at `first_row`. `fields` may read the cells in `columns`."""
 
     first_row: ClassVar[int]
-    columns: ClassVar[tuple[int, ...]]
+    columns: ClassVar[tuple[int, ...]] = ()
 
     def is_needed(self) -> Column:
         """Whether `fields` reads the cells in column `col_no`."""

@@ -1,5 +1,6 @@
 """Matching offers to the catalog: price lists, competitors and in-house products."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -40,9 +41,9 @@ def costed_goods(
     return costed.withColumns(price_bounds(F.col("svss"), tiers))
 
 
-def has_layout(name: str) -> Column:
-    """Whether a catalog row names the layout, in any case."""
-    return F.col("layout").rlike(rf"(?i)\A\Q{name}\E\z")
+def has_layout(*names: str) -> Column:
+    """Whether a catalog row names one of the layouts, in any case."""
+    return F.col("layout").rlike(rf"(?i)\A(?:{'|'.join(map(re.escape, names))})\z")
 
 
 def sellers(feed_formats: DataFrame, price_lists: DataFrame) -> DataFrame:
@@ -76,6 +77,12 @@ def with_competitors(offers: DataFrame, feed_formats: DataFrame, price_lists: Da
     return _join_loosely(offers, sellers(feed_formats, price_lists), "idrival")
 
 
+def with_list_competitor(rows: DataFrame, price_lists: DataFrame) -> DataFrame:
+    """Add the `idrival` of each row's `kodpost`; rows of lists without a competitor go."""
+    owned = price_lists.where(F.isnotnull("idrival")).select("kodpost", "idrival")
+    return join_catalog(rows, owned, ["kodpost"])
+
+
 def with_goods(offers: DataFrame, candidates: DataFrame, how: str = "inner") -> DataFrame:
     """Join each offer to the goods among `candidates` with its code, padded if it is short."""
     padded = offers.withColumn("good_code", pad_code("code"))

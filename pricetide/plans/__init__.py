@@ -1,5 +1,6 @@
 """Batch jobs.
 
-Each job takes a Spark session and the folder of the input tables, and returns a DataFrame. Jobs
-that write also take the keyword arguments of `pricetide.plans.run.Run.open`.
+Each job takes a Spark session and a source, which is the folder of the input tables or a `Tables`
+object, and returns a DataFrame. Jobs that write also take the keyword arguments of
+`pricetide.plans.run.Run.open`.
 """

@@ -7,14 +7,15 @@ from pricetide.functions.dates import utc_clock
 from pricetide.operators.routing import PROCESSED
 from pricetide.plans.loading import route
 from pricetide.plans.run import Run
+from pricetide.sources.tables import Source
 
 
-def archive_processed_files(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def archive_processed_files(spark: SparkSession, source: Source, **options) -> DataFrame:
     """Copy mappings and feeds into the archive table, by day, unless they are in it already.
 
     Returns for every inbox file whether it is `archived`, and under which `archive_path`.
     """
-    run = Run.open(spark, data_dir, **options)
+    run = Run.open(spark, source, **options)
     archive = run.store.archive
     due = route(run.tables).where(F.col("status").isin(*PROCESSED))
     archive.append(

@@ -19,63 +19,63 @@ from pricetide.plans.loading import Inbox, route
 from pricetide.plans.run import Run
 from pricetide.settings import SiteSettings
 from pricetide.sources import xls, xlsx
-from pricetide.sources.tables import Tables
+from pricetide.sources.tables import Source, Tables
 from pricetide.sources.workbooks import decode_workbooks, has_signature
 
 logger = logging.getLogger(__name__)
 
 
-def route_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_inbox(spark: SparkSession, source: Source) -> DataFrame:
     """Tell for each file whether it is a code mapping, a feed of some layout, or left alone."""
-    return route(Tables.read(spark, data_dir)).select("file_id", "status", "idrival", "mask", "layout")
+    return route(Tables.open(spark, source)).select("file_id", "status", "idrival", "mask", "layout")
 
 
-def scan_header_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_header_csv(spark: SparkSession, source: Source) -> DataFrame:
     """Read the quoted CSV deliveries into one set of text columns, whatever their headers."""
-    records = _records(spark, data_dir, [Iacsv])
+    records = _records(spark, source, [Iacsv])
     return records.selectExpr("file_id", "row_no as record_no", *Iacsv.csv.columns)
 
 
-def scan_positional_text(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_positional_text(spark: SparkSession, source: Source) -> DataFrame:
     """Read the unquoted text deliveries into numbered lines of fields."""
-    lines = _records(spark, data_dir, POSITIONAL_LAYOUTS)
+    lines = _records(spark, source, POSITIONAL_LAYOUTS)
     return lines.selectExpr("file_id", "row_no as line_no", "layout", "fields")
 
 
-def decode_dbf_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def decode_dbf_records(spark: SparkSession, source: Source) -> DataFrame:
     """Read the DBF deliveries into typed records."""
     columns = dict.fromkeys(name for layout in DBF_LAYOUTS for name in layout.dbf.columns)
-    records = _records(spark, data_dir, DBF_LAYOUTS)
+    records = _records(spark, source, DBF_LAYOUTS)
     return records.selectExpr("file_id", "row_no as record_no", "layout", *columns)
 
 
-def decode_xls_cells(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def decode_xls_cells(spark: SparkSession, source: Source, **options) -> DataFrame:
     """Decode every XLS workbook, whatever its name, into typed cells; report damaged ones."""
-    return _decode_cells(Run.open(spark, data_dir, **options), "xls", xls.SIGNATURE)
+    return _decode_cells(Run.open(spark, source, **options), "xls", xls.SIGNATURE)
 
 
-def decode_xlsx_cells(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def decode_xlsx_cells(spark: SparkSession, source: Source, **options) -> DataFrame:
     """Decode every XLSX workbook, whatever its name, into typed cells; report other archives."""
-    return _decode_cells(Run.open(spark, data_dir, **options), "xlsx", xlsx.SIGNATURE)
+    return _decode_cells(Run.open(spark, source, **options), "xlsx", xlsx.SIGNATURE)
 
 
-def quarantine_text_rows(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def quarantine_text_rows(spark: SparkSession, source: Source, **options) -> DataFrame:
     """Set aside the unreadable text and DBF records. Record 0 stands for a whole file."""
-    rejects = _quarantine(Run.open(spark, data_dir, **options), RECORD_LAYOUTS)
+    rejects = _quarantine(Run.open(spark, source, **options), RECORD_LAYOUTS)
     return rejects.selectExpr("file_id", "row_no as record_no", "layout", "reason")
 
 
-def quarantine_sheet_rows(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def quarantine_sheet_rows(spark: SparkSession, source: Source, **options) -> DataFrame:
     """Set aside the sheet rows that lose an offer to an unreadable price, date, banner or key."""
-    rejects = _quarantine(Run.open(spark, data_dir, **options), WORKBOOK_LAYOUTS)
+    rejects = _quarantine(Run.open(spark, source, **options), WORKBOOK_LAYOUTS)
     return rejects.select("file_id", "sheet", "row_no", "layout", "reason")
 
 
 def best_listing(
-    spark: SparkSession, data_dir: str, settings: SiteSettings = SiteSettings()
+    spark: SparkSession, source: Source, settings: SiteSettings = SiteSettings()
 ) -> DataFrame:
     """Per marketplace file, known seller and item, the regular lot that is easiest to order."""
-    tables = Tables.read(spark, data_dir)
+    tables = Tables.open(spark, source)
     listings = Inbox(tables, [SklitClient], settings).listings()
     known = SklitClient(settings).known_listings(listings, tables.feed_formats)
     return easiest_to_order(known, ["file_id", "id1", *PLATFORM_KEY, "extcode"]).selectExpr(
@@ -89,8 +89,8 @@ def best_listing(
     )
 
 
-def _records(spark: SparkSession, data_dir: str, layouts) -> DataFrame:
-    return Inbox(Tables.read(spark, data_dir), layouts).records().where(~F.col("unreadable"))
+def _records(spark: SparkSession, source: Source, layouts) -> DataFrame:
+    return Inbox(Tables.open(spark, source), layouts).records().where(~F.col("unreadable"))
 
 
 def _decode_cells(run: Run, label: str, signature: bytes) -> DataFrame:

@@ -12,6 +12,7 @@ from pricetide.layouts.base import Layout
 from pricetide.plans.loading import Inbox, stage_offers
 from pricetide.plans.run import Run
 from pricetide.schemas import OFFER
+from pricetide.sources.tables import Source
 
 _RECORD = ["file_id", "row_no as record_no"]
 _LINE = ["file_id", "row_no as line_no"]
@@ -24,121 +25,121 @@ _BY_TWO_IDS = ["code", "price", "id1", "id2", "mask", "dateprice"]
 _WITH_EXTCODE = ["code", "price", "id1", "mask", "extcode", "dateprice"]
 
 
-def load_feed(spark: SparkSession, data_dir: str, layout: type[Layout], **options) -> DataFrame:
+def load_feed(spark: SparkSession, source: Source, layout: type[Layout], **options) -> DataFrame:
     """Load the files that are routed to any one layout, and return all columns of their offers."""
-    run = Run.open(spark, data_dir, **options)
+    run = Run.open(spark, source, **options)
     return stage_offers(run, Inbox(run.tables, [layout], run.settings))
 
 
-def feed_iacsv(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def feed_iacsv(spark: SparkSession, source: Source, **options) -> DataFrame:
     """Load header CSV exports with levels and stock, without their lines of low value."""
-    offers = load_feed(spark, data_dir, layouts.Iacsv, **options)
+    offers = load_feed(spark, source, layouts.Iacsv, **options)
     return offers.selectExpr(*_RECORD, *OFFER)
 
 
-def feed_eprica(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def feed_eprica(spark: SparkSession, source: Source, **options) -> DataFrame:
     """Load two-column text lists, resolving the competitor's codes."""
-    offers = load_feed(spark, data_dir, layouts.Eprica, **options)
+    offers = load_feed(spark, source, layouts.Eprica, **options)
     return offers.selectExpr(*_LINE, *_BY_MASK)
 
 
-def feed_mapteka(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def feed_mapteka(spark: SparkSession, source: Source, **options) -> DataFrame:
     """Load folders of per-branch text files, resolving the competitor's codes."""
-    offers = load_feed(spark, data_dir, layouts.Mapteka, **options)
+    offers = load_feed(spark, source, layouts.Mapteka, **options)
     return offers.selectExpr(*_LINE, *_BY_SELLER)
 
 
-def feed_april_krdcsv(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def feed_april_krdcsv(spark: SparkSession, source: Source, **options) -> DataFrame:
     """Load UTF-8 text lists with our code and a date on each line."""
-    offers = load_feed(spark, data_dir, layouts.AprilKrdCsv, **options)
+    offers = load_feed(spark, source, layouts.AprilKrdCsv, **options)
     return offers.selectExpr(*_LINE, *_BY_SELLER)
 
 
-def feed_sklit_client(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def feed_sklit_client(spark: SparkSession, source: Source, **options) -> DataFrame:
     """Load marketplace DBF files, keeping each seller's easiest lot of a product to order."""
-    offers = load_feed(spark, data_dir, layouts.SklitClient, **options)
+    offers = load_feed(spark, source, layouts.SklitClient, **options)
     return offers.selectExpr("file_id", *_WITH_EXTCODE)
 
 
-def feed_unico(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def feed_unico(spark: SparkSession, source: Source, **options) -> DataFrame:
     """Load CP866 DBF lists, looking up the product where a record has no code of ours."""
-    offers = load_feed(spark, data_dir, layouts.Unico, **options)
+    offers = load_feed(spark, source, layouts.Unico, **options)
     return offers.selectExpr(*_RECORD, *_WITH_EXTCODE)
 
 
-def feed_iaprotek(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def feed_iaprotek(spark: SparkSession, source: Source, **options) -> DataFrame:
     """Load workbooks with a regional price list on each sheet."""
-    offers = load_feed(spark, data_dir, layouts.Iaprotek, **options)
+    offers = load_feed(spark, source, layouts.Iaprotek, **options)
     return offers.selectExpr(*_ROW, *_BY_SELLER)
 
 
-def feed_katrenvrn(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def feed_katrenvrn(spark: SparkSession, source: Source, **options) -> DataFrame:
     """Load workbooks with our code, a price and a seller on each row."""
-    offers = load_feed(spark, data_dir, layouts.Katrenvrn, **options)
+    offers = load_feed(spark, source, layouts.Katrenvrn, **options)
     return offers.selectExpr(*_ROW, *_BY_SELLER)
 
 
-def feed_april_krd(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def feed_april_krd(spark: SparkSession, source: Source, **options) -> DataFrame:
     """Load workbooks in which each row has its own serial date."""
-    offers = load_feed(spark, data_dir, layouts.AprilKrd, **options)
+    offers = load_feed(spark, source, layouts.AprilKrd, **options)
     return offers.selectExpr(*_ROW, *_BY_SELLER)
 
 
-def feed_april(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def feed_april(spark: SparkSession, source: Source, **options) -> DataFrame:
     """Load workbooks of barcodes, resolving each to its product."""
-    offers = load_feed(spark, data_dir, layouts.April, **options)
+    offers = load_feed(spark, source, layouts.April, **options)
     return offers.selectExpr(*_ROW, *_BY_SELLER)
 
 
-def feed_yugfarm(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def feed_yugfarm(spark: SparkSession, source: Source, **options) -> DataFrame:
     """Load one competitor's workbooks, resolving its codes."""
-    offers = load_feed(spark, data_dir, layouts.Yugfarm, **options)
+    offers = load_feed(spark, source, layouts.Yugfarm, **options)
     return offers.selectExpr(*_ROW, *_BY_MASK)
 
 
-def feed_manuscript(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def feed_manuscript(spark: SparkSession, source: Source, **options) -> DataFrame:
     """Load workbooks of suffixed competitor codes into every price list of their mask."""
-    offers = load_feed(spark, data_dir, layouts.Manuscript, **options)
+    offers = load_feed(spark, source, layouts.Manuscript, **options)
     return offers.selectExpr(*_ROW, *_BY_SELLER)
 
 
-def feed_medlineklg(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def feed_medlineklg(spark: SparkSession, source: Source, **options) -> DataFrame:
     """Load marketplace workbooks, resolving other sellers' rows with the help of our own."""
-    offers = load_feed(spark, data_dir, layouts.Medlineklg, **options)
+    offers = load_feed(spark, source, layouts.Medlineklg, **options)
     return offers.selectExpr("file_id", *_BY_SELLER)
 
 
-def feed_iafivemin(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def feed_iafivemin(spark: SparkSession, source: Source, **options) -> DataFrame:
     """Load matrices whose price columns the catalog names and whose banner has the date."""
-    offers = load_feed(spark, data_dir, layouts.Iafivemin, **options)
+    offers = load_feed(spark, source, layouts.Iafivemin, **options)
     return offers.selectExpr(*_CELL, *_BY_TWO_IDS)
 
 
-def feed_iametr(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def feed_iametr(spark: SparkSession, source: Source, **options) -> DataFrame:
     """Load matrices in which price and quantity columns take turns."""
-    offers = load_feed(spark, data_dir, layouts.Iametr, **options)
+    offers = load_feed(spark, source, layouts.Iametr, **options)
     return offers.selectExpr(*_CELL, *_BY_TWO_IDS)
 
 
-def feed_pharmmarket(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def feed_pharmmarket(spark: SparkSession, source: Source, **options) -> DataFrame:
     """Load matrices with a seller and a date above each column."""
-    offers = load_feed(spark, data_dir, layouts.Pharmmarket, **options)
+    offers = load_feed(spark, source, layouts.Pharmmarket, **options)
     return offers.selectExpr(*_CELL, *_BY_SELLER)
 
 
-def feed_top1000(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def feed_top1000(spark: SparkSession, source: Source, **options) -> DataFrame:
     """Load best-seller matrices, with an offer for each code that a row lists."""
-    offers = load_feed(spark, data_dir, layouts.Top1000, **options)
+    offers = load_feed(spark, source, layouts.Top1000, **options)
     return offers.selectExpr(*_CELL, *_BY_SELLER)
 
 
-def feed_farmnet(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def feed_farmnet(spark: SparkSession, source: Source, **options) -> DataFrame:
     """Load a platform's matrices, resolving its product numbers."""
-    offers = load_feed(spark, data_dir, layouts.Farmnet, **options)
+    offers = load_feed(spark, source, layouts.Farmnet, **options)
     return offers.selectExpr(*_CELL, *_BY_SELLER)
 
 
-def feed_fefivemin(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def feed_fefivemin(spark: SparkSession, source: Source, **options) -> DataFrame:
     """Load market reviews, resolving product names and makers."""
-    offers = load_feed(spark, data_dir, layouts.Fefivemin, **options)
+    offers = load_feed(spark, source, layouts.Fefivemin, **options)
     return offers.selectExpr(*_CELL, *_BY_TWO_IDS)

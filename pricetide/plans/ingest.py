@@ -10,23 +10,24 @@ from pricetide.layouts.base import Layout
 from pricetide.plans.loading import Inbox, stage_offers
 from pricetide.plans.run import Run
 from pricetide.schemas import OFFER, PROCESSED_FILE, TABLES, no_rows
+from pricetide.sources.tables import Source
 
 
 def ingest_mixed_feeds(
-    spark: SparkSession, data_dir: str, layouts: Sequence[type[Layout]] = ALL_LAYOUTS, **options
+    spark: SparkSession, source: Source, layouts: Sequence[type[Layout]] = ALL_LAYOUTS, **options
 ) -> DataFrame:
     """Load every file by its layout, using the links that the whole inbox teaches.
 
     Writes the quarantine, both link tables and staging, and returns the staged offers.
     """
-    run = Run.open(spark, data_dir, **options)
+    run = Run.open(spark, source, **options)
     offers = stage_offers(run, Inbox(run.tables, layouts, run.settings), open_workbooks=True)
     return offers.select("file_id", *OFFER)
 
 
-def ingest_raw_workbooks(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def ingest_raw_workbooks(spark: SparkSession, source: Source, **options) -> DataFrame:
     """Load the workbooks that were delivered as XLS or XLSX bytes, without `sheet_cells`."""
-    run = Run.open(spark, data_dir, **options)
+    run = Run.open(spark, source, **options)
     tables = run.tables.replace(
         inbox_files=run.tables.inbox_files.where(F.isnotnull("content")),
         sheet_cells=no_rows(spark, TABLES["sheet_cells"]),
@@ -36,9 +37,9 @@ def ingest_raw_workbooks(spark: SparkSession, data_dir: str, **options) -> DataF
     return offers.select("file_id", "layout", "code", "price", "id1", "id2", "mask", "dateprice")
 
 
-def file_load_counts(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def file_load_counts(spark: SparkSession, source: Source, **options) -> DataFrame:
     """Load the inbox and tell how many offers each file staged, be it none."""
-    run = Run.open(spark, data_dir, **options)
+    run = Run.open(spark, source, **options)
     inbox = Inbox(run.tables, settings=run.settings)
     return offers_per_file(inbox.routed, stage_offers(run, inbox, open_workbooks=True))
 

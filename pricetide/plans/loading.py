@@ -95,6 +95,10 @@ class Inbox:
             for scan, layouts in self._by_format().items()
         )
 
+    def save_listings(self, scratch: Folder) -> DataFrame:
+        """The same, decoded once and sorted so that a step skips the pages of other layouts."""
+        return scratch.save(self.listings().sortWithinPartitions("layout"), "listings")
+
     def rejects(self, listings: DataFrame) -> DataFrame:
         """The unreadable files and rows, each once, with its `reason`."""
         rows = conform(listings.where(F.isnotnull("reason")), REJECT).distinct()
@@ -149,7 +153,7 @@ def stage_offers(run: Run, inbox: Inbox, open_workbooks: bool = False) -> DataFr
     with scratch_folder(run.spark) as scratch:
         if open_workbooks:
             inbox.open_workbooks(scratch)
-        listings = scratch.save(inbox.listings().sortWithinPartitions("layout"), "listings")
+        listings = inbox.save_listings(scratch)
 
         def quarantine() -> None:
             store.quarantine.add(run.id, inbox.rejects(listings))

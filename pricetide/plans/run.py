@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 from pyspark.sql import SparkSession
 
 from pricetide.settings import SiteSettings
-from pricetide.sources.tables import Tables
+from pricetide.sources.tables import Source, Tables
 from pricetide.stores.folder import Folder
 from pricetide.stores.site import SiteStore
 from pricetide.stores.tables import WriteId
@@ -33,13 +33,13 @@ class Run:
     def open(
         cls,
         spark: SparkSession,
-        data_dir: str,
+        source: Source,
         *,
         output_dir: str | None = None,
         settings: SiteSettings = SiteSettings(),
         run_at: datetime = DEFAULT_RUN_AT,
     ) -> "Run":
-        """A run over the tables in `data_dir`.
+        """A run over the tables in `source`.
 
         Args:
             output_dir: Where the site's tables are kept. Without it, the run starts from the input
@@ -49,7 +49,7 @@ class Run:
                 is a retry, and writes only what that one has not.
         """
         folder = Folder.for_output(spark, output_dir)
-        return cls(Tables.read(spark, data_dir), folder, settings, run_at)
+        return cls(Tables.open(spark, source), folder, settings, run_at)
 
     @property
     def spark(self) -> SparkSession:

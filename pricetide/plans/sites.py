@@ -20,6 +20,7 @@ from pricetide.plans.publishing import PUBLISHERS, Publisher, publish
 from pricetide.plans.run import Run
 from pricetide.session import attempt_each
 from pricetide.settings import STANDARD_SITES, Sites, SiteSettings
+from pricetide.sources.tables import Source
 from pricetide.stores.folder import Folder, scratch_folder
 
 logger = logging.getLogger(__name__)
@@ -72,7 +73,7 @@ def run_site(
 
 def run_site_batch(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     settings: SiteSettings = SiteSettings(collect_stocks=True),
     **options,
 ) -> DataFrame:
@@ -81,20 +82,20 @@ def run_site_batch(
     Rows per file are kept in the site's `processed_files`; rows per publisher are logged and kept
     with each table's commit. Failed publishers are raised together after the others have finished.
     """
-    run = Run.open(spark, data_dir, settings=settings, **options)
+    run = Run.open(spark, source, settings=settings, **options)
     if failures := run_site(run).failures:
         raise ExceptionGroup(f"could not publish {', '.join(failures)}", list(failures.values()))
     return run.store.state("stored_prices").read()
 
 
 def run_all_sites(
-    spark: SparkSession, data_dir: str, sites: Sites = STANDARD_SITES, **options
+    spark: SparkSession, source: Source, sites: Sites = STANDARD_SITES, **options
 ) -> DataFrame:
     """Run each site on its own files, with its own settings and tables, and report what it wrote.
 
     A failure is logged and leaves the counts that it prevented null; other sites carry on.
     """
-    shared = Run.open(spark, data_dir, **options)
+    shared = Run.open(spark, source, **options)
     inbox = shared.tables.inbox_files
     names = [site for (site,) in inbox.select("site").distinct().take(MOST_SITES + 1)]
     if len(names) > MOST_SITES:

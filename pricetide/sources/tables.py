@@ -1,6 +1,7 @@
 """The input tables, always read with their declared schemas."""
 
 from collections.abc import Callable
+from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,9 +28,11 @@ class Tables:
         self._open_table = open_table
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str) -> "Tables":
-        """Tables stored as `<data_dir>/<name>.parquet`, each a file or a folder of files."""
-        return cls(lambda name: spark.read.schema(ddl(TABLES[name])).parquet(_path(data_dir, name)))
+    def open(cls, spark: SparkSession, source: "Source") -> "Tables":
+        """The tables at `<source>/<name>.parquet`, each a file or a folder, unless given tables."""
+        if isinstance(source, Tables):
+            return source
+        return cls(lambda name: spark.read.schema(ddl(TABLES[name])).parquet(_path(source, name)))
 
     def replace(self, **frames: DataFrame) -> "Tables":
         """The same tables, with the given frames in place of those of their names."""
@@ -43,6 +46,10 @@ class Tables:
         return frame
 
 
+# What a job reads from: a folder of Parquet tables, or tables that come from anywhere else.
+Source = str | PathLike | Tables
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:

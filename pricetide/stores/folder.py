@@ -8,6 +8,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+MOST_HELD_ROWS = 10_000
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -38,6 +40,13 @@ class Folder:
         frame.write.parquet(path)
         return self.spark.read.schema(frame.schema).parquet(path)
 
+    def hold(self, frame: DataFrame, label: str, most_rows: int = MOST_HELD_ROWS) -> DataFrame:
+        """Like `save`, but up to `most_rows` narrow rows go into the plan instead of a table."""
+        rows = frame.limit(most_rows + 1).toArrow()
+        if rows.num_rows > most_rows:
+            return self.save(frame, label)
+        return self.spark.createDataFrame(rows, frame.schema)
+
     def names(self) -> list[str]:
         """The names of the folder's entries, sorted."""
         system, path = _locate(self)

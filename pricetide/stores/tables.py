@@ -38,11 +38,19 @@ class WriteId(NamedTuple):
 
 @dataclass(frozen=True)
 class Commit:
-    """One version of a table: the folder of each part, and each writer's last batch and rows."""
+    """One version of a table.
+
+    Attributes:
+        number: Counts the commits, from 1.
+        parts: The folder of each day or run.
+        writers: Each writer's last batch and the rows that it wrote.
+        changed: The parts that differ from the version before.
+    """
 
     number: int = 0
     parts: dict[str, str] = field(default_factory=dict)
     writers: dict[str, dict[str, int]] = field(default_factory=dict)
+    changed: list[str] = field(default_factory=list)
 
     def rows_written(self, write: WriteId) -> int | None:
         """The rows that the writer reported last, or None if this write is not included yet."""
@@ -69,7 +77,8 @@ class CommitLog:
     def append(self, base: Commit, write: WriteId, rows: int, parts: Mapping[str, str]) -> None:
         """Commit on top of `base`. Raises FileExistsError if another writer got there first."""
         writers = base.writers | {write.writer: {"batch": write.batch, "rows": rows}}
-        commit = Commit(base.number + 1, dict(parts), writers)
+        changed = sorted({part for part, _ in base.parts.items() ^ parts.items()})
+        commit = Commit(base.number + 1, dict(parts), writers, changed)
         self._folder.create_text(self._name(commit.number), json.dumps(asdict(commit), indent=1))
 
     @staticmethod
@@ -173,6 +182,19 @@ class StateTable(_CommittedTable):
         """Merge unconditionally, for rules under which merging twice does no harm."""
         return self._merge(self.log.latest(), WriteId("upsert"), changes, rule)
 
+    def rebuild(
+        self, write: WriteId, days: Sequence[str], changes: DataFrame, rule: MergeRule
+    ) -> None:
+        """Derive some days anew, from their opening rows and all changes that they ever had."""
+        base = self.log.latest()
+        if base.rows_written(write) is None:
+            scope = days if base.number else None
+            self._replace(base, write, rule(self._rows(Commit(), scope), changes), scope)
+
+    def last_touched_days(self) -> list[str]:
+        """The days that the latest commit rewrote."""
+        return self.log.latest().changed
+
     def _merge(self, base: Commit, write: WriteId, changes: DataFrame, rule: MergeRule) -> int:
         if not (self.day and base.number):
             return self._replace(base, write, rule(self._rows(base, None), changes), None)

@@ -1,0 +1,136 @@
+"""Streams that publish staged offers. A run, one `run_at`, may be spread over any batches."""
+
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from pricetide.functions.dates import utc_clock
+from pricetide.operators.catalog import with_lists
+from pricetide.operators.freshness import COMPLETE_ABOVE, advance_lists
+from pricetide.operators.links import links_in_offers, merge_last_seen
+from pricetide.operators.prices import PRIMARY_LEVEL, QUOTE_KEY, accepted_prices, merge_lowest
+from pricetide.operators.stocks import blend_runs, stock_totals
+from pricetide.schemas import STOCK_KEY, TABLES
+from pricetide.stores.tables import StateTable, WriteId
+from pricetide.streaming.runner import StreamJob
+
+_QUOTE = {name: TABLES["offers"][name] for name in ("run_at", *QUOTE_KEY, "mask", "lvl", "price")}
+
+_STOCK_TOTAL = {
+    "run_at": "timestamp",
+    **{name: TABLES["stored_stocks"][name] for name in STOCK_KEY},
+    "units": "bigint",
+    "reports": "bigint",
+}
+
+_DELIVERED_CODE = {
+    "run_day": "date",
+    "run_at": "timestamp",
+    "kodpost": "bigint",
+    "code": "string",
+    "dateprice": "date",
+}
+
+
+def stream_min_prices(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Keep the price store current, and return it.
+
+    A late primary offer withdraws the fallback price that its run gave earlier, so prices can also
+    rise. The stream therefore keeps every run's quotes and derives the touched days again.
+    """
+    job = StreamJob.open("min_prices", "offers", spark, data_dir, **options)
+    quotes = StateTable(job.run.folder / "quotes", _QUOTE, day="dateprice")
+    prices = job.run.store.state("stored_prices")
+
+    def sink(write: WriteId, offers: DataFrame) -> None:
+        quotes.merge(write, offers, _merge_quotes)
+        days = quotes.last_touched_days()
+        accepted = accepted_prices(quotes.read(days), job.run.tables, run_key=["run_at"])
+        prices.rebuild(write, days, accepted, merge_lowest)
+
+    job.drain(job.rows.where(F.col("lvl") >= PRIMARY_LEVEL).select(*_QUOTE), sink)
+    return prices.read()
+
+
+def stream_stock_blend(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Keep the stock store current, and return it.
+
+    A late offer changes its run's mean and with it every later blend. The stream therefore keeps
+    every run's totals and blends the touched days again from their opening stock.
+    """
+    job = StreamJob.open("stock_blend", "offers", spark, data_dir, **options)
+    totals = StateTable(job.run.folder / "stock_totals", _STOCK_TOTAL, day="datestock")
+    stocks = job.run.store.state("stored_stocks")
+
+    def sink(write: WriteId, offers: DataFrame) -> None:
+        totals.merge(write, stock_totals(offers, job.run.tables, run_key=["run_at"]), _add_totals)
+        days = totals.last_touched_days()
+        stocks.rebuild(write, days, totals.read(days), blend_runs)
+
+    job.drain(job.rows.where(F.isnotnull("qnt")).drop("code", "price", "extcode", "lvl"), sink)
+    return stocks.read()
+
+
+def stream_freshness(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Advance each list's `lastupd` as soon as a run is complete for it, and count those runs."""
+    job = StreamJob.open("freshness", "offers", spark, data_dir, **options)
+    tables = job.run.tables
+    codes = StateTable(job.run.folder / "delivered_codes", _DELIVERED_CODE, day="run_day")
+    lists = job.run.store.state("price_lists", complete_runs="bigint")
+
+    def sink(write: WriteId, delivered: DataFrame) -> None:
+        codes.merge(write, delivered, _merge_delivered_codes)
+        complete = (
+            codes.read()
+            .groupBy("run_at", "kodpost")
+            .agg(F.count("code").alias("codes"), F.max("dateprice").alias("delivered"))
+            .where(F.col("codes") > COMPLETE_ABOVE)
+            .groupBy("kodpost")
+            .agg(F.max("delivered").alias("delivered"), F.count("*").alias("complete_runs"))
+        )
+        lists.merge(write, complete, partial(advance_lists, price_lists=tables.price_lists))
+
+    dated = job.rows.withColumn("run_day", utc_clock("run_at").cast("date"))
+    job.drain(with_lists(dated, tables.feed_formats).select(*_DELIVERED_CODE), sink)
+    return lists.read().select("kodpost", "lastupd", "complete_runs").fillna({"complete_runs": 0})
+
+
+def stream_competitor_links(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Keep learning competitors' codes, each dated by the last run that had it; return the links."""
+    job = StreamJob.open("competitor_links", "offers", spark, data_dir, **options)
+    links = job.run.store.state("competitor_links")
+
+    def sink(write: WriteId, offers: DataFrame) -> None:
+        links.merge(write, links_in_offers(offers, job.run.tables, "run_at"), merge_last_seen)
+
+    job.drain(job.rows.select("run_at", "code", "extcode", "mask", "id1", "id2"), sink)
+    return links.read()
+
+
+def _merge_quotes(stored: DataFrame, offers: DataFrame) -> DataFrame:
+    return stored.unionByName(offers).distinct()
+
+
+def _add_totals(stored: DataFrame, totals: DataFrame) -> DataFrame:
+    return (
+        stored.unionByName(totals)
+        .groupBy("run_at", *STOCK_KEY)
+        .agg(F.sum("units").alias("units"), F.sum("reports").alias("reports"))
+    )
+
+
+def _merge_delivered_codes(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Keep just enough codes of a delivery to tell exactly if it is complete, and its last date.
+
+    That takes one more than the threshold, and another since a null code does not count.
+    """
+    delivery = ["run_day", "run_at", "kodpost"]
+    latest_first = Window.partitionBy(*delivery).orderBy(F.desc("dateprice"), "code")
+    return (
+        stored.unionByName(delivered)
+        .groupBy(*delivery, "code")
+        .agg(F.max("dateprice").alias("dateprice"))
+        .withColumn("rank", F.row_number().over(latest_first))
+        .where(F.col("rank") <= COMPLETE_ABOVE + 2)
+    )
