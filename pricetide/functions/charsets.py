@@ -26,7 +26,10 @@ def decode(raw: Column, charset: str) -> Column:
     if charset == UTF_8:
         return F.encode(raw, _ONE_CHARACTER_PER_BYTE).cast("string")
     known = {byte: letter for byte, letter in _upper_half(charset).items() if letter}
-    return F.translate(raw, "".join(known), "".join(known.values())) if known else raw
+    if not known:
+        return raw
+    translated = F.translate(raw, "".join(known), "".join(known.values()))
+    return F.when(F.octet_length(raw) == F.length(raw), raw).otherwise(translated)
 
 
 def is_decodable(raw: Column, charset: str) -> Column:
@@ -37,14 +40,5 @@ def is_decodable(raw: Column, charset: str) -> Column:
     return ~raw.rlike(f"[{unassigned}]") if unassigned else raw.isNotNull()
 
 
-def unsigned(raw: Column, offset: int, size: int = 1) -> Column:
-    """The little-endian unsigned integer of `size` bytes at the offset of raw text."""
-    digits = [F.ascii(F.substring(raw, offset + 1 + place, 1)) for place in range(size)]
-    value = digits.pop().cast("bigint")
-    for digit in reversed(digits):
-        value = value * 256 + digit
-    return value
-
-
 def _upper_half(charset: str) -> dict[str, str]:
     return {chr(byte): bytes([byte]).decode(charset, "ignore") for byte in range(128, 256)}

@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pricetide.functions.expressions import let
 from pricetide.functions.text import strip
 
 CODE_LENGTH = 6
@@ -29,12 +30,19 @@ def normalize_code(typed: Column | str) -> Column:
 
     Suffixes after "_" or "." go, short codes are padded, and long ones lose a typed prefix.
     """
-    text = strip(typed)
-    stem = F.substring_index(F.substring_index(text, "_", 1), ".", 1)
-    code = F.when(text.rlike(r"\A\z| "), None).when(F.length(stem) <= CODE_LENGTH, pad_code(stem))
-    for prefix, meaning in TYPED_PREFIXES.items():
-        code = code.when(stem.startswith(prefix), F.replace(stem, F.lit(prefix), F.lit(meaning)))
-    return code.otherwise(stem)
+
+    def from_stem(stem: Column) -> Column:
+        code = F.when(F.length(stem) <= CODE_LENGTH, pad_code(stem))
+        for prefix, meaning in TYPED_PREFIXES.items():
+            replaced = F.replace(stem, F.lit(prefix), F.lit(meaning))
+            code = code.when(stem.startswith(prefix), replaced)
+        return code.otherwise(stem)
+
+    def to_stem(text: Column) -> Column:
+        stem = F.substring_index(F.substring_index(text, "_", 1), ".", 1)
+        return F.when((text != "") & ~text.contains(" "), stem)
+
+    return let(let(strip(typed), to_stem), from_stem)
 
 
 def without_lot_suffixes(extcode: Column) -> Column:

@@ -1,30 +1,37 @@
-"""Reading dates. Nothing here depends on the session's time zone or parser policy."""
+"""Reading dates. Nothing here depends on the session's time zone."""
 
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_YEAR = "(?<year>(?!0000)[0-9]{4})"
-_MONTH = "(?<month>[0-9]{1,2})"
-_DAY = "(?<day>[0-9]{1,2})"
-_TIME = "(?:[01]?[0-9]|2[0-3]):[0-5]?[0-9]:[0-5]?[0-9]"
+from pricetide.functions.expressions import let
 
-# The ways in which deliveries write a date, for `parse_date`.
-YEAR_FIRST = f"{_YEAR}-{_MONTH}-{_DAY}"
-DAY_FIRST = rf"{_DAY}\.{_MONTH}\.{_YEAR}"
-DAY_FIRST_WITH_TIME = f"{DAY_FIRST} {_TIME}"
-EIGHT_DIGITS = f"(?=.{{8}}){_YEAR}{_MONTH}{_DAY}"
+
+class DatePattern(NamedTuple):
+    """A regular expression for the whole text that captures its date, and that date's format."""
+
+    regex: str
+    spark_format: str
+
+
+_YEAR = r"(?!0000)\d{4}"
+_TIME = r"(?:[01]?\d|2[0-3]):[0-5]?\d:[0-5]?\d"
+
+YEAR_FIRST = DatePattern(rf"({_YEAR}-\d\d?-\d\d?)", "yyyy-M-d")
+DAY_FIRST = DatePattern(rf"(\d\d?\.\d\d?\.{_YEAR})", "d.M.yyyy")
+DAY_FIRST_WITH_TIME = DatePattern(f"{DAY_FIRST.regex} {_TIME}", "d.M.yyyy")
+EIGHT_DIGITS = DatePattern(rf"({_YEAR}\d{{4}})", "yyyyMMdd")
 
 _PHANTOM_LEAP_DAY = 60
 _BEYOND_ANY_DATE = 3_000_000
 
 
-def parse_date(text: Column, pattern: str) -> Column:
+def parse_date(text: Column | str, pattern: DatePattern) -> Column:
     """The date, if the whole text follows the pattern and names a real day."""
-    whole = rf"\A{pattern}\z"
-    iso = F.regexp_replace(text, whole, "${year}-${month}-${day}")
-    return F.when(text.rlike(whole), iso.try_cast("date"))
+    captured = F.regexp_extract(text, rf"\A{pattern.regex}\z", 1)
+    return let(captured, lambda day: F.when(day != "", F.try_to_date(day, pattern.spark_format)))
 
 
 def serial_date(serial: Column, datemode: Column) -> Column:
@@ -39,7 +46,7 @@ def serial_date(serial: Column, datemode: Column) -> Column:
     )
     days = F.when(serial.between(0, _BEYOND_ANY_DATE), serial.cast("int"))
     day = F.date_add(epoch.cast("date"), days)
-    return F.when(F.year(day) <= date.max.year, day)
+    return let(day, lambda day: F.when(F.year(day) <= date.max.year, day))
 
 
 def utc_clock(instant: Column | str) -> Column:

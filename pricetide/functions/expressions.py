@@ -1,6 +1,6 @@
-"""Building CASE expressions from tables of alternatives."""
+"""Putting expressions together: choosing among them, and not computing them twice."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from typing import Any
 
 from pyspark.sql import Column
@@ -19,3 +19,16 @@ def switch(subject: Column | str, values: Mapping[Any, Any], default: Any = None
     """The value that `values` holds for the subject."""
     subject = F.col(subject) if isinstance(subject, str) else subject
     return first_that_applies(((subject == key, value) for key, value in values.items()), default)
+
+
+def let(value: Column | str, body: Callable[[Column], Column]) -> Column:
+    """`body(value)`, with the value computed once however often the body uses it.
+
+    Nested parsers would otherwise grow exponentially, into methods too long for the JIT compiler.
+    """
+    return F.get(F.transform(F.array(value), body), 0)
+
+
+def computed_once(value: Column) -> Column:
+    """The value as a generated column, so that filters on it read it instead of computing it anew."""
+    return F.explode(F.array(value))

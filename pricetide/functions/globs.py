@@ -7,11 +7,11 @@ _SET_MEMBER = re.compile(r"(.)(?:-(.))?", re.DOTALL)
 
 
 def glob_regex(pattern: str) -> str:
-    """A Java regular expression that matches the same whole names, ignoring case."""
+    """A Java regular expression that matches the same names, from here to the end, in any case."""
     parts = _WILDCARD.split(pattern)
     parts[0::2] = map(_escaped, parts[0::2])
     parts[1::2] = map(_wildcard_regex, parts[1::2])
-    return rf"(?ius)\A{''.join(parts)}\z"
+    return rf"(?ius:{''.join(parts)})\z"
 
 
 def longest_literal(pattern: str) -> str:

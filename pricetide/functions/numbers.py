@@ -1,14 +1,16 @@
 """Reading numbers from text, and exact integer arithmetic."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pricetide.functions.text import strip
+from pricetide.functions.expressions import let
 from pricetide.schemas import MONEY
 
-# Spark's own casts also accept "NaN", "inf" and "12d", so text must match these first.
-_NUMBER = r"(?U)\A\s*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\s*+\z"
-_WHOLE_NUMBER = r"(?U)\A\s*+[+-]?[0-9]++\s*+\z"
+# Spark's own casts also accept "NaN", "inf" and "12d", so text must match one of these first.
+_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+_WHOLE_NUMBER = r"[+-]?[0-9]++"
 
 
 def comma_as_point(text: Column | str) -> Column:
@@ -16,26 +18,29 @@ def comma_as_point(text: Column | str) -> Column:
     return F.replace(text, F.lit(","), F.lit("."))
 
 
-def parse_number(text: Column) -> Column:
+def parse_number(text: Column | str) -> Column:
     """The number that the text spells, as a double."""
-    return F.when(text.rlike(_NUMBER), strip(text).try_cast("double"))
+    return _read(text, _NUMBER, lambda number: number.try_cast("double"))
 
 
-def parse_int(text: Column) -> Column:
+def parse_int(text: Column | str) -> Column:
     """Digits with an optional sign, as an int."""
-    return F.when(text.rlike(_WHOLE_NUMBER), strip(text).try_cast("int"))
+    return _read(text, _WHOLE_NUMBER, lambda number: number.try_cast("int"))
 
 
-def parse_price(text: Column) -> Column:
+def parse_price(text: Column | str) -> Column:
     """The number rounded to cents from its decimal digits, halves away from zero."""
-    return F.when(text.rlike(_NUMBER), _to_decimal(strip(text), MONEY))
+    return _read(text, _NUMBER, lambda number: _unless_tiny(number).try_cast(MONEY))
 
 
-def integer_key(text: Column) -> Column:
+def integer_key(text: Column | str) -> Column:
     """The number cut toward zero and written plainly ("55.5" gives "55"), if it fits 64 bits."""
-    whole = F.regexp_replace(strip(text), r"\.[0-9]*\z", ".0")
-    exact = _to_decimal(whole, "decimal(38,19)")
-    return F.when(text.rlike(_NUMBER), exact.try_cast("bigint").cast("string"))
+
+    def cut(number: Column) -> Column:
+        whole = F.regexp_replace(_unless_tiny(number), r"\.[0-9]*\z", ".0")
+        return whole.try_cast("decimal(38,19)").try_cast("bigint").cast("string")
+
+    return _read(text, _NUMBER, cut)
 
 
 def rounded_mean(total: Column, count: Column) -> Column:
@@ -50,7 +55,11 @@ def divide_toward_zero(dividend: Column, divisor: Column) -> Column:
     return F.call_function("div", dividend, divisor)
 
 
-def _to_decimal(number: Column, decimal_type: str) -> Column:
-    # Rounding "1e-99999999" digit by digit would stall a task, so vanishing values skip the cast.
-    vanishes = F.abs(number.try_cast("double")) < 1e-20
-    return F.when(vanishes, "0").otherwise(number).try_cast(decimal_type)
+def _read(text: Column | str, pattern: str, convert: Callable[[Column], Column]) -> Column:
+    stripped = F.regexp_extract(text, rf"(?U)\A\s*+({pattern})\s*+\z", 1)
+    return let(stripped, lambda number: F.when(number != "", convert(number)))
+
+
+def _unless_tiny(number: Column) -> Column:
+    """Rounding "1e-99999999" digit by digit would stall a task, so such values become zero."""
+    return F.when(F.abs(number.try_cast("double")) < 1e-20, "0").otherwise(number)

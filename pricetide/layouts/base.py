@@ -5,14 +5,14 @@ listing that carries our own product code.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import ClassVar, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricetide.functions.choices import first_that_applies, switch
+from pricetide.functions.expressions import first_that_applies, switch
 from pricetide.functions.codes import normalize_code
 from pricetide.schemas import STAGED_OFFER, conform
 from pricetide.settings import SiteSettings
@@ -27,6 +27,8 @@ LISTING = STAGED_OFFER | {
     "reason": "string",
 }
 
+Step = Callable[[DataFrame, Tables], DataFrame]
+
 UNREADABLE_FILE = "file"
 
 # The faults that a layout can check its rows for. A row with several is reported for the first.
@@ -66,7 +68,10 @@ class Layout(ABC):
         faults: The `FAULTS` that send a row to quarantine.
         code_separator: If `code` is a list, what separates it; each piece makes a listing.
         hand_typed_codes: Whether `code` has to be normalised.
+        competitor_links: A method that gives the competitor links that readable listings teach.
+        platform_links: The same for platform links.
         refreshes_links: Whether teaching a known link again renews its date.
+        resolve: A method that turns wanted listings into offers, unless they are that already.
     """
 
     name: ClassVar[str]
@@ -74,7 +79,10 @@ class Layout(ABC):
     faults: ClassVar[tuple[str, ...]] = ()
     code_separator: ClassVar[str | None] = None
     hand_typed_codes: ClassVar[bool] = False
+    competitor_links: Step | None = None
+    platform_links: Step | None = None
     refreshes_links: ClassVar[bool] = False
+    resolve: Step | None = None
 
     def __init__(self, settings: SiteSettings):
         self.settings = settings
@@ -95,18 +103,6 @@ class Layout(ABC):
         """`LISTING` columns computed from a record. Others come from the record, if it has them."""
         return {}
 
-    def competitor_links(self, listings: DataFrame, tables: Tables) -> DataFrame | None:
-        """The competitor links that the listings teach, if this layout teaches any."""
-        return None
-
-    def platform_links(self, listings: DataFrame, tables: Tables) -> DataFrame | None:
-        """The platform links that the listings teach, if this layout teaches any."""
-        return None
-
-    def resolve(self, listings: DataFrame, tables: Tables) -> DataFrame | None:
-        """The offers of the wanted listings, or None if they are offers as they stand."""
-        return None
-
 
 def is_among(layouts: Sequence[Layout]) -> Column:
     """Whether a row's `layout` is one of these."""

@@ -7,7 +7,7 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricetide.functions.choices import switch
+from pricetide.functions.expressions import switch
 from pricetide.functions.codes import fit_code
 from pricetide.functions.dates import DAY_FIRST, DAY_FIRST_WITH_TIME, parse_date
 from pricetide.functions.numbers import integer_key, parse_number, parse_price

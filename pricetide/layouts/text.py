@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.functions.charsets import UTF_8
-from pricetide.functions.choices import switch
+from pricetide.functions.expressions import switch
 from pricetide.functions.dates import DAY_FIRST, YEAR_FIRST, parse_date
 from pricetide.functions.numbers import comma_as_point, parse_int, parse_number, parse_price
 from pricetide.layouts.base import Deliveries, Layout, is_among
@@ -51,7 +51,7 @@ class Iacsv(Layout):
 
     def fields(self) -> dict[str, Column]:
         price_text = comma_as_point("price_text")
-        stock = parse_number(F.col("stock_text"))
+        stock = parse_number("stock_text")
         price, quantity = parse_price(price_text), F.round(stock).try_cast("int")
         is_valuable = parse_number(price_text) * stock > self.settings.line_value_threshold
         has_keys = F.expr("code is not null and id1 is not null and id2 is not null")
@@ -59,7 +59,7 @@ class Iacsv(Layout):
             "price": price,
             "qnt": quantity,
             "dateprice": parse_date(F.substring("date_text", 1, _DATE_LENGTH), YEAR_FIRST),
-            "lvl": parse_int(F.col("level_text")),
+            "lvl": parse_int("level_text"),
             "is_short": F.isnull("price_text") | F.isnull("stock_text"),
             "wanted": has_keys & is_valuable & F.isnotnull(price) & F.isnotnull(quantity),
         }
@@ -84,8 +84,7 @@ class TextLayout(Layout):
         least_fields = switch("layout", {layout.name: layout.least_fields for layout in layouts})
         return (
             scan_lines(files, {layout.name: layout.text for layout in layouts})
-            .withColumn("price", comma_as_point(field(price_field)))
-            .withColumn("price", parse_price(F.col("price")))
+            .withColumn("price", parse_price(comma_as_point(field(price_field))))
             .withColumn("is_short", F.size("fields") < least_fields)
         )
 

@@ -1,5 +1,6 @@
 """Deciding from its name alone what is done with each delivered file."""
 
+import json
 from collections.abc import Collection
 
 import pandas as pd
@@ -7,7 +8,6 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from pricetide.functions import globs
-from pricetide.functions.choices import first_that_applies
 from pricetide.operators.joins import lookup
 from pricetide.session import ship_with_tasks
 
@@ -93,18 +93,20 @@ def _rules(feed_formats: DataFrame, competitors: DataFrame) -> DataFrame:
 
 
 def _match_inline(entries: DataFrame, rules: list[Row]) -> DataFrame:
-    entry = F.col("entry")
-    matches = (F.rlike(entry, F.lit(globs.glob_regex(row.pattern))) for row in rules)
-    number = first_that_applies((match, index) for index, match in enumerate(matches))
-    # As a generated column the winner is computed once, not again for each filter that uses it.
-    numbered = entries.withColumn("winner", F.explode(F.array(number.cast("int"))))
-    types = {"idrival": "bigint", "mask": "string", "layout": "string"}
-    return numbered.withColumns(
-        {
-            name: F.get(F.lit([row.rule[name] for row in rules]), "winner").cast(sql_type)
-            for name, sql_type in types.items()
-        }
+    """Try all patterns, in order, as the alternatives of one regular expression.
+
+    The name gets a mark in front, which each alternative captures in a group of its own. Writing
+    out all groups with commas in between puts the mark at the position of the one that matched.
+    """
+    regexes = [*(globs.glob_regex(row.pattern) for row in rules), globs.glob_regex("*")]
+    any_rule = rf"\A(?:{'|'.join(f'(!){regex}' for regex in regexes)})"
+    groups = ",".join(f"${number + 1}" for number in range(len(regexes)))
+    position = F.instr(F.regexp_replace(F.concat(F.lit("!"), "entry"), any_rule, groups), "!")
+    outcomes = F.from_json(
+        F.lit(json.dumps([row.rule.asDict() for row in rules])),
+        "array<struct<idrival: bigint, mask: string, layout: string>>",
     )
+    return entries.select("*", F.inline_outer(F.slice(outcomes, position, 1)))
 
 
 def _match_by_join(entries: DataFrame, rules: DataFrame) -> DataFrame:
@@ -128,7 +130,7 @@ def _match_by_join(entries: DataFrame, rules: DataFrame) -> DataFrame:
     )
     winners = (
         lookup(names, anchored, ["anchor"])
-        .where(F.regexp_like("entry", F.col("regex")))
+        .where(F.regexp_like("entry", F.concat(F.lit(r"\A"), "regex")))
         .groupBy("file_id")
         .agg(F.min("rule").alias("rule"))
         .select("file_id", "rule.idrival", "rule.mask", "rule.layout")

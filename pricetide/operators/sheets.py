@@ -66,7 +66,7 @@ def row_listings(cells: DataFrame, is_price: Column, is_needed: Column) -> DataF
     Columns that are not those of `sheet_cells` describe the file and are kept.
     """
     return cells.groupBy(*_SHEET, "row_no", *_file_columns(cells)).agg(
-        F.max(F.when(is_price, parse_price(F.col("cell_text")))).alias("price"),
+        F.max(F.when(is_price, parse_price("cell_text"))).alias("price"),
         F.collect_list(F.when(is_needed, F.struct("col_no", *_VALUE))).alias("cells"),
     )
 

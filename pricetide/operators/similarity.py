@@ -8,6 +8,7 @@ duplicate detection", 2008). Common runs of letters, which would pair everything
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricetide.functions.expressions import computed_once
 from pricetide.operators.joins import lookup
 
 _RUN_LENGTH = 3
@@ -46,7 +47,7 @@ def similar_names(left: DataFrame, right: DataFrame, threshold: float) -> DataFr
         .where(jaccard(F.least("left_rest", "right_rest")) >= threshold)
         .select("block", "left_name", "right_name", "left_size", "right_size")
         .distinct()
-        .select("block", "left_name", "right_name", F.explode(F.array(jaccard(shared))).alias("similarity"))
+        .select("block", "left_name", "right_name", computed_once(jaccard(shared)).alias("similarity"))
         .where(F.col("similarity") >= threshold)
     )
 

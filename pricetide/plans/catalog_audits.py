@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricetide.functions.choices import switch
+from pricetide.functions.expressions import switch
 from pricetide.functions.codes import normalize_code
 from pricetide.functions.corridor import INSIDE, corridor_side, cost_tier, markup
 from pricetide.functions.text import loose_key

@@ -76,7 +76,7 @@ def best_listing(
 ) -> DataFrame:
     """Per marketplace file, known seller and item, the regular lot that is easiest to order."""
     tables = Tables.open(spark, source)
-    listings = Inbox(tables, [SklitClient], settings).listings()
+    listings = Inbox(tables, [SklitClient], settings).listings().all()
     known = SklitClient(settings).known_listings(listings, tables.feed_formats)
     return easiest_to_order(known, ["file_id", "id1", *PLATFORM_KEY, "extcode"]).selectExpr(
         "file_id",

@@ -4,7 +4,8 @@ All files of a run pass through each step together, so their order never matters
 of Spark jobs does not grow with their number.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -19,7 +20,7 @@ from pricetide.operators.links import merge_links
 from pricetide.operators.routing import FEED, MAPPING, route_files
 from pricetide.plans.run import Run
 from pricetide.schemas import REJECT, STAGED_OFFER, conform, no_rows
-from pricetide.session import side_by_side
+from pricetide.session import map_side_by_side, side_by_side
 from pricetide.settings import SiteSettings
 from pricetide.sources.tables import Tables
 from pricetide.sources.workbooks import decode_workbooks
@@ -40,6 +41,22 @@ def route(tables: Tables, extra_layouts: Iterable[type[Layout]] = ()) -> DataFra
     )
 
 
+@dataclass(frozen=True)
+class Listings:
+    """The listings of an inbox, as one frame for the layouts of each file format."""
+
+    frames: Mapping[tuple[Layout, ...], DataFrame]
+
+    def all(self) -> DataFrame:
+        """Every listing, faulty and unwanted ones included."""
+        return _union(self.frames.values())
+
+    def readable(self, *layouts: Layout) -> DataFrame:
+        """The listings of some layouts that have no fault."""
+        frames = [frame for group, frame in self.frames.items() if set(group) & set(layouts)]
+        return _union(frames).where(is_among(layouts)).where("reason is null")
+
+
 class Inbox:
     """An inbox, routed and ready to be read in some layouts. Files of other layouts are ignored."""
 
@@ -68,40 +85,40 @@ class Inbox:
         self._unreadable: DataFrame | None = None
         self.deliveries = Deliveries(files, self._workbooks.drop("file_name", "content"), tables)
 
-    def open_workbooks(self, scratch: Folder) -> None:
-        """Decode the workbooks that have no rows in `sheet_cells`. Without this they are skipped."""
-        tables = self.deliveries.tables
-        opened = _of_known_size(tables.sheet_cells.select("file_id").distinct(), scratch)
-        decoded = decode_workbooks(lookup(self._workbooks, opened, ["file_id"], "left_anti"), scratch)
-        verdicts = self.deliveries.workbooks.join(decoded.failures, "file_id", "left")
-        verdicts = scratch.save(verdicts, "workbooks")
-        failed = F.isnotnull("problem")
-        self._unreadable = verdicts.where(failed).withColumn("reason", F.lit(UNREADABLE_FILE))
-        self.deliveries = Deliveries(
-            self.deliveries.files,
-            verdicts.where(~failed).drop("problem"),
-            tables.replace(sheet_cells=tables.sheet_cells.unionByName(decoded.cells)),
-        )
-
     def records(self) -> DataFrame:
         """The records as they stand in the files. All layouts must be of one file format."""
-        ((scan, layouts),) = self._by_format().items()
-        return scan(layouts, self.deliveries)
-
-    def listings(self) -> DataFrame:
-        """The listings of all layouts, faulty and unwanted ones included."""
-        return _union(
-            to_listings(scan(layouts, self.deliveries), layouts)
-            for scan, layouts in self._by_format().items()
-        )
+        (group,) = self._formats()
+        return group[0].scan(group, self.deliveries)
+
+    def listings(self) -> Listings:
+        """The listings, for a job that reads them once. Only opened workbooks are included."""
+        return Listings({group: self._list(group) for group in self._formats()})
+
+    def save_listings(self, scratch: Folder, open_workbooks: bool = False) -> Listings:
+        """Decode the files once, all formats side by side, into tables of listings.
 
-    def save_listings(self, scratch: Folder) -> DataFrame:
-        """The same, decoded once and sorted so that a step skips the pages of other layouts."""
-        return scratch.save(self.listings().sortWithinPartitions("layout"), "listings")
+        With `open_workbooks`, the workbooks that have no rows in `sheet_cells` are decoded too.
+        """
 
-    def rejects(self, listings: DataFrame) -> DataFrame:
+        def save(group: tuple[Layout, ...]) -> DataFrame:
+            # Sorted, so that the steps of one layout skip the pages of the others.
+            listings = self._list(group)
+            return scratch.save(
+                listings.sortWithinPartitions("layout") if group[1:] else listings, "listings"
+            )
+
+        def save_all(of_workbooks: bool) -> dict[tuple[Layout, ...], DataFrame]:
+            if of_workbooks and open_workbooks:
+                self._open_workbooks(scratch)
+            groups = [g for g in self._formats() if isinstance(g[0], WorkbookLayout) == of_workbooks]
+            return dict(zip(groups, map_side_by_side(scratch.spark, save, groups)))
+
+        records, workbooks = map_side_by_side(scratch.spark, save_all, [False, True])
+        return Listings(records | workbooks)
+
+    def rejects(self, listings: Listings) -> DataFrame:
         """The unreadable files and rows, each once, with its `reason`."""
-        rows = conform(listings.where(F.isnotnull("reason")), REJECT).distinct()
+        rows = conform(listings.all().where("reason is not null"), REJECT).distinct()
         return rows.unionByName(self.rejected_files())
 
     def rejected_files(self) -> DataFrame:
@@ -110,33 +127,49 @@ class Inbox:
         rejects = [conform(files, REJECT) for files in found if files is not None]
         return _union(rejects or [no_rows(self.routed.sparkSession, REJECT)])
 
-    def lessons(self, listings: DataFrame, link_table: str) -> DataFrame | None:
+    def lessons(self, listings: Listings, link_table: str) -> DataFrame | None:
         """What the listings teach one of the two link tables, or None if no layout teaches it."""
         taught = []
         for layout in self.layouts:
-            teach = getattr(layout, link_table)
-            links = teach(_readable(listings, [layout]), self.deliveries.tables)
-            if links is not None:
+            if teach := getattr(layout, link_table):
+                links = teach(listings.readable(layout), self.deliveries.tables)
                 taught.append(links.withColumn("refresh", F.lit(layout.refreshes_links)))
         return _union(taught) if taught else None
 
-    def offers(self, listings: DataFrame, tables: Tables) -> DataFrame:
+    def offers(self, listings: Listings, tables: Tables) -> DataFrame:
         """Resolve the wanted listings against the links in `tables`."""
-        wanted = listings.where("wanted")
-        resolved = {one: one.resolve(_readable(wanted, [one]), tables) for one in self.layouts}
-        parts = [offers for offers in resolved.values() if offers is not None]
-        if direct := [layout for layout, offers in resolved.items() if offers is None]:
-            parts.append(_readable(wanted, direct))
+        parts = [
+            layout.resolve(listings.readable(layout).where("wanted"), tables)
+            for layout in self.layouts
+            if layout.resolve
+        ]
+        if direct := [layout for layout in self.layouts if not layout.resolve]:
+            parts.append(listings.readable(*direct).where("wanted"))
         return _union(conform(part, STAGED_OFFER) for part in parts)
 
-    def _by_format(self) -> dict[Callable, list[Layout]]:
-        formats: dict[Callable, list[Layout]] = {}
-        for layout in self.layouts:
-            formats.setdefault(layout.scan, []).append(layout)
-        return formats
+    def _formats(self) -> list[tuple[Layout, ...]]:
+        scans = dict.fromkeys(layout.scan for layout in self.layouts)
+        return [tuple(layout for layout in self.layouts if layout.scan is scan) for scan in scans]
+
+    def _list(self, group: tuple[Layout, ...]) -> DataFrame:
+        return to_listings(group[0].scan(group, self.deliveries), group)
+
+    def _open_workbooks(self, scratch: Folder) -> None:
+        tables = self.deliveries.tables
+        opened = _of_known_size(tables.sheet_cells.select("file_id").distinct(), scratch)
+        decoded = decode_workbooks(lookup(self._workbooks, opened, ["file_id"], "left_anti"), scratch)
+        verdicts = self.deliveries.workbooks.join(decoded.failures, "file_id", "left")
+        verdicts = scratch.save(verdicts, "workbooks")
+        failed = F.isnotnull("problem")
+        self._unreadable = verdicts.where(failed).withColumn("reason", F.lit(UNREADABLE_FILE))
+        self.deliveries = Deliveries(
+            self.deliveries.files,
+            verdicts.where(~failed).drop("problem"),
+            tables.replace(sheet_cells=tables.sheet_cells.unionByName(decoded.cells)),
+        )
 
 
-def learn_links(run: Run, inbox: Inbox, listings: DataFrame, link_table: str) -> None:
+def learn_links(run: Run, inbox: Inbox, listings: Listings, link_table: str) -> None:
     """Merge what the listings teach into one of the site's link tables."""
     links = inbox.lessons(listings, link_table)
     if links is not None:
@@ -146,31 +179,25 @@ def learn_links(run: Run, inbox: Inbox, listings: DataFrame, link_table: str) ->
 def stage_offers(run: Run, inbox: Inbox, open_workbooks: bool = False) -> DataFrame:
     """Load the inbox into the site's quarantine, link and staging tables; return the offers.
 
-    Files are decoded once, into an intermediate table. Links are learned from all of them before
-    any listing is resolved, so every file profits from what the others teach.
+    Links are learned from all files before any listing is resolved, so every file profits from
+    what the others teach.
     """
     store = run.store
     with scratch_folder(run.spark) as scratch:
-        if open_workbooks:
-            inbox.open_workbooks(scratch)
-        listings = inbox.save_listings(scratch)
+        listings = inbox.save_listings(scratch, open_workbooks)
 
         def quarantine() -> None:
             store.quarantine.add(run.id, inbox.rejects(listings))
 
         def stage() -> None:
             learn = partial(learn_links, run, inbox, listings)
-            side_by_side(run.spark, partial(learn, COMPETITOR_LINKS), partial(learn, PLATFORM_LINKS))
+            map_side_by_side(run.spark, learn, [COMPETITOR_LINKS, PLATFORM_LINKS])
             store.staging.add(run.id, inbox.offers(listings, store.current_tables()))
 
         side_by_side(run.spark, quarantine, stage)
     return store.staging.read(run.id)
 
 
-def _readable(listings: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
-    return listings.where(is_among(layouts) & F.isnull("reason"))
-
-
 def _of_known_size(frame: DataFrame, scratch: Folder) -> DataFrame:
     """Save a digest of a large table, so that a join can tell whether it is small."""
     return frame if is_small(frame) else scratch.save(frame, "digest")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricetide.functions.choices import first_that_applies
+from pricetide.functions.expressions import first_that_applies
 from pricetide.functions.codes import CODE_LENGTH, pad_code
 from pricetide.functions.corridor import INSIDE, corridor_side
 from pricetide.operators.catalog import (

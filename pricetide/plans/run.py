@@ -2,11 +2,13 @@
 
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import cached_property
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from pricetide.settings import SiteSettings
 from pricetide.sources.tables import Source, Tables
+from pricetide.stores.database import CATALOG_TABLES, Database
 from pricetide.stores.folder import Folder
 from pricetide.stores.site import SiteStore
 from pricetide.stores.tables import WriteId
@@ -20,7 +22,7 @@ DEFAULT_RUN_AT = datetime(2024, 3, 25, tzinfo=UTC)
 class Run:
     """One run of one site. Its time `at` dates the links that it learns, and identifies it."""
 
-    tables: Tables
+    inputs: Tables
     folder: Folder
     settings: SiteSettings = SiteSettings()
     at: datetime = DEFAULT_RUN_AT
@@ -55,9 +57,25 @@ class Run:
     def spark(self) -> SparkSession:
         return self.folder.spark
 
+    @property
+    def database(self) -> Database | None:
+        url = self.settings.database_url
+        return Database(self.spark, url) if url else None
+
+    @cached_property
+    def tables(self) -> Tables:
+        """The inputs, with the catalog taken from the site's database if it has one."""
+
+        def open_table(name: str) -> DataFrame:
+            if self.database and name in CATALOG_TABLES:
+                return self.database.snapshot(name)
+            return getattr(self.inputs, name)
+
+        return Tables(open_table)
+
     @property
     def store(self) -> SiteStore:
-        return SiteStore(self.folder, self.tables)
+        return SiteStore(self.folder, self.tables, self.database)
 
     @property
     def id(self) -> WriteId:

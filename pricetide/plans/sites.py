@@ -7,7 +7,7 @@ from datetime import datetime
 from functools import partial
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from pricetide.layouts import ALL_LAYOUTS
@@ -18,7 +18,7 @@ from pricetide.plans.ingest import offers_per_file
 from pricetide.plans.loading import Inbox, stage_offers
 from pricetide.plans.publishing import PUBLISHERS, Publisher, publish
 from pricetide.plans.run import Run
-from pricetide.session import attempt_each
+from pricetide.session import attempt_each, raise_failures
 from pricetide.settings import STANDARD_SITES, Sites, SiteSettings
 from pricetide.sources.tables import Source
 from pricetide.stores.folder import Folder, scratch_folder
@@ -59,7 +59,7 @@ def run_site(
     if store.processed_files.log.latest().rows_written(run.id) is None:
         _load_new_files(run, layouts)
     if not run.settings.collect_stocks:
-        publishers = {name: write for name, write in publishers.items() if name != "stocks"}
+        publishers = {name: one for name, one in publishers.items() if name != "stored_stocks"}
     failures: dict[str, Exception] = {}
     finished = store.finished_runs.latest().writers
     for loaded_at in store.processed_files.log.latest().writers:
@@ -83,8 +83,7 @@ def run_site_batch(
     with each table's commit. Failed publishers are raised together after the others have finished.
     """
     run = Run.open(spark, source, settings=settings, **options)
-    if failures := run_site(run).failures:
-        raise ExceptionGroup(f"could not publish {', '.join(failures)}", list(failures.values()))
+    raise_failures(run_site(run).failures)
     return run.store.state("stored_prices").read()
 
 
@@ -113,6 +112,18 @@ def run_all_sites(
     return spark.createDataFrame(rows, _SITE_REPORT)
 
 
+def failed_sites(report: DataFrame, sites: Sites) -> list[str]:
+    """The sites that lack a count they should have in the report of `run_all_sites`."""
+
+    def has_failed(row: Row) -> bool:
+        missing = {name for name, count in row.asDict().items() if count is None}
+        if missing == {"stocks_written"}:
+            return sites.settings(row.site).collect_stocks
+        return bool(missing)
+
+    return [row.site for row in report.take(MOST_SITES) if has_failed(row)]
+
+
 def site_folder(root: Folder, site: str) -> Folder:
     """Where `run_all_sites` keeps a site's tables. No site name can lead out of the root."""
     return root / f"site-{quote(site, safe='')}"

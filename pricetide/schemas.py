@@ -122,6 +122,17 @@ STOCK_KEY = ["datestock", "idrival", "idrivalfilial", "af_prodid", "af_mfid"]
 COMPETITOR_LINK_KEY = ["id", "extcode", "idrival"]
 PLATFORM_LINK_KEY = ["id", "platform", "ext_prodid", "ext_mfid"]
 
+KEYS = {
+    "products": ["id"],
+    "product_costs": ["id"],
+    "competitors": ["idrival"],
+    "price_lists": ["kodpost"],
+    "competitor_links": COMPETITOR_LINK_KEY,
+    "platform_links": PLATFORM_LINK_KEY,
+    "stored_prices": PRICE_KEY,
+    "stored_stocks": STOCK_KEY,
+}
+
 
 def ddl(columns: Mapping[str, str]) -> str:
     """Spell declared columns as a Spark schema string."""

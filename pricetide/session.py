@@ -1,7 +1,7 @@
 """The Spark session, and running independent steps of a job on it at the same time."""
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from types import ModuleType
@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 
 logger = logging.getLogger(__name__)
 
+S = TypeVar("S")
 T = TypeVar("T")
 
 # Results never depend on these settings; they only make the jobs faster and quieter.
@@ -42,20 +43,23 @@ def ship_with_tasks(*modules: ModuleType) -> None:
         cloudpickle.register_pickle_by_value(module)
 
 
-def side_by_side(
-    spark: SparkSession, *steps: Callable[[], T], at_once: int = CONCURRENT_STEPS
-) -> list[T]:
+def side_by_side(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Run independent steps concurrently and return their results in order.
 
     All steps run to their end before the first failure, if any, is raised.
     """
-    with ThreadPoolExecutor(at_once) as pool:
+    with ThreadPoolExecutor(CONCURRENT_STEPS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [future.result() for future in futures]
 
 
+def map_side_by_side(spark: SparkSession, step: Callable[[S], T], items: Iterable[S]) -> list[T]:
+    """Run the same step for each of the items, as `side_by_side` does."""
+    return side_by_side(spark, *(partial(step, item) for item in items))
+
+
 def attempt_each(
-    spark: SparkSession, steps: Mapping[str, Callable[[], T]], at_once: int = CONCURRENT_STEPS
+    spark: SparkSession, steps: Mapping[str, Callable[[], T]]
 ) -> tuple[dict[str, T], dict[str, Exception]]:
     """Run named steps so that a failing one is logged and does not stop the others.
 
@@ -71,5 +75,11 @@ def attempt_each(
             logger.exception("%s failed", name)
             failures[name] = error
 
-    side_by_side(spark, *(partial(attempt, name) for name in steps), at_once=at_once)
+    map_side_by_side(spark, attempt, steps)
     return results, failures
+
+
+def raise_failures(failures: Mapping[str, Exception]) -> None:
+    """Raise the failures of `attempt_each` together, if there are any."""
+    if failures:
+        raise ExceptionGroup(f"failed: {', '.join(sorted(failures))}", list(failures.values()))

@@ -20,12 +20,15 @@ class SiteSettings:
         own_seller_id: Our own seller number in marketplace DBF files.
         own_seller_name: Our own seller name in marketplace workbooks.
         collect_stocks: Whether competitors' stocks are published.
+        database_url: The JDBC address of a database that holds the site's catalog and state tables.
+            Without it, they are Parquet tables.
     """
 
     line_value_threshold: float | int = 200
     own_seller_id: int | None = 900
     own_seller_name: str = "Наш склад"
     collect_stocks: bool = False
+    database_url: str | None = field(default=None, repr=False)
 
     def updated(self, values: Mapping[str, Any]) -> "SiteSettings":
         """Return these settings with `values` on top, refusing typos and wrong types."""

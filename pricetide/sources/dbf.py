@@ -11,17 +11,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricetide.functions.charsets import (
-    ASCII,
-    CP866,
-    WINDOWS_1251,
-    decode,
-    is_decodable,
-    raw_text,
-    unsigned,
-)
-from pricetide.functions.choices import switch
+from pricetide.functions.charsets import ASCII, CP866, WINDOWS_1251, decode, is_decodable, raw_text
 from pricetide.functions.dates import EIGHT_DIGITS, parse_date
+from pricetide.functions.expressions import computed_once, let, switch
 from pricetide.functions.numbers import integer_key, parse_price
 from pricetide.sources.records import split_records
 
@@ -35,6 +27,26 @@ _DESCRIPTOR = r"(?s)\G[^\r].{31}"
 _DELETED = "*"
 _PADDING = " \0"
 
+_READERS: Mapping[str, Callable[[Column], Column]] = {
+    TEXT: lambda text: text,
+    INTEGER: lambda text: integer_key(text).try_cast("int"),
+    PRICE: parse_price,
+    DATE: lambda text: parse_date(text, EIGHT_DIGITS),
+}
+
+# Where each wanted field lies in a record, counted from 1; the first field follows the mark.
+_SPANS = """transform(
+    transform(wanted, name -> int(array_position(names, name)) - 1),
+    before -> if(before >= 0, struct(
+        aggregate(slice(widths, 1, before), 2, (start, width) -> start + width) as start,
+        get(widths, before) as width
+    ), null)
+)"""
+
+_IS_WHOLE = """length(content) >= header_size + record_count * record_size
+    and size(filter(spans, span -> span.start + span.width - 1 <= record_size))
+        = size(array_compact(wanted))"""
+
 
 class Field(NamedTuple):
     """A field's name in the file, and whether it reads as TEXT, INTEGER, PRICE or DATE."""
@@ -58,97 +70,83 @@ def scan_dbf(files: DataFrame, formats: Mapping[str, Dbf]) -> DataFrame:
     A file that is cut off, lacks a field or has undecodable text gives one row marked `unreadable`.
     """
     kinds = {name: field.kind for dbf in formats.values() for name, field in dbf.columns.items()}
-    charsets = sorted({*CODE_PAGES.values(), ASCII, *(f.charset or ASCII for f in formats.values())})
+    forced = {layout: dbf.charset for layout, dbf in formats.items() if dbf.charset}
+    charsets = sorted({ASCII, *CODE_PAGES.values(), *forced.values()})
 
-    def in_charset(function: Callable[[Column, str], Column], raw: Column) -> Column:
-        return switch("charset", {charset: function(raw, charset) for charset in charsets})
+    def in_charset(function: Callable[[Column, str], Column], raw: Column | str) -> Column:
+        return let(raw, lambda raw: switch("charset", {one: function(raw, one) for one in charsets}))
 
     def has_bad_text(record: Column) -> Column:
-        texts = [_field(record, name) for name, kind in kinds.items() if kind == TEXT]
-        return ~record.startswith(_DELETED) & ~in_charset(is_decodable, F.concat_ws("", *texts))
+        spans = (F.get("spans", index) for index, kind in enumerate(kinds.values()) if kind == TEXT)
+        text = F.concat_ws("", *(_cut(record, span) for span in spans))
+        return ~(record.startswith(_DELETED) | in_charset(is_decodable, text))
 
-    body, record = F.col("body"), F.col("record")
     one_record = F.format_string("(?s)(.{%d})", "record_size")
     # Records are searched one by one only in the rare file with a stray byte somewhere.
-    decodable = F.when(in_charset(is_decodable, body), True).otherwise(
-        ~F.exists(F.regexp_extract_all(body, one_record, 1), has_bad_text)
+    decodable = in_charset(is_decodable, "body") | ~F.exists(
+        F.regexp_extract_all("body", one_record, 1), has_bad_text
+    )
+    bodies = (
+        _read_headers(files, formats, list(kinds))
+        .withColumn("charset", switch("layout", forced, switch("mark", CODE_PAGES, ASCII)))
+        .withColumn("body", F.when(decodable, F.col("body")))
     )
-    bodies = _read_headers(files, formats).withColumn("body", F.when(decodable, body))
-    readers = {
-        TEXT: lambda raw: in_charset(decode, raw),
-        INTEGER: lambda raw: integer_key(raw).try_cast("int"),
-        PRICE: parse_price,
-        DATE: lambda raw: parse_date(raw, EIGHT_DIGITS),
+    record = F.col("record")
+    values = F.transform("spans", lambda span: in_charset(decode, _cut(record, span)))
+    columns = {
+        name: _READERS[kind](F.get("values", index))
+        for index, (name, kind) in enumerate(kinds.items())
     }
     return (
         split_records(bodies, one_record)
         .where(~record.startswith(_DELETED) | F.col("unreadable"))
-        .withColumns({name: F.rtrim(_field(record, name), F.lit(_PADDING)) for name in kinds})
-        .withColumns({name: readers[kind](F.col(name)) for name, kind in kinds.items()})
-        .drop("record", "record_size", "charset", "spans")
+        .withColumn("values", computed_once(values))
+        .withColumns(columns)
+        .drop("record", "record_size", "mark", "charset", "spans", "values")
     )
 
 
-def _read_headers(files: DataFrame, formats: Mapping[str, Dbf]) -> DataFrame:
-    """Replace `content` by `record_size`, `charset`, the columns' `spans` and the `body`."""
-    raw = F.col("raw")
-    forced = switch("layout", {layout: dbf.charset for layout, dbf in formats.items()})
-    header_size, body_size = F.col("header_size"), F.col("body_size")
-    descriptors = F.substring(raw, _HEADER_SIZE + 1, header_size - _HEADER_SIZE)
+def _read_headers(files: DataFrame, formats: Mapping[str, Dbf], columns: list[str]) -> DataFrame:
+    """Replace `content` by `record_size`, code page `mark`, the columns' `spans` and the `body`."""
+    names = {
+        layout: F.lit([dbf.columns[name].name if name in dbf.columns else None for name in columns])
+        for layout, dbf in formats.items()
+    }
+    descriptors = F.expr(f"substring(raw, {_HEADER_SIZE + 1}, header_size - {_HEADER_SIZE})")
     headers = (
         files.withColumn("raw", raw_text("content"))
+        .selectExpr(
+            "*",
+            f"{_unsigned(4, size=4)} as record_count",
+            f"{_unsigned(8, size=2)} as header_size",
+            f"{_unsigned(10, size=2)} as record_size",
+            f"{_unsigned(29, size=1)} as mark",
+        )
         .withColumns(
             {
-                "header_size": unsigned(raw, 8, size=2),
-                "record_size": unsigned(raw, 10, size=2),
-                "body_size": unsigned(raw, 4, size=4) * unsigned(raw, 10, size=2),
-                "charset": F.coalesce(forced, switch(unsigned(raw, 29), CODE_PAGES, ASCII)),
+                "descriptors": F.regexp_extract_all(descriptors, F.lit(_DESCRIPTOR), 0),
+                "wanted": switch("layout", names),
             }
         )
-        .withColumn("fields", _lay_out(F.regexp_extract_all(descriptors, F.lit(_DESCRIPTOR), 0)))
-        .withColumn("fields", F.filter("fields", _fits_record))
+        .selectExpr(
+            "*",
+            "transform(descriptors, d -> substring_index(left(d, 11), chr(0), 1)) as names",
+            "transform(descriptors, d -> ascii(substring(d, 17, 1))) as widths",
+        )
+        .withColumn("spans", F.expr(_SPANS))
     )
-    names_by_column: dict[str, dict[str, str]] = {}
-    for layout, dbf in formats.items():
-        for column, field in dbf.columns.items():
-            names_by_column.setdefault(column, {})[layout] = field.name
-    wanted = {column: switch("layout", names) for column, names in names_by_column.items()}
-    present = F.col("fields.name")
-    spans = [
-        F.get("fields", F.array_position(present, name).cast("int") - 1).alias(column)
-        for column, name in wanted.items()
-    ]
-    missing = F.array_except(F.array_compact(F.array(*wanted.values())), present)
-    whole = (F.size(missing) == 0) & (F.length("content") >= header_size + body_size)
-    return headers.select(
+    return headers.selectExpr(
         *(name for name in files.columns if name != "content"),
-        "record_size",
-        "charset",
-        F.struct(*spans).alias("spans"),
-        F.when(whole, F.substring(raw, header_size + 1, body_size)).alias("body"),
+        *("record_size", "mark", "spans"),
+        f"if({_IS_WHOLE}, substring(raw, header_size + 1, record_count * record_size), null) as body",
     )
 
 
-def _lay_out(descriptors: Column) -> Column:
-    """Each field's name, width and start within a record, where the deletion mark is at 1."""
-
-    def append(fields: Column, descriptor: Column) -> Column:
-        last = F.element_at(fields, -1)
-        name = F.substring_index(F.substring(descriptor, 1, 11), "\0", 1)
-        width = unsigned(descriptor, 16).cast("int")
-        return F.array_append(fields, _span(name, last["start"] + last["width"], width))
-
-    mark = F.array(_span(F.lit(""), F.lit(1), F.lit(1)))
-    return F.aggregate(descriptors, mark.cast("array<struct<name:string,start:int,width:int>>"), append)
-
-
-def _span(name: Column, start: Column, width: Column) -> Column:
-    return F.struct(name.alias("name"), start.alias("start"), width.alias("width"))
-
-
-def _fits_record(field: Column) -> Column:
-    return field["start"] + field["width"] - 1 <= F.col("record_size")
+def _unsigned(offset: int, size: int) -> str:
+    """SQL for the little-endian integer of `size` bytes at an offset of the file."""
+    digits = (f"ascii(substring(raw, {offset + place + 1}, 1))" for place in range(size))
+    return " + ".join(f"{digit} * {256**place}L" for place, digit in enumerate(digits))
 
 
-def _field(record: Column, column: str) -> Column:
-    return F.substring(record, F.col(f"spans.{column}.start"), F.col(f"spans.{column}.width"))
+def _cut(record: Column, span: Column) -> Column:
+    return F.rtrim(F.substring(record, span["start"], span["width"]), F.lit(_PADDING))

@@ -1,6 +1,6 @@
 """Cutting files into records so that a huge file is parsed by many tasks."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 RECORDS_PER_BLOCK = 2048
@@ -22,7 +22,7 @@ def split_records(files: DataFrame, record: Column) -> DataFrame:
     row_no = F.col("block_no") * RECORDS_PER_BLOCK + F.col("position") + 1
     return (
         files.select(*carried, F.posexplode(blocks).alias("block_no", "block"))
-        .repartition("file_id", "block_no")
+        .repartition(parsing_tasks(files.sparkSession), "file_id", "block_no")
         .select(*carried, "block_no", F.posexplode_outer(records).alias("position", "record"))
         .select(
             *carried,
@@ -31,3 +31,9 @@ def split_records(files: DataFrame, record: Column) -> DataFrame:
             F.isnull("record").alias("unreadable"),
         )
     )
+
+
+def parsing_tasks(spark: SparkSession) -> int:
+    """How many tasks to parse with. Left to itself, Spark would go by bytes and take too few."""
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    return max(spark.sparkContext.defaultParallelism, int(partitions) if partitions.isdigit() else 1)

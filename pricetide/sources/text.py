@@ -6,12 +6,13 @@ Both scans take files with `file_id` and `content` and keep their other columns.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.functions.charsets import WINDOWS_1251, decode, is_decodable, raw_text
-from pricetide.functions.choices import switch
+from pricetide.functions.expressions import computed_once, let, switch
 from pricetide.sources.records import split_records
 
 _LINE = r"(?!\z)([^\r\n]*+)(?:\r\n|\n|\r|\z)"
@@ -21,6 +22,7 @@ _LINE = r"(?!\z)([^\r\n]*+)(?:\r\n|\n|\r|\z)"
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_INSIDE_QUOTES}"?)?+[^;\r\n]*+'
 _CSV_RECORD = rf"[\r\n]*+(?!\z)({_FIELD}(?:;{_FIELD})*+)"
+_SIMPLE_RECORD = r'\A(?:(?:"[^";]*+"|[^";]*+)(?:;|\z))*+\z'
 _QUOTED_FIELD = rf'(?s)\A"({_INSIDE_QUOTES})"?(.*)'
 
 
@@ -52,11 +54,12 @@ def scan_lines(files: DataFrame, formats: Mapping[str, PlainText]) -> DataFrame:
         .withColumn("body", F.when(by_layout(lambda text: is_decodable(raw, text.charset)), raw))
         .drop("content", "raw")
     )
+    decoded = by_layout(lambda text: decode(line, text.charset))
     is_data = (F.col("row_no") > by_layout(lambda text: text.banner_lines)) & (line != "")
     return (
         split_records(bodies, F.lit(_LINE))
         .where(is_data | F.col("unreadable"))
-        .withColumn("fields", F.split(by_layout(lambda text: decode(line, text.charset)), ";"))
+        .withColumn("fields", computed_once(F.split(decoded, ";")))
         .drop("record")
     )
 
@@ -70,31 +73,35 @@ def scan_header_csv(files: DataFrame, csv: HeaderCsv, defaults: Mapping[str, Col
     raw = F.col("raw")
     header = decode(F.regexp_extract(raw, rf"\A{_CSV_RECORD}", 1), csv.charset)
     below_header = F.regexp_replace(raw, rf"\A{_CSV_RECORD}", "")
-    positions = [_last_position(F.col("header"), names) for names in csv.columns.values()]
+    wanted = F.lit([list(names) for names in csv.columns.values()])
     bodies = (
         files.withColumn("raw", raw_text("content"))
-        .withColumn("header", F.transform(_csv_fields(header), _unquote))
-        .withColumn("positions", F.array(*positions))
+        .withColumn("positions", let(_csv_fields(header), partial(_positions, wanted)))
         .withColumn("body", F.when(is_decodable(raw, csv.charset), below_header))
-        .drop("content", "raw", "header")
+        .drop("content", "raw")
     )
-    values = {}
+
+    def pick(fields: Column) -> Column:
+        return F.transform("positions", lambda at: decode(F.get(fields, at), csv.charset))
+
+    columns = {name: F.get("values", index) for index, name in enumerate(csv.columns)}
     for index, name in enumerate(csv.columns):
-        position = F.get("positions", index)
-        value = decode(_unquote(F.get("fields", position)), csv.charset)
-        values[name] = F.when(F.isnull(position), defaults.get(name)).otherwise(value)
+        if name in defaults:
+            columns[name] = F.nvl2(F.get("positions", index), columns[name], defaults[name])
     return (
         split_records(bodies, F.lit(_CSV_RECORD))
-        .withColumn("fields", _csv_fields(F.col("record")))
-        .withColumns(values)
-        .drop("record", "fields", "positions")
+        .withColumn("values", computed_once(let(_csv_fields(F.col("record")), pick)))
+        .withColumns(columns)
+        .drop("record", "values", "positions")
     )
 
 
 def _csv_fields(record: Column) -> Column:
-    """The fields of a record, still in their quotes."""
+    """The fields of a record. Most records quote nothing that needs it and can simply be split."""
     quoted = F.regexp_extract_all(F.concat(F.lit(";"), record), F.lit(rf"\G;({_FIELD})"), 1)
-    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ";"))
+    simple = F.split(F.replace(record, F.lit('"')), ";")
+    is_simple = ~record.contains('"') | record.rlike(_SIMPLE_RECORD)
+    return F.when(is_simple, simple).otherwise(F.transform(quoted, _unquote))
 
 
 def _unquote(field: Column) -> Column:
@@ -103,7 +110,11 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.concat(inside, behind)).otherwise(field)
 
 
-def _last_position(header: Column, names: Sequence[str]) -> Column:
-    """Where the header last has the first of the names that it has at all, counted from 0."""
-    from_end = [F.nullif(F.array_position(F.reverse(header), name), F.lit(0)) for name in names]
-    return (F.size(header) - F.coalesce(*from_end)).cast("int")
+def _positions(wanted: Column, header: Column) -> Column:
+    """For each list of names, where the header last has the first that it has at all, from 0."""
+
+    def position(names: Column) -> Column:
+        name = F.get(F.array_intersect(names, header), 0)
+        return (F.size(header) - F.array_position(F.reverse(header), name)).cast("int")
+
+    return F.transform(wanted, position)

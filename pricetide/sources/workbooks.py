@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from pricetide.schemas import TABLES, ddl
 from pricetide.session import ship_with_tasks
 from pricetide.sources import cell_formats, xls, xlsx
+from pricetide.sources.records import parsing_tasks
 from pricetide.stores.folder import Folder
 
 # A workbook is shared out among one task per this many bytes, but no more than MOST_SHARES,
@@ -52,17 +53,14 @@ def decode_workbooks(
     files: DataFrame, folder: Folder, bytes_per_share: int = BYTES_PER_SHARE
 ) -> DecodedWorkbooks:
     """Decode the `content` of each file once, into a table in the folder."""
-    spark = files.sparkSession
     schema = StructType.fromDDL(ddl(_CELL_COLUMNS | {"problem": "string"}))
     arrow_schema = to_arrow_schema(schema)
     wanted = F.ceil(F.length("content") / bytes_per_share)
     shares = F.least(F.greatest(wanted, F.lit(1)), F.lit(MOST_SHARES)).cast("int")
-    # Decoding costs far more per byte than Spark assumes, so it must not merge small partitions.
-    tasks = max(spark.sparkContext.defaultParallelism, _shuffle_partitions(files))
     decoded = (
         files.select("file_id", "content", shares.alias("shares"))
         .withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
-        .repartition(tasks, "file_id", "share")
+        .repartition(parsing_tasks(files.sparkSession), "file_id", "share")
         .mapInArrow(lambda batches: _decode_batches(batches, arrow_schema), schema)
     )
     saved = folder.save(decoded, "cells")
@@ -73,11 +71,6 @@ def decode_workbooks(
     )
 
 
-def _shuffle_partitions(frame: DataFrame) -> int:
-    setting = frame.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    return int(setting) if setting.isdigit() else 1
-
-
 def _decode_batches(
     batches: Iterator[pa.RecordBatch], schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:

@@ -10,7 +10,9 @@ from pricetide.schemas import (
     TABLES,
     UNREADABLE_WORKBOOK,
 )
+from pricetide.settings import SettingsError
 from pricetide.sources.tables import Tables
+from pricetide.stores.database import Database, DatabaseTable
 from pricetide.stores.folder import Folder
 from pricetide.stores.tables import CommitLog, Journal, StateTable
 
@@ -20,16 +22,26 @@ _DAY_COLUMNS = {"stored_prices": "dateprice", "stored_stocks": "datestock"}
 
 @dataclass(frozen=True)
 class SiteStore:
-    """A site's output folder. Its state tables start from the tables of the same name in `opening`.
+    """A site's output folder, and its database if it keeps its state tables there.
 
-    The object holds nothing but the path: whatever a restarted job needs to know is in the folder.
+    In the folder, state tables start from the tables of the same name in `opening`. The object
+    holds only addresses: whatever a restarted job needs to know is in the tables themselves.
     """
 
     folder: Folder
     opening: Tables
+    database: Database | None = None
 
-    def state(self, name: str, **extra_columns: str) -> StateTable:
-        """One of the link, price, stock and price list tables, optionally with further columns."""
+    def state(self, name: str) -> StateTable | DatabaseTable:
+        """One of the link, price, stock and price list tables."""
+        if self.database:
+            return DatabaseTable(self.database, name, _DAY_COLUMNS.get(name))
+        return self.parquet_state(name)
+
+    def parquet_state(self, name: str, **extra_columns: str) -> StateTable:
+        """The same, for jobs that add columns or rebuild days and so cannot use a database."""
+        if self.database:
+            raise SettingsError(f"this job keeps {name} in Parquet; run it without database_url")
         columns = TABLES[name] | extra_columns
         opening = getattr(self.opening, name)
         return StateTable(self.folder / name, columns, opening, _DAY_COLUMNS.get(name))

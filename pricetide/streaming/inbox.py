@@ -25,8 +25,7 @@ def stream_inbox_ingest(spark: SparkSession, data_dir: str, **options) -> DataFr
         with scratch_folder(spark) as scratch:
             arrived = tables.replace(inbox_files=scratch.save(files, "files"))
             inbox = Inbox(arrived, FEED_LAYOUTS, job.run.settings)
-            inbox.open_workbooks(scratch)
-            listings = inbox.save_listings(scratch)
+            listings = inbox.save_listings(scratch, open_workbooks=True)
             side_by_side(
                 spark,
                 lambda: store.quarantine.add(write, inbox.rejects(listings)),

@@ -41,7 +41,7 @@ def stream_min_prices(spark: SparkSession, data_dir: str, **options) -> DataFram
     """
     job = StreamJob.open("min_prices", "offers", spark, data_dir, **options)
     quotes = StateTable(job.run.folder / "quotes", _QUOTE, day="dateprice")
-    prices = job.run.store.state("stored_prices")
+    prices = job.run.store.parquet_state("stored_prices")
 
     def sink(write: WriteId, offers: DataFrame) -> None:
         quotes.merge(write, offers, _merge_quotes)
@@ -61,7 +61,7 @@ def stream_stock_blend(spark: SparkSession, data_dir: str, **options) -> DataFra
     """
     job = StreamJob.open("stock_blend", "offers", spark, data_dir, **options)
     totals = StateTable(job.run.folder / "stock_totals", _STOCK_TOTAL, day="datestock")
-    stocks = job.run.store.state("stored_stocks")
+    stocks = job.run.store.parquet_state("stored_stocks")
 
     def sink(write: WriteId, offers: DataFrame) -> None:
         totals.merge(write, stock_totals(offers, job.run.tables, run_key=["run_at"]), _add_totals)
@@ -77,7 +77,7 @@ def stream_freshness(spark: SparkSession, data_dir: str, **options) -> DataFrame
     job = StreamJob.open("freshness", "offers", spark, data_dir, **options)
     tables = job.run.tables
     codes = StateTable(job.run.folder / "delivered_codes", _DELIVERED_CODE, day="run_day")
-    lists = job.run.store.state("price_lists", complete_runs="bigint")
+    lists = job.run.store.parquet_state("price_lists", complete_runs="bigint")
 
     def sink(write: WriteId, delivered: DataFrame) -> None:
         codes.merge(write, delivered, _merge_delivered_codes)
