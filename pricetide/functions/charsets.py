@@ -37,7 +37,9 @@ def is_decodable(raw: Column, charset: str) -> Column:
     if charset == UTF_8:
         return F.is_valid_utf8(decode(raw, charset))
     unassigned = "".join(byte for byte, letter in _upper_half(charset).items() if not letter)
-    return ~raw.rlike(f"[{unassigned}]") if unassigned else raw.isNotNull()
+    if not unassigned:
+        return raw.isNotNull()
+    return ~(raw.rlike(f"[{unassigned}]") if unassigned[1:] else raw.contains(unassigned))
 
 
 def _upper_half(charset: str) -> dict[str, str]:

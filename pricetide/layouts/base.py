@@ -7,13 +7,14 @@ listing that carries our own product code.
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from typing import ClassVar, Self
+from typing import ClassVar, Self, TypeVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.functions.expressions import first_that_applies, switch
 from pricetide.functions.codes import normalize_code
+from pricetide.operators.joins import lookup, measured
 from pricetide.schemas import STAGED_OFFER, conform
 from pricetide.settings import SiteSettings
 from pricetide.sources.tables import Tables
@@ -27,6 +28,7 @@ LISTING = STAGED_OFFER | {
     "reason": "string",
 }
 
+L = TypeVar("L", bound="Layout")
 Step = Callable[[DataFrame, Tables], DataFrame]
 
 UNREADABLE_FILE = "file"
@@ -56,6 +58,10 @@ class Deliveries:
     workbooks: DataFrame
     tables: Tables
 
+    def cells_of(self, workbooks: DataFrame) -> DataFrame:
+        """The cells of some of the workbooks, with those workbooks' columns."""
+        return lookup(self.tables.sheet_cells, measured(workbooks), ["file_id"])
+
 
 class Layout(ABC):
     """One sender's way of arranging a price list: how to read it, learn from it and resolve it.
@@ -109,6 +115,11 @@ def is_among(layouts: Sequence[Layout]) -> Column:
     return F.col("layout").isin([layout.name for layout in layouts])
 
 
+def by_layout(layouts: Sequence[L], value: Callable[[L], object]) -> Column:
+    """For each row, the value that its own `layout` has."""
+    return switch("layout", {layout.name: value(layout) for layout in layouts})
+
+
 def to_listings(records: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     """Apply to each record the fields, code rules and fault checks of its own layout."""
     defaults = {"dateprice": F.col("arrived_on"), "lvl": F.lit(1), "wanted": F.lit(True)}

@@ -1,21 +1,18 @@
 """Workbook layouts with a price matrix: a product per row and a seller per column."""
 
 from collections.abc import Sequence
-from functools import reduce
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricetide.functions.expressions import switch
 from pricetide.functions.codes import fit_code
 from pricetide.functions.dates import DAY_FIRST, DAY_FIRST_WITH_TIME, parse_date
 from pricetide.functions.numbers import integer_key, parse_number, parse_price
 from pricetide.functions.text import piece, strip, text_after
-from pricetide.layouts.base import Deliveries, is_among
+from pricetide.layouts.base import Deliveries, by_layout, is_among
 from pricetide.layouts.rows import WorkbookLayout
 from pricetide.operators.catalog import join_catalog
-from pricetide.operators.joins import lookup
 from pricetide.operators.links import links_in_listings
 from pricetide.operators.resolution import PLATFORM_KEY, by_platform_key
 from pricetide.operators.sheets import cell, column_ranges, heading, matrix_listings
@@ -36,6 +33,7 @@ class MatrixLayout(WorkbookLayout):
     hand_typed_codes = True
 
     def is_needed(self) -> Column:
+        """Whether a listing reads the cell of its row in column `col_no`."""
         return F.col("col_no").isin(self.code_column, *self.columns)
 
     def is_price_column(self) -> Column:
@@ -50,28 +48,21 @@ class MatrixLayout(WorkbookLayout):
 
     @staticmethod
     def scan(layouts: Sequence["MatrixLayout"], deliveries: Deliveries) -> DataFrame:
-        def by_layout(value) -> Column:
-            return switch("layout", {layout.name: value(layout) for layout in layouts})
-
-        tables = deliveries.tables
-        workbooks = deliveries.workbooks.where(is_among(layouts))
-        workbooks = workbooks.withColumn("first_row", by_layout(lambda layout: layout.first_row))
-        ranges = [
-            column_ranges(tables.feed_formats, layout.name, layout.numbered_by)
-            for layout in layouts
-            if layout.numbered_by
-        ]
-        if ranges:
-            bounds = reduce(DataFrame.unionByName, ranges)
-            workbooks = join_catalog(workbooks, bounds, ["mask", "layout"], "left")
+        first_row = by_layout(layouts, lambda layout: layout.first_row)
+        workbooks = deliveries.workbooks.where(is_among(layouts)).withColumn("first_row", first_row)
+        if numbered := {layout.name: layout.numbered_by for layout in layouts if layout.numbered_by}:
+            ranges = column_ranges(deliveries.tables.feed_formats, numbered)
+            workbooks = join_catalog(workbooks, ranges, ["mask", "layout"], "left")
         in_body = F.expr("row_no >= first_row")
         listings = matrix_listings(
-            lookup(tables.sheet_cells, workbooks, ["file_id"]),
-            is_price=in_body & by_layout(lambda layout: layout.is_price_column()),
-            is_needed=in_body & by_layout(lambda layout: layout.is_needed()),
+            deliveries.cells_of(workbooks),
+            is_price=in_body & by_layout(layouts, lambda layout: layout.is_price_column()),
+            is_needed=in_body & by_layout(layouts, lambda layout: layout.is_needed()),
+            keep=deliveries.workbooks.columns,
         )
-        code = cell(by_layout(lambda layout: layout.code_column)).text
-        return listings.where(by_layout(lambda layout: layout.is_listing())).withColumn("code", code)
+        code = cell(by_layout(layouts, lambda layout: layout.code_column)).text
+        counts = by_layout(layouts, lambda layout: layout.is_listing())
+        return listings.where(counts).withColumn("code", code)
 
 
 def column_number() -> Column:
@@ -156,7 +147,7 @@ class Farmnet(MatrixLayout):
             "product_id": integer_key(cell(0).text),
             "producer_id": F.lit(""),
             "id1": heading(0).text,
-            "wanted": parse_number(F.col("price_text")) > 0,
+            "wanted": parse_number("price_text") > 0,
         }
 
     def platform_links(self, listings: DataFrame, tables: Tables) -> DataFrame:

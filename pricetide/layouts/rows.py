@@ -6,18 +6,18 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricetide.functions.expressions import switch
 from pricetide.functions.codes import without_lot_suffixes
 from pricetide.functions.numbers import integer_key
 from pricetide.functions.text import strip
-from pricetide.layouts.base import Deliveries, Layout, is_among
+from pricetide.layouts.base import Deliveries, Layout, by_layout, is_among
 from pricetide.operators.catalog import goods, has_layout, join_catalog, sellers, with_products
-from pricetide.operators.joins import lookup
 from pricetide.operators.links import anchors_with_peers, links_in_listings, links_through_anchors
 from pricetide.operators.resolution import by_barcode, by_competitor_code, by_platform_key
 from pricetide.operators.sheets import cell, row_listings
 from pricetide.sources.tables import Tables
 
+NO_COLUMN = -1
+
 
 class WorkbookLayout(Layout):
     """Sheets whose data starts at `first_row`. `fields` may read the cells in `columns`."""
@@ -25,31 +25,25 @@ class WorkbookLayout(Layout):
     first_row: ClassVar[int]
     columns: ClassVar[tuple[int, ...]] = ()
 
-    def is_needed(self) -> Column:
-        """Whether `fields` reads the cells in column `col_no`."""
-        return F.col("col_no").isin(*self.columns)
-
 
 class RowLayout(WorkbookLayout):
     """One listing per row, whose price is in `price_column`, in a cell of any kind."""
 
-    price_column: ClassVar[int | None]
+    price_column: ClassVar[int]
     faults = ("price",)
 
     @staticmethod
     def scan(layouts: Sequence["RowLayout"], deliveries: Deliveries) -> DataFrame:
         workbooks = deliveries.workbooks.where(is_among(layouts)).withColumns(
             {
-                "first_row": switch("layout", {one.name: one.first_row for one in layouts}),
-                "price_col": switch("layout", {one.name: one.price_column for one in layouts}),
+                "first_row": by_layout(layouts, lambda layout: layout.first_row),
+                "price_col": by_layout(layouts, lambda layout: layout.price_column),
+                "needed": by_layout(layouts, lambda layout: F.lit(list(layout.columns))),
             }
         )
-        cells = lookup(deliveries.tables.sheet_cells, workbooks, ["file_id"])
-        return row_listings(
-            cells.where("row_no >= first_row").drop("first_row"),
-            is_price=F.expr("col_no = price_col"),
-            is_needed=switch("layout", {layout.name: layout.is_needed() for layout in layouts}),
-        )
+        cells = deliveries.cells_of(workbooks).where("row_no >= first_row")
+        is_price, is_needed = F.expr("col_no = price_col"), F.expr("array_contains(needed, col_no)")
+        return row_listings(cells, is_price, is_needed, keep=deliveries.workbooks.columns)
 
 
 class Iaprotek(RowLayout):
@@ -188,7 +182,7 @@ class CodeMapping(RowLayout):
 
     name = "code_mapping"
     sheet = "втяжка"
-    first_row, price_column, columns = 1, None, (0, 1)
+    first_row, price_column, columns = 1, NO_COLUMN, (0, 1)
     faults = ()
     hand_typed_codes = True
     refreshes_links = True

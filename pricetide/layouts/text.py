@@ -7,10 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.functions.charsets import UTF_8
-from pricetide.functions.expressions import switch
 from pricetide.functions.dates import DAY_FIRST, YEAR_FIRST, parse_date
 from pricetide.functions.numbers import comma_as_point, parse_int, parse_number, parse_price
-from pricetide.layouts.base import Deliveries, Layout, is_among
+from pricetide.layouts.base import Deliveries, Layout, by_layout, is_among
 from pricetide.operators.catalog import sellers
 from pricetide.operators.links import links_in_listings
 from pricetide.operators.resolution import by_competitor_code
@@ -80,8 +79,8 @@ class TextLayout(Layout):
     @staticmethod
     def scan(layouts: Sequence["TextLayout"], deliveries: Deliveries) -> DataFrame:
         files = deliveries.files.where(is_among(layouts))
-        price_field = switch("layout", {layout.name: layout.price_field for layout in layouts})
-        least_fields = switch("layout", {layout.name: layout.least_fields for layout in layouts})
+        price_field = by_layout(layouts, lambda layout: layout.price_field)
+        least_fields = by_layout(layouts, lambda layout: layout.least_fields)
         return (
             scan_lines(files, {layout.name: layout.text for layout in layouts})
             .withColumn("price", parse_price(comma_as_point(field(price_field))))

@@ -5,7 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SALTS = 8
+from pricetide.stores.folder import Folder
+
+MOST_SALTS = 32
+
+# The dimension is copied only as often as keeps all copies below this share of the facts.
+_COPY_BUDGET = 0.25
 
 
 def lookup(
@@ -18,26 +23,38 @@ def lookup(
     """Equi-join `facts` to `dimension`; `how` is inner, left, left_semi or left_anti.
 
     The dimension is broadcast if it `is_small`. Otherwise the join is salted: each key's facts are
-    dealt to several partitions, and the dimension is copied to each. Salting also keeps the join
-    between shuffles of its own, the only place where Spark can split a skewed partition further.
+    dealt to several partitions, and the dimension is copied to each. Even a single salt keeps the
+    join between shuffles of its own, the only place where Spark can split a skewed partition.
     """
     if is_small(dimension, broadcast_up_to):
         return facts.join(F.broadcast(dimension), list(on), how)
+    affordable = input_bytes(facts) * _COPY_BUDGET // max(input_bytes(dimension), 1)
+    salts = int(min(max(affordable, 1), MOST_SALTS))
     # The salt comes from the row's values, so a retried task sends every row the same way.
-    salted = facts.withColumn("salt", F.pmod(F.hash(*facts.columns), F.lit(SALTS)))
-    copies = dimension.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salted = facts.withColumn("salt", F.pmod(F.hash(*facts.columns), F.lit(salts)))
+    copies = dimension.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted.join(copies, [*on, "salt"], how).drop("salt")
 
 
+def measured(digest: DataFrame) -> DataFrame:
+    """Save a digest of large tables, so that `lookup` goes by its own size and not by theirs."""
+    if is_small(digest):
+        return digest
+    return Folder.fresh(digest.sparkSession, "digest").save(digest, "digest")
+
+
 def is_small(frame: DataFrame, limit: int | None = None) -> bool:
     """Whether all that the frame reads fits `limit` bytes, by default the broadcast threshold.
 
     Spark estimates a join as the product of its inputs, so it would shuffle the facts even for a
-    join of two tiny tables. For frames that multiply no rows, the sum is the honest bound. Inputs
-    of unknown size count as huge.
+    join of two tiny tables. For frames that multiply no rows, the sum is the honest bound.
     """
     if limit is None:
         limit = frame.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return input_bytes(frame) <= limit
+
+
+def input_bytes(frame: DataFrame) -> int:
+    """The total size of a frame's inputs. Streams and inputs of unknown size count as huge."""
     inputs = frame._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
-    return sum(int(str(size)) for size in sizes) <= limit
+    return sum(int(str(inputs.apply(n).stats().sizeInBytes())) for n in range(inputs.size()))

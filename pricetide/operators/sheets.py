@@ -4,15 +4,16 @@ Cells are gathered by row, which a workbook limits to 16,384 of them, and never
 Layouts then address them with `cell` and `heading`.
 """
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.functions.dates import serial_date
+from pricetide.functions.expressions import first_that_applies
 from pricetide.functions.numbers import parse_price
 from pricetide.operators.catalog import has_layout
-from pricetide.schemas import TABLES
 
 # A matrix is processed in bands of this many rows, each of which gets a copy of the heading.
 ROWS_PER_BAND = 1024
@@ -60,53 +61,67 @@ def heading(row_no: int, col_no: int | None = None) -> Cell:
     return _find("heading", "places", _place(row_no, "col_no" if col_no is None else col_no))
 
 
-def row_listings(cells: DataFrame, is_price: Column, is_needed: Column) -> DataFrame:
+def row_listings(
+    cells: DataFrame, is_price: Column, is_needed: Column, keep: Sequence[str] = ()
+) -> DataFrame:
     """One listing per sheet row: its `price`, null if missing or unreadable, and needed `cells`.
 
-    Columns that are not those of `sheet_cells` describe the file and are kept.
+    `keep` names further columns that are the same throughout a file.
     """
-    return cells.groupBy(*_SHEET, "row_no", *_file_columns(cells)).agg(
-        F.max(F.when(is_price, parse_price("cell_text"))).alias("price"),
-        F.collect_list(F.when(is_needed, F.struct("col_no", *_VALUE))).alias("cells"),
+    row = list(dict.fromkeys([*_SHEET, "row_no", *keep]))
+    reduced = cells.select(
+        *row,
+        F.when(is_price, F.col("cell_text")).alias("price_text"),
+        F.when(is_needed, F.struct("col_no", *_VALUE)).alias("cell"),
+    )
+    return reduced.groupBy(*row).agg(
+        F.max(parse_price("price_text")).alias("price"), F.collect_list("cell").alias("cells")
     )
 
 
-def matrix_listings(cells: DataFrame, is_price: Column, is_needed: Column) -> DataFrame:
+def matrix_listings(
+    cells: DataFrame, is_price: Column, is_needed: Column, keep: Sequence[str] = ()
+) -> DataFrame:
     """One listing per number cell that `is_price`, with its row's needed `cells` and the heading.
 
     A listing has `col_no`, `price` and the unrounded `price_text` of that cell.
     """
+    row = list(dict.fromkeys([*_SHEET, "band", "row_no", *keep]))
     is_price = is_price & (F.col("kind") == "number")
-    text = F.col("cell_text")
-    priced = F.struct("col_no", parse_price(text).alias("price"), text.alias("price_text"))
-    banded = cells.withColumn("band", F.floor(F.col("row_no") / ROWS_PER_BAND))
+    priced = F.struct(
+        "col_no", parse_price("cell_text").alias("price"), F.col("cell_text").alias("price_text")
+    )
+    banded = cells.withColumn("band", F.expr(f"row_no div {ROWS_PER_BAND}"))
     rows = (
         banded.where(is_price | is_needed)
+        .select(*row, "col_no", *_VALUE, is_price.alias("is_price"), is_needed.alias("is_needed"))
         .repartition(*_SHEET, "band")
-        .groupBy(*_SHEET, "band", "row_no", *_file_columns(cells))
+        .groupBy(*row)
         .agg(
-            F.collect_list(F.when(is_price, priced)).alias("prices"),
-            F.collect_list(F.when(is_needed, F.struct("col_no", *_VALUE))).alias("cells"),
+            F.collect_list(F.when(F.col("is_price"), priced)).alias("prices"),
+            F.collect_list(F.when(F.col("is_needed"), F.struct("col_no", *_VALUE))).alias("cells"),
         )
     )
     return (
-        rows.join(_headings(banded), [*_SHEET, "band"], "left")
+        rows.join(_headings(banded).hint("shuffle_merge"), [*_SHEET, "band"], "left")
         .select("*", F.inline("prices"))
         .where(F.isnotnull("price"))
         .drop("band", "prices")
     )
 
 
-def column_ranges(feed_formats: DataFrame, layout: str, numbered_by: str) -> DataFrame:
-    """Per mask of the layout, the `first_col` and `last_col` that its catalog rows name.
+def column_ranges(feed_formats: DataFrame, numbered_by: Mapping[str, str]) -> DataFrame:
+    """Per mask and layout, the `first_col` and `last_col` that the catalog names, from 0.
 
-    The catalog counts columns from 1, in the id `numbered_by`; the result counts from 0.
+    `numbered_by` says for each layout which id holds a column number, counted from 1.
     """
-    digits = F.trim(numbered_by)
-    col_no = F.when(digits.rlike(r"\A[0-9]{1,9}\z"), digits.try_cast("int") - 1)
+    cases = [(has_layout(layout), layout, name) for layout, name in numbered_by.items()]
+    layout = first_that_applies((applies, layout) for applies, layout, _ in cases)
+    digits = first_that_applies((applies, F.trim(name)) for applies, _, name in cases)
+    col_no = digits.cast("int") - 1
     return (
-        feed_formats.where(has_layout(layout))
-        .groupBy("mask", F.lit(layout).alias("layout"))
+        feed_formats.where(digits.rlike(r"\A[0-9]{1,9}\z"))
+        .groupBy("mask", layout.alias("layout"))
         .agg(F.min(col_no).alias("first_col"), F.max(col_no).alias("last_col"))
     )
 
@@ -133,7 +148,3 @@ def _place(row_no: int | str, col_no: int | str) -> Column:
 
 def _find(values: str, keys: str, key: int | Column) -> Cell:
     return Cell(F.get(values, F.array_position(keys, key).cast("int") - 1))
-
-
-def _file_columns(cells: DataFrame) -> list[str]:
-    return [name for name in cells.columns if name not in TABLES["sheet_cells"]]

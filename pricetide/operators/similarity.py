@@ -8,8 +8,9 @@ duplicate detection", 2008). Common runs of letters, which would pair everything
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricetide.functions.expressions import computed_once
+from pricetide.functions.expressions import computed_once, let
 from pricetide.operators.joins import lookup
+from pricetide.stores.folder import Folder
 
 _RUN_LENGTH = 3
 _ROUNDING_SLACK = 1e-9
@@ -17,22 +18,25 @@ _ROUNDING_SLACK = 1e-9
 
 def trigrams(name: Column | str) -> Column:
     """The set of runs of three characters in a name, without regard to case and white space."""
-    compact = F.regexp_replace(F.lower(name), r"(?U)\s+", "")
-    shifted = (F.substr(compact, F.lit(start + 1)) for start in range(_RUN_LENGTH))
-    runs = (F.regexp_extract_all(text, F.lit(f"(?s).{{{_RUN_LENGTH}}}"), 0) for text in shifted)
-    return F.array_distinct(F.concat(*runs))
 
+    def runs(compact: Column) -> Column:
+        run = F.lit(f"(?s).{{{_RUN_LENGTH}}}")
+        shifted = (F.substr(compact, F.lit(start + 1)) for start in range(_RUN_LENGTH))
+        return F.array_distinct(F.concat(*(F.regexp_extract_all(text, run, 0) for text in shifted)))
 
-def similar_names(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
+    return let(F.regexp_replace(F.lower(name), r"(?U)\s+", ""), runs)
+
+
+def similar_names(left: DataFrame, right: DataFrame, threshold: float, folder: Folder) -> DataFrame:
     """Pair names of the same block whose trigrams have a Jaccard similarity of `threshold` or more.
 
     Both frames have the columns `block` and `name`. The result has `block`, `left_name`,
-    `right_name` and `similarity`, one row per pair.
+    `right_name` and `similarity`, one row per pair. Intermediate tables go to the folder.
     """
-    sides = left.withColumn("is_left", F.lit(True)).unionByName(
-        right.withColumn("is_left", F.lit(False))
-    )
-    prefixes = _rarest_trigrams(sides.distinct(), threshold - _ROUNDING_SLACK)
+    left = folder.save(left.withColumn("is_left", F.lit(True)), "names")
+    right = lookup(right, left.select("block").distinct(), ["block"], "left_semi")
+    sides = left.unionByName(right.withColumn("is_left", F.lit(False))).distinct()
+    prefixes = folder.save(_rarest_trigrams(sides, threshold - _ROUNDING_SLACK), "prefixes")
 
     def side(label: str, is_left: bool) -> DataFrame:
         own = {column: f"{label}_{column}" for column in ("name", "size", "rest")}

@@ -11,7 +11,7 @@ from pricetide.functions.corridor import INSIDE, corridor_side, cost_tier, marku
 from pricetide.functions.text import loose_key
 from pricetide.layouts import FEED_LAYOUTS, MATRIX_LAYOUTS
 from pricetide.operators.catalog import barcodes, costed_goods, goods, has_layout
-from pricetide.operators.joins import lookup
+from pricetide.operators.joins import lookup, measured
 from pricetide.operators.statistics import with_median
 from pricetide.plans.loading import Inbox
 from pricetide.schemas import PRICE_KEY, SELLER_KEY
@@ -64,7 +64,7 @@ def normalize_product_codes(spark: SparkSession, source: Source) -> DataFrame:
         F.col("col_no").isin([layout.code_column for layout in layouts])
     )
     spellings = (
-        lookup(cells, workbooks, ["file_id", "col_no"])
+        lookup(cells, measured(workbooks), ["file_id", "col_no"])
         .where("row_no >= first_row")
         .groupBy(F.col("cell_text").alias("raw_code"))
         .agg(F.count("*").alias("cells"))
@@ -112,7 +112,7 @@ def price_outliers_without_cost(
         .where((deviation > 0) & (F.col("distance") > deviation * deviations))
         .selectExpr("product_id", "price", "double(median_price)", "double(deviation)")
     )
-    return lookup(prices, outliers, ["product_id", "price"]).select(
+    return lookup(prices, measured(outliers), ["product_id", "price"]).select(
         *PRICE_KEY, "price", "median_price", "deviation"
     )
 

@@ -14,7 +14,7 @@ from pricetide.operators.catalog import (
     with_lists,
 )
 from pricetide.operators.graphs import EDGES_PER_TASK, connected_components, nearest_seeds
-from pricetide.operators.joins import lookup
+from pricetide.operators.joins import lookup, measured
 from pricetide.operators.outside_keys import (
     COMPETITOR,
     KEY_FIELDS,
@@ -145,7 +145,8 @@ def propagate_links(
         .distinct()
         .select(F.to_json(competitor_key()).alias("a"), F.to_json(offer_platform_key()).alias("b"))
     )
-    known = keyed_links(tables).groupBy("key").agg(F.min("id").alias("label"))
+    links = keyed_links(tables).where(f"key.platform is null or key.platform = '{STOCK_PLATFORM}'")
+    known = links.groupBy("key").agg(F.min("id").alias("label"))
     seeds = known.select(F.to_json("key").alias("node"), "label")
     return (
         nearest_seeds(edges, seeds, Folder.fresh(spark, "search"), edges_per_task)
@@ -165,7 +166,7 @@ def suggest_name_links(
         & F.col("col_no").isin(Fefivemin.name_column, Fefivemin.maker_column)
     )
     rows = row_listings(
-        lookup(cells, reviews, ["file_id"]), is_price=F.lit(False), is_needed=F.lit(True)
+        lookup(cells, measured(reviews), ["file_id"]), is_price=F.lit(False), is_needed=F.lit(True)
     )
     named = rows.select(
         strip(cell(Fefivemin.maker_column).text).alias("block"),
@@ -173,7 +174,7 @@ def suggest_name_links(
     )
     links = tables.platform_links.selectExpr("ext_mfid as block", "ext_prodid as name", "id")
     unlinked = named.distinct().where("block != ''").join(links, ["block", "name"], "left_anti")
-    pairs = similar_names(unlinked, links.drop("id"), threshold)
+    pairs = similar_names(unlinked, links.drop("id"), threshold, Folder.fresh(spark, "names"))
     linked = links.withColumnRenamed("name", "right_name").distinct()
     return lookup(pairs, linked, ["block", "right_name"]).selectExpr(
         "left_name as review_name", "block as maker", "right_name as linked_name", "id", "similarity"

@@ -15,7 +15,7 @@ from pricetide.functions.dates import utc_clock
 from pricetide.layouts import ALL_LAYOUTS, FEED_LAYOUTS, CodeMapping
 from pricetide.layouts.base import UNREADABLE_FILE, Deliveries, Layout, is_among, to_listings
 from pricetide.layouts.rows import WorkbookLayout
-from pricetide.operators.joins import is_small, lookup
+from pricetide.operators.joins import lookup, measured
 from pricetide.operators.links import merge_links
 from pricetide.operators.routing import FEED, MAPPING, route_files
 from pricetide.plans.run import Run
@@ -156,7 +156,7 @@ class Inbox:
 
     def _open_workbooks(self, scratch: Folder) -> None:
         tables = self.deliveries.tables
-        opened = _of_known_size(tables.sheet_cells.select("file_id").distinct(), scratch)
+        opened = measured(tables.sheet_cells.select("file_id").distinct())
         decoded = decode_workbooks(lookup(self._workbooks, opened, ["file_id"], "left_anti"), scratch)
         verdicts = self.deliveries.workbooks.join(decoded.failures, "file_id", "left")
         verdicts = scratch.save(verdicts, "workbooks")
@@ -198,10 +198,5 @@ def stage_offers(run: Run, inbox: Inbox, open_workbooks: bool = False) -> DataFr
     return store.staging.read(run.id)
 
 
-def _of_known_size(frame: DataFrame, scratch: Folder) -> DataFrame:
-    """Save a digest of a large table, so that a join can tell whether it is small."""
-    return frame if is_small(frame) else scratch.save(frame, "digest")
-
-
 def _union(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)

@@ -21,7 +21,7 @@ _LINE = r"(?!\z)([^\r\n]*+)(?:\r\n|\n|\r|\z)"
 # The possessive quantifiers keep matching linear and off the stack, however long a field is.
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_INSIDE_QUOTES}"?)?+[^;\r\n]*+'
-_CSV_RECORD = rf"[\r\n]*+(?!\z)({_FIELD}(?:;{_FIELD})*+)"
+_CSV_RECORD = rf'[\r\n]*+((?:[^"\r\n]++|(?<![^;\r\n])"{_INSIDE_QUOTES}"?|")++)'
 _SIMPLE_RECORD = r'\A(?:(?:"[^";]*+"|[^";]*+)(?:;|\z))*+\z'
 _QUOTED_FIELD = rf'(?s)\A"({_INSIDE_QUOTES})"?(.*)'
 
@@ -72,12 +72,11 @@ def scan_header_csv(files: DataFrame, csv: HeaderCsv, defaults: Mapping[str, Col
     """
     raw = F.col("raw")
     header = decode(F.regexp_extract(raw, rf"\A{_CSV_RECORD}", 1), csv.charset)
-    below_header = F.regexp_replace(raw, rf"\A{_CSV_RECORD}", "")
     wanted = F.lit([list(names) for names in csv.columns.values()])
     bodies = (
         files.withColumn("raw", raw_text("content"))
         .withColumn("positions", let(_csv_fields(header), partial(_positions, wanted)))
-        .withColumn("body", F.when(is_decodable(raw, csv.charset), below_header))
+        .withColumn("body", F.when(is_decodable(raw, csv.charset), raw))
         .drop("content", "raw")
     )
 
@@ -90,6 +89,8 @@ def scan_header_csv(files: DataFrame, csv: HeaderCsv, defaults: Mapping[str, Col
             columns[name] = F.nvl2(F.get("positions", index), columns[name], defaults[name])
     return (
         split_records(bodies, F.lit(_CSV_RECORD))
+        .where("row_no != 1")
+        .withColumn("row_no", F.expr("greatest(row_no - 1, 0)"))
         .withColumn("values", computed_once(let(_csv_fields(F.col("record")), pick)))
         .withColumns(columns)
         .drop("record", "values", "positions")

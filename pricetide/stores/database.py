@@ -7,7 +7,7 @@ in the same transaction that records the run. A run is thus applied to a table o
 
 import logging
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
 from datetime import date
@@ -110,8 +110,9 @@ class Database:
             if arrived > count:
                 # A task that is lost after its commit runs again and sends its rows twice.
                 repeated, staging = staging, tables.enter_context(self._empty_copy(like))
+                values = ", ".join(_exact_values(like, TABLES[like], repeated))
                 with self.transaction() as sql:
-                    sql.execute(f"insert into {staging} select distinct * from {repeated}")
+                    sql.execute(f"insert into {staging} select * from {repeated} group by {values}")
             yield staging
 
     @contextmanager
@@ -196,12 +197,8 @@ class DatabaseTable:
 
     def _merge_statement(self, staging: str) -> str:
         columns, key = list(TABLES[self.name]), KEYS[self.name]
-        # Lengths are compared too, for databases that ignore trailing spaces in comparisons.
-        texts = [column for column in key if TABLES[self.name][column] == "string"]
-        same_key = " and ".join(
-            [f"t.{column} = s.{column}" for column in key]
-            + [f"length(t.{column}) = length(s.{column})" for column in texts]
-        )
+        sides = (_exact_values(self.name, key, alias) for alias in "ts")
+        same_key = " and ".join(f"{target} = {source}" for target, source in zip(*sides))
         updates = ", ".join(f"{column} = s.{column}" for column in columns if column not in key)
         values = ", ".join(f"s.{column}" for column in columns)
         return (
@@ -209,3 +206,11 @@ class DatabaseTable:
             f" when matched then update set {updates}"
             f" when not matched then insert ({', '.join(columns)}) values ({values})"
         )
+
+
+def _exact_values(table: str, columns: Iterable[str], alias: str) -> Iterator[str]:
+    """What tells rows apart even in a database that ignores trailing spaces when it compares."""
+    for column in columns:
+        yield f"{alias}.{column}"
+        if TABLES[table][column] == "string":
+            yield f"length({alias}.{column})"

@@ -47,6 +47,11 @@ class Folder:
             return self.save(frame, label)
         return self.spark.createDataFrame(rows, frame.schema)
 
+    def qualified_path(self) -> str:
+        """The absolute path with its scheme, as Spark reports it for the files below it."""
+        system, path = _locate(self)
+        return system.makeQualified(path).toString()
+
     def names(self) -> list[str]:
         """The names of the folder's entries, sorted."""
         system, path = _locate(self)

@@ -164,12 +164,6 @@ class StateTable(_CommittedTable):
         """The current rows, optionally only those of some days, given as YYYY-MM-DD."""
         return self._rows(self.log.latest(), days)
 
-    def initialize(self) -> None:
-        """Copy the opening rows now, unless the table has been written before."""
-        base = self.log.latest()
-        if not base.number:
-            self._replace(base, WriteId("opening"), self._opening, None)
-
     def merge(self, write: WriteId, changes: DataFrame, rule: MergeRule) -> int:
         """Merge the changes unless this write is already in. Returns the rows that it wrote."""
         base = self.log.latest()

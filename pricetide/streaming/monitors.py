@@ -29,7 +29,8 @@ def stream_corridor_monitor(spark: SparkSession, data_dir: str, **options) -> Da
         .groupBy(*_LIST_DAY)
         .agg(*(F.count_if(side == name).alias(name) for name in _SIDES))
     )
-    job.drain(counts, lambda write, updated: table.merge(write, updated, _newest_counts), "update")
+    # A repeated batch must not be skipped here: only reading it advances the state store.
+    job.drain(counts, lambda _, updated: table.upsert(updated, _newest_counts), "update")
     return table.read()
 
 
