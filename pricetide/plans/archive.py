@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from pricetide.functions.dates import utc_clock
 from pricetide.operators.routing import PROCESSED
-from pricetide.plans.loading import route
+from pricetide.plans.loading import files_still_due, route
 from pricetide.plans.run import Run
 from pricetide.sources.tables import Source
+from pricetide.stores.folder import scratch_folder
 
 
 def archive_processed_files(spark: SparkSession, source: Source, **options) -> DataFrame:
@@ -17,15 +18,11 @@ def archive_processed_files(spark: SparkSession, source: Source, **options) -> D
     """
     run = Run.open(spark, source, **options)
     archive = run.store.archive
-    due = route(run.tables).where(F.col("status").isin(*PROCESSED))
-    archive.append(
-        due.join(archive.read().select("file_id"), "file_id", "left_anti").select(
-            "file_id",
-            archive_path().alias("archive_path"),
-            "content",
-            utc_clock("arrived_at").cast("date").alias("day"),
-        )
-    )
+    path, day = archive_path().alias("archive_path"), utc_clock("arrived_at").cast("date")
+    with scratch_folder(spark) as scratch:
+        routed = route(files_still_due(run.tables, archive, scratch))
+        due = routed.where(F.col("status").isin(*PROCESSED))
+        archive.append(due.select("file_id", path, "content", day.alias("day")))
     return run.tables.inbox_files.join(archive.read(), "file_id", "left").select(
         "file_id", F.isnotnull("archive_path").alias("archived"), "archive_path"
     )

@@ -115,7 +115,7 @@ def repeated_deliveries(spark: SparkSession, source: Source) -> DataFrame:
     dates them by arrival. Opened workbooks are compared by their cells, other files by their bytes.
     """
     tables = Tables.open(spark, source)
-    cell = F.xxhash64("sheet", "row_no", "col_no", "kind", "cell_text", "datemode")
+    cell = F.xxhash64(*tables.sheet_cells.drop("file_id").columns)
     by_cells = tables.sheet_cells.groupBy("file_id").agg(
         F.concat_ws(":", F.count("*"), F.bit_xor(cell)).alias("cells")
     )

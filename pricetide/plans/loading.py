@@ -17,7 +17,7 @@ from pricetide.layouts.base import UNREADABLE_FILE, Deliveries, Layout, is_among
 from pricetide.layouts.rows import WorkbookLayout
 from pricetide.operators.joins import lookup, measured
 from pricetide.operators.links import merge_links
-from pricetide.operators.routing import FEED, MAPPING, route_files
+from pricetide.operators.routing import FEED, MAPPING, PROCESSED, route_files
 from pricetide.plans.run import Run
 from pricetide.schemas import REJECT, STAGED_OFFER, conform, no_rows
 from pricetide.session import map_side_by_side, side_by_side
@@ -25,6 +25,7 @@ from pricetide.settings import SiteSettings
 from pricetide.sources.tables import Tables
 from pricetide.sources.workbooks import decode_workbooks
 from pricetide.stores.folder import Folder, scratch_folder
+from pricetide.stores.tables import Journal
 
 COMPETITOR_LINKS, PLATFORM_LINKS = "competitor_links", "platform_links"
 
@@ -41,6 +42,25 @@ def route(tables: Tables, extra_layouts: Iterable[type[Layout]] = ()) -> DataFra
     )
 
 
+def files_still_due(
+    tables: Tables, done: Journal, scratch: Folder, layouts: Iterable[type[Layout]] = ()
+) -> Tables:
+    """The tables with the files that the journal lists taken out of the inbox.
+
+    The new files are found without touching content. Then content is read only from the earliest
+    of their arrivals on, so a run does not slow down as the inbox's history grows.
+    """
+    if not done.log.latest().number:
+        return tables
+    due = route(tables, layouts).where(F.col("status").isin(*PROCESSED))
+    new = due.select("file_id", "arrived_at").join(done.read(), "file_id", "left_anti")
+    new = scratch.save(new, "new-files")
+    (earliest,) = new.select(F.min(F.unix_micros("arrived_at"))).first()
+    since = F.timestamp_micros(F.lit(earliest).cast("bigint"))
+    recent = tables.inbox_files.where(F.col("arrived_at") >= since)
+    return tables.replace(inbox_files=lookup(recent, new, ["file_id"], "left_semi"))
+
+
 @dataclass(frozen=True)
 class Listings:
     """The listings of an inbox, as one frame for the layouts of each file format."""
@@ -179,8 +199,8 @@ def learn_links(run: Run, inbox: Inbox, listings: Listings, link_table: str) ->
 def stage_offers(run: Run, inbox: Inbox, open_workbooks: bool = False) -> DataFrame:
     """Load the inbox into the site's quarantine, link and staging tables; return the offers.
 
-    Links are learned from all files before any listing is resolved, so every file profits from
-    what the others teach.
+    By default links are learned from all files before any listing is resolved, so every file
+    profits from what the others teach.
     """
     store = run.store
     with scratch_folder(run.spark) as scratch:
@@ -189,11 +209,17 @@ def stage_offers(run: Run, inbox: Inbox, open_workbooks: bool = False) -> DataFr
         def quarantine() -> None:
             store.quarantine.add(run.id, inbox.rejects(listings))
 
-        def stage() -> None:
-            learn = partial(learn_links, run, inbox, listings)
-            map_side_by_side(run.spark, learn, [COMPETITOR_LINKS, PLATFORM_LINKS])
+        def learn() -> None:
+            step = partial(learn_links, run, inbox, listings)
+            map_side_by_side(run.spark, step, [COMPETITOR_LINKS, PLATFORM_LINKS])
+
+        def resolve() -> None:
             store.staging.add(run.id, inbox.offers(listings, store.current_tables()))
 
+        def stage() -> None:
+            for step in (learn, resolve) if run.settings.use_new_links else (resolve, learn):
+                step()
+
         side_by_side(run.spark, quarantine, stage)
     return store.staging.read(run.id)
 

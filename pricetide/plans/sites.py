@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 
 from pricetide.layouts import ALL_LAYOUTS
 from pricetide.layouts.base import Layout
-from pricetide.operators.joins import lookup
 from pricetide.operators.routing import PROCESSED
 from pricetide.plans.ingest import offers_per_file
-from pricetide.plans.loading import Inbox, stage_offers
+from pricetide.plans.loading import Inbox, files_still_due, stage_offers
 from pricetide.plans.publishing import PUBLISHERS, Publisher, publish
 from pricetide.plans.run import Run
 from pricetide.session import attempt_each, raise_failures
@@ -131,13 +130,9 @@ def site_folder(root: Folder, site: str) -> Folder:
 
 def _load_new_files(run: Run, layouts: Sequence[type[Layout]]) -> None:
     processed = run.store.processed_files
-    files = run.tables.inbox_files
     with scratch_folder(run.spark) as scratch:
-        if processed.log.latest().number:
-            # The new ids are few beside all the old ones, so content is rarely shuffled for this.
-            new = files.select("file_id").join(processed.read(), "file_id", "left_anti")
-            files = lookup(files, scratch.save(new, "new-files"), ["file_id"], "left_semi")
-        inbox = Inbox(run.tables.replace(inbox_files=files), layouts, run.settings)
+        due = files_still_due(run.tables, processed, scratch, layouts)
+        inbox = Inbox(due, layouts, run.settings)
         offers = stage_offers(run, inbox, open_workbooks=True)
         loaded = inbox.routed.where(F.col("status").isin(*PROCESSED))
         processed.add(run.id, offers_per_file(loaded, offers))

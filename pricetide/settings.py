@@ -20,6 +20,7 @@ class SiteSettings:
         own_seller_id: Our own seller number in marketplace DBF files.
         own_seller_name: Our own seller name in marketplace workbooks.
         collect_stocks: Whether competitors' stocks are published.
+        use_new_links: Whether links learned in a run help that run already, or only later ones.
         database_url: The JDBC address of a database that holds the site's catalog and state tables.
             Without it, they are Parquet tables.
     """
@@ -28,6 +29,7 @@ class SiteSettings:
     own_seller_id: int | None = 900
     own_seller_name: str = "Наш склад"
     collect_stocks: bool = False
+    use_new_links: bool = True
     database_url: str | None = field(default=None, repr=False)
 
     def updated(self, values: Mapping[str, Any]) -> "SiteSettings":

@@ -1,10 +1,14 @@
 """Cutting files into records so that a huge file is parsed by many tasks."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricetide.operators.joins import input_bytes
+
 RECORDS_PER_BLOCK = 2048
 
+_BYTES_PER_TASK = 4 << 20
+
 
 def split_records(files: DataFrame, record: Column) -> DataFrame:
     """Turn each file's `body` into rows of `record` and `row_no`, counted from 1.
@@ -22,7 +26,7 @@ def split_records(files: DataFrame, record: Column) -> DataFrame:
     row_no = F.col("block_no") * RECORDS_PER_BLOCK + F.col("position") + 1
     return (
         files.select(*carried, F.posexplode(blocks).alias("block_no", "block"))
-        .repartition(parsing_tasks(files.sparkSession), "file_id", "block_no")
+        .repartition(parsing_tasks(files), "file_id", "block_no")
         .select(*carried, "block_no", F.posexplode_outer(records).alias("position", "record"))
         .select(
             *carried,
@@ -33,7 +37,9 @@ def split_records(files: DataFrame, record: Column) -> DataFrame:
     )
 
 
-def parsing_tasks(spark: SparkSession) -> int:
-    """How many tasks to parse with. Left to itself, Spark would go by bytes and take too few."""
-    partitions = spark.conf.get("spark.sql.shuffle.partitions")
-    return max(spark.sparkContext.defaultParallelism, int(partitions) if partitions.isdigit() else 1)
+def parsing_tasks(files: DataFrame) -> int:
+    """How many tasks to parse with. Spark would take too few, as it expects bytes to be cheap."""
+    spark = files.sparkSession
+    most = spark._jconf.numShufflePartitions()
+    wanted = min(input_bytes(files) // _BYTES_PER_TASK, most)
+    return max(wanted, spark.sparkContext.defaultParallelism)

@@ -60,7 +60,7 @@ def decode_workbooks(
     decoded = (
         files.select("file_id", "content", shares.alias("shares"))
         .withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
-        .repartition(parsing_tasks(files.sparkSession), "file_id", "share")
+        .repartition(parsing_tasks(files), "file_id", "share")
         .mapInArrow(lambda batches: _decode_batches(batches, arrow_schema), schema)
     )
     saved = folder.save(decoded, "cells")

@@ -110,9 +110,8 @@ class Database:
             if arrived > count:
                 # A task that is lost after its commit runs again and sends its rows twice.
                 repeated, staging = staging, tables.enter_context(self._empty_copy(like))
-                values = ", ".join(_exact_values(like, TABLES[like], repeated))
                 with self.transaction() as sql:
-                    sql.execute(f"insert into {staging} select * from {repeated} group by {values}")
+                    sql.execute(f"insert into {staging} {_distinct_rows(like, repeated)}")
             yield staging
 
     @contextmanager
@@ -208,6 +207,12 @@ class DatabaseTable:
         )
 
 
+def _distinct_rows(like: str, table: str) -> str:
+    columns = TABLES[like]
+    values = ", ".join(_exact_values(like, columns, table))
+    return f"select {', '.join(columns)} from (select distinct {values} from {table}) d"
+
+
 def _exact_values(table: str, columns: Iterable[str], alias: str) -> Iterator[str]:
     """What tells rows apart even in a database that ignores trailing spaces when it compares."""
     for column in columns:

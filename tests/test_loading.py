@@ -7,10 +7,11 @@ import pytest
 from pricetide.plans import catalog_audits, decoding, feeds, ingest, learning
 from pricetide.plans.run import DEFAULT_RUN_AT, Run
 from pricetide.schemas import COMPETITOR_LINK_KEY, PLATFORM_LINK_KEY
+from pricetide.settings import SiteSettings
 from pricetide.sources import xls, xlsx
 from tests.support import reading, values
 from tests.support.loading import Load, World, easiest, index, is_good
-from tests.support.tables import assert_same_rows, rows
+from tests.support.tables import EVENING, MORNING, assert_same_rows, rows
 
 WORKBOOK_LAYOUTS = [*reading.ROW_LAYOUTS, *reading.MATRIX_LAYOUTS]
 RECORD_LAYOUTS = [layout for layout in reading.LAYOUTS if layout not in WORKBOOK_LAYOUTS]
@@ -73,6 +74,14 @@ def test_single_feed(spark, data_dir, output_dir, world, layout):
         assert_same_rows(store.state(table).read(), links_after(world, expected, table))
 
 
+def test_new_links_can_be_kept_for_later_runs(spark, messy_dir, output_dir):
+    world = World(messy_dir)
+    options = {"output_dir": output_dir, "settings": SiteSettings(use_new_links=False)}
+    for run_at, has_learned in [(MORNING, False), (EVENING, True)]:
+        offers = feeds.feed_farmnet(spark, messy_dir, run_at=run_at, **options)
+        assert_same_rows(offers, Load(world, ["farmnet"], learn=has_learned).offers)
+
+
 def test_text_quarantine(spark, data_dir, world):
     rejects = Load(world, RECORD_LAYOUTS).rejects.items()
     expected = [(file_id, row, layout, reason) for (file_id, _, row, layout), reason in rejects]

@@ -12,7 +12,7 @@ from pricetide.plans import (
     publishing,
 )
 from pricetide.statements import statement
-from pricetide.streaming import monitors, stores
+from pricetide.streaming import monitors, offers
 from tests.support.tables import assert_same_rows, rows, run_sql
 
 STATEMENTS = {
@@ -41,10 +41,10 @@ STATEMENTS = {
     history.stock_movements: "stock_movements",
     history.stock_valuation: "stock_values",
     models.fit_markup_curves: "markup_curves",
-    stores.stream_min_prices: "streamed_prices",
-    stores.stream_stock_blend: "streamed_stocks",
-    stores.stream_freshness: "streamed_freshness",
-    stores.stream_competitor_links: "streamed_links",
+    offers.stream_min_prices: "streamed_prices",
+    offers.stream_stock_blend: "streamed_stocks",
+    offers.stream_freshness: "streamed_freshness",
+    offers.stream_competitor_links: "streamed_links",
     monitors.stream_corridor_monitor: "corridor_counts",
     monitors.stream_price_drops: "price_drops",
 }

@@ -10,7 +10,14 @@ from pyspark.errors import StreamingQueryException
 from pricetide.schemas import OFFER
 from pricetide.statements import statement
 from pricetide.stores.tables import CommitLog
-from pricetide.streaming import inbox, monitors, stores
+from pricetide.streaming.inbox import stream_inbox_ingest
+from pricetide.streaming.monitors import stream_corridor_monitor, stream_price_drops
+from pricetide.streaming.offers import (
+    stream_competitor_links,
+    stream_freshness,
+    stream_min_prices,
+    stream_stock_blend,
+)
 from tests.support import reading
 from tests.support.loading import Load, World
 from tests.support.tables import (
@@ -51,11 +58,11 @@ def crash_after_the_next_commit(patch: pytest.MonkeyPatch) -> None:
 @pytest.mark.parametrize(
     ("job", "expected"),
     [
-        (stores.stream_min_prices, "streamed_prices"),
-        (stores.stream_stock_blend, "streamed_stocks"),
-        (stores.stream_competitor_links, "streamed_links"),
-        (monitors.stream_corridor_monitor, "corridor_counts"),
-        (monitors.stream_price_drops, "price_drops"),
+        (stream_min_prices, "streamed_prices"),
+        (stream_stock_blend, "streamed_stocks"),
+        (stream_competitor_links, "streamed_links"),
+        (stream_corridor_monitor, "corridor_counts"),
+        (stream_price_drops, "price_drops"),
     ],
 )
 def test_batches_and_a_crash_change_nothing(spark, messy_dir, tmp_path, output_dir, job, expected):
@@ -78,7 +85,7 @@ def test_a_late_primary_offer_withdraws_a_fallback(spark, given, output_dir):
 
     def prices_after(*offers):
         add_rows(data_dir, "offers", offers)
-        return rows(stores.stream_min_prices(spark, data_dir, output_dir=output_dir), "price")
+        return rows(stream_min_prices(spark, data_dir, output_dir=output_dir), "price")
 
     assert prices_after(offer(price=None, run_at=EVENING)) == [(90,)]
     assert prices_after(offer(price=None)) == []
@@ -89,7 +96,7 @@ def test_codes_add_up_across_batches_but_not_across_runs(spark, given, output_di
 
     def lists_after(codes, **values):
         add_rows(data_dir, "offers", [offer(code=str(code), **values) for code in codes])
-        return rows(stores.stream_freshness(spark, data_dir, output_dir=output_dir))
+        return rows(stream_freshness(spark, data_dir, output_dir=output_dir))
 
     assert lists_after(range(200)) == [(70, None, 0)]
     assert lists_after(range(200, 400), run_at=EVENING) == [(70, None, 0)]
@@ -109,7 +116,7 @@ def test_deliveries_are_loaded_once_as_they_arrive(spark, messy_dir, tmp_path, o
 
     for arrivals in (files[1::2], files[::2]):
         add_rows(data_dir, "inbox_files", arrivals)
-        prices = inbox.stream_inbox_ingest(spark, data_dir, output_dir=output_dir)
+        prices = stream_inbox_ingest(spark, data_dir, output_dir=output_dir)
 
     assert_same_rows(prices, rows(run_sql(messy_dir, statement("streamed_prices"), offers=offers)))
     assert spark.read.parquet(f"{output_dir}/staging/data").count() == offers.num_rows
