@@ -91,13 +91,17 @@ def _options(job: Callable, arguments: argparse.Namespace, parser: argparse.Argu
     }
     for name, is_usable in usable.items():
         if getattr(arguments, name) and not is_usable:
-            parser.error(f"--{name.replace('_', '-')} does not apply to this call of {arguments.job}")
+            parser.error(
+                f"--{name.replace('_', '-')} does not apply to this call of {arguments.job}"
+            )
     options = {}
     if writes:
         options = {"output_dir": arguments.output, "run_at": arguments.run_at or datetime.now(UTC)}
     if arguments.settings:
         sites = Sites.load(arguments.settings)
-        options |= {"sites": sites} if "sites" in takes else {"settings": sites.settings(arguments.site)}
+        options |= (
+            {"sites": sites} if "sites" in takes else {"settings": sites.settings(arguments.site)}
+        )
     return options
 
 

@@ -30,5 +30,5 @@ def let(value: Column | str, body: Callable[[Column], Column]) -> Column:
 
 
 def computed_once(value: Column) -> Column:
-    """The value as a generated column, so that filters on it read it instead of computing it anew."""
+    """The value as a generated column, which filters read instead of computing it anew."""
     return F.explode(F.array(value))

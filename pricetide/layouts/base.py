@@ -12,8 +12,8 @@ from typing import ClassVar, Self, TypeVar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricetide.functions.expressions import first_that_applies, switch
 from pricetide.functions.codes import normalize_code
+from pricetide.functions.expressions import first_that_applies, switch
 from pricetide.operators.joins import lookup, measured
 from pricetide.schemas import STAGED_OFFER, conform
 from pricetide.settings import SiteSettings
@@ -52,11 +52,13 @@ class Deliveries:
         files: `file_id`, `file_name`, `content`, `layout`, `mask`, `idrival` and `arrived_on`.
         workbooks: The same for the readable workbooks, without name and content.
         tables: The catalog. Its `sheet_cells` include the workbooks that the run decoded.
+        damaged: The workbooks that the run could not decode, if it tried any.
     """
 
     files: DataFrame
     workbooks: DataFrame
     tables: Tables
+    damaged: DataFrame | None = None
 
     def cells_of(self, workbooks: DataFrame) -> DataFrame:
         """The cells of some of the workbooks, with those workbooks' columns."""
@@ -99,7 +101,7 @@ class Layout(ABC):
         """Read the records of all these layouts of one file format, in a single pass."""
 
     def check_settings(self, files: DataFrame) -> None:
-        """Raise a SettingsError if `files` has some of this layout that the settings cannot load."""
+        """Raise a SettingsError if there are files of this layout that the settings rule out."""
 
     def faulty_files(self, deliveries: Deliveries) -> DataFrame | None:
         """The `file_id`, `layout` and `reason` of readable files that are of no use as a whole."""

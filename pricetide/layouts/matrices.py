@@ -1,6 +1,6 @@
 """Workbook layouts with a price matrix: a product per row and a seller per column."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
@@ -24,17 +24,18 @@ class MatrixLayout(WorkbookLayout):
 
     The price columns start at `first_column`. If the catalog instead numbers them in the id
     `numbered_by`, they run from the lowest to the highest number that it has for the file's mask.
+    With `has_labels`, each listing gets the text to the right of its price as `text_beside`.
     """
 
     code_column: ClassVar[int]
     first_column: ClassVar[int] = 0
     numbered_by: ClassVar[str | None] = None
+    has_labels: ClassVar[bool] = False
     faults = ("date",)
     hand_typed_codes = True
 
-    def is_needed(self) -> Column:
-        """Whether a listing reads the cell of its row in column `col_no`."""
-        return F.col("col_no").isin(self.code_column, *self.columns)
+    def needed_columns(self) -> list[int]:
+        return [self.code_column, *self.columns]
 
     def is_price_column(self) -> Column:
         """Whether column `col_no` can hold prices."""
@@ -48,20 +49,29 @@ class MatrixLayout(WorkbookLayout):
 
     @staticmethod
     def scan(layouts: Sequence["MatrixLayout"], deliveries: Deliveries) -> DataFrame:
-        first_row = by_layout(layouts, lambda layout: layout.first_row)
-        workbooks = deliveries.workbooks.where(is_among(layouts)).withColumn("first_row", first_row)
-        if numbered := {layout.name: layout.numbered_by for layout in layouts if layout.numbered_by}:
+        def declared(value: Callable[["MatrixLayout"], object]) -> Column:
+            return by_layout(layouts, value)
+
+        workbooks = deliveries.workbooks.where(is_among(layouts)).withColumns(
+            {
+                "first_row": declared(lambda layout: layout.first_row),
+                "needed": declared(lambda layout: F.lit(layout.needed_columns())),
+                "has_labels": declared(lambda layout: layout.has_labels),
+            }
+        )
+        numbered = {layout.name: layout.numbered_by for layout in layouts if layout.numbered_by}
+        if numbered:
             ranges = column_ranges(deliveries.tables.feed_formats, numbered)
             workbooks = join_catalog(workbooks, ranges, ["mask", "layout"], "left")
-        in_body = F.expr("row_no >= first_row")
         listings = matrix_listings(
             deliveries.cells_of(workbooks),
-            is_price=in_body & by_layout(layouts, lambda layout: layout.is_price_column()),
-            is_needed=in_body & by_layout(layouts, lambda layout: layout.is_needed()),
+            is_price=declared(lambda layout: layout.is_price_column()),
+            is_needed=F.expr("array_contains(needed, col_no)"),
+            is_label=F.col("has_labels"),
             keep=deliveries.workbooks.columns,
         )
-        code = cell(by_layout(layouts, lambda layout: layout.code_column)).text
-        counts = by_layout(layouts, lambda layout: layout.is_listing())
+        code = cell(declared(lambda layout: layout.code_column)).text
+        counts = declared(lambda layout: layout.is_listing())
         return listings.where(counts).withColumn("code", code)
 
 
@@ -95,7 +105,7 @@ class Iametr(MatrixLayout):
         return super().is_price_column() & (F.col("col_no") % 2 == self.first_column % 2)
 
     def is_listing(self) -> Column:
-        return cell(self.code_column).kind == "text"
+        return self.cell(self.code_column).kind == "text"
 
     def fields(self) -> dict[str, Column]:
         return {
@@ -112,7 +122,7 @@ class Pharmmarket(MatrixLayout):
     first_row, code_column, first_column = 6, 2, 6
 
     def is_listing(self) -> Column:
-        return cell(self.code_column).exists
+        return self.cell(self.code_column).exists
 
     def fields(self) -> dict[str, Column]:
         return {
@@ -129,7 +139,7 @@ class Top1000(MatrixLayout):
     code_separator = ";"
 
     def is_listing(self) -> Column:
-        return cell(self.code_column).exists
+        return self.cell(self.code_column).exists
 
     def fields(self) -> dict[str, Column]:
         return {"id1": column_number(), "dateprice": heading(3, 2).serial_date}
@@ -144,7 +154,7 @@ class Farmnet(MatrixLayout):
 
     def fields(self) -> dict[str, Column]:
         return {
-            "product_id": integer_key(cell(0).text),
+            "product_id": integer_key(self.cell(0).text),
             "producer_id": F.lit(""),
             "id1": heading(0).text,
             "wanted": parse_number("price_text") > 0,
@@ -165,26 +175,24 @@ class Fefivemin(MatrixLayout):
 
     name = "fefivemin"
     first_row, name_column, code_column, maker_column = 5, 0, 1, 2
+    columns = (name_column, maker_column)
     faults = ("date", "banner")
     code_separator = ","
     hand_typed_codes = False
-
-    def is_needed(self) -> Column:
-        """Every column is: sellers stand wherever the heading puts the prices."""
-        return F.lit(True)
+    has_labels = True
 
     def is_listing(self) -> Column:
         return heading(4).text.contains("Мин цена")
 
     def fields(self) -> dict[str, Column]:
-        codes = cell(self.code_column)
+        codes = self.cell(self.code_column)
         is_number = (codes.kind == "number") & F.isnotnull(parse_price(codes.text))
         return {
-            "product_id": strip(cell(self.name_column).text),
+            "product_id": strip(self.cell(self.name_column).text),
             "code": F.when(is_number, fit_code(integer_key(codes.text))).otherwise(codes.text),
-            "producer_id": strip(cell(self.maker_column).text),
+            "producer_id": strip(self.cell(self.maker_column).text),
             "id1": strip(piece(heading(3, 0).text, ":", 2)),
-            "id2": strip(cell(F.try_add("col_no", F.lit(1))).text),
+            "id2": strip(F.coalesce("text_beside", F.lit(""))),
             "dateprice": parse_date(piece(heading(0, 0).text, " ", 3), DAY_FIRST),
         }
 

@@ -13,7 +13,7 @@ from pricetide.layouts.base import Deliveries, Layout, by_layout, is_among
 from pricetide.operators.catalog import goods, has_layout, join_catalog, sellers, with_products
 from pricetide.operators.links import anchors_with_peers, links_in_listings, links_through_anchors
 from pricetide.operators.resolution import by_barcode, by_competitor_code, by_platform_key
-from pricetide.operators.sheets import cell, row_listings
+from pricetide.operators.sheets import Cell, cell, row_listings
 from pricetide.sources.tables import Tables
 
 NO_COLUMN = -1
@@ -25,6 +25,16 @@ class WorkbookLayout(Layout):
     first_row: ClassVar[int]
     columns: ClassVar[tuple[int, ...]] = ()
 
+    def needed_columns(self) -> list[int]:
+        """The columns whose cells are kept with a listing."""
+        return list(self.columns)
+
+    def cell(self, col_no: int) -> Cell:
+        """The cell of the listing's row in a column, which must have been declared."""
+        if col_no not in self.needed_columns():
+            raise ValueError(f"layout {self.name} reads column {col_no} but does not declare it")
+        return cell(col_no)
+
 
 class RowLayout(WorkbookLayout):
     """One listing per row, whose price is in `price_column`, in a cell of any kind."""
@@ -38,7 +48,7 @@ class RowLayout(WorkbookLayout):
             {
                 "first_row": by_layout(layouts, lambda layout: layout.first_row),
                 "price_col": by_layout(layouts, lambda layout: layout.price_column),
-                "needed": by_layout(layouts, lambda layout: F.lit(list(layout.columns))),
+                "needed": by_layout(layouts, lambda layout: F.lit(layout.needed_columns())),
             }
         )
         cells = deliveries.cells_of(workbooks).where("row_no >= first_row")
@@ -53,7 +63,7 @@ class Iaprotek(RowLayout):
     first_row, price_column, columns = 6, 7, (0,)
 
     def fields(self) -> dict[str, Column]:
-        return {"code": cell(0).text, "id1": F.col("sheet")}
+        return {"code": self.cell(0).text, "id1": F.col("sheet")}
 
 
 class Katrenvrn(RowLayout):
@@ -63,7 +73,7 @@ class Katrenvrn(RowLayout):
     first_row, price_column, columns = 1, 2, (0, 3)
 
     def fields(self) -> dict[str, Column]:
-        return {"code": cell(0).text, "id1": cell(3).text}
+        return {"code": self.cell(0).text, "id1": self.cell(3).text}
 
 
 class AprilKrd(RowLayout):
@@ -74,7 +84,11 @@ class AprilKrd(RowLayout):
     faults = ("price", "date")
 
     def fields(self) -> dict[str, Column]:
-        return {"code": cell(1).text, "dateprice": cell(6).serial_date, "id1": cell(7).text}
+        return {
+            "code": self.cell(1).text,
+            "dateprice": self.cell(6).serial_date,
+            "id1": self.cell(7).text,
+        }
 
 
 class April(RowLayout):
@@ -84,7 +98,7 @@ class April(RowLayout):
     first_row, price_column, columns = 1, 2, (4, 5)
 
     def fields(self) -> dict[str, Column]:
-        return {"id1": strip(cell(4).text), "barcode": strip(cell(5).text)}
+        return {"id1": strip(self.cell(4).text), "barcode": strip(self.cell(5).text)}
 
     def resolve(self, listings: DataFrame, tables: Tables) -> DataFrame:
         return by_barcode(listings, tables.products)
@@ -97,7 +111,7 @@ class Yugfarm(RowLayout):
     first_row, price_column, columns = 4, 3, (6,)
 
     def fields(self) -> dict[str, Column]:
-        return {"extcode": cell(6).text}
+        return {"extcode": self.cell(6).text}
 
     def resolve(self, listings: DataFrame, tables: Tables) -> DataFrame:
         catalog = sellers(tables.feed_formats, tables.price_lists).select("mask", "idrival")
@@ -111,7 +125,7 @@ class Manuscript(RowLayout):
     first_row, price_column, columns = 0, 3, (0,)
 
     def fields(self) -> dict[str, Column]:
-        return {"extcode": without_lot_suffixes(cell(0).text)}
+        return {"extcode": without_lot_suffixes(self.cell(0).text)}
 
     def resolve(self, listings: DataFrame, tables: Tables) -> DataFrame:
         catalog = sellers(tables.feed_formats.where(has_layout(self.name)), tables.price_lists)
@@ -132,11 +146,11 @@ class Medlineklg(RowLayout):
 
     def fields(self) -> dict[str, Column]:
         return {
-            "id1": cell(4).text,
-            "barcode": cell(18).text,
-            "extcode": cell(28).text,
-            "product_id": integer_key(cell(37).text),
-            "producer_id": integer_key(cell(38).text),
+            "id1": self.cell(4).text,
+            "barcode": self.cell(18).text,
+            "extcode": self.cell(28).text,
+            "product_id": integer_key(self.cell(37).text),
+            "producer_id": integer_key(self.cell(38).text),
         }
 
     def platform_links(self, listings: DataFrame, tables: Tables) -> DataFrame:
@@ -189,8 +203,8 @@ class CodeMapping(RowLayout):
 
     def fields(self) -> dict[str, Column]:
         return {
-            "code": cell(0).text,
-            "extcode": F.substring_index(cell(1).text, ".", 1),
+            "code": self.cell(0).text,
+            "extcode": F.substring_index(self.cell(1).text, ".", 1),
             "wanted": F.lit(False),
         }
 

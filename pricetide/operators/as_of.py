@@ -25,6 +25,8 @@ def as_of(
         allowMissingColumns=True,
     )
     within_day = F.asc("is_event") if same_day else F.desc("is_event")
-    so_far = Window.partitionBy(*on).orderBy(day, within_day).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = (
+        Window.partitionBy(*on).orderBy(day, within_day).rowsBetween(Window.unboundedPreceding, 0)
+    )
     latest = F.last("state", ignorenulls=True).over(so_far)
     return timeline.withColumn("state", latest).where("is_event").drop("is_event")

@@ -72,7 +72,9 @@ def with_list_flag(offers: DataFrame, feed_formats: DataFrame) -> DataFrame:
     return _join_loosely(offers, listed, "listed", "left").fillna({"listed": False})
 
 
-def with_competitors(offers: DataFrame, feed_formats: DataFrame, price_lists: DataFrame) -> DataFrame:
+def with_competitors(
+    offers: DataFrame, feed_formats: DataFrame, price_lists: DataFrame
+) -> DataFrame:
     """Repeat each offer for each distinct competitor of its price lists, as `idrival`."""
     return _join_loosely(offers, sellers(feed_formats, price_lists), "idrival")
 
@@ -99,7 +101,9 @@ def _of_kind(products: DataFrame, prod_class: int, prod_type: int) -> DataFrame:
     return products.where((F.col("prod_class") == prod_class) & (F.col("prod_type") == prod_type))
 
 
-def _join_loosely(offers: DataFrame, catalog: DataFrame, value: str, how: str = "inner") -> DataFrame:
+def _join_loosely(
+    offers: DataFrame, catalog: DataFrame, value: str, how: str = "inner"
+) -> DataFrame:
     keys = dict(zip(_LOOSE_KEY, map(loose_key, SELLER_KEY)))
     values = catalog.where(F.isnotnull(value)).withColumns(keys).select(*_LOOSE_KEY, value)
     joined = join_catalog(offers.withColumns(keys), values.distinct(), _LOOSE_KEY, how)

@@ -87,7 +87,9 @@ def nearest_seeds(
             if hops % HOPS_BETWEEN_SPLITS == 0:
                 small, arcs = _split_by_component(arcs, total, folder, edges_per_task)
                 found.append(_search_to_the_end(small, hops))
-        reached = arcs.where(F.isnotnull("label")).groupBy("node").agg(F.min("label").alias("label"))
+        reached = (
+            arcs.where(F.isnotnull("label")).groupBy("node").agg(F.min("label").alias("label"))
+        )
         frontier = folder.save(reached, "frontier")
         found.append(frontier.withColumn("hops", F.lit(hops)))
         arcs = arcs.where(F.isnull("label")).drop("label")

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricetide.sizes import input_bytes, is_small
 from pricetide.stores.folder import Folder
 
 MOST_SALTS = 32
@@ -41,20 +42,3 @@ def measured(digest: DataFrame) -> DataFrame:
     if is_small(digest):
         return digest
     return Folder.fresh(digest.sparkSession, "digest").save(digest, "digest")
-
-
-def is_small(frame: DataFrame, limit: int | None = None) -> bool:
-    """Whether all that the frame reads fits `limit` bytes, by default the broadcast threshold.
-
-    Spark estimates a join as the product of its inputs, so it would shuffle the facts even for a
-    join of two tiny tables. For frames that multiply no rows, the sum is the honest bound.
-    """
-    if limit is None:
-        limit = frame.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return input_bytes(frame) <= limit
-
-
-def input_bytes(frame: DataFrame) -> int:
-    """The total size of a frame's inputs. Streams and inputs of unknown size count as huge."""
-    inputs = frame._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(inputs.apply(n).stats().sizeInBytes())) for n in range(inputs.size()))

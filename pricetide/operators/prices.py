@@ -64,7 +64,7 @@ def accepted_prices(
 
 
 def merge_lowest(stored: DataFrame, accepted: DataFrame) -> DataFrame:
-    """Keep the lowest price per key. Merging is one aggregate, so repeats and order are harmless."""
+    """Keep the lowest price per key. Neither repeats nor the order of merges matter."""
     fresh = accepted.select(*PRICE_KEY, "price", F.lit(True).alias("written"))
     return (
         stored.unionByName(fresh, allowMissingColumns=True)
@@ -74,7 +74,7 @@ def merge_lowest(stored: DataFrame, accepted: DataFrame) -> DataFrame:
 
 
 def merge_lowest_by_run(stored: DataFrame, accepted: DataFrame) -> DataFrame:
-    """As `merge_lowest`, and `set_at` is the first `run_at` to undercut the store with that price."""
+    """As `merge_lowest`, and `set_at` is the first run that lowered the store to that price."""
     fresh = accepted.withColumnRenamed("run_at", "set_at").withColumn("written", F.lit(True))
     candidate = F.when(F.isnotnull("price"), F.struct("price", "written", "set_at"))
     return (

@@ -43,7 +43,7 @@ def route_files(
     """
     rules = _rules(feed_formats, competitors)
     entries = inbox.withColumn("entry", F.coalesce("folder", "file_name"))
-    few = rules.orderBy("rule").limit(most_inline_rules + 1).collect()
+    few = rules.take(most_inline_rules + 1)
     if len(few) <= most_inline_rules:
         matched = _match_inline(entries, few)
     else:
@@ -79,7 +79,7 @@ def _rules(feed_formats: DataFrame, competitors: DataFrame) -> DataFrame:
         .alias("pattern"),
         F.length(mask).alias("length"),
         mask,
-        F.lower("layout").alias("layout"),
+        "layout",
     )
     rule = F.struct(
         F.isnull("idrival").alias("is_feed"),
@@ -98,13 +98,17 @@ def _match_inline(entries: DataFrame, rules: list[Row]) -> DataFrame:
     The name gets a mark in front, which each alternative captures in a group of its own. Writing
     out all groups with commas in between puts the mark at the position of the one that matched.
     """
-    regexes = [*(globs.glob_regex(row.pattern) for row in rules), globs.glob_regex("*")]
+    ranked = sorted((*rule[:-1], rule.layout and rule.layout.lower(), glob) for glob, rule in rules)
+    regexes = [*(globs.glob_regex(glob) for *_, glob in ranked), globs.glob_regex("*")]
+    routes = [
+        {"idrival": idrival, "mask": mask, "layout": layout}
+        for *_, idrival, mask, layout, _ in ranked
+    ]
     any_rule = rf"\A(?:{'|'.join(f'(!){regex}' for regex in regexes)})"
     groups = ",".join(f"${number + 1}" for number in range(len(regexes)))
     position = F.instr(F.regexp_replace(F.concat(F.lit("!"), "entry"), any_rule, groups), "!")
     outcomes = F.from_json(
-        F.lit(json.dumps([row.rule.asDict() for row in rules])),
-        "array<struct<idrival: bigint, mask: string, layout: string>>",
+        F.lit(json.dumps(routes)), "array<struct<idrival: bigint, mask: string, layout: string>>"
     )
     return entries.select("*", F.inline_outer(F.slice(outcomes, position, 1)))
 
@@ -118,8 +122,9 @@ def _match_by_join(entries: DataFrame, rules: DataFrame) -> DataFrame:
         return pd.DataFrame({"regex": regex, "literal": literal})
 
     anchor = F.right(F.lower("glob.literal"), F.lit(_ANCHOR_LENGTH))
+    rule = F.col("rule").withField("layout", F.lower("rule.layout"))
     anchored = rules.withColumn("glob", translate("pattern")).select(
-        "rule", "glob.regex", anchor.alias("anchor")
+        rule.alias("rule"), "glob.regex", anchor.alias("anchor")
     )
     runs = [
         F.regexp_extract_all(F.lower("entry"), F.lit(f"(?s)(?=(.{{{length}}}))"))

@@ -1,7 +1,7 @@
 """Reshaping the long table of cells into listings: one per sheet row, or one per price cell.
 
 Cells are gathered by row, which a workbook limits to 16,384 of them, and never by sheet or file.
-Layouts then address them with `cell` and `heading`.
+A listing carries only the few cells that describe it, which layouts read with `cell` and `heading`.
 """
 
 from collections.abc import Mapping, Sequence
@@ -16,14 +16,25 @@ from pricetide.functions.numbers import parse_price
 from pricetide.operators.catalog import has_layout
 
 # A matrix is processed in bands of this many rows, each of which gets a copy of the heading.
-ROWS_PER_BAND = 1024
+ROWS_PER_BAND = 256
 
-# No layout's heading has more rows than this.
-HEADING_ROWS = 8
+# A heading has at most this many rows. Its first columns, the banner, describe the whole sheet.
+HEADING_ROWS = 16
+BANNER_COLUMNS = 3
 
 _VALUE = ["kind", "cell_text", "cell_number", "datemode"]
 _SHEET = ["file_id", "sheet"]
 
+# Gives each price of a row the banner, the heading of its own column and the text to its right.
+# Doing so before the row is exploded saves copying a wide heading once per price.
+_DESCRIBED_PRICES = """transform(filter(prices, p -> p.price is not null), p -> struct(
+    p.col_no as col_no,
+    p.price as price,
+    p.cell_text as price_text,
+    banner || ifnull(get(tops, int(array_position(top_cols, p.col_no)) - 1), array()) as heading,
+    get(texts, int(array_position(text_cols, try_add(p.col_no, 1))) - 1).cell_text as text_beside
+))"""
+
 
 @dataclass(frozen=True)
 class Cell:
@@ -52,13 +63,13 @@ class Cell:
 
 
 def cell(col_no: int | Column) -> Cell:
-    """The cell of the listing's row in that column."""
-    return _find("cells", "cells.col_no", col_no)
+    """The cell of the listing's row in one of the needed columns."""
+    return _find("cells", "col_no", col_no)
 
 
 def heading(row_no: int, col_no: int | None = None) -> Cell:
-    """A cell at the top of a matrix, by default in the column of the listing's price."""
-    return _find("heading", "places", _place(row_no, "col_no" if col_no is None else col_no))
+    """A cell of a matrix's heading: above the listing's price, or in a column of the banner."""
+    return _find("heading", "place", _place(row_no, "col_no" if col_no is None else col_no))
 
 
 def row_listings(
@@ -80,33 +91,40 @@ def row_listings(
 
 
 def matrix_listings(
-    cells: DataFrame, is_price: Column, is_needed: Column, keep: Sequence[str] = ()
+    cells: DataFrame,
+    is_price: Column,
+    is_needed: Column,
+    is_label: Column,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """One listing per number cell that `is_price`, with its row's needed `cells` and the heading.
+    """One listing per number cell that `is_price`, with its row's needed `cells` and its heading.
 
-    A listing has `col_no`, `price` and the unrounded `price_text` of that cell.
+    The cells' column `first_row` says where the heading ends. A listing has the `col_no`, `price`
+    and unrounded `price_text` of its cell, and `text_beside` if the next cell `is_label`.
     """
     row = list(dict.fromkeys([*_SHEET, "band", "row_no", *keep]))
-    is_price = is_price & (F.col("kind") == "number")
-    priced = F.struct(
-        "col_no", parse_price("cell_text").alias("price"), F.col("cell_text").alias("price_text")
-    )
     banded = cells.withColumn("band", F.expr(f"row_no div {ROWS_PER_BAND}"))
+    roles = {
+        "prices": is_price & (F.col("kind") == "number"),
+        "cells": is_needed,
+        "texts": is_label,
+    }
+    gathered = {
+        "prices": F.struct("col_no", "cell_text", parse_price("cell_text").alias("price")),
+        "cells": F.struct("col_no", *_VALUE),
+        "texts": F.struct("col_no", "cell_text"),
+    }
     rows = (
-        banded.where(is_price | is_needed)
-        .select(*row, "col_no", *_VALUE, is_price.alias("is_price"), is_needed.alias("is_needed"))
+        banded.withColumns(roles)
+        .where("row_no >= first_row and (prices or cells or texts)")
+        .select(*row, "col_no", *_VALUE, *roles)
         .repartition(*_SHEET, "band")
         .groupBy(*row)
-        .agg(
-            F.collect_list(F.when(F.col("is_price"), priced)).alias("prices"),
-            F.collect_list(F.when(F.col("is_needed"), F.struct("col_no", *_VALUE))).alias("cells"),
-        )
+        .agg(*(F.collect_list(F.when(F.col(role), gathered[role])).alias(role) for role in roles))
+        .withColumn("text_cols", F.col("texts.col_no"))
     )
-    return (
-        rows.join(_headings(banded).hint("shuffle_merge"), [*_SHEET, "band"], "left")
-        .select("*", F.inline("prices"))
-        .where(F.isnotnull("price"))
-        .drop("band", "prices")
+    return rows.join(_headings(banded).hint("shuffle_merge"), [*_SHEET, "band"], "left").select(
+        *row, "cells", F.inline(F.expr(_DESCRIBED_PRICES))
     )
 
 
@@ -127,18 +145,23 @@ def column_ranges(feed_formats: DataFrame, numbered_by: Mapping[str, str]) -> Da
 
 
 def _headings(banded: DataFrame) -> DataFrame:
-    """The cells at the top of each sheet, once for each of the sheet's bands."""
-    in_heading = F.col("row_no").between(0, HEADING_ROWS - 1)
+    """Each sheet's `banner` and the `tops` of its columns, once for each of the sheet's bands."""
+    in_heading = F.expr("row_no between 0 and first_row - 1")
     placed = F.struct(_place("row_no", "col_no").alias("place"), *_VALUE)
+    top = F.when(F.isnotnull("col_no"), F.struct("col_no", "cells"))
     return (
-        banded.where(in_heading | (F.col("row_no") >= ROWS_PER_BAND))
+        banded.where(f"row_no < {HEADING_ROWS} or row_no >= {ROWS_PER_BAND}")
+        .groupBy(*_SHEET, "band", F.when(in_heading, F.col("col_no")).alias("col_no"))
+        .agg(F.collect_list(F.when(in_heading, placed)).alias("cells"))
         .groupBy(*_SHEET)
-        .agg(
-            F.collect_list(F.when(in_heading, placed)).alias("heading"),
-            F.collect_set("band").alias("bands"),
+        .agg(F.collect_list(top).alias("tops"), F.collect_set("band").alias("bands"))
+        .selectExpr(
+            *_SHEET,
+            "explode(bands) as band",
+            "tops.cells as tops",
+            "tops.col_no as top_cols",
+            f"flatten(filter(tops, top -> top.col_no < {BANNER_COLUMNS}).cells) as banner",
         )
-        .withColumn("places", F.col("heading.place"))
-        .select(*_SHEET, "heading", "places", F.explode("bands").alias("band"))
     )
 
 
@@ -146,5 +169,5 @@ def _place(row_no: int | str, col_no: int | str) -> Column:
     return F.expr(f"bigint({col_no}) * {HEADING_ROWS} + {row_no}")
 
 
-def _find(values: str, keys: str, key: int | Column) -> Cell:
-    return Cell(F.get(values, F.array_position(keys, key).cast("int") - 1))
+def _find(cells: str, field: str, value: int | Column) -> Cell:
+    return Cell(F.get(cells, F.array_position(f"{cells}.{field}", value).cast("int") - 1))

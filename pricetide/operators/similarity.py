@@ -1,8 +1,10 @@
 """Finding names that are spelled almost alike, exactly and without comparing all of them.
 
 Two sets can only be similar if they share one of their few rarest elements, so only those are
-joined (the prefix and position filters of Xiao et al., "Efficient similarity joins for near
-duplicate detection", 2008). Common runs of letters, which would pair everything, sort last.
+joined (Xiao et al., "Efficient similarity joins for near duplicate detection", 2008). Drug names
+are built from few syllables, so that alone leaves many chance meetings. A small bitmap per name
+rules nearly all of them out inside the join, before any pair is emitted (Sandes et al., "Bitmap
+filter: speeding up exact set similarity joins with bitwise operations", 2020).
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,10 +12,12 @@ from pyspark.sql import functions as F
 
 from pricetide.functions.expressions import computed_once, let
 from pricetide.operators.joins import lookup
+from pricetide.sizes import busy_tasks
 from pricetide.stores.folder import Folder
 
 _RUN_LENGTH = 3
 _ROUNDING_SLACK = 1e-9
+_BITMAP = ["bits0", "bits1", "bits2", "bits3"]
 
 
 def trigrams(name: Column | str) -> Column:
@@ -33,41 +37,50 @@ def similar_names(left: DataFrame, right: DataFrame, threshold: float, folder: F
     Both frames have the columns `block` and `name`. The result has `block`, `left_name`,
     `right_name` and `similarity`, one row per pair. Intermediate tables go to the folder.
     """
-    left = folder.save(left.withColumn("is_left", F.lit(True)), "names")
-    right = lookup(right, left.select("block").distinct(), ["block"], "left_semi")
-    sides = left.unionByName(right.withColumn("is_left", F.lit(False))).distinct()
-    prefixes = folder.save(_rarest_trigrams(sides, threshold - _ROUNDING_SLACK), "prefixes")
-
-    def side(label: str, is_left: bool) -> DataFrame:
-        own = {column: f"{label}_{column}" for column in ("name", "size", "rest")}
-        return prefixes.where(F.col("is_left") == is_left).drop("is_left").withColumnsRenamed(own)
-
-    def jaccard(shared: Column) -> Column:
-        return shared / (F.col("left_size") + F.col("right_size") - shared)
-
+    left = folder.save(left.distinct().withColumn("side", F.lit("left")), "names")
+    right = lookup(right.distinct(), left.select("block").distinct(), ["block"], "left_semi")
+    names = left.unionByName(right.withColumn("side", F.lit("right")))
+    names = names.repartition(busy_tasks(names), "block", "name")
+    prefixes = folder.save(_rarest_trigrams(names, threshold - _ROUNDING_SLACK), "prefixes")
+
+    def side(label: str) -> DataFrame:
+        own = (f"{name} as {label}_{name}" for name in ("name", "size", "rest", *_BITMAP))
+        return prefixes.where(F.col("side") == label).selectExpr("block", "trigram", *own)
+
+    sizes = F.col("left_size") + F.col("right_size")
+    differing = F.expr(" + ".join(f"bit_count(left_{bits} ^ right_{bits})" for bits in _BITMAP))
+    most_shared = F.least("left_rest", "right_rest", (sizes - differing) / 2)
     shared = F.size(F.array_intersect(trigrams("left_name"), trigrams("right_name")))
     return (
-        lookup(side("right", False), side("left", True), ["block", "trigram"])
-        .where(jaccard(F.least("left_rest", "right_rest")) >= threshold)
-        .select("block", "left_name", "right_name", "left_size", "right_size")
+        lookup(side("right"), side("left"), ["block", "trigram"])
+        .where(most_shared / (sizes - most_shared) >= threshold)
+        .select("block", "left_name", "right_name", sizes.alias("sizes"))
         .distinct()
-        .select("block", "left_name", "right_name", computed_once(jaccard(shared)).alias("similarity"))
+        .withColumn("shared", computed_once(shared))
+        .selectExpr("block", "left_name", "right_name", "shared / (sizes - shared) as similarity")
         .where(F.col("similarity") >= threshold)
     )
 
 
 def _rarest_trigrams(names: DataFrame, threshold: float) -> DataFrame:
-    """Each name's prefix in order of rarity, with its `size` and the `rest` from each trigram on."""
+    """Each name's rarest trigrams, with its `size`, its bitmap and the `rest` from each one on.
+
+    Every trigram flips one bit, so two bitmaps differ in no more bits than their sets in members.
+    """
     tokens = names.withColumn("trigram", F.explode(trigrams("name")))
-    frequencies = tokens.groupBy("trigram").count()
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "trigram")))["trigram"]
-    size = F.size("ordered")
+    bitmap = (
+        F.expr(f"bit_xor(if(bit div 64 = {word}, shiftleft(1L, bit % 64), 0)) as {name}")
+        for word, name in enumerate(_BITMAP)
+    )
+    size = F.col("size")
     prefix = F.slice("ordered", 1, (size - F.ceil(size * threshold) + 1).cast("int"))
     return (
-        lookup(tokens, frequencies, ["trigram"])
+        lookup(tokens, tokens.groupBy("trigram").count(), ["trigram"])
+        .withColumn("bit", F.pmod(F.hash("trigram"), F.lit(64 * len(_BITMAP))))
         .groupBy(*names.columns)
-        .agg(by_rarity.alias("ordered"))
-        .select(*names.columns, size.alias("size"), F.posexplode(prefix).alias("position", "trigram"))
-        .withColumn("rest", F.col("size") - F.col("position"))
-        .drop("position")
+        .agg(by_rarity.alias("ordered"), F.count("*").alias("size"), *bitmap)
+        .select("*", F.posexplode(prefix).alias("position", "trigram"))
+        .withColumn("rest", size - F.col("position"))
+        .drop("ordered", "position")
     )

@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetide.functions.dates import utc_clock
+from pricetide.layouts.inbox import route
 from pricetide.operators.routing import PROCESSED
-from pricetide.plans.loading import files_still_due, route
+from pricetide.plans.loading import files_still_due
 from pricetide.plans.run import Run
 from pricetide.sources.tables import Source
 from pricetide.stores.folder import scratch_folder

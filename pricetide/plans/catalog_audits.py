@@ -5,15 +5,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricetide.functions.expressions import switch
 from pricetide.functions.codes import normalize_code
 from pricetide.functions.corridor import INSIDE, corridor_side, cost_tier, markup
+from pricetide.functions.expressions import switch
 from pricetide.functions.text import loose_key
 from pricetide.layouts import FEED_LAYOUTS, MATRIX_LAYOUTS
+from pricetide.layouts.inbox import Inbox
 from pricetide.operators.catalog import barcodes, costed_goods, goods, has_layout
 from pricetide.operators.joins import lookup, measured
 from pricetide.operators.statistics import with_median
-from pricetide.plans.loading import Inbox
 from pricetide.schemas import PRICE_KEY, SELLER_KEY
 from pricetide.sources.tables import Source, Tables
 
@@ -52,7 +52,7 @@ def validate_catalog(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def normalize_product_codes(spark: SparkSession, source: Source) -> DataFrame:
-    """Show each spelling in the matrices' code columns, what it means, and if a good has that code."""
+    """Show each spelling in the matrices' code columns, its meaning, and if that names a good."""
     tables = Tables.open(spark, source)
     layouts = [layout for layout in MATRIX_LAYOUTS if layout.code_separator is None]
     workbooks = Inbox(tables, layouts).deliveries.workbooks.select(
@@ -98,7 +98,7 @@ def price_outliers_without_cost(
 ) -> DataFrame:
     """For goods without a cost, list the stored prices that are far from their own median.
 
-    Distance is measured in median absolute deviations, which the outliers themselves do not inflate.
+    Distance is measured in median absolute deviations, which outliers do not inflate.
     """
     tables = Tables.open(spark, source)
     prices = _stored_prices_of_goods(tables, F.zeroifnull("svss") == 0).select(*PRICE_KEY, "price")

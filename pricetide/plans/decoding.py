@@ -13,9 +13,9 @@ from pricetide.layouts import (
     Iacsv,
     SklitClient,
 )
+from pricetide.layouts.inbox import Inbox, route
 from pricetide.operators.joins import lookup
 from pricetide.operators.resolution import PLATFORM_KEY, easiest_to_order
-from pricetide.plans.loading import Inbox, route
 from pricetide.plans.run import Run
 from pricetide.settings import SiteSettings
 from pricetide.sources import xls, xlsx
@@ -27,7 +27,9 @@ logger = logging.getLogger(__name__)
 
 def route_inbox(spark: SparkSession, source: Source) -> DataFrame:
     """Tell for each file whether it is a code mapping, a feed of some layout, or left alone."""
-    return route(Tables.open(spark, source)).select("file_id", "status", "idrival", "mask", "layout")
+    return route(Tables.open(spark, source)).select(
+        "file_id", "status", "idrival", "mask", "layout"
+    )
 
 
 def scan_header_csv(spark: SparkSession, source: Source) -> DataFrame:
@@ -103,5 +105,5 @@ def _decode_cells(run: Run, label: str, signature: bytes) -> DataFrame:
 
 def _quarantine(run: Run, layouts) -> DataFrame:
     inbox = Inbox(run.tables, layouts, run.settings)
-    run.store.quarantine.add(run.id, inbox.rejects(inbox.listings()))
+    run.store.quarantine.add(run.id, inbox.listings().rejects())
     return run.store.quarantine.read(run.id)

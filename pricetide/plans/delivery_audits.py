@@ -15,10 +15,10 @@ from pricetide.layouts import (
     Yugfarm,
 )
 from pricetide.layouts.base import Deliveries
+from pricetide.layouts.inbox import Inbox, route
 from pricetide.operators.catalog import with_list_flag
 from pricetide.operators.joins import lookup
 from pricetide.operators.routing import FEED
-from pricetide.plans.loading import Inbox, route
 from pricetide.sources.tables import Source, Tables
 from pricetide.stores.folder import Folder
 
@@ -37,7 +37,7 @@ _SIGNS = {
     "known_seller_share": "unknown_sellers",
 }
 
-# The layouts that resolve listing by listing, so that a listing without an offer is one that is lost.
+# The layouts that resolve listing by listing, so that one without an offer is lost.
 _RESOLVED_ONE_BY_ONE = (Eprica, Mapteka, Unico, April, Yugfarm, Manuscript, Farmnet, Fefivemin)
 
 
@@ -50,12 +50,11 @@ def detect_layout_drift(spark: SparkSession, source: Source) -> DataFrame:
     with these measures, its `symptoms`, and whether it has `drifted`.
     """
     tables, folder = Tables.open(spark, source), Folder.fresh(spark, "drift")
-    inbox = Inbox(tables, WORKBOOK_LAYOUTS)
-    listings = inbox.save_listings(folder, open_workbooks=True).all()
+    listings = Inbox(tables, WORKBOOK_LAYOUTS).save_listings(folder, open_workbooks=True)
     files = (
-        inbox.deliveries.workbooks.select("file_id", "layout", "mask")
-        .join(_signs_of_health(listings, tables), "file_id", "left")
-        .join(_column_shifts(inbox.deliveries), "file_id", "left")
+        listings.deliveries.workbooks.select("file_id", "layout", "mask")
+        .join(_signs_of_health(listings.all(), tables), "file_id", "left")
+        .join(_column_shifts(listings.deliveries), "file_id", "left")
         .fillna(0)
     )
     files = folder.save(files, "files")
@@ -85,12 +84,11 @@ def unresolved_listings(spark: SparkSession, source: Source) -> DataFrame:
     platform's product and maker, whichever the layout resolves by.
     """
     tables, folder = Tables.open(spark, source), Folder.fresh(spark, "unresolved")
-    inbox = Inbox(tables, _RESOLVED_ONE_BY_ONE)
-    listings = inbox.save_listings(folder, open_workbooks=True)
+    listings = Inbox(tables, _RESOLVED_ONE_BY_ONE).save_listings(folder, open_workbooks=True)
     row = F.struct("file_id", "sheet", "row_no").alias("row")
-    resolved = inbox.offers(listings, tables).where(F.isnotnull("code")).select(row)
+    resolved = listings.offers(tables).where(F.isnotnull("code")).select(row)
     return (
-        listings.readable(*inbox.layouts)
+        listings.readable(*listings.layouts)
         .where("wanted")
         .select("*", row)
         .join(resolved, "row", "left_anti")
@@ -126,7 +124,9 @@ def repeated_deliveries(spark: SparkSession, source: Source) -> DataFrame:
     files = (
         route(tables)
         .where(F.col("status") == FEED)
-        .select("file_id", "site", "mask", "arrived_at", branch.alias("branch"), by_bytes.alias("bytes"))
+        .select(
+            "file_id", "site", "mask", "arrived_at", branch.alias("branch"), by_bytes.alias("bytes")
+        )
         .join(by_cells, "file_id", "left")
         .where(fingerprint.isNotNull())
         .withColumn("same", F.struct("site", "mask", "branch", fingerprint.alias("fingerprint")))
@@ -182,6 +182,10 @@ def _column_shifts(deliveries: Deliveries) -> DataFrame:
         .groupBy("file_id", "shift")
         .agg(F.round(F.sum(F.least("share", "usual")), 9).alias("fit"))
         .groupBy("file_id")
-        .agg(F.expr("max(struct(fit, shift)) as best"), F.expr("max(if(shift = 0, fit, 0)) as still"))
-        .selectExpr("file_id", f"if(best.fit >= still + {LEAST_GAIN}, best.shift, 0) as column_shift")
+        .agg(
+            F.expr("max(struct(fit, shift)) as best"), F.expr("max(if(shift = 0, fit, 0)) as still")
+        )
+        .selectExpr(
+            "file_id", f"if(best.fit >= still + {LEAST_GAIN}, best.shift, 0) as column_shift"
+        )
     )

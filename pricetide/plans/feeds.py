@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricetide import layouts
 from pricetide.layouts.base import Layout
-from pricetide.plans.loading import Inbox, stage_offers
+from pricetide.layouts.inbox import Inbox
+from pricetide.plans.loading import stage_offers
 from pricetide.plans.run import Run
 from pricetide.schemas import OFFER
 from pricetide.sources.tables import Source

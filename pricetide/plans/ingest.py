@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from pricetide.layouts import ALL_LAYOUTS, WORKBOOK_LAYOUTS, CodeMapping
 from pricetide.layouts.base import Layout
-from pricetide.plans.loading import Inbox, stage_offers
+from pricetide.layouts.inbox import Inbox
+from pricetide.plans.loading import stage_offers
 from pricetide.plans.run import Run
 from pricetide.schemas import OFFER, PROCESSED_FILE, TABLES, no_rows
 from pricetide.sources.tables import Source

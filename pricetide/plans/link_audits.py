@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pricetide.functions.text import is_filled, strip
 from pricetide.layouts import Fefivemin
+from pricetide.layouts.inbox import Inbox
 from pricetide.operators.catalog import (
     barcodes,
     goods,
@@ -28,7 +29,6 @@ from pricetide.operators.resolution import PLATFORM_KEY, platform_keys
 from pricetide.operators.sheets import cell, row_listings
 from pricetide.operators.similarity import similar_names
 from pricetide.operators.stocks import STOCK_PLATFORM
-from pricetide.plans.loading import Inbox
 from pricetide.schemas import ddl
 from pricetide.sources.tables import Source, Tables
 from pricetide.stores.folder import Folder
@@ -44,7 +44,9 @@ def ambiguous_links(spark: SparkSession, source: Source) -> DataFrame:
     return (
         _to_existing_products(keyed_links(tables).unionByName(parents), tables.products)
         .groupBy("key")
-        .agg(F.count("*").alias("products"), F.min("id").alias("min_id"), F.max("id").alias("max_id"))
+        .agg(
+            F.count("*").alias("products"), F.min("id").alias("min_id"), F.max("id").alias("max_id")
+        )
         .where(F.col("products") > 1)
         .select("key.*", "products", "min_id", "max_id")
     )
@@ -123,7 +125,9 @@ def link_graph_components(
         links.select("id")
         .distinct()
         .join(members, "id", "left")
-        .selectExpr("id", "coalesce(group_id, id) as group_id", "coalesce(group_size, 1) as group_size")
+        .selectExpr(
+            "id", "coalesce(group_id, id) as group_id", "coalesce(group_size, 1) as group_size"
+        )
     )
 
 
@@ -158,7 +162,7 @@ def propagate_links(
 def suggest_name_links(
     spark: SparkSession, source: Source, threshold: float = NAME_SIMILARITY
 ) -> DataFrame:
-    """Suggest products for unlinked names in market reviews, from similar names of the same maker."""
+    """Suggest products for unlinked names in market reviews, from their maker's similar names."""
     tables = Tables.open(spark, source)
     reviews = Inbox(tables, [Fefivemin]).deliveries.workbooks.select("file_id")
     cells = tables.sheet_cells.where(
@@ -177,7 +181,11 @@ def suggest_name_links(
     pairs = similar_names(unlinked, links.drop("id"), threshold, Folder.fresh(spark, "names"))
     linked = links.withColumnRenamed("name", "right_name").distinct()
     return lookup(pairs, linked, ["block", "right_name"]).selectExpr(
-        "left_name as review_name", "block as maker", "right_name as linked_name", "id", "similarity"
+        "left_name as review_name",
+        "block as maker",
+        "right_name as linked_name",
+        "id",
+        "similarity",
     )
 
 

@@ -1,47 +1,25 @@
-"""The steps from an inbox to staged offers: route, decode, list, learn links, resolve.
+"""The steps that loading jobs share: choosing new files, and writing what an inbox gives."""
 
-All files of a run pass through each step together, so their order never matters and the number
-of Spark jobs does not grow with their number.
-"""
-
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
-from functools import partial, reduce
+from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricetide.functions.dates import utc_clock
-from pricetide.layouts import ALL_LAYOUTS, FEED_LAYOUTS, CodeMapping
-from pricetide.layouts.base import UNREADABLE_FILE, Deliveries, Layout, is_among, to_listings
-from pricetide.layouts.rows import WorkbookLayout
-from pricetide.operators.joins import lookup, measured
+from pricetide.layouts.base import Layout
+from pricetide.layouts.inbox import Inbox, Listings, route
+from pricetide.operators.joins import lookup
 from pricetide.operators.links import merge_links
-from pricetide.operators.routing import FEED, MAPPING, PROCESSED, route_files
+from pricetide.operators.routing import PROCESSED
 from pricetide.plans.run import Run
-from pricetide.schemas import REJECT, STAGED_OFFER, conform, no_rows
 from pricetide.session import map_side_by_side, side_by_side
-from pricetide.settings import SiteSettings
 from pricetide.sources.tables import Tables
-from pricetide.sources.workbooks import decode_workbooks
 from pricetide.stores.folder import Folder, scratch_folder
 from pricetide.stores.tables import Journal
 
 COMPETITOR_LINKS, PLATFORM_LINKS = "competitor_links", "platform_links"
 
 
-def route(tables: Tables, extra_layouts: Iterable[type[Layout]] = ()) -> DataFrame:
-    """The inbox with each file's `status`, `idrival`, `mask` and `layout`."""
-    known = [layout for layout in (*FEED_LAYOUTS, *extra_layouts) if layout is not CodeMapping]
-    return route_files(
-        tables.inbox_files,
-        tables.feed_formats,
-        tables.competitors,
-        file_layouts=sorted({layout.name for layout in known if not layout.in_folder}),
-        folder_layouts=sorted({layout.name for layout in known if layout.in_folder}),
-    )
-
-
 def files_still_due(
     tables: Tables, done: Journal, scratch: Folder, layouts: Iterable[type[Layout]] = ()
 ) -> Tables:
@@ -61,137 +39,9 @@ def files_still_due(
     return tables.replace(inbox_files=lookup(recent, new, ["file_id"], "left_semi"))
 
 
-@dataclass(frozen=True)
-class Listings:
-    """The listings of an inbox, as one frame for the layouts of each file format."""
-
-    frames: Mapping[tuple[Layout, ...], DataFrame]
-
-    def all(self) -> DataFrame:
-        """Every listing, faulty and unwanted ones included."""
-        return _union(self.frames.values())
-
-    def readable(self, *layouts: Layout) -> DataFrame:
-        """The listings of some layouts that have no fault."""
-        frames = [frame for group, frame in self.frames.items() if set(group) & set(layouts)]
-        return _union(frames).where(is_among(layouts)).where("reason is null")
-
-
-class Inbox:
-    """An inbox, routed and ready to be read in some layouts. Files of other layouts are ignored."""
-
-    def __init__(
-        self,
-        tables: Tables,
-        layouts: Sequence[type[Layout]] = ALL_LAYOUTS,
-        settings: SiteSettings = SiteSettings(),
-    ):
-        self.layouts = [layout(settings) for layout in layouts]
-        self.routed = route(tables, layouts)
-        status = F.col("status")
-        layout = F.when(status == FEED, F.col("layout")).when(
-            (status == MAPPING) & F.isnull("folder"), CodeMapping.name
-        )
-        files = self.routed.select(
-            *("file_id", "file_name", "content", "mask", "idrival"),
-            layout.alias("layout"),
-            utc_clock("arrived_at").cast("date").alias("arrived_on"),
-        )
-        for one in self.layouts:
-            one.check_settings(files)
-        self._workbooks = files.where(
-            is_among([one for one in self.layouts if isinstance(one, WorkbookLayout)])
-        )
-        self._unreadable: DataFrame | None = None
-        self.deliveries = Deliveries(files, self._workbooks.drop("file_name", "content"), tables)
-
-    def records(self) -> DataFrame:
-        """The records as they stand in the files. All layouts must be of one file format."""
-        (group,) = self._formats()
-        return group[0].scan(group, self.deliveries)
-
-    def listings(self) -> Listings:
-        """The listings, for a job that reads them once. Only opened workbooks are included."""
-        return Listings({group: self._list(group) for group in self._formats()})
-
-    def save_listings(self, scratch: Folder, open_workbooks: bool = False) -> Listings:
-        """Decode the files once, all formats side by side, into tables of listings.
-
-        With `open_workbooks`, the workbooks that have no rows in `sheet_cells` are decoded too.
-        """
-
-        def save(group: tuple[Layout, ...]) -> DataFrame:
-            # Sorted, so that the steps of one layout skip the pages of the others.
-            listings = self._list(group)
-            return scratch.save(
-                listings.sortWithinPartitions("layout") if group[1:] else listings, "listings"
-            )
-
-        def save_all(of_workbooks: bool) -> dict[tuple[Layout, ...], DataFrame]:
-            if of_workbooks and open_workbooks:
-                self._open_workbooks(scratch)
-            groups = [g for g in self._formats() if isinstance(g[0], WorkbookLayout) == of_workbooks]
-            return dict(zip(groups, map_side_by_side(scratch.spark, save, groups)))
-
-        records, workbooks = map_side_by_side(scratch.spark, save_all, [False, True])
-        return Listings(records | workbooks)
-
-    def rejects(self, listings: Listings) -> DataFrame:
-        """The unreadable files and rows, each once, with its `reason`."""
-        rows = conform(listings.all().where("reason is not null"), REJECT).distinct()
-        return rows.unionByName(self.rejected_files())
-
-    def rejected_files(self) -> DataFrame:
-        """The rejects that leave no trace in the listings: workbooks that are of no use at all."""
-        found = [self._unreadable, *(one.faulty_files(self.deliveries) for one in self.layouts)]
-        rejects = [conform(files, REJECT) for files in found if files is not None]
-        return _union(rejects or [no_rows(self.routed.sparkSession, REJECT)])
-
-    def lessons(self, listings: Listings, link_table: str) -> DataFrame | None:
-        """What the listings teach one of the two link tables, or None if no layout teaches it."""
-        taught = []
-        for layout in self.layouts:
-            if teach := getattr(layout, link_table):
-                links = teach(listings.readable(layout), self.deliveries.tables)
-                taught.append(links.withColumn("refresh", F.lit(layout.refreshes_links)))
-        return _union(taught) if taught else None
-
-    def offers(self, listings: Listings, tables: Tables) -> DataFrame:
-        """Resolve the wanted listings against the links in `tables`."""
-        parts = [
-            layout.resolve(listings.readable(layout).where("wanted"), tables)
-            for layout in self.layouts
-            if layout.resolve
-        ]
-        if direct := [layout for layout in self.layouts if not layout.resolve]:
-            parts.append(listings.readable(*direct).where("wanted"))
-        return _union(conform(part, STAGED_OFFER) for part in parts)
-
-    def _formats(self) -> list[tuple[Layout, ...]]:
-        scans = dict.fromkeys(layout.scan for layout in self.layouts)
-        return [tuple(layout for layout in self.layouts if layout.scan is scan) for scan in scans]
-
-    def _list(self, group: tuple[Layout, ...]) -> DataFrame:
-        return to_listings(group[0].scan(group, self.deliveries), group)
-
-    def _open_workbooks(self, scratch: Folder) -> None:
-        tables = self.deliveries.tables
-        opened = measured(tables.sheet_cells.select("file_id").distinct())
-        decoded = decode_workbooks(lookup(self._workbooks, opened, ["file_id"], "left_anti"), scratch)
-        verdicts = self.deliveries.workbooks.join(decoded.failures, "file_id", "left")
-        verdicts = scratch.save(verdicts, "workbooks")
-        failed = F.isnotnull("problem")
-        self._unreadable = verdicts.where(failed).withColumn("reason", F.lit(UNREADABLE_FILE))
-        self.deliveries = Deliveries(
-            self.deliveries.files,
-            verdicts.where(~failed).drop("problem"),
-            tables.replace(sheet_cells=tables.sheet_cells.unionByName(decoded.cells)),
-        )
-
-
-def learn_links(run: Run, inbox: Inbox, listings: Listings, link_table: str) -> None:
+def learn_links(run: Run, listings: Listings, link_table: str) -> None:
     """Merge what the listings teach into one of the site's link tables."""
-    links = inbox.lessons(listings, link_table)
+    links = listings.lessons(link_table)
     if links is not None:
         run.store.state(link_table).upsert(links, partial(merge_links, now=run.at))
 
@@ -207,14 +57,14 @@ def stage_offers(run: Run, inbox: Inbox, open_workbooks: bool = False) -> DataFr
         listings = inbox.save_listings(scratch, open_workbooks)
 
         def quarantine() -> None:
-            store.quarantine.add(run.id, inbox.rejects(listings))
+            store.quarantine.add(run.id, listings.rejects())
 
         def learn() -> None:
-            step = partial(learn_links, run, inbox, listings)
+            step = partial(learn_links, run, listings)
             map_side_by_side(run.spark, step, [COMPETITOR_LINKS, PLATFORM_LINKS])
 
         def resolve() -> None:
-            store.staging.add(run.id, inbox.offers(listings, store.current_tables()))
+            store.staging.add(run.id, listings.offers(store.current_tables()))
 
         def stage() -> None:
             for step in (learn, resolve) if run.settings.use_new_links else (resolve, learn):
@@ -222,7 +72,3 @@ def stage_offers(run: Run, inbox: Inbox, open_workbooks: bool = False) -> DataFr
 
         side_by_side(run.spark, quarantine, stage)
     return store.staging.read(run.id)
-
-
-def _union(frames: Iterable[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)

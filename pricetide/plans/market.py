@@ -106,4 +106,6 @@ def competitor_undercut_matrix(spark: SparkSession, source: Source) -> DataFrame
 
 
 def _prices_once_published(tables: Tables) -> DataFrame:
-    return merge_lowest(tables.stored_prices, accepted_prices(tables.offers, tables)).drop("written")
+    return merge_lowest(
+        tables.stored_prices, accepted_prices(tables.offers, tables)
+    ).drop("written")

@@ -36,7 +36,9 @@ def list_price_levels(spark: SparkSession, source: Source, sweeps: int = LEVEL_S
     )
     cells = folder.save(cells, "cells").repartition("product_id").persist()
     product = Window.partitionBy("product_id")
-    product_effect = F.sum(F.expr("logs - prices * effect")).over(product) / F.sum("prices").over(product)
+    product_effect = (
+        F.sum(F.expr("logs - prices * effect")).over(product) / F.sum("prices").over(product)
+    )
     current = cells.withColumn("effect", F.lit(0.0))
     try:
         for _ in range(sweeps):
@@ -53,7 +55,9 @@ def list_price_levels(spark: SparkSession, source: Source, sweeps: int = LEVEL_S
     finally:
         cells.unpersist()
     mean_effect = effects.selectExpr("sum(effect * prices) / sum(prices)").scalar()
-    return effects.select("kodpost", "prices", F.exp(F.col("effect") - mean_effect).alias("price_level"))
+    return effects.select(
+        "kodpost", "prices", F.exp(F.col("effect") - mean_effect).alias("price_level")
+    )
 
 
 def fit_markup_curves(spark: SparkSession, source: Source) -> DataFrame:
@@ -75,7 +79,9 @@ def fit_markup_curves(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def estimate_missing_costs(spark: SparkSession, source: Source, folds: int = COST_FOLDS) -> DataFrame:
+def estimate_missing_costs(
+    spark: SparkSession, source: Source, folds: int = COST_FOLDS
+) -> DataFrame:
     """Estimate each good's cost from its market prices, so that it can get a corridor without one.
 
     Every list's markup is learned as a line in the log price, from goods with a known cost and a
@@ -110,7 +116,9 @@ def estimate_missing_costs(spark: SparkSession, source: Source, folds: int = COS
     )
 
 
-def cluster_price_lists(spark: SparkSession, source: Source, styles: int = PRICING_STYLES) -> DataFrame:
+def cluster_price_lists(
+    spark: SparkSession, source: Source, styles: int = PRICING_STYLES
+) -> DataFrame:
     """Group the lists into pricing styles by their mean markups on cheap and on dear products."""
     price, cost = F.col("price"), F.col("svss")
     exact_markup = markup(price, cost).cast(_EXACT)
@@ -120,7 +128,9 @@ def cluster_price_lists(spark: SparkSession, source: Source, styles: int = PRICI
     )
     plausible = _prices_with_cost(Tables.open(spark, source)).where(corridor_side(price) == INSIDE)
     points = plausible.groupBy("kodpost").agg(*means).dropna()
-    return k_means(Folder.fresh(spark, "styles").hold(points, "points"), list(bands), styles, "style")
+    return k_means(
+        Folder.fresh(spark, "styles").hold(points, "points"), list(bands), styles, "style"
+    )
 
 
 def _prices_with_cost(tables: Tables) -> DataFrame:

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricetide.functions.expressions import first_that_applies
 from pricetide.functions.codes import CODE_LENGTH, pad_code
 from pricetide.functions.corridor import INSIDE, corridor_side
+from pricetide.functions.expressions import first_that_applies
 from pricetide.operators.catalog import (
     costed_goods,
     goods,
@@ -54,7 +54,7 @@ def offer_outcomes(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def feed_coverage(spark: SparkSession, source: Source) -> DataFrame:
-    """Show for each run and price list how much it delivered, how recent, and if that is complete."""
+    """Show per run and price list how large and recent the delivery was, and if complete."""
     tables = Tables.open(spark, source)
     delivery = ["run_at", "kodpost"]
     # Spellings of one padded code differ only in length, so a bit per length counts them.
@@ -108,7 +108,7 @@ def unconfigured_sellers(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _level_outcomes(offers: DataFrame) -> DataFrame:
-    """Numbers of `offers` with the `outcome` that their level gives them, null if it lets them on."""
+    """Numbers of `offers` with the `outcome` that their level gives them, if it gives any."""
     level = F.col("lvl")
     kept = [*SELLER_KEY, "code"]
     plain = offers.where(level <= PRIMARY_LEVEL).select(
@@ -129,7 +129,9 @@ def _level_outcomes(offers: DataFrame) -> DataFrame:
             F.sum(F.nvl2("price", F.lit(0), "count")).alias("unpriced"),
             F.sum("count").alias("total"),
         )
-        .join(primary.withColumn("hidden", F.lit("hidden")).hint("shuffle_merge"), QUOTE_KEY, "left")
+        .join(
+            primary.withColumn("hidden", F.lit("hidden")).hint("shuffle_merge"), QUOTE_KEY, "left"
+        )
     )
     shares = """stack(3,
         hidden, lowest, at_lowest,

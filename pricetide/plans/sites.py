@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from pricetide.layouts import ALL_LAYOUTS
 from pricetide.layouts.base import Layout
+from pricetide.layouts.inbox import Inbox
 from pricetide.operators.routing import PROCESSED
 from pricetide.plans.ingest import offers_per_file
-from pricetide.plans.loading import Inbox, files_still_due, stage_offers
+from pricetide.plans.loading import files_still_due, stage_offers
 from pricetide.plans.publishing import PUBLISHERS, Publisher, publish
 from pricetide.plans.run import Run
 from pricetide.session import attempt_each, raise_failures
@@ -101,7 +102,9 @@ def run_all_sites(
 
     def run_one(site: str) -> RunReport:
         tables = shared.tables.replace(inbox_files=inbox.where(F.col("site") == site))
-        return run_site(Run(tables, site_folder(shared.folder, site), sites.settings(site), shared.at))
+        return run_site(
+            Run(tables, site_folder(shared.folder, site), sites.settings(site), shared.at)
+        )
 
     reports, _ = attempt_each(spark, {site: partial(run_one, site) for site in names})
     rows = []

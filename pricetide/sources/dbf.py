@@ -43,6 +43,8 @@ _SPANS = """transform(
     ), null)
 )"""
 
+_BODY = "substring(raw, header_size + 1, record_count * record_size)"
+
 _IS_WHOLE = """length(content) >= header_size + record_count * record_size
     and size(filter(spans, span -> span.start + span.width - 1 <= record_size))
         = size(array_compact(wanted))"""
@@ -74,7 +76,9 @@ def scan_dbf(files: DataFrame, formats: Mapping[str, Dbf]) -> DataFrame:
     charsets = sorted({ASCII, *CODE_PAGES.values(), *forced.values()})
 
     def in_charset(function: Callable[[Column, str], Column], raw: Column | str) -> Column:
-        return let(raw, lambda raw: switch("charset", {one: function(raw, one) for one in charsets}))
+        return let(
+            raw, lambda raw: switch("charset", {one: function(raw, one) for one in charsets})
+        )
 
     def has_bad_text(record: Column) -> Column:
         spans = (F.get("spans", index) for index, kind in enumerate(kinds.values()) if kind == TEXT)
@@ -138,7 +142,7 @@ def _read_headers(files: DataFrame, formats: Mapping[str, Dbf], columns: list[st
     return headers.selectExpr(
         *(name for name in files.columns if name != "content"),
         *("record_size", "mark", "spans"),
-        f"if({_IS_WHOLE}, substring(raw, header_size + 1, record_count * record_size), null) as body",
+        f"if({_IS_WHOLE}, {_BODY}, null) as body",
     )
 
 

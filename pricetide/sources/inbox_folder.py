@@ -30,5 +30,7 @@ def read_inbox_folder(spark: SparkSession, root: str) -> DataFrame:
 def with_inbox_folder(spark: SparkSession, tables: Tables, root: str) -> Tables:
     """The tables with the files below `root` as their inbox, none of whose workbooks is opened."""
     return tables.replace(
-        inbox_files=read_inbox_folder(spark, root), sheet_cells=no_rows(spark, TABLES["sheet_cells"])
+        inbox_files=read_inbox_folder(spark, root), sheet_cells=no_rows(
+            spark, TABLES["sheet_cells"]
+        )
     )

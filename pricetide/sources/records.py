@@ -3,12 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricetide.operators.joins import input_bytes
+from pricetide.sizes import busy_tasks
 
 RECORDS_PER_BLOCK = 2048
 
-_BYTES_PER_TASK = 4 << 20
-
 
 def split_records(files: DataFrame, record: Column) -> DataFrame:
     """Turn each file's `body` into rows of `record` and `row_no`, counted from 1.
@@ -26,7 +24,7 @@ def split_records(files: DataFrame, record: Column) -> DataFrame:
     row_no = F.col("block_no") * RECORDS_PER_BLOCK + F.col("position") + 1
     return (
         files.select(*carried, F.posexplode(blocks).alias("block_no", "block"))
-        .repartition(parsing_tasks(files), "file_id", "block_no")
+        .repartition(busy_tasks(files), "file_id", "block_no")
         .select(*carried, "block_no", F.posexplode_outer(records).alias("position", "record"))
         .select(
             *carried,
@@ -35,11 +33,3 @@ def split_records(files: DataFrame, record: Column) -> DataFrame:
             F.isnull("record").alias("unreadable"),
         )
     )
-
-
-def parsing_tasks(files: DataFrame) -> int:
-    """How many tasks to parse with. Spark would take too few, as it expects bytes to be cheap."""
-    spark = files.sparkSession
-    most = spark._jconf.numShufflePartitions()
-    wanted = min(input_bytes(files) // _BYTES_PER_TASK, most)
-    return max(wanted, spark.sparkContext.defaultParallelism)

@@ -17,8 +17,8 @@ from pyspark.sql.types import StructType
 
 from pricetide.schemas import TABLES, ddl
 from pricetide.session import ship_with_tasks
+from pricetide.sizes import busy_tasks
 from pricetide.sources import cell_formats, xls, xlsx
-from pricetide.sources.records import parsing_tasks
 from pricetide.stores.folder import Folder
 
 # A workbook is shared out among one task per this many bytes, but no more than MOST_SHARES,
@@ -60,7 +60,7 @@ def decode_workbooks(
     decoded = (
         files.select("file_id", "content", shares.alias("shares"))
         .withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
-        .repartition(parsing_tasks(files), "file_id", "share")
+        .repartition(busy_tasks(files), "file_id", "share")
         .mapInArrow(lambda batches: _decode_batches(batches, arrow_schema), schema)
     )
     saved = folder.save(decoded, "cells")

@@ -132,7 +132,9 @@ class _Strings:
 
 def _workbook_stream(content: bytes) -> bytes:
     """Gather the stream named Workbook from the sectors of the compound file."""
-    shift, directory, small_below, small_table, more = struct.unpack_from("<H16xI4x2I4xI", content, 30)
+    shift, directory, small_below, small_table, more = struct.unpack_from(
+        "<H16xI4x2I4xI", content, 30
+    )
     size = 1 << shift
     sectors = memoryview(content)[size:]
     table_sectors = list(_words(content[76:512]))

@@ -51,14 +51,16 @@ class Database:
         if name in KEYS:
             split = KEYS[name][0]
             with self.transaction() as sql:
-                low, high = (sql.value(f"select {end}({split}) from {name}") for end in ("min", "max"))
+                low, high = (
+                    sql.value(f"select {end}({split}) from {name}") for end in ("min", "max")
+                )
             if low != high:
                 reader = reader.options(partitionColumn=split, lowerBound=low, upperBound=high)
                 reader = reader.option("numPartitions", self.connections)
         return conform(reader.load().select(*TABLES[name]), TABLES[name])
 
     def snapshot(self, name: str) -> DataFrame:
-        """A copy of a table on shared storage, which stands still and spares the database rereads."""
+        """A copy of a table on shared storage, which stands still and is cheap to read again."""
         return Folder.fresh(self.spark, "snapshot").save(self.read(name), name)
 
     def create(self, name: str, rows: DataFrame) -> None:
@@ -104,7 +106,9 @@ class Database:
         """The name of a new table that holds the `count` distinct rows until the block ends."""
         with ExitStack() as tables:
             staging = tables.enter_context(self._empty_copy(like))
-            self._insert(staging, rows, min(self.connections, math.ceil(count / _ROWS_PER_CONNECTION)))
+            self._insert(
+                staging, rows, min(self.connections, math.ceil(count / _ROWS_PER_CONNECTION))
+            )
             with self.transaction() as sql:
                 arrived = int(sql.value(f"select count(*) from {staging}"))
             if arrived > count:
@@ -187,9 +191,13 @@ class DatabaseTable:
             written = conform(rule(stored, changes).where("written"), TABLES[self.name])
             written = scratch.save(written, "written")
             count = written.count()
-            with database.staged(self.name, written, count) as staging, database.transaction() as sql:
+            with database.staged(
+                self.name, written, count
+            ) as staging, database.transaction() as sql:
                 if write:
-                    sql.execute(f"insert into {_RUN_LOG} values (?, ?, ?, ?)", self.name, *write, count)
+                    sql.execute(
+                        f"insert into {_RUN_LOG} values (?, ?, ?, ?)", self.name, *write, count
+                    )
                 sql.execute(self._merge_statement(staging))
         logger.info("database table %s: wrote %d rows", self.name, count)
         return count

@@ -72,7 +72,9 @@ class CommitLog:
         while step := step // 2:
             if self._folder.has(self._name(known + step)):
                 known += step
-        return Commit(**json.loads(self._folder.read_text(self._name(known)))) if known else Commit()
+        return (
+            Commit(**json.loads(self._folder.read_text(self._name(known)))) if known else Commit()
+        )
 
     def append(self, base: Commit, write: WriteId, rows: int, parts: Mapping[str, str]) -> None:
         """Commit on top of `base`. Raises FileExistsError if another writer got there first."""

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pricetide.layouts import FEED_LAYOUTS
+from pricetide.layouts.inbox import Inbox
 from pricetide.operators.prices import accepted_prices, merge_lowest
-from pricetide.plans.loading import Inbox
 from pricetide.session import side_by_side
 from pricetide.stores.folder import scratch_folder
 from pricetide.stores.tables import WriteId
@@ -28,8 +28,8 @@ def stream_inbox_ingest(spark: SparkSession, data_dir: str, **options) -> DataFr
             listings = inbox.save_listings(scratch, open_workbooks=True)
             side_by_side(
                 spark,
-                lambda: store.quarantine.add(write, inbox.rejects(listings)),
-                lambda: store.staging.add(write, inbox.offers(listings, tables)),
+                lambda: store.quarantine.add(write, listings.rejects()),
+                lambda: store.staging.add(write, listings.offers(tables)),
             )
         accepted = accepted_prices(store.staging.read(write), tables, run_key=["file_id"])
         prices.merge(write, accepted, merge_lowest)

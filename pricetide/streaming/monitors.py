@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from pricetide.functions.corridor import ABOVE, BELOW, INSIDE, NO_COST
 from pricetide.operators.as_of import as_of
+from pricetide.operators.joins import lookup
 from pricetide.operators.prices import PRIMARY_LEVEL, judge_prices, plausible_prices
 from pricetide.schemas import MONEY, PRICE_KEY, TABLES
+from pricetide.stores.folder import scratch_folder
 from pricetide.stores.tables import StateTable, WriteId
 from pricetide.streaming.runner import StreamJob
 
@@ -41,21 +43,27 @@ def stream_price_drops(spark: SparkSession, data_dir: str, **options) -> DataFra
     history = job.run.tables.stored_prices.where(F.col("price") > 0)
 
     def sink(write: WriteId, accepted: DataFrame) -> None:
-        lowest = accepted.groupBy(*PRICE_KEY).agg(F.min("price").alias("price"))
-        drops = (
-            as_of(lowest, history, ["kodpost", "product_id"], "dateprice", same_day=False)
-            .where("price < state.price")
-            .selectExpr(
-                *lowest.columns, "state.dateprice as previous_date", "state.price as previous_price"
-            )
-        )
-        table.merge(write, drops, _deepest_drops)
+        with scratch_folder(spark) as scratch:
+            lowest = accepted.groupBy(*PRICE_KEY).agg(F.min("price").alias("price"))
+            table.merge(write, _drops(scratch.save(lowest, "lowest"), history), _deepest_drops)
 
     primary = job.rows.where(F.col("lvl") == PRIMARY_LEVEL)
     job.drain(plausible_prices(primary, job.run.tables), sink)
     return table.read()
 
 
+def _drops(lowest: DataFrame, history: DataFrame) -> DataFrame:
+    """The prices below their predecessor. Only the history of their own series is shuffled."""
+    series = ["kodpost", "product_id"]
+    earlier = lookup(history, lowest.select(*series), series, "left_semi")
+    return (
+        as_of(lowest, earlier, series, "dateprice", same_day=False)
+        .where("price < state.price")
+        .selectExpr("*", "state.dateprice as previous_date", "state.price as previous_price")
+        .drop("state")
+    )
+
+
 def _newest_counts(stored: DataFrame, updated: DataFrame) -> DataFrame:
     """Counts only grow, so the highest is the newest."""
     rows = stored.unionByName(updated)

@@ -97,7 +97,7 @@ def stream_freshness(spark: SparkSession, data_dir: str, **options) -> DataFrame
 
 
 def stream_competitor_links(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Keep learning competitors' codes, each dated by the last run that had it; return the links."""
+    """Keep learning competitors' codes, dated by the last run that had them; return all links."""
     job = StreamJob.open("competitor_links", "offers", spark, data_dir, **options)
     links = job.run.store.state("competitor_links")
 

@@ -34,7 +34,9 @@ def cells_of(file_id: int, book: Book, datemode: int = 0) -> list[tuple]:
 
 def dbf(widths: dict[str, int], records: list[dict], mark: int = 0x26, charset="cp866") -> bytes:
     """A dBase III table. A record with a true "deleted" entry is marked so."""
-    descriptors = b"".join(struct.pack("<11sc4xB15x", n.encode(), b"C", w) for n, w in widths.items())
+    descriptors = b"".join(
+        struct.pack("<11sc4xB15x", n.encode(), b"C", w) for n, w in widths.items()
+    )
     sizes = (len(records), 33 + len(descriptors), 1 + sum(widths.values()))
     body = b"".join(
         (b"*" if record.get("deleted") else b" ")
@@ -44,7 +46,9 @@ def dbf(widths: dict[str, int], records: list[dict], mark: int = 0x26, charset="
     return struct.pack("<B3xIHH17xB2x", 3, *sizes, mark) + descriptors + b"\r" + body + b"\x1a"
 
 
-def xlsx_package(sheets: dict[str, str], strings: str = "", styles: str = "", options: str = "") -> bytes:
+def xlsx_package(
+    sheets: dict[str, str], strings: str = "", styles: str = "", options: str = ""
+) -> bytes:
     """An XLSX file around ready-made XML: whole sheets, and the insides of the other parts."""
 
     def relationships(targets: list[tuple[str, str]]) -> str:
@@ -55,7 +59,9 @@ def xlsx_package(sheets: dict[str, str], strings: str = "", styles: str = "", op
         return f"<Relationships>{''.join(links)}</Relationships>"
 
     paths = [f"worksheets/part{len(sheets) - n}.xml" for n in range(len(sheets))]
-    listed = "".join(f'<sheet name={quoteattr(name)} r:id="r{n}"/>' for n, name in enumerate(sheets))
+    listed = "".join(
+        f'<sheet name={quoteattr(name)} r:id="r{n}"/>' for n, name in enumerate(sheets)
+    )
     shared = [("sharedStrings", "/xl/strings.xml"), ("styles", "styles.xml")]
     parts = {
         "_rels/.rels": relationships([("officeDocument", "xl/workbook.xml")]),

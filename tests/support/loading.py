@@ -42,7 +42,10 @@ class World:
         return [
             row
             for row in self.feed_formats
-            if row.mask == mask and id1 in (None, row.id1) and layout in (None, (row.layout or "").lower())
+            if row.mask == mask and id1 in (None, row.id1) and layout in (
+                None,
+                (row.layout or "").lower(),
+            )
         ]
 
     def decoded_cells(self, *decoders) -> list:
@@ -239,7 +242,12 @@ class Load:
         text, code = sheet.text, values.normal_code
         if file.layout == "iafivemin" and column in span:
             day = values.day(text(0, 0).partition("создан")[2][1:], values.DAY_FIRST_WITH_TIME)
-            yield {"code": code(text(row, 0)), "id1": name, "id2": str(column + 1), "dateprice": day}
+            yield {
+                "code": code(text(row, 0)),
+                "id1": name,
+                "id2": str(column + 1),
+                "dateprice": day,
+            }
         elif file.layout == "iametr" and column >= 11 and column % 2:
             day = values.day(text(1, column), values.DAY_FIRST_WITH_TIME)
             ids = {"id1": text(0, column), "id2": name}
@@ -281,7 +289,10 @@ class Load:
         return [
             self.world.product[product_id].code
             for product_id, on, _, made_by in self._by_key.get(product_key, ())
-            if platform in (None, on) and maker in (None, made_by) and product_id in self.world.product
+            if platform in (None, on) and maker in (
+                None,
+                made_by,
+            ) and product_id in self.world.product
         ]
 
     def _resolve(self, file, listings):

@@ -23,7 +23,20 @@ MAKERS = ["Завод", "Завод\xa0", "Lab", ""]
 KEYS = ["1", "2", "3", "4"]
 SHEETS = ["Север", "Юг", "втяжка"]
 AMOUNTS = [0.0, -3.0, 0.004, 1.005, 12.5, 41.5, 83.0, 99.999, 100.0, 200.01, 450.0, 1900.0, 1e16]
-ODD_NUMBERS = ["", " 12.5\xa0", "12,5", "1e2", "NaN", "inf", "12d", "1 250", "+.5", "5.", "1e999", "٣"]
+ODD_NUMBERS = [
+    "",
+    " 12.5\xa0",
+    "12,5",
+    "1e2",
+    "NaN",
+    "inf",
+    "12d",
+    "1 250",
+    "+.5",
+    "5.",
+    "1e999",
+    "٣",
+]
 _DAY_FIRST = ["15.03.2024", "5.3.2024", "16.03.2024", "31.02.2024", "15.03.24", " 15.03.2024", ""]
 _TIMES = [" 09:00:00", " 9:5:7", " 23:59:59", " 24:00:00", " 09:00", ""]
 
@@ -83,7 +96,9 @@ class Messy:
             "products": products,
             "product_costs": [*enumerate(costs, 1), (14, 100), (98, 5)],
             "competitors": [(1, "Альфа"), (2, "Альфа Юг"), (3, "АЛЬФА"), (5, None), (6, "B[ae]ta")],
-            "price_lists": [(n, *own, pick([None, self._day()])) for n, own in enumerate(owners, 1)],
+            "price_lists": [
+                (n, *own, pick([None, self._day()])) for n, own in enumerate(owners, 1)
+            ],
         }
 
     def _stores(self) -> dict[str, list]:
@@ -122,7 +137,9 @@ class Messy:
             "competitor_links": [(*key, pick(seen)) for key in sorted(by_code)],
             "platform_links": [(*key, pick(seen)) for key in sorted(by_key)],
             "stored_prices": [(*key, self._amount()) for key in sorted(prices)],
-            "stored_stocks": [(*key, pick([None, 0, -7, 3, 10, 2**31 - 1])) for key in sorted(stocks)],
+            "stored_stocks": [
+                (*key, pick([None, 0, -7, 3, 10, 2**31 - 1])) for key in sorted(stocks)
+            ],
             "offers": offers + offers[:100],
         }
 
@@ -141,7 +158,7 @@ class Messy:
                 content = self._dbf(layout, is_fragile)
             else:
                 book = {sheet: self._grid(layout) for sheet in self.random.sample(SHEETS, 2)}
-                datemode, is_opened = self.pick([0, 0, 1]), self.random.random() < 0.6
+                datemode, is_opened = self.pick([0, 0, 1]), file_id % 3 > 0
                 content = self.pick([files.xls, files.xlsx])(book, datemode)
                 if is_opened:
                     cells += files.cells_of(file_id, book, datemode)

@@ -99,7 +99,12 @@ def text_lines(file) -> list[dict] | None:
     if (text := _decode(file.content, charset)) is None:
         return None
     return [
-        {"file_id": file.file_id, "line_no": number, "layout": file.layout, "fields": line.split(";")}
+        {
+            "file_id": file.file_id,
+            "line_no": number,
+            "layout": file.layout,
+            "fields": line.split(";"),
+        }
         for number, line in enumerate(re.split("\r\n|\n|\r", text), 1)
         if line and number > skipped
     ]

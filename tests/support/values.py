@@ -59,7 +59,9 @@ def normal_code(text: str) -> str | None:
         return None
     stem = re.match(r"[^_.]*", text).group()
     prefix = re.match("999|92", stem) if len(stem) > 6 else None
-    return stem.replace(prefix[0], {"999": "", "92": "2-"}[prefix[0]]) if prefix else stem.rjust(6, "0")
+    return stem.replace(
+        prefix[0], {"999": "", "92": "2-"}[prefix[0]]
+    ) if prefix else stem.rjust(6, "0")
 
 
 def is_plausible(amount: Decimal, cost: Decimal | None) -> bool:

@@ -56,7 +56,13 @@ def test_settings_files(tmp_path):
 
 def test_a_folder_reads_as_an_inbox(spark, tmp_path):
     root = tmp_path / "drop box"
-    for path in ("a/list 100%.csv", "a/shops/one.csv", "b/list 100%.csv", "a/x/y/deep.csv", "stray"):
+    for path in (
+        "a/list 100%.csv",
+        "a/shops/one.csv",
+        "b/list 100%.csv",
+        "a/x/y/deep.csv",
+        "stray",
+    ):
         deliver(root, path, b"same")
 
     inbox = read_inbox_folder(spark, str(root))
@@ -75,14 +81,18 @@ def test_from_delivered_files_to_a_report(spark, given, tmp_path, output_dir):
         deliver(tmp_path / "inbox", f"{site}/wholesale.xls", workbook)
     (tmp_path / "sites.toml").write_text("[sites.typo]\nstocks = true\n")
     options = {
-        "--tables": given(feed_formats=[("sale", "katrenvrn", "Acme", None, 70)], products=[good(1)]),
+        "--tables": given(
+            feed_formats=[("sale", "katrenvrn", "Acme", None, 70)], products=[good(1)]
+        ),
         "--inbox": tmp_path / "inbox",
         "--settings": tmp_path / "sites.toml",
         "--output": output_dir,
         "--save": tmp_path / "report",
     }
 
-    status = cli.main(["run", "run_all_sites", *(str(word) for pair in options.items() for word in pair)])
+    status = cli.main(
+        ["run", "run_all_sites", *(str(word) for pair in options.items() for word in pair)]
+    )
 
     assert status == 1
     report = spark.read.parquet(str(tmp_path / "report"))

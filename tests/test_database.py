@@ -27,13 +27,17 @@ def database(spark, messy_dir) -> Database:
     return database
 
 
-def test_a_run_is_upserted_once_even_if_tasks_repeat(spark, messy_dir, given, database, monkeypatch):
+def test_a_run_is_upserted_once_even_if_tasks_repeat(
+    spark, messy_dir, given, database, monkeypatch
+):
     only_offers = given(offers=read_rows(messy_dir, "offers"))
     settings = SiteSettings(database_url=database.url)
     insert = Database._insert
     monkeypatch.setattr(Database, "_insert", lambda *call: (insert(*call), insert(*call)))
 
-    reports = [rows(publishing.publish_all(spark, only_offers, settings=settings)) for _ in range(2)]
+    reports = [
+        rows(publishing.publish_all(spark, only_offers, settings=settings)) for _ in range(2)
+    ]
 
     assert reports[0] == reports[1]
     names = ["published_links", "published_prices", "published_stocks", "published_freshness"]
@@ -49,7 +53,9 @@ def test_a_failed_merge_leaves_no_trace(spark, messy_dir, database):
 
     with database.transaction() as sql:
         assert sql.value("select count(*) from published_runs") == "0"
-        assert sql.value("select tablename from sys.systables where tablename like 'STAGING%'") is None
+        assert sql.value(
+            "select tablename from sys.systables where tablename like 'STAGING%'"
+        ) is None
     stocks = publishing.publish_stocks(spark, messy_dir, settings=settings)
     assert_same_rows(stocks, rows(run_sql(messy_dir, statement("published_stocks"))))
 
@@ -58,7 +64,9 @@ def test_loading_learns_into_the_database(spark, messy_dir, given, database):
     inbox = given(**{name: read_rows(messy_dir, name) for name in ("inbox_files", "sheet_cells")})
     expected = Load(World(messy_dir), ["medlineklg"])
 
-    offers = feeds.load_feed(spark, inbox, Medlineklg, settings=SiteSettings(database_url=database.url))
+    offers = feeds.load_feed(
+        spark, inbox, Medlineklg, settings=SiteSettings(database_url=database.url)
+    )
 
     assert_same_rows(offers.select("file_id", *OFFER), expected.offers)
     assert expected.platform_lessons < set(rows(database.read("platform_links").drop("lastupd")))

@@ -8,20 +8,26 @@ from pyspark.sql import functions as F
 from pricetide.plans import delivery_audits
 from pricetide.sources.tables import Tables
 from tests.support.loading import Load, World, index
-from tests.support.tables import assert_same_rows, rows
+from tests.support.tables import assert_same_rows
 
 
 def test_drift_is_found_where_it_was_planted(spark, sample_dir):
     world, random = World(sample_dir), Random(0)
     sizes = Counter(cell.file_id for cell in world.sheet_cells)
     workbooks = [file for file in world.files if file.status == "feed" and sizes[file.file_id] > 30]
-    victims = [random.sample(files, 2) for files in index(workbooks, lambda f: f.mask).values() if len(files) > 4]
+    victims = [
+        random.sample(files, 2)
+        for files in index(workbooks, lambda f: f.mask).values()
+        if len(files) > 4
+    ]
     moved = {first.file_id: random.choice([1, 2]) for first, _ in victims}
     dated = ("iafivemin", "iametr", "pharmmarket", "top1000", "fefivemin")
     lowered = [second.file_id for _, second in victims if second.layout in dated]
     # Made up for the test: some senders insert columns on the left, others a banner row on top.
     tables = Tables.open(spark, sample_dir)
-    shift = F.create_map(*(F.lit(number) for pair in moved.items() for number in pair))[F.col("file_id")]
+    shift = F.create_map(*(F.lit(number) for pair in moved.items() for number in pair))[
+        F.col("file_id")
+    ]
     cells = tables.sheet_cells.withColumns(
         {
             "col_no": F.col("col_no") + F.zeroifnull(shift),
@@ -42,7 +48,16 @@ def test_drift_is_found_where_it_was_planted(spark, sample_dir):
 
 def test_unresolved_listings(spark, messy_dir):
     world = World(messy_dir)
-    layouts = ["eprica", "mapteka", "unico", "april", "yugfarm", "manuscript", "farmnet", "fefivemin"]
+    layouts = [
+        "eprica",
+        "mapteka",
+        "unico",
+        "april",
+        "yugfarm",
+        "manuscript",
+        "farmnet",
+        "fefivemin",
+    ]
     load = Load(world, layouts, world.all_cells(), learn=False)
 
     def place(row: dict) -> tuple:
@@ -51,7 +66,9 @@ def test_unresolved_listings(spark, messy_dir):
     def key(listing: dict) -> tuple:
         if "key" in listing:
             return listing["key"][0], listing["key"][1] or ""
-        return next(listing[name] for name in ("theirs", "extcode", "barcode") if name in listing), None
+        return next(
+            listing[name] for name in ("theirs", "extcode", "barcode") if name in listing
+        ), None
 
     resolved = {(one["file_id"], place(one)) for one in load.offers if one["code"] is not None}
     lost = Counter(
@@ -69,7 +86,9 @@ def test_repeated_deliveries(spark, sample_dir):
     cells = index(world.sheet_cells, lambda cell: cell.file_id)
 
     def content(file):
-        return frozenset(tuple(vars(cell).values())[1:] for cell in cells[file.file_id]) or file.content
+        return frozenset(
+            tuple(vars(cell).values())[1:] for cell in cells[file.file_id]
+        ) or file.content
 
     feeds = [file for file in world.files if file.status == "feed" and content(file)]
     feeds.sort(key=lambda file: (file.arrived_at, file.file_id))

@@ -50,7 +50,9 @@ def positive_prices(data_dir: str) -> pd.DataFrame:
 def test_distinct_codes(spark, offers_dir):
     exact = f"""select kodpost, dateprice, count(distinct code) from ({statement("listed_offers")})
         where code is not null group by cube (kodpost, dateprice)"""
-    expected, found = rows(run_sql(offers_dir, exact)), rows(sketches.approx_feed_coverage(spark, offers_dir))
+    expected, found = rows(run_sql(offers_dir, exact)), rows(
+        sketches.approx_feed_coverage(spark, offers_dir)
+    )
     assert [row[:2] for row in found] == [row[:2] for row in expected]
     assert [row[2] for row in found] == pytest.approx([row[2] for row in expected], rel=0.03)
 
@@ -116,7 +118,8 @@ def test_a_cost_does_not_influence_its_own_estimate(spark, messy_dir):
         dict(rows(models.estimate_missing_costs(spark, source), "id", "estimated_cost"))
         for source in (tables, altered)
     )
-    priced = f"select id from ({statement('goods')}) semi join stored_prices on product_id = id and price > 0"
+    priced = f"""select id from ({statement("goods")})
+        semi join stored_prices on product_id = id and price > 0"""
     assert [(good_id,) for good_id in before] == rows(run_sql(messy_dir, priced))
     assert all(0 < estimate < math.inf for estimate in before.values())
     assert before[3] == after[3]
@@ -125,14 +128,18 @@ def test_a_cost_does_not_influence_its_own_estimate(spark, messy_dir):
 
 def test_pricing_styles(spark, sample_dir):
     prices = positive_prices(sample_dir).dropna()
-    prices = prices[[c > 0 and values.is_plausible(p, c) for p, c in zip(prices.price, prices.svss)]]
+    prices = prices[
+        [c > 0 and values.is_plausible(p, c) for p, c in zip(prices.price, prices.svss)]
+    ]
     markups = (prices.price / prices.svss * 100 - 100).astype(float)
     means = markups.groupby([prices.kodpost, prices.svss > 250]).mean().unstack().dropna()
 
     result = models.cluster_price_lists(spark, sample_dir)
 
     assert_same_rows(result.drop("style"), means.itertuples(name=None))
-    points, styles = means.to_numpy(), np.array([style for _, style in rows(result, "kodpost", "style")])
+    points, styles = means.to_numpy(), np.array(
+        [style for _, style in rows(result, "kodpost", "style")]
+    )
     assert set(styles) == {0, 1, 2, 3}
     centres = np.array([points[styles == style].mean(axis=0) for style in range(4)])
     distances = np.linalg.norm(points[:, None] - centres, axis=2)

@@ -52,7 +52,9 @@ def test_numbers(apply, function, expected):
 
 
 def test_prices_round_from_their_digits(apply):
-    found = apply(lambda value: numbers.parse_price(numbers.comma_as_point(value)), ["1,005", "-2.675"])
+    found = apply(
+        lambda value: numbers.parse_price(numbers.comma_as_point(value)), ["1,005", "-2.675"]
+    )
     assert found == [Decimal("1.01"), Decimal("-2.68")]
 
 
@@ -154,7 +156,13 @@ def test_decoding_agrees_with_python(apply, charset):
 
 
 def test_wildcards_match_like_a_shell(apply):
-    patterns = random_texts("aя**?[[]]!-.^&\\", 6, 400) + ["[a-c]", "[!a-c]", "[]a]", "(a)+", "[c-a]"]
+    patterns = random_texts("aя**?[[]]!-.^&\\", 6, 400) + [
+        "[a-c]",
+        "[!a-c]",
+        "[]a]",
+        "(a)+",
+        "[c-a]",
+    ]
     pairs = [(pattern, name) for pattern in patterns for name in random_texts("abЯ[]!-.^\n", 3, 60)]
     pairs += [("(a)+", "(A)+")]
     inputs = [[rf"\A{glob_regex(pattern)}", name] for pattern, name in pairs]
@@ -162,5 +170,7 @@ def test_wildcards_match_like_a_shell(apply):
     found = apply(lambda pair: F.regexp_like(pair[1], pair[0]), inputs, "array<string>")
 
     matching = {pair for pair, matches in zip(pairs, found) if matches}
-    assert matching == {(pattern, name) for pattern, name in pairs if fnmatchcase(name.lower(), pattern)}
+    assert matching == {
+        (pattern, name) for pattern, name in pairs if fnmatchcase(name.lower(), pattern)
+    }
     assert all(longest_literal(pattern) in name.lower() for pattern, name in matching)

@@ -36,7 +36,11 @@ def components_of(edges) -> list[set]:
 def search(edges, seeds: dict) -> list[tuple]:
     neighbours, labels, found = neighbours_of(edges), dict(seeds), []
     for hops in range(1, len(neighbours) + 1):
-        options = {node: others & labels.keys() for node, others in neighbours.items() if node not in labels}
+        options = {
+            node: others & labels.keys()
+            for node, others in neighbours.items()
+            if node not in labels
+        }
         reached = {node: min(map(labels.get, known)) for node, known in options.items() if known}
         if not reached:
             break
@@ -61,7 +65,9 @@ def test_components_of_a_graph_that_fits_no_task(spark, output_dir):
 
     found = rows(connected_components(frame, Folder(spark, output_dir), edges_per_task=100))
 
-    groups = [[node for node, _ in members] for members in index(found, lambda row: row[1]).values()]
+    groups = [
+        [node for node, _ in members] for members in index(found, lambda row: row[1]).values()
+    ]
     assert sorted(groups) == sorted(map(sorted, components_of(edges)))
 
 
@@ -85,7 +91,9 @@ def test_search_of_a_graph_that_fits_no_task(spark, output_dir):
 def test_link_groups(spark, data_dir):
     world = World(data_dir)
     links = [(row.id, (row.idrival, row.extcode)) for row in world.competitor_links]
-    links += [(row.id, (row.platform, row.ext_prodid, row.ext_mfid)) for row in world.platform_links]
+    links += [
+        (row.id, (row.platform, row.ext_prodid, row.ext_mfid)) for row in world.platform_links
+    ]
     components = components_of(link for link in links if link[0] in world.product)
     groups = [component & world.product.keys() for component in components]
     expected = [(product, min(group), len(group)) for group in groups for product in group]
@@ -97,10 +105,14 @@ def test_propagated_links(spark, data_dir):
     offers = run_sql(data_dir, statement("rival_offers"))
     edges = [
         (("competitor", rival, extcode, None), ("platform", None, product, maker))
-        for rival, extcode, product, maker in rows(offers, "idrival", "extcode", "product_id", "producer_id")
+        for rival, extcode, product, maker in rows(
+            offers, "idrival", "extcode", "product_id", "producer_id"
+        )
         if all((key or "").strip(" ") for key in (extcode, product, maker))
     ]
-    known = [(("competitor", row.idrival, row.extcode, None), row.id) for row in world.competitor_links]
+    known = [
+        (("competitor", row.idrival, row.extcode, None), row.id) for row in world.competitor_links
+    ]
     known += [
         (("platform", None, row.ext_prodid, row.ext_mfid), row.id)
         for row in world.platform_links
@@ -115,11 +127,18 @@ def test_propagated_links(spark, data_dir):
 def test_no_similar_name_is_missed(spark, output_dir, threshold):
     random = Random(0)
     left, right = (
-        {(random.choice("xy"), "".join(random.choices("aA😀б ", k=random.randrange(25)))) for _ in range(300)}
+        {
+            (random.choice("xy"), "".join(random.choices("aA😀б ", k=random.randrange(25))))
+            for _ in range(300)
+        }
         for _ in range(2)
     )
-    frames = (spark.createDataFrame(list(side), "block string, name string") for side in (left, right))
-    scored = [(block, a, b, similarity(a, b)) for block, a in left for other, b in right if block == other]
+    frames = (
+        spark.createDataFrame(list(side), "block string, name string") for side in (left, right)
+    )
+    scored = [
+        (block, a, b, similarity(a, b)) for block, a in left for other, b in right if block == other
+    ]
     expected = [pair for pair in scored if pair[-1] >= threshold]
     assert expected
     assert_same_rows(similar_names(*frames, threshold, Folder(spark, output_dir)), expected)

@@ -4,13 +4,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricetide.cli import find_jobs
+from pricetide.layouts.inbox import Inbox
 from pricetide.operators.freshness import complete_deliveries
 from pricetide.operators.joins import lookup, measured
 from pricetide.operators.links import links_in_offers
 from pricetide.operators.prices import accepted_prices
 from pricetide.operators.stocks import stock_totals
 from pricetide.plans import decoding
-from pricetide.plans.loading import Inbox
 from pricetide.sources.tables import Tables
 
 BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
@@ -76,7 +76,9 @@ def test_a_small_digest_of_a_large_table_is_broadcast(spark, spark_conf, plan):
     [
         name
         for name, job in find_jobs().items()
-        if job.__module__.endswith(("models", "sketches", "link_audits", "delivery_audits", "archive"))
+        if job.__module__.endswith(
+            ("models", "sketches", "link_audits", "delivery_audits", "archive")
+        )
     ],
 )
 def test_empty_tables_give_an_empty_report(spark, given, name):

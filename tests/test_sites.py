@@ -166,7 +166,9 @@ def test_archiving(spark, given, output_dir):
     ]
 
     for _ in range(2):
-        assert rows(archive.archive_processed_files(spark, data_dir, output_dir=output_dir)) == expected
+        assert rows(
+            archive.archive_processed_files(spark, data_dir, output_dir=output_dir)
+        ) == expected
     add_rows(data_dir, "inbox_files", [delivery(7, "feed", b"later")])
     archive.archive_processed_files(spark, data_dir, output_dir=output_dir)
 

@@ -101,13 +101,17 @@ def test_codes_add_up_across_batches_but_not_across_runs(spark, given, output_di
     assert lists_after(range(200)) == [(70, None, 0)]
     assert lists_after(range(200, 400), run_at=EVENING) == [(70, None, 0)]
     assert lists_after(range(150, 201)) == [(70, DAY + timedelta(1), 1)]
-    assert lists_after(range(900, 999), dateprice=DAY + timedelta(2)) == [(70, DAY + timedelta(2), 1)]
+    assert lists_after(range(900, 999), dateprice=DAY + timedelta(2)) == [
+        (70, DAY + timedelta(2), 1)
+    ]
 
 
 def test_deliveries_are_loaded_once_as_they_arrive(spark, messy_dir, tmp_path, output_dir):
     world = World(messy_dir)
     one_run_per_file = [
-        {"run_at": MORNING + timedelta(seconds=one["file_id"])} | {name: one[name] for name in OFFER}
+        {"run_at": MORNING + timedelta(seconds=one["file_id"])} | {
+            name: one[name] for name in OFFER
+        }
         for one in Load(world, reading.LAYOUTS, world.all_cells(), learn=False).offers
     ]
     offers = arrow_table("offers", one_run_per_file)
