@@ -8,14 +8,15 @@ import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from pricetide import plans, streaming
-from pricetide.plans.sites import failed_sites, run_all_sites
+from pricetide.plans.run import Run
+from pricetide.plans.sites import failed_sites, of_site, run_all_sites
 from pricetide.session import build_session
 from pricetide.settings import STANDARD_SITES, Sites
 from pricetide.sources.inbox_folder import with_inbox_folder
-from pricetide.sources.tables import Tables
+from pricetide.sources.tables import Source, Tables
 
 _ROWS_SHOWN = 20
 
@@ -48,10 +49,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("pricetide").setLevel(logging.INFO)
     spark = build_session(arguments.master)
-    source = arguments.tables
-    if arguments.inbox:
-        source = with_inbox_folder(spark, Tables.open(spark, source), arguments.inbox)
-    result = job(spark, source, **options)
+    result = job(spark, _source(spark, job, arguments), **options)
     if arguments.save:
         result.write.parquet(arguments.save)
     else:
@@ -69,9 +67,9 @@ def _parser(jobs: Sequence[str]) -> argparse.ArgumentParser:
     run.add_argument("job", choices=jobs, metavar="JOB")
     run.add_argument("--tables", required=True, help="folder of the input tables")
     run.add_argument("--inbox", help="folder with a subfolder of delivered files per site")
-    run.add_argument("--output", help="folder of the tables that the job maintains")
+    run.add_argument("--output", help="folder of the tables to maintain, or to report on")
     run.add_argument("--settings", help="TOML file with the sites' settings")
-    run.add_argument("--site", help="whose settings a job for a single site takes")
+    run.add_argument("--site", help="take only this site's files, and its settings")
     run.add_argument("--run-at", type=_instant, help="time of the run to retry; by default now")
     run.add_argument("--save", help="write the result to this new Parquet folder, not the screen")
     run.add_argument("--master", help="Spark master, unless spark-submit sets it")
@@ -81,30 +79,40 @@ def _parser(jobs: Sequence[str]) -> argparse.ArgumentParser:
 def _options(job: Callable, arguments: argparse.Namespace, parser: argparse.ArgumentParser) -> dict:
     """The job's keyword arguments. An argument that the job would ignore is refused."""
     takes = inspect.signature(job).parameters
-    writes = "options" in takes
     usable = {
         "inbox": "source" in takes,
-        "output": writes,
-        "run_at": writes,
-        "settings": writes or "settings" in takes,
-        "site": arguments.settings and "sites" not in takes,
+        "site": "source" in takes,
+        "run_at": _writes(job),
+        "settings": _writes(job) or "settings" in takes,
     }
     for name, is_usable in usable.items():
         if getattr(arguments, name) and not is_usable:
-            parser.error(
-                f"--{name.replace('_', '-')} does not apply to this call of {arguments.job}"
-            )
-    options = {}
-    if writes:
-        options = {"output_dir": arguments.output, "run_at": arguments.run_at or datetime.now(UTC)}
-    if arguments.settings:
-        sites = Sites.load(arguments.settings)
-        options |= (
-            {"sites": sites} if "sites" in takes else {"settings": sites.settings(arguments.site)}
-        )
+            parser.error(f"--{name.replace('_', '-')} does not apply to {arguments.job}")
+    options = {"output_dir": arguments.output, "run_at": arguments.run_at} if _writes(job) else {}
+    if arguments.settings and "sites" in takes:
+        options["sites"] = Sites.load(arguments.settings)
+    elif arguments.settings:
+        options["settings"] = Sites.load(arguments.settings).settings(arguments.site)
     return options
 
 
+def _source(spark: SparkSession, job: Callable, arguments: argparse.Namespace) -> Source:
+    if "source" not in inspect.signature(job).parameters:
+        return arguments.tables
+    tables = Tables.open(spark, arguments.tables)
+    if arguments.inbox:
+        tables = with_inbox_folder(spark, tables, arguments.inbox)
+    if arguments.site:
+        tables = of_site(tables, arguments.site)
+    if arguments.output and not _writes(job):
+        tables = Run.open(spark, tables, output_dir=arguments.output).store.current_tables()
+    return tables
+
+
+def _writes(job: Callable) -> bool:
+    return bool({"options", "output_dir"} & inspect.signature(job).parameters.keys())
+
+
 def _required(function: Callable) -> list[str]:
     parameters = inspect.signature(function).parameters.values()
     return [p.name for p in parameters if p.default is p.empty and p.kind is not p.VAR_KEYWORD]

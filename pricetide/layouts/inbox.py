@@ -83,11 +83,12 @@ class Listings:
 
     def offers(self, tables: Tables) -> DataFrame:
         """Resolve the wanted listings against the links in `tables`."""
-        parts = [
-            layout.resolve(self.readable(layout).where("wanted"), tables)
-            for layout in self.layouts
-            if layout.resolve
-        ]
+
+        def resolve(layout: Layout) -> DataFrame:
+            return layout.resolve(self.readable(layout).where("wanted"), tables)
+
+        spark = self.deliveries.files.sparkSession
+        parts = map_side_by_side(spark, resolve, [one for one in self.layouts if one.resolve])
         if direct := [layout for layout in self.layouts if not layout.resolve]:
             parts.append(self.readable(*direct).where("wanted"))
         return _union(conform(part, STAGED_OFFER) for part in parts)

@@ -5,13 +5,15 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from pricetide.session import ship_with_tasks
 
 ship_with_tasks(sys.modules[__name__])
 
+_SPLIT_GAP = 1e-4
+
 _TALLIES = {
     "shared": "bigint",
     "a_lower": "bigint",
@@ -50,39 +52,51 @@ def compare_members(rows: DataFrame, group: Sequence[str], member: str, value: s
     return tallies.groupBy("a", "b").agg(*(F.sum(name).alias(name) for name in _TALLIES))
 
 
-def k_means(points: DataFrame, coordinates: Sequence[str], k: int, name: str) -> DataFrame:
+def k_means(points: DataFrame, axes: Sequence[str], k: int, name: str) -> DataFrame:
     """Add the number of each point's cluster, of `k` or as many as there are distinct points.
 
-    Lloyd's iteration runs until no centre moves, and a missing centre is placed on the point
-    farthest from the others. Unlike MLlib's, the result has no empty cluster and does not depend
-    on partitioning. `points` is read once per step, so it should be a saved table.
+    Starting from one cluster, the one with the most scatter is split until there are enough, and
+    Lloyd's iteration runs until no centre moves. Unlike MLlib's, the result has no empty cluster
+    and does not depend on partitioning. `points` is read once per step, so it should be saved.
     """
-    point = F.struct(*coordinates)
-    exact_means = [F.avg(F.col(axis).cast("decimal(30,12)")).cast("double") for axis in coordinates]
-
-    def nearest(centres: Sequence[tuple]) -> Column:
-        options = (
-            "struct({} as distance, {} as cluster)".format(
-                " + ".join(f"pow({axis} - ({at!r}D), 2)" for axis, at in zip(coordinates, centre)),
-                number,
-            )
-            for number, centre in enumerate(centres)
-        )
-        return F.expr(f"array_min(array({', '.join(options)}))")
-
-    distinct, start = points.select(F.count_distinct(point), F.min(point)).first()
-    if not distinct:
-        return points.withColumn(name, F.lit(0))
-    centres, visited = [tuple(start)], set()
-    while True:
-        while len(centres) < min(k, distinct):
-            farthest = F.max(F.struct(nearest(centres)["distance"], point.alias("point")))
-            centres.append(tuple(points.select(farthest["point"]).first()[0]))
-        if tuple(centres) in visited:
-            return points.withColumn(name, nearest(centres)["cluster"])
-        visited.add(tuple(centres))
-        means = points.groupBy(nearest(centres)["cluster"].alias(name)).agg(*exact_means)
-        centres = sorted(map(tuple, means.drop(name).collect()))
+    centres, visited = [(0.0,) * len(axes)], []
+    while centres and centres not in visited:
+        visited.append(centres)
+        assigned = points.withColumn(name, _nearest(centres, axes))
+        clusters = assigned.groupBy(name).agg(*map(_spread, axes)).drop(name).collect()
+        centres = _next_centres(sorted(clusters), split=len(clusters) < k)
+    return assigned
+
+
+def _nearest(centres: Sequence[tuple[float, ...]], axes: Sequence[str]) -> Column:
+    options = []
+    for number, centre in enumerate(centres):
+        distance = " + ".join(f"pow({axis} - ({at!r}D), 2)" for axis, at in zip(axes, centre))
+        options.append(f"struct({distance} as distance, {number} as number)")
+    return F.expr(f"array_min(array({', '.join(options)})).number")
+
+
+def _spread(axis: str) -> Column:
+    """A cluster along one axis. Sums are decimal so that the order of rows cannot matter."""
+    mean, square = (f"double(avg(cast({x} as decimal(30,12))))" for x in (axis, f"{axis} * {axis}"))
+    scatter, width = f"count(*) * ({square} - pow({mean}, 2))", f"max({axis}) - min({axis})"
+    return F.expr(f"struct({mean} as mean, {scatter} as scatter, {width} as width)").alias(axis)
+
+
+def _next_centres(clusters: Sequence[Row], split: bool) -> list[tuple[float, ...]]:
+    centres = [[axis.mean for axis in cluster] for cluster in clusters]
+    cuts = [
+        (axis.scatter, number, position, axis.width * _SPLIT_GAP)
+        for number, cluster in enumerate(clusters)
+        for position, axis in enumerate(cluster)
+        if axis.width
+    ]
+    if split and cuts:
+        _, number, position, gap = max(cuts)
+        centres.append(list(centres[number]))
+        centres[number][position] -= gap
+        centres[-1][position] += gap
+    return sorted(map(tuple, centres))
 
 
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -138,7 +138,10 @@ def repeated_deliveries(spark: SparkSession, source: Source) -> DataFrame:
         lookup(files, firsts, ["same"])
         .where("file_id != first.file_id")
         .selectExpr(
-            *("file_id", "site", "mask", "arrived_at"),
+            "file_id",
+            "site",
+            "mask",
+            "arrived_at",
             "first.file_id as first_file_id",
             "first.arrived_at as first_arrived_at",
         )
@@ -148,7 +151,7 @@ def repeated_deliveries(spark: SparkSession, source: Source) -> DataFrame:
 def _signs_of_health(listings: DataFrame, tables: Tables) -> DataFrame:
     known = tables.products.select("code", F.lit(True).alias("known")).distinct()
     coded = listings.select(
-        *("file_id", "reason", "mask", "id1", "id2"), F.coalesce("code", "barcode").alias("code")
+        "file_id", "reason", "mask", "id1", "id2", F.coalesce("code", "barcode").alias("code")
     )
     flagged = with_list_flag(lookup(coded, known, ["code"], "left"), tables.feed_formats)
     signs = (F.isnull("reason"), F.isnotnull("known"), F.col("listed"))

@@ -10,7 +10,7 @@ from pricetide.operators.catalog import join_catalog, with_list_competitor
 from pricetide.operators.freshness import advance_lists, complete_deliveries
 from pricetide.operators.prices import accepted_prices, merge_lowest
 from pricetide.operators.statistics import compare_members
-from pricetide.plans.run import DEFAULT_RUN_AT
+from pricetide.plans.run import TRIAL_RUN_AT
 from pricetide.sources.tables import Source, Tables
 
 _MARKET = ["dateprice", "product_id"]
@@ -46,7 +46,7 @@ def market_price_summary(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def latest_price_snapshot(
-    spark: SparkSession, source: Source, as_of: date = DEFAULT_RUN_AT.date()
+    spark: SparkSession, source: Source, as_of: date = TRIAL_RUN_AT.date()
 ) -> DataFrame:
     """Give each list's last two prices per product and their age, staged offers included."""
     tables = Tables.open(spark, source)
@@ -57,7 +57,10 @@ def latest_price_snapshot(
         _prices_once_published(tables)
         .where(F.isnotnull("price") & (F.col("dateprice") <= as_of))
         .select(
-            *("kodpost", "product_id", "dateprice", "price"),
+            "kodpost",
+            "product_id",
+            "dateprice",
+            "price",
             F.datediff(F.lit(as_of), "dateprice").alias("age_days"),
             F.lead("price").over(newest_first).alias("previous_price"),
             F.row_number().over(newest_first).alias("recency"),

@@ -35,6 +35,7 @@ def list_price_levels(spark: SparkSession, source: Source, sweeps: int = LEVEL_S
         F.count("*").alias("prices"), F.sum(F.ln("price")).alias("logs")
     )
     cells = folder.save(cells, "cells").repartition("product_id").persist()
+    # A product has one row per list here, however many prices it had.
     product = Window.partitionBy("product_id")
     product_effect = (
         F.sum(F.expr("logs - prices * effect")).over(product) / F.sum("prices").over(product)
@@ -98,7 +99,9 @@ def estimate_missing_costs(
     )
     plausible = corridor_side(F.exp("x")) == INSIDE
     cells = lookup(typical, sold, ["id"]).select(
-        *("id", "kodpost", "x"),
+        "id",
+        "kodpost",
+        "x",
         cost.alias("known_cost"),
         F.when(plausible, F.col("x") - F.ln(cost)).alias("y"),
         F.pmod(F.hash("id"), F.lit(folds)).alias("fold"),
@@ -128,9 +131,8 @@ def cluster_price_lists(
     )
     plausible = _prices_with_cost(Tables.open(spark, source)).where(corridor_side(price) == INSIDE)
     points = plausible.groupBy("kodpost").agg(*means).dropna()
-    return k_means(
-        Folder.fresh(spark, "styles").hold(points, "points"), list(bands), styles, "style"
-    )
+    points = Folder.fresh(spark, "styles").hold(points, "points")
+    return k_means(points, list(bands), styles, "style")
 
 
 def _prices_with_cost(tables: Tables) -> DataFrame:

@@ -13,9 +13,8 @@ from pricetide.stores.folder import Folder
 from pricetide.stores.site import SiteStore
 from pricetide.stores.tables import WriteId
 
-# Jobs never read the wall clock, so that a run can be repeated with the same result. Callers that
-# publish into one folder again and again, as the command line does, pass each run's own time.
-DEFAULT_RUN_AT = datetime(2024, 3, 25, tzinfo=UTC)
+# The time of trial runs, which change no lasting table. It is fixed so that they are repeatable.
+TRIAL_RUN_AT = datetime(2024, 3, 25, tzinfo=UTC)
 
 
 @dataclass(frozen=True)
@@ -25,7 +24,7 @@ class Run:
     inputs: Tables
     folder: Folder
     settings: SiteSettings = SiteSettings()
-    at: datetime = DEFAULT_RUN_AT
+    at: datetime = TRIAL_RUN_AT
 
     def __post_init__(self):
         if self.at.tzinfo is None:
@@ -39,18 +38,20 @@ class Run:
         *,
         output_dir: str | None = None,
         settings: SiteSettings = SiteSettings(),
-        run_at: datetime = DEFAULT_RUN_AT,
+        run_at: datetime | None = None,
     ) -> "Run":
         """A run over the tables in `source`.
 
         Args:
-            output_dir: Where the site's tables are kept. Without it, the run starts from the input
-                tables in a fresh folder below `spark.checkpoint.dir`.
+            output_dir: Where the site's tables are kept. Without it, this is a trial run, which
+                starts from the input tables in a fresh folder below `spark.checkpoint.dir`.
             settings: The site's settings.
-            run_at: The time of the run. A run with the time of an earlier one in the same folder
-                is a retry, and writes only what that one has not.
+            run_at: The time of the run, by default now. With the time of an earlier run in the
+                same folder it is a retry, and writes only what that one has not.
         """
-        folder = Folder.for_output(spark, output_dir)
+        folder = Folder(spark, str(output_dir)) if output_dir else Folder.fresh(spark, "output")
+        is_trial = not (output_dir or settings.database_url)
+        run_at = run_at or (TRIAL_RUN_AT if is_trial else datetime.now(UTC))
         return cls(Tables.open(spark, source), folder, settings, run_at)
 
     @property

@@ -7,6 +7,7 @@ from datetime import datetime
 from functools import partial
 from urllib.parse import quote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +20,8 @@ from pricetide.plans.loading import files_still_due, stage_offers
 from pricetide.plans.publishing import PUBLISHERS, Publisher, publish
 from pricetide.plans.run import Run
 from pricetide.session import attempt_each, raise_failures
-from pricetide.settings import STANDARD_SITES, Sites, SiteSettings
-from pricetide.sources.tables import Source
+from pricetide.settings import STANDARD_SITES, SettingsError, Sites, SiteSettings
+from pricetide.sources.tables import Source, Tables
 from pricetide.stores.folder import Folder, scratch_folder
 
 logger = logging.getLogger(__name__)
@@ -28,10 +29,14 @@ logger = logging.getLogger(__name__)
 # Every site is a run of its own, so an inbox with more of them than this is taken to be corrupt.
 MOST_SITES = 10_000
 
-_SITE_REPORT = (
-    "site string, files bigint, offers bigint, links_written bigint, prices_written bigint,"
-    " stocks_written bigint, lists_advanced bigint"
-)
+_WRITTEN_COLUMNS = {
+    "competitor_links": "links_written",
+    "stored_prices": "prices_written",
+    "stored_stocks": "stocks_written",
+    "price_lists": "lists_advanced",
+}
+_COUNT_COLUMNS = ["files", "offers", *_WRITTEN_COLUMNS.values()]
+_SITE_REPORT = pa.schema({"site": pa.string()} | dict.fromkeys(_COUNT_COLUMNS, pa.int64()))
 
 
 @dataclass(frozen=True)
@@ -82,36 +87,41 @@ def run_site_batch(
     Rows per file are kept in the site's `processed_files`; rows per publisher are logged and kept
     with each table's commit. Failed publishers are raised together after the others have finished.
     """
+    _check_lasting_record(settings, options.get("output_dir"))
     run = Run.open(spark, source, settings=settings, **options)
     raise_failures(run_site(run).failures)
     return run.store.state("stored_prices").read()
 
 
 def run_all_sites(
-    spark: SparkSession, source: Source, sites: Sites = STANDARD_SITES, **options
+    spark: SparkSession,
+    source: Source,
+    sites: Sites = STANDARD_SITES,
+    output_dir: str | None = None,
+    run_at: datetime | None = None,
 ) -> DataFrame:
     """Run each site on its own files, with its own settings and tables, and report what it wrote.
 
     A failure is logged and leaves the counts that it prevented null; other sites carry on.
     """
-    shared = Run.open(spark, source, **options)
+    shared = Run.open(spark, source, output_dir=output_dir, run_at=run_at)
     inbox = shared.tables.inbox_files
     names = [site for (site,) in inbox.select("site").distinct().take(MOST_SITES + 1)]
     if len(names) > MOST_SITES:
         raise ValueError(f"the inbox names more than {MOST_SITES} sites")
 
     def run_one(site: str) -> RunReport:
-        tables = shared.tables.replace(inbox_files=inbox.where(F.col("site") == site))
-        return run_site(
-            Run(tables, site_folder(shared.folder, site), sites.settings(site), shared.at)
-        )
+        tables = of_site(shared.tables, site)
+        settings = sites.settings(site)
+        _check_lasting_record(settings, output_dir)
+        return run_site(Run(tables, site_folder(shared.folder, site), settings, shared.at))
 
-    reports, _ = attempt_each(spark, {site: partial(run_one, site) for site in names})
-    rows = []
-    for site in sorted(names):
-        report = reports.get(site, RunReport())
-        rows.append((site, report.files, report.offers, *map(report.written.get, PUBLISHERS)))
-    return spark.createDataFrame(rows, _SITE_REPORT)
+    reports, failures = attempt_each(spark, {site: partial(run_one, site) for site in names})
+    rows = [{"site": site} for site in failures]
+    for site, report in reports.items():
+        written = {_WRITTEN_COLUMNS[table]: count for table, count in report.written.items()}
+        rows.append({"site": site, "files": report.files, "offers": report.offers} | written)
+    return spark.createDataFrame(pa.Table.from_pylist(rows, _SITE_REPORT).sort_by("site"))
 
 
 def failed_sites(report: DataFrame, sites: Sites) -> list[str]:
@@ -126,11 +136,21 @@ def failed_sites(report: DataFrame, sites: Sites) -> list[str]:
     return [row.site for row in report.take(MOST_SITES) if has_failed(row)]
 
 
+def of_site(tables: Tables, site: str) -> Tables:
+    """The tables with only one site's files in the inbox."""
+    return tables.replace(inbox_files=tables.inbox_files.where(F.col("site") == site))
+
+
 def site_folder(root: Folder, site: str) -> Folder:
     """Where `run_all_sites` keeps a site's tables. No site name can lead out of the root."""
     return root / f"site-{quote(site, safe='')}"
 
 
+def _check_lasting_record(settings: SiteSettings, output_dir: str | None) -> None:
+    if settings.database_url and not output_dir:
+        raise SettingsError("a site with a database needs an output folder to record its files in")
+
+
 def _load_new_files(run: Run, layouts: Sequence[type[Layout]]) -> None:
     processed = run.store.processed_files
     with scratch_folder(run.spark) as scratch:

@@ -141,7 +141,9 @@ def _read_headers(files: DataFrame, formats: Mapping[str, Dbf], columns: list[st
     )
     return headers.selectExpr(
         *(name for name in files.columns if name != "content"),
-        *("record_size", "mark", "spans"),
+        "record_size",
+        "mark",
+        "spans",
         f"if({_IS_WHOLE}, {_BODY}, null) as body",
     )
 

@@ -77,8 +77,10 @@ class Database:
         with self.transaction() as sql:
             sql.execute(f"create table {name} ({', '.join(columns)})")
         self._insert(name, conform(rows, TABLES[name]), self.connections)
-        if key:
-            with self.transaction() as sql:
+        with self.transaction() as sql:
+            if int(sql.value(f"select count(*) from {name}")) != rows.count():
+                raise RuntimeError(f"a retried task repeated rows of {name}; drop it and try again")
+            if key:
                 sql.execute(f"create {index} {name}_key on {name} ({', '.join(key)})")
 
     def create_run_log(self) -> None:
@@ -172,7 +174,8 @@ class DatabaseTable:
         with self.database.transaction() as sql:
             rows = sql.value(
                 f"select row_count from {_RUN_LOG} where target = ? and writer = ? and batch = ?",
-                *(self.name, *write),
+                self.name,
+                *write,
             )
         return self._merge(changes, rule, write) if rows is None else int(rows)
 
@@ -191,9 +194,10 @@ class DatabaseTable:
             written = conform(rule(stored, changes).where("written"), TABLES[self.name])
             written = scratch.save(written, "written")
             count = written.count()
-            with database.staged(
-                self.name, written, count
-            ) as staging, database.transaction() as sql:
+            with (
+                database.staged(self.name, written, count) as staging,
+                database.transaction() as sql,
+            ):
                 if write:
                     sql.execute(
                         f"insert into {_RUN_LOG} values (?, ?, ?, ?)", self.name, *write, count

@@ -23,11 +23,6 @@ class Folder:
         """A folder of a new name inside the cluster's `spark.checkpoint.dir`."""
         return cls(spark, _shared_root(spark)) / f"pricetide-{label}-{uuid4().hex}"
 
-    @classmethod
-    def for_output(cls, spark: SparkSession, path: str | None) -> "Folder":
-        """The folder at `path`, or a fresh one if the caller names none."""
-        return cls(spark, str(path)) if path else cls.fresh(spark, "output")
-
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 

@@ -8,7 +8,7 @@ from pricetide import cli
 from pricetide.settings import SettingsError, Sites, SiteSettings
 from pricetide.sources.inbox_folder import read_inbox_folder
 from tests.support import files
-from tests.support.tables import MORNING, good, rows
+from tests.support.tables import MORNING, good, offer, rows
 
 
 @pytest.fixture(autouse=True)
@@ -32,13 +32,17 @@ def test_jobs_are_listed_with_their_purpose(capsys):
 
 def test_an_option_that_would_be_ignored_is_refused(capsys):
     with pytest.raises(SystemExit):
-        cli.main(["run", "validate_catalog", "--tables", "in", "--output", "out"])
-    assert "--output does not apply" in capsys.readouterr().err
+        cli.main(["run", "validate_catalog", "--tables", "in", "--run-at", "2024-03-15"])
+    assert "--run-at does not apply" in capsys.readouterr().err
 
 
-def test_a_report_is_shown(messy_dir, capsys):
-    assert cli.main(["run", "validate_catalog", "--tables", messy_dir]) == 0
-    assert "orphan_price" in capsys.readouterr().out
+def test_a_report_on_what_was_published(given, output_dir, capsys):
+    catalog = {"feed_formats": [("feed", "iacsv", "7", "1", 70)], "products": [good(1)]}
+    folders = ["--tables", given(offers=[offer(price="123.45")], **catalog), "--output", output_dir]
+    assert cli.main(["run", "publish_prices", *folders]) == 0
+    capsys.readouterr()
+    assert cli.main(["run", "price_change_periods", *folders]) == 0
+    assert "123.45" in capsys.readouterr().out
 
 
 def test_settings_files(tmp_path):

@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 from pricetide.plans import catalog_audits, decoding, feeds, ingest, learning
-from pricetide.plans.run import DEFAULT_RUN_AT, Run
+from pricetide.plans.run import TRIAL_RUN_AT, Run
 from pricetide.schemas import COMPETITOR_LINK_KEY, PLATFORM_LINK_KEY
 from pricetide.settings import SiteSettings
 from pricetide.sources import xls, xlsx
@@ -32,7 +32,7 @@ def links_after(world: World, load: Load, table: str) -> list[tuple]:
     taught = load.competitor_lessons if table == "competitor_links" else load.platform_lessons
     stored = {tuple(vars(row)[name] for name in key): row.lastupd for row in getattr(world, table)}
     dated = [link for link in taught if link not in stored or link in load.refreshed]
-    return [(*link, seen) for link, seen in (stored | dict.fromkeys(dated, DEFAULT_RUN_AT)).items()]
+    return [(*link, seen) for link, seen in (stored | dict.fromkeys(dated, TRIAL_RUN_AT)).items()]
 
 
 def test_routing(spark, data_dir, world):
@@ -64,7 +64,9 @@ def test_single_feed(spark, data_dir, output_dir, world, layout):
     expected = Load(world, [layout])
     assert expected.offers
 
-    offers = getattr(feeds, f"feed_{layout}")(spark, data_dir, output_dir=output_dir)
+    offers = getattr(feeds, f"feed_{layout}")(
+        spark, data_dir, output_dir=output_dir, run_at=TRIAL_RUN_AT
+    )
 
     assert_same_rows(offers, expected.offers)
     store = Run.open(spark, data_dir, output_dir=output_dir).store
@@ -147,7 +149,7 @@ def test_code_spellings(spark, data_dir, world):
 
 
 def test_mixed_inbox(spark, data_dir, output_dir, world, whole_inbox):
-    offers = ingest.ingest_mixed_feeds(spark, data_dir, output_dir=output_dir)
+    offers = ingest.ingest_mixed_feeds(spark, data_dir, output_dir=output_dir, run_at=TRIAL_RUN_AT)
 
     assert_same_rows(offers, whole_inbox.offers)
     store = Run.open(spark, data_dir, output_dir=output_dir).store

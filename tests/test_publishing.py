@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 
 from pricetide.plans import publishing
-from pricetide.plans.run import Run
+from pricetide.plans.run import TRIAL_RUN_AT, Run
 from pricetide.statements import statement
 from tests.support.tables import (
     DAY,
@@ -78,9 +78,9 @@ def test_a_run_is_blended_once_and_the_next_run_again(spark, given, output_dir):
     data_dir = given(offers=stock_offers(2, 3), stored_stocks=[(*STOCK_KEY, 10)], **CATALOG)
     stocks = [
         rows(publishing.publish_stocks(spark, data_dir, output_dir=output_dir, run_at=at), "stock")
-        for at in (MORNING, MORNING, EVENING, MORNING)
+        for at in (None, None, MORNING, EVENING, MORNING)
     ]
-    assert stocks == [[(6,)], [(6,)], [(4,)], [(4,)]]
+    assert stocks == [[(6,)], [(6,)], [(6,)], [(4,)], [(4,)]]
 
 
 @pytest.mark.parametrize(("codes", "lastupd"), [(200, None), (201, DAY)])
@@ -102,7 +102,9 @@ def test_catalog_edits_reach_the_stored_lists(spark, tmp_path, output_dir):
 
 
 def test_a_resumed_run_equals_an_uninterrupted_one(spark, messy_dir, output_dir):
-    publishing.resume_interrupted_publish(spark, messy_dir, output_dir=output_dir)
+    publishing.resume_interrupted_publish(
+        spark, messy_dir, output_dir=output_dir, run_at=TRIAL_RUN_AT
+    )
 
     store = Run.open(spark, messy_dir, output_dir=output_dir).store
     names = ["published_links", "published_prices", "published_stocks", "published_freshness"]
