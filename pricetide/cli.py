@@ -29,7 +29,7 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
             module = importlib.import_module(found.name)
             for name, function in inspect.getmembers(module, inspect.isfunction):
                 is_own = function.__module__ == found.name and not name.startswith("_")
-                if is_own and _required(function) in (["spark", "source"], ["spark", "data_dir"]):
+                if is_own and _required(function) == ["spark", "source"]:
                     jobs[name] = function
     return jobs
 
@@ -80,8 +80,7 @@ def _options(job: Callable, arguments: argparse.Namespace, parser: argparse.Argu
     """The job's keyword arguments. An argument that the job would ignore is refused."""
     takes = inspect.signature(job).parameters
     usable = {
-        "inbox": "source" in takes,
-        "site": "source" in takes,
+        "site": arguments.inbox or not _is_stream(job),
         "run_at": _writes(job),
         "settings": _writes(job) or "settings" in takes,
     }
@@ -97,11 +96,11 @@ def _options(job: Callable, arguments: argparse.Namespace, parser: argparse.Argu
 
 
 def _source(spark: SparkSession, job: Callable, arguments: argparse.Namespace) -> Source:
-    if "source" not in inspect.signature(job).parameters:
+    if _is_stream(job) and not arguments.inbox:
         return arguments.tables
     tables = Tables.open(spark, arguments.tables)
     if arguments.inbox:
-        tables = with_inbox_folder(spark, tables, arguments.inbox)
+        tables = with_inbox_folder(spark, tables, arguments.inbox, _is_stream(job))
     if arguments.site:
         tables = of_site(tables, arguments.site)
     if arguments.output and not _writes(job):
@@ -109,6 +108,10 @@ def _source(spark: SparkSession, job: Callable, arguments: argparse.Namespace) -
     return tables
 
 
+def _is_stream(job: Callable) -> bool:
+    return job.__module__.startswith(streaming.__name__)
+
+
 def _writes(job: Callable) -> bool:
     return bool({"options", "output_dir"} & inspect.signature(job).parameters.keys())
 

@@ -33,7 +33,9 @@ def prefer_primary_level(offers: DataFrame, run_key: Sequence[str] = ()) -> Data
     return primary.select(*fallback.columns).unionByName(fallback)
 
 
-def judge_prices(offers: DataFrame, tables: Tables, tiers: Sequence[Tier] = TIERS) -> DataFrame:
+def place_in_corridor(
+    offers: DataFrame, tables: Tables, tiers: Sequence[Tier] = TIERS
+) -> DataFrame:
     """Positive offers, once per list and good, with the `side` of the corridor that they are on.
 
     `product_id` becomes the good's id, and `svss` is its cost. This also works on a stream.
@@ -52,8 +54,8 @@ def plausible_prices(
     offers: DataFrame, tables: Tables, keep: Sequence[str] = (), tiers: Sequence[Tier] = TIERS
 ) -> DataFrame:
     """The prices inside the corridor, under the key of the price store, and the `keep` columns."""
-    judged = judge_prices(offers, tables, tiers)
-    return judged.where(F.col("side") == INSIDE).select(*PRICE_KEY, "price", *keep)
+    classed = place_in_corridor(offers, tables, tiers)
+    return classed.where(F.col("side") == INSIDE).select(*PRICE_KEY, "price", *keep)
 
 
 def accepted_prices(

@@ -35,7 +35,7 @@ def offer_outcomes(spark: SparkSession, source: Source) -> DataFrame:
     alike = ["mask", "outcome", "code", "price"]
     counted = weighed.groupBy(*alike).agg(F.sum("offers").alias("offers"))
     price = F.col("price")
-    judged = (
+    classed = (
         with_goods(counted, costed_goods(tables.products, tables.product_costs), "left")
         .groupBy(*alike, "offers")
         .agg(F.count("id").alias("goods"), F.bool_or(corridor_side(price) == INSIDE).alias("fits"))
@@ -47,7 +47,7 @@ def offer_outcomes(spark: SparkSession, source: Source) -> DataFrame:
         (~F.col("fits"), "implausible"),
     ]
     return (
-        judged.groupBy("mask", first_that_applies(rules, "accepted").alias("outcome"))
+        classed.groupBy("mask", first_that_applies(rules, "accepted").alias("outcome"))
         .agg(F.sum("offers").alias("offers"))
         .where(F.col("offers") > 0)
     )

@@ -24,12 +24,15 @@ def approx_feed_coverage(spark: SparkSession, source: Source) -> DataFrame:
     tables = Tables.open(spark, source)
     # The sketch would skip empty text, so it is given the code's hash.
     sketch = F.hll_sketch_agg(F.xxhash64("code"), _COUNT_BITS)
+    # United with itself, a sketch forgets the order of its input, which would sway the estimate.
+    orderless = F.hll_union("sketch", "sketch")
     return (
         with_lists(tables.offers.where(F.isnotnull("code")), tables.feed_formats)
         .groupBy("kodpost", "dateprice")
         .agg(sketch.alias("sketch"))
         .cube("kodpost", "dateprice")
-        .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("codes"))
+        .agg(F.hll_union_agg("sketch").alias("sketch"))
+        .select("kodpost", "dateprice", F.hll_sketch_estimate(orderless).alias("codes"))
     )
 
 
@@ -57,7 +60,8 @@ def approx_markup_quantiles(spark: SparkSession, source: Source) -> DataFrame:
 def approx_assortment_overlap(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate for every two lists the share of their combined range that both of them carry.
 
-    Offers are reduced to one sketch per list, so the work per pair does not grow with them.
+    Offers are reduced to one sketch per list, so the work per pair does not grow with them. Each
+    sketch is cut back to its nominal size, which makes it independent of the order of its input.
     """
     tables = Tables.open(spark, source)
     listed = with_lists(tables.offers, tables.feed_formats).select("kodpost", "code").distinct()
@@ -65,6 +69,7 @@ def approx_assortment_overlap(spark: SparkSession, source: Source) -> DataFrame:
         with_goods(listed, goods(tables.products).select("code", "id"))
         .groupBy("kodpost")
         .agg(F.theta_sketch_agg("id", _OVERLAP_BITS).alias("sketch"))
+        .withColumn("sketch", F.theta_union("sketch", "sketch", _OVERLAP_BITS))
     )
     ranges = Folder.fresh(spark, "sketches").save(ranges, "ranges")
     # The report has a row for every two lists of the catalog, so their ids fit one array.

@@ -6,7 +6,7 @@ with ranked as (
         min(price) over (partition by code, id1, id2, dateprice, mask, lvl > 1) as lowest
     from keyed_offers
 ),
-judged as (
+classed as (
     select mask, case
         when lvl < 1 then 'low_level'
         when lvl > 1 and exists (
@@ -27,4 +27,4 @@ judged as (
     end as outcome
     from ranked o
 )
-select mask, outcome, count(*) as offers from judged group by all
+select mask, outcome, count(*) as offers from classed group by all

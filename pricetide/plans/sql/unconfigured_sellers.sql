@@ -10,7 +10,7 @@ with sellers as (
     from keyed_offers
     group by all
 ),
-judged as (
+classed as (
     select mask, id1, id2, case
         when not exists (from list_keys l where l.seller = s.seller) then 'no_list'
         when has_stock and not exists (
@@ -20,4 +20,4 @@ judged as (
     end as problem, s.offers, codes, last_run
     from sellers s
 )
-select * from judged where problem is not null
+select * from classed where problem is not null

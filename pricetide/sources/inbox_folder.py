@@ -1,4 +1,8 @@
-"""Reading an inbox from the folders into which senders drop their files."""
+"""Reading an inbox from the folders into which senders drop their files.
+
+Deliveries are `<root>/<site>/<file>` and `<root>/<site>/<folder>/<file>`. Deeper files are ignored,
+and Spark skips empty files and names that start with "_" or ".".
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,16 +11,19 @@ from pricetide.schemas import TABLES, no_rows
 from pricetide.sources.tables import Tables
 from pricetide.stores.folder import Folder
 
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+
 
-def read_inbox_folder(spark: SparkSession, root: str) -> DataFrame:
-    """The files `<root>/<site>/<file>` and `<root>/<site>/<folder>/<file>` as `inbox_files`.
+def read_inbox_folder(spark: SparkSession, root: str, streaming: bool = False) -> DataFrame:
+    """The files below `root` as rows of `inbox_files`.
 
-    A file's id comes from its path, time and size, so a new delivery under an old name counts as
-    new. Deeper files are ignored, and Spark skips empty files and names that start with "_" or ".".
+    A file's id comes from its path, time and size, so to a batch run a new delivery under an old
+    name is new. A stream goes by path alone and needs a new name for each delivery.
     """
+    reader = (spark.readStream if streaming else spark.read).format("binaryFile")
+    files = reader.schema(_BINARY_FILE).option("recursiveFileLookup", True).load(str(root))
     prefix = f"{Folder(spark, str(root)).qualified_path().rstrip('/')}/"
     parts = F.split(F.substr("path", F.lit(len(prefix) + 1)), "/")
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(root))
     return files.where(F.size(parts).between(2, 3)).select(
         F.xxhash64(parts, "modificationTime", "length").alias("file_id"),
         F.get(parts, 0).alias("site"),
@@ -27,10 +34,11 @@ def read_inbox_folder(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def with_inbox_folder(spark: SparkSession, tables: Tables, root: str) -> Tables:
+def with_inbox_folder(
+    spark: SparkSession, tables: Tables, root: str, streaming: bool = False
+) -> Tables:
     """The tables with the files below `root` as their inbox, none of whose workbooks is opened."""
     return tables.replace(
-        inbox_files=read_inbox_folder(spark, root), sheet_cells=no_rows(
-            spark, TABLES["sheet_cells"]
-        )
+        inbox_files=read_inbox_folder(spark, root, streaming),
+        sheet_cells=no_rows(spark, TABLES["sheet_cells"]),
     )

@@ -51,14 +51,21 @@ Source = str | PathLike | Tables
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession, source: Source, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Read a table as a stream of the Parquet files that are added to it."""
+    """Read a table as a stream of the Parquet files that are added to it.
+
+    Given tables must already hold it as a stream, which may then come from anywhere.
+    """
+    if isinstance(source, Tables):
+        if not getattr(source, name).isStreaming:
+            raise ValueError(f"the given table {name} is not a stream")
+        return getattr(source, name)
     reader = spark.readStream.schema(ddl(TABLES[name]))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream insists on a folder unless its path is a glob, which may also name one file.
-    return reader.parquet(_path(data_dir, f"{{{name}}}"))
+    return reader.parquet(_path(source, f"{{{name}}}"))
 
 
 def _path(data_dir: str, name: str) -> str:

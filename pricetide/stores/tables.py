@@ -96,6 +96,24 @@ class _CommittedTable:
         self.log = CommitLog(folder / "commits")
         self._data = folder / "data"
 
+    def unused_folders(self) -> list[str]:
+        """The data folders that the latest commit does not include.
+
+        They can be deleted while no job is writing and none is still reading an older version.
+        """
+        used = set(self.log.latest().parts.values())
+        writes_in_use = {path.partition("/")[0] for path in used}
+        unused = set(self._data.names()) - writes_in_use
+        for write in writes_in_use - used:
+            unused |= set(self._days_of(write).values()) - used
+        return [(self._data / path).path for path in sorted(unused)]
+
+    def _days_of(self, write: str) -> dict[str, str]:
+        """The folder of each day that a write has."""
+        prefix = f"{self.day}="
+        entries = (name for name in (self._data / write).names() if name.startswith(prefix))
+        return {entry.removeprefix(prefix): f"{write}/{entry}" for entry in entries}
+
     def _read(self, paths: Sequence[str]) -> DataFrame:
         spark = self.folder.spark
         if not paths:
@@ -213,10 +231,7 @@ class StateTable(_CommittedTable):
         if not self.day:
             return self._commit(base, write, count, {"all": name})
         kept = set() if days is None else base.parts.keys() - set(days)
-        parts = {day: base.parts[day] for day in kept}
-        for entry in (self._data / name).names():
-            if entry.startswith(f"{self.day}="):
-                parts[entry.partition("=")[2]] = f"{name}/{entry}"
+        parts = {day: base.parts[day] for day in kept} | self._days_of(name)
         return self._commit(base, write, count, dict(sorted(parts.items())))
 
 

@@ -3,4 +3,5 @@
 Each job works off what has arrived, stops, and returns its table. Calling it again with the same
 `output_dir` resumes from its checkpoint. Nothing is ever too late, so there are no watermarks, and
 state that grows with the offers is kept in day-partitioned tables rather than in the state store.
+A stream owns its output folder; batch runs should write to another.
 """

@@ -6,18 +6,19 @@ from pricetide.layouts import FEED_LAYOUTS
 from pricetide.layouts.inbox import Inbox
 from pricetide.operators.prices import accepted_prices, merge_lowest
 from pricetide.session import side_by_side
+from pricetide.sources.tables import Source
 from pricetide.stores.folder import scratch_folder
 from pricetide.stores.tables import WriteId
 from pricetide.streaming.runner import StreamJob
 
 
-def stream_inbox_ingest(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def stream_inbox_ingest(spark: SparkSession, source: Source, **options) -> DataFrame:
     """Decode each delivery once, fold its prices into the price store, and return the store.
 
     Every file is a run of its own and resolves against the stored links only. That makes the
     result independent of the order of arrival and of how files fall into batches.
     """
-    job = StreamJob.open("inbox_ingest", "inbox_files", spark, data_dir, **options)
+    job = StreamJob.open("inbox_ingest", "inbox_files", spark, source, **options)
     tables, store = job.run.tables, job.run.store
     prices = store.state("stored_prices")
 

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from pricetide.functions.corridor import ABOVE, BELOW, INSIDE, NO_COST
 from pricetide.operators.as_of import as_of
 from pricetide.operators.joins import lookup
-from pricetide.operators.prices import PRIMARY_LEVEL, judge_prices, plausible_prices
+from pricetide.operators.prices import PRIMARY_LEVEL, place_in_corridor, plausible_prices
 from pricetide.schemas import MONEY, PRICE_KEY, TABLES
+from pricetide.sources.tables import Source
 from pricetide.stores.folder import scratch_folder
 from pricetide.stores.tables import StateTable, WriteId
 from pricetide.streaming.runner import StreamJob
@@ -18,16 +19,16 @@ _CORRIDOR_COUNTS = _LIST_DAY | dict.fromkeys(_SIDES, "bigint")
 _PRICE_DROP = TABLES["stored_prices"] | {"previous_date": "date", "previous_price": MONEY}
 
 
-def stream_corridor_monitor(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def stream_corridor_monitor(spark: SparkSession, source: Source, **options) -> DataFrame:
     """Count per day and list the incoming prices below, inside and above the corridor.
 
     The running counts are few, so they live in Spark's state store.
     """
-    job = StreamJob.open("corridor_monitor", "offers", spark, data_dir, **options)
+    job = StreamJob.open("corridor_monitor", "offers", spark, source, **options)
     table = StateTable(job.run.folder / "corridor_counts", _CORRIDOR_COUNTS)
     side = F.when(F.col("svss") > 0, F.col("side")).otherwise(NO_COST)
     counts = (
-        judge_prices(job.rows, job.run.tables)
+        place_in_corridor(job.rows, job.run.tables)
         .groupBy(*_LIST_DAY)
         .agg(*(F.count_if(side == name).alias(name) for name in _SIDES))
     )
@@ -36,9 +37,9 @@ def stream_corridor_monitor(spark: SparkSession, data_dir: str, **options) -> Da
     return table.read()
 
 
-def stream_price_drops(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def stream_price_drops(spark: SparkSession, source: Source, **options) -> DataFrame:
     """Report where a list's primary offers undercut its last stored price of an earlier day."""
-    job = StreamJob.open("price_drops", "offers", spark, data_dir, **options)
+    job = StreamJob.open("price_drops", "offers", spark, source, **options)
     table = StateTable(job.run.folder / "price_drops", _PRICE_DROP, day="dateprice")
     history = job.run.tables.stored_prices.where(F.col("price") > 0)
 

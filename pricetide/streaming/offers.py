@@ -12,6 +12,7 @@ from pricetide.operators.links import links_in_offers, merge_last_seen
 from pricetide.operators.prices import PRIMARY_LEVEL, QUOTE_KEY, accepted_prices, merge_lowest
 from pricetide.operators.stocks import blend_runs, stock_totals
 from pricetide.schemas import STOCK_KEY, TABLES
+from pricetide.sources.tables import Source
 from pricetide.stores.tables import StateTable, WriteId
 from pricetide.streaming.runner import StreamJob
 
@@ -33,13 +34,13 @@ _DELIVERED_CODE = {
 }
 
 
-def stream_min_prices(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def stream_min_prices(spark: SparkSession, source: Source, **options) -> DataFrame:
     """Keep the price store current, and return it.
 
     A late primary offer withdraws the fallback price that its run gave earlier, so prices can also
     rise. The stream therefore keeps every run's quotes and derives the touched days again.
     """
-    job = StreamJob.open("min_prices", "offers", spark, data_dir, **options)
+    job = StreamJob.open("min_prices", "offers", spark, source, **options)
     quotes = StateTable(job.run.folder / "quotes", _QUOTE, day="dateprice")
     prices = job.run.store.parquet_state("stored_prices")
 
@@ -53,13 +54,13 @@ def stream_min_prices(spark: SparkSession, data_dir: str, **options) -> DataFram
     return prices.read()
 
 
-def stream_stock_blend(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def stream_stock_blend(spark: SparkSession, source: Source, **options) -> DataFrame:
     """Keep the stock store current, and return it.
 
     A late offer changes its run's mean and with it every later blend. The stream therefore keeps
     every run's totals and blends the touched days again from their opening stock.
     """
-    job = StreamJob.open("stock_blend", "offers", spark, data_dir, **options)
+    job = StreamJob.open("stock_blend", "offers", spark, source, **options)
     totals = StateTable(job.run.folder / "stock_totals", _STOCK_TOTAL, day="datestock")
     stocks = job.run.store.parquet_state("stored_stocks")
 
@@ -72,9 +73,9 @@ def stream_stock_blend(spark: SparkSession, data_dir: str, **options) -> DataFra
     return stocks.read()
 
 
-def stream_freshness(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def stream_freshness(spark: SparkSession, source: Source, **options) -> DataFrame:
     """Advance each list's `lastupd` as soon as a run is complete for it, and count those runs."""
-    job = StreamJob.open("freshness", "offers", spark, data_dir, **options)
+    job = StreamJob.open("freshness", "offers", spark, source, **options)
     tables = job.run.tables
     codes = StateTable(job.run.folder / "delivered_codes", _DELIVERED_CODE, day="run_day")
     lists = job.run.store.parquet_state("price_lists", complete_runs="bigint")
@@ -96,9 +97,9 @@ def stream_freshness(spark: SparkSession, data_dir: str, **options) -> DataFrame
     return lists.read().select("kodpost", "lastupd", "complete_runs").fillna({"complete_runs": 0})
 
 
-def stream_competitor_links(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def stream_competitor_links(spark: SparkSession, source: Source, **options) -> DataFrame:
     """Keep learning competitors' codes, dated by the last run that had them; return all links."""
-    job = StreamJob.open("competitor_links", "offers", spark, data_dir, **options)
+    job = StreamJob.open("competitor_links", "offers", spark, source, **options)
     links = job.run.store.state("competitor_links")
 
     def sink(write: WriteId, offers: DataFrame) -> None:

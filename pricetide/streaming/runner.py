@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from pricetide.plans.run import Run
-from pricetide.sources.tables import stream_table
+from pricetide.sources.tables import Source, stream_table
 from pricetide.stores.tables import WriteId
 
 # A stream takes only what is there when it starts. Starting it once more picks up the files that
@@ -28,14 +28,14 @@ class StreamJob:
         name: str,
         table: str,
         spark: SparkSession,
-        data_dir: str,
+        source: Source,
         *,
         files_per_batch: int | None = None,
         **options,
     ) -> "StreamJob":
         """Stream `table` while the others stand still. `options` are those of `Run.open`."""
-        rows = stream_table(spark, data_dir, table, files_per_batch)
-        return cls(name, rows, Run.open(spark, data_dir, **options))
+        rows = stream_table(spark, source, table, files_per_batch)
+        return cls(name, rows, Run.open(spark, source, **options))
 
     def drain(
         self,

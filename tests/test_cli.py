@@ -101,3 +101,14 @@ def test_from_delivered_files_to_a_report(spark, given, tmp_path, output_dir):
     assert status == 1
     report = spark.read.parquet(str(tmp_path / "report"))
     assert rows(report, "site", "prices_written") == [("north", 1), ("typo", None)]
+
+
+def test_a_folder_as_a_stream(given, tmp_path, output_dir, capsys):
+    lines = b"title\nheader\n;000001;12,34;;;;15.03.2024;Acme"
+    deliver(tmp_path / "inbox", "north/dated list.csv", lines)
+    tables = given(feed_formats=[("dated", "april_krdcsv", "Acme", None, 70)], products=[good(1)])
+    folders = ["--tables", tables, "--inbox", str(tmp_path / "inbox"), "--output", output_dir]
+
+    assert cli.main(["run", "stream_inbox_ingest", *folders]) == 0
+
+    assert "12.34" in capsys.readouterr().out

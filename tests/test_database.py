@@ -6,6 +6,7 @@ import pytest
 
 from pricetide.layouts import Medlineklg
 from pricetide.plans import feeds, publishing
+from pricetide.plans.run import TRIAL_RUN_AT
 from pricetide.schemas import KEYS, OFFER
 from pricetide.settings import SettingsError, SiteSettings
 from pricetide.sources.tables import Tables
@@ -31,13 +32,11 @@ def test_a_run_is_upserted_once_even_if_tasks_repeat(
     spark, messy_dir, given, database, monkeypatch
 ):
     only_offers = given(offers=read_rows(messy_dir, "offers"))
-    settings = SiteSettings(database_url=database.url)
+    options = {"settings": SiteSettings(database_url=database.url), "run_at": TRIAL_RUN_AT}
     insert = Database._insert
     monkeypatch.setattr(Database, "_insert", lambda *call: (insert(*call), insert(*call)))
 
-    reports = [
-        rows(publishing.publish_all(spark, only_offers, settings=settings)) for _ in range(2)
-    ]
+    reports = [rows(publishing.publish_all(spark, only_offers, **options)) for _ in range(2)]
 
     assert reports[0] == reports[1]
     names = ["published_links", "published_prices", "published_stocks", "published_freshness"]

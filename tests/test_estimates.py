@@ -72,6 +72,13 @@ def test_range_overlap(spark, offers_dir):
     assert {(a, b): overlap for a, b, overlap in found} == pytest.approx(expected, abs=0.03)
 
 
+@pytest.mark.parametrize("job", [sketches.approx_feed_coverage, sketches.approx_assortment_overlap])
+def test_repeats_and_order_do_not_move_an_estimate(spark, wide_dir, job):
+    tables = Tables.open(spark, wide_dir)
+    doubled = tables.replace(offers=tables.offers.union(tables.offers).repartition(7))
+    assert rows(job(spark, doubled)) == rows(job(spark, tables))
+
+
 def test_markup_percentiles(spark, offers_dir):
     query = f"""select tier, price::double / c.svss::double * 100 - 100 as markup
         from ({statement("keyed_offers")}) o

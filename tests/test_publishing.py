@@ -72,6 +72,10 @@ def test_later_runs_rewrite_only_the_days_they_touch(spark, tmp_path, output_dir
     assert rows(first, "dateprice", "price") == [(YESTERDAY, 100), (DAY, 100)]
     (shared,) = set(first.inputFiles()) & set(second.inputFiles())
     assert f"dateprice={DAY}" in shared
+    prices = Run.open(spark, tmp_path / "b", output_dir=output_dir).store.state("stored_prices")
+    (replaced,) = set(first.inputFiles()) - {shared}
+    (unused,) = prices.unused_folders()
+    assert f"{unused}/" in replaced and unused not in shared
 
 
 def test_a_run_is_blended_once_and_the_next_run_again(spark, given, output_dir):
