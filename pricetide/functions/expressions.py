@@ -21,6 +21,11 @@ def switch(subject: Column | str, values: Mapping[Any, Any], default: Any = None
     return first_that_applies(((subject == key, value) for key, value in values.items()), default)
 
 
+def none_null(*columns: str) -> Column:
+    """Whether all of the columns have a value."""
+    return F.expr(" and ".join(f"{column} is not null" for column in columns))
+
+
 def let(value: Column | str, body: Callable[[Column], Column]) -> Column:
     """`body(value)`, with the value computed once however often the body uses it.
 

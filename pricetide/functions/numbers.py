@@ -37,8 +37,11 @@ def integer_key(text: Column | str) -> Column:
     """The number cut toward zero and written plainly ("55.5" gives "55"), if it fits 64 bits."""
 
     def cut(number: Column) -> Column:
-        whole = F.regexp_replace(_unless_tiny(number), r"\.[0-9]*\z", ".0")
-        return whole.try_cast("decimal(38,19)").try_cast("bigint").cast("string")
+        has_exponent = number.contains("e") | number.contains("E")
+        expanded = _unless_tiny(number).try_cast("decimal(38,19)").try_cast("bigint")
+        digits = F.substring_index(number, ".", 1)
+        plain = F.when(digits.isin("", "+", "-"), 0).otherwise(digits.try_cast("bigint"))
+        return F.when(has_exponent, expanded).otherwise(plain).cast("string")
 
     return _read(text, _NUMBER, cut)
 

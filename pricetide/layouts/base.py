@@ -4,6 +4,7 @@ A *listing* is a price as a file states it, with whichever keys the file has. An
 listing that carries our own product code.
 """
 
+import re
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -28,6 +29,9 @@ LISTING = STAGED_OFFER | {
     "reason": "string",
 }
 
+# What all listings of a file share in a layout without dates and levels of its own.
+FILE_COLUMNS = ["file_id", "layout", "mask", "dateprice", "lvl"]
+
 L = TypeVar("L", bound="Layout")
 Step = Callable[[DataFrame, Tables], DataFrame]
 
@@ -145,7 +149,11 @@ def to_listings(records: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
 
 def _spell_out_codes(listings: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     code = F.col("code")
-    pieces = {one.name: F.split(code, one.code_separator) for one in layouts if one.code_separator}
+    pieces = {
+        layout.name: F.split(code, re.escape(layout.code_separator))
+        for layout in layouts
+        if layout.code_separator
+    }
     if pieces:
         listings = listings.withColumn("code", F.explode(switch("layout", pieces, F.array(code))))
     if typed := [layout for layout in layouts if layout.hand_typed_codes]:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.functions.charsets import CP866
-from pricetide.layouts.base import Deliveries, Layout, is_among
+from pricetide.layouts.base import FILE_COLUMNS, Deliveries, Layout, is_among
 from pricetide.operators.catalog import has_layout, join_catalog, sellers
 from pricetide.operators.links import links_in_listings
 from pricetide.operators.resolution import (
@@ -90,8 +90,7 @@ class SklitClient(DbfLayout):
         found = by_platform_key(priced, tables, self.name).unionByName(
             by_competitor_code(priced, catalog, ["mask", "id1"], tables)
         )
-        of_file = ["file_id", "layout", "mask", "dateprice", "lvl"]
-        return easiest_to_order(found, [*of_file, "id1", "code", "extcode"])
+        return easiest_to_order(found, [*FILE_COLUMNS, "id1", "code", "extcode"])
 
     def _own_seller(self) -> Column:
         return F.lit(self.settings.own_seller_id).cast("string")

@@ -134,15 +134,14 @@ class Inbox:
             return _save(self._record_groups, self.deliveries, scratch)
 
         def of_workbooks() -> Listings:
-            deliveries = (
-                self._with_decoded_workbooks(scratch) if open_workbooks else self.deliveries
-            )
+            deliveries = self._decoded(scratch) if open_workbooks else self.deliveries
             return _save(self._workbook_groups, deliveries, scratch)
 
         records, workbooks = side_by_side(scratch.spark, of_records, of_workbooks)
         return Listings({**records.frames, **workbooks.frames}, workbooks.deliveries)
 
-    def _with_decoded_workbooks(self, scratch: Folder) -> Deliveries:
+    def _decoded(self, scratch: Folder) -> Deliveries:
+        """The deliveries with all workbooks opened, and those that would not open set apart."""
         tables = self.deliveries.tables
         opened = measured(tables.sheet_cells.select("file_id").distinct())
         unopened = lookup(self._workbooks, opened, ["file_id"], "left_anti")

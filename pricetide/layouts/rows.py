@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pricetide.functions.codes import without_lot_suffixes
 from pricetide.functions.numbers import integer_key
 from pricetide.functions.text import strip
-from pricetide.layouts.base import Deliveries, Layout, by_layout, is_among
+from pricetide.layouts.base import FILE_COLUMNS, Deliveries, Layout, by_layout, is_among
 from pricetide.operators.catalog import goods, has_layout, join_catalog, sellers, with_products
 from pricetide.operators.links import anchors_with_peers, links_in_listings, links_through_anchors
 from pricetide.operators.resolution import by_barcode, by_competitor_code, by_platform_key
@@ -171,8 +171,7 @@ class Medlineklg(RowLayout):
         found = by_platform_key(listed, tables, self.name).unionByName(
             by_competitor_code(listings, catalog, ["mask", "id1"], tables)
         )
-        of_file = ["file_id", "layout", "mask", "dateprice", "lvl"]
-        return found.select(*of_file, "code", "price", "id1").distinct()
+        return found.select(*FILE_COLUMNS, "code", "price", "id1").distinct()
 
     def _anchors(self, listings: DataFrame) -> DataFrame:
         ours = listings.where(F.col("id1") == self.settings.own_seller_name)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from pricetide.functions.charsets import UTF_8
 from pricetide.functions.dates import DAY_FIRST, YEAR_FIRST, parse_date
+from pricetide.functions.expressions import none_null
 from pricetide.functions.numbers import comma_as_point, parse_int, parse_number, parse_price
 from pricetide.layouts.base import Deliveries, Layout, by_layout, is_among
 from pricetide.operators.catalog import sellers
@@ -46,21 +47,22 @@ class Iacsv(Layout):
     @staticmethod
     def scan(layouts: Sequence["Iacsv"], deliveries: Deliveries) -> DataFrame:
         defaults = {"date_text": F.col("arrived_on").cast("string"), "level_text": F.lit("1")}
-        return scan_header_csv(deliveries.files.where(is_among(layouts)), Iacsv.csv, defaults)
+        records = scan_header_csv(deliveries.files.where(is_among(layouts)), Iacsv.csv, defaults)
+        return records.withColumns(
+            {
+                "price": parse_price(comma_as_point("price_text")),
+                "unrounded_price": parse_number(comma_as_point("price_text")),
+                "stock": parse_number("stock_text"),
+            }
+        ).withColumn("qnt", F.round("stock").try_cast("int"))
 
     def fields(self) -> dict[str, Column]:
-        price_text = comma_as_point("price_text")
-        stock = parse_number("stock_text")
-        price, quantity = parse_price(price_text), F.round(stock).try_cast("int")
-        is_valuable = parse_number(price_text) * stock > self.settings.line_value_threshold
-        has_keys = F.expr("code is not null and id1 is not null and id2 is not null")
+        is_valuable = F.expr("unrounded_price * stock") > self.settings.line_value_threshold
         return {
-            "price": price,
-            "qnt": quantity,
             "dateprice": parse_date(F.substring("date_text", 1, _DATE_LENGTH), YEAR_FIRST),
             "lvl": parse_int("level_text"),
-            "is_short": F.isnull("price_text") | F.isnull("stock_text"),
-            "wanted": has_keys & is_valuable & F.isnotnull(price) & F.isnotnull(quantity),
+            "is_short": ~none_null("price_text", "stock_text"),
+            "wanted": is_valuable & none_null("code", "id1", "id2", "price", "qnt"),
         }
 
     def platform_links(self, listings: DataFrame, tables: Tables) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Collection
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame, Row
@@ -27,6 +28,21 @@ _ANCHOR_LENGTH = 4
 ship_with_tasks(globs)
 
 
+class _Rule(NamedTuple):
+    """A name pattern and where it leads. Of the rules that match, the one that sorts first wins."""
+
+    is_feed: bool
+    shortness: int
+    idrival: int | None
+    mask: str | None
+    layout: str | None
+    pattern: str
+
+    @classmethod
+    def of(cls, row: Row) -> "_Rule":
+        return cls(**row.asDict() | {"layout": row.layout and row.layout.lower()})
+
+
 def route_files(
     inbox: DataFrame,
     feed_formats: DataFrame,
@@ -45,7 +61,7 @@ def route_files(
     entries = inbox.withColumn("entry", F.coalesce("folder", "file_name"))
     few = rules.take(most_inline_rules + 1)
     if len(few) <= most_inline_rules:
-        matched = _match_inline(entries, few)
+        matched = _match_inline(entries, sorted(map(_Rule.of, few)))
     else:
         matched = _match_by_join(entries, rules)
     layout = F.col("layout")
@@ -66,49 +82,39 @@ def route_files(
 
 
 def _rules(feed_formats: DataFrame, competitors: DataFrame) -> DataFrame:
-    """Each distinct name `pattern` with its `rule`. Of several that match, the lowest rule wins."""
+    """The distinct rules, with the columns of `_Rule` and their layouts in any case."""
     mask = F.col("mask")
+    anywhere = F.concat(F.lit("*"), mask, F.lit("*"))
     mappings = competitors.select(
-        F.concat(F.lit(MAPPING_PREFIX), "namerival", F.lit("*")).alias("pattern"),
-        F.length("namerival").alias("length"),
+        F.lit(False).alias("is_feed"),
+        F.negative(F.length("namerival")).alias("shortness"),
         "idrival",
+        F.concat(F.lit(MAPPING_PREFIX), "namerival", F.lit("*")).alias("pattern"),
     )
     feeds = feed_formats.where(F.isnotnull("layout")).select(
-        F.when(mask.contains("*"), mask)
-        .otherwise(F.concat(F.lit("*"), mask, F.lit("*")))
-        .alias("pattern"),
-        F.length(mask).alias("length"),
+        F.lit(True).alias("is_feed"),
+        F.negative(F.length(mask)).alias("shortness"),
         mask,
         "layout",
+        F.when(mask.contains("*"), mask).otherwise(anywhere).alias("pattern"),
     )
-    rule = F.struct(
-        F.isnull("idrival").alias("is_feed"),
-        F.negative("length").alias("shortness"),
-        "idrival",
-        "mask",
-        "layout",
-    )
-    rules = mappings.unionByName(feeds, allowMissingColumns=True).where(F.isnotnull("pattern"))
-    return rules.select("pattern", rule.alias("rule")).distinct()
+    rules = mappings.unionByName(feeds, allowMissingColumns=True)
+    return rules.where(F.isnotnull("pattern")).distinct()
 
 
-def _match_inline(entries: DataFrame, rules: list[Row]) -> DataFrame:
+def _match_inline(entries: DataFrame, rules: list[_Rule]) -> DataFrame:
     """Try all patterns, in order, as the alternatives of one regular expression.
 
     The name gets a mark in front, which each alternative captures in a group of its own. Writing
     out all groups with commas in between puts the mark at the position of the one that matched.
     """
-    ranked = sorted((*rule[:-1], rule.layout and rule.layout.lower(), glob) for glob, rule in rules)
-    regexes = [*(globs.glob_regex(glob) for *_, glob in ranked), globs.glob_regex("*")]
-    routes = [
-        {"idrival": idrival, "mask": mask, "layout": layout}
-        for *_, idrival, mask, layout, _ in ranked
-    ]
+    regexes = [*(globs.glob_regex(rule.pattern) for rule in rules), globs.glob_regex("*")]
     any_rule = rf"\A(?:{'|'.join(f'(!){regex}' for regex in regexes)})"
     groups = ",".join(f"${number + 1}" for number in range(len(regexes)))
     position = F.instr(F.regexp_replace(F.concat(F.lit("!"), "entry"), any_rule, groups), "!")
     outcomes = F.from_json(
-        F.lit(json.dumps(routes)), "array<struct<idrival: bigint, mask: string, layout: string>>"
+        F.lit(json.dumps([rule._asdict() for rule in rules])),
+        "array<struct<idrival: bigint, mask: string, layout: string>>",
     )
     return entries.select("*", F.inline_outer(F.slice(outcomes, position, 1)))
 
@@ -122,9 +128,10 @@ def _match_by_join(entries: DataFrame, rules: DataFrame) -> DataFrame:
         return pd.DataFrame({"regex": regex, "literal": literal})
 
     anchor = F.right(F.lower("glob.literal"), F.lit(_ANCHOR_LENGTH))
-    rule = F.col("rule").withField("layout", F.lower("rule.layout"))
-    anchored = rules.withColumn("glob", translate("pattern")).select(
-        rule.alias("rule"), "glob.regex", anchor.alias("anchor")
+    anchored = (
+        rules.withColumn("layout", F.lower("layout"))
+        .withColumn("glob", translate("pattern"))
+        .select(F.struct(*_Rule._fields).alias("rule"), "glob.regex", anchor.alias("anchor"))
     )
     runs = [
         F.regexp_extract_all(F.lower("entry"), F.lit(f"(?s)(?=(.{{{length}}}))"))

@@ -69,6 +69,8 @@ def cell(col_no: int | Column) -> Cell:
 
 def heading(row_no: int, col_no: int | None = None) -> Cell:
     """A cell of a matrix's heading: above the listing's price, or in a column of the banner."""
+    if row_no >= HEADING_ROWS or (col_no or 0) >= BANNER_COLUMNS:
+        raise ValueError(f"listings do not carry the cell in row {row_no}, column {col_no}")
     return _find("heading", "place", _place(row_no, "col_no" if col_no is None else col_no))
 
 

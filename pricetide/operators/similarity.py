@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.functions.expressions import computed_once, let
-from pricetide.operators.joins import lookup
+from pricetide.operators.joins import lookup, measured
 from pricetide.sizes import busy_tasks
 from pricetide.stores.folder import Folder
 
@@ -76,7 +76,7 @@ def _rarest_trigrams(names: DataFrame, threshold: float) -> DataFrame:
     size = F.col("size")
     prefix = F.slice("ordered", 1, (size - F.ceil(size * threshold) + 1).cast("int"))
     return (
-        lookup(tokens, tokens.groupBy("trigram").count(), ["trigram"])
+        lookup(tokens, measured(tokens.groupBy("trigram").count()), ["trigram"])
         .withColumn("bit", F.pmod(F.hash("trigram"), F.lit(64 * len(_BITMAP))))
         .groupBy(*names.columns)
         .agg(by_rarity.alias("ordered"), F.count("*").alias("size"), *bitmap)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricetide.functions.expressions import none_null
 from pricetide.functions.numbers import divide_toward_zero, rounded_mean
 from pricetide.operators.catalog import join_catalog, sellers
 from pricetide.schemas import SELLER_KEY, STOCK_KEY
@@ -26,7 +27,7 @@ def stock_totals(offers: DataFrame, tables: Tables, run_key: Sequence[str] = ())
     return (
         join_catalog(offers, branches.select(*SELLER_KEY, "idrival", "idrivalfilial"), SELLER_KEY)
         .withColumnsRenamed(_STOCK_NAMES)
-        .where(" and ".join(f"{name} is not null" for name in [*STOCK_KEY, "qnt"]))
+        .where(none_null(*STOCK_KEY, "qnt"))
         .groupBy(*run_key, *STOCK_KEY)
         .agg(F.sum("qnt").alias("units"), F.count("*").alias("reports"))
     )

@@ -1,6 +1,7 @@
 """Jobs that show how deliveries are routed and read, and which of their rows cannot be read."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from pricetide.layouts import (
     Iacsv,
     SklitClient,
 )
+from pricetide.layouts.base import Layout
 from pricetide.layouts.inbox import Inbox, route
 from pricetide.operators.joins import lookup
 from pricetide.operators.resolution import PLATFORM_KEY, easiest_to_order
@@ -27,9 +29,8 @@ logger = logging.getLogger(__name__)
 
 def route_inbox(spark: SparkSession, source: Source) -> DataFrame:
     """Tell for each file whether it is a code mapping, a feed of some layout, or left alone."""
-    return route(Tables.open(spark, source)).select(
-        "file_id", "status", "idrival", "mask", "layout"
-    )
+    routed = route(Tables.open(spark, source))
+    return routed.select("file_id", "status", "idrival", "mask", "layout")
 
 
 def scan_header_csv(spark: SparkSession, source: Source) -> DataFrame:
@@ -91,7 +92,7 @@ def best_listing(
     )
 
 
-def _records(spark: SparkSession, source: Source, layouts) -> DataFrame:
+def _records(spark: SparkSession, source: Source, layouts: Sequence[type[Layout]]) -> DataFrame:
     return Inbox(Tables.open(spark, source), layouts).records().where(~F.col("unreadable"))
 
 
@@ -103,7 +104,7 @@ def _decode_cells(run: Run, label: str, signature: bytes) -> DataFrame:
     return lookup(decoded.cells, report.read(write).select("file_id"), ["file_id"], "left_anti")
 
 
-def _quarantine(run: Run, layouts) -> DataFrame:
+def _quarantine(run: Run, layouts: Sequence[type[Layout]]) -> DataFrame:
     inbox = Inbox(run.tables, layouts, run.settings)
     run.store.quarantine.add(run.id, inbox.listings().rejects())
     return run.store.quarantine.read(run.id)

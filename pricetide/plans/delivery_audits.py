@@ -17,7 +17,7 @@ from pricetide.layouts import (
 from pricetide.layouts.base import Deliveries
 from pricetide.layouts.inbox import Inbox, route
 from pricetide.operators.catalog import with_list_flag
-from pricetide.operators.joins import lookup
+from pricetide.operators.joins import lookup, measured
 from pricetide.operators.routing import FEED
 from pricetide.sources.tables import Source, Tables
 from pricetide.stores.folder import Folder
@@ -71,7 +71,7 @@ def detect_layout_drift(spark: SparkSession, source: Source) -> DataFrame:
         )
     symptoms = (F.when(F.expr(condition), symptom) for symptom, condition in conditions.items())
     return (
-        lookup(files, files.groupBy("mask").agg(*medians), ["mask"])
+        lookup(files, measured(files.groupBy("mask").agg(*medians)), ["mask"])
         .select(*files.columns, F.array_compact(F.array(*symptoms)).alias("symptoms"))
         .withColumn("drifted", F.size("symptoms") > 0)
     )
@@ -167,7 +167,7 @@ def _column_shifts(deliveries: Deliveries) -> DataFrame:
     """
     has_cents = F.col("cell_number") % 1 != 0
     kind = F.when((F.col("kind") == "number") & has_cents, "amount").otherwise(F.col("kind"))
-    profiles = (
+    profiles = measured(
         deliveries.tables.sheet_cells.groupBy("file_id", "col_no", kind.alias("kind"))
         .count()
         .join(deliveries.workbooks.select("file_id", "mask"), "file_id")
@@ -181,7 +181,7 @@ def _column_shifts(deliveries: Deliveries) -> DataFrame:
         .withColumn("col_no", F.try_add("col_no", "shift"))
     )
     return (
-        lookup(profiles, usual, ["mask", "col_no", "kind"])
+        lookup(profiles, measured(usual), ["mask", "col_no", "kind"])
         .groupBy("file_id", "shift")
         .agg(F.round(F.sum(F.least("share", "usual")), 9).alias("fit"))
         .groupBy("file_id")

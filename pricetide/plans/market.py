@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pricetide.functions.dates import week_start
 from pricetide.operators.catalog import join_catalog, with_list_competitor
 from pricetide.operators.freshness import advance_lists, complete_deliveries
+from pricetide.operators.joins import measured
 from pricetide.operators.prices import accepted_prices, merge_lowest
 from pricetide.operators.statistics import compare_members
 from pricetide.plans.run import TRIAL_RUN_AT
@@ -68,7 +69,7 @@ def latest_price_snapshot(
         .where(F.col("recency") == 1)
         .drop("recency")
     )
-    freshness = lists.selectExpr("kodpost", "lastupd as list_lastupd")
+    freshness = measured(lists.selectExpr("kodpost", "lastupd as list_lastupd"))
     return join_catalog(latest, freshness, ["kodpost"], "left")
 
 
@@ -109,6 +110,6 @@ def competitor_undercut_matrix(spark: SparkSession, source: Source) -> DataFrame
 
 
 def _prices_once_published(tables: Tables) -> DataFrame:
-    return merge_lowest(
-        tables.stored_prices, accepted_prices(tables.offers, tables)
-    ).drop("written")
+    """The price store as publishing the staged offers would leave it. Nothing is written."""
+    accepted = accepted_prices(tables.offers, tables)
+    return merge_lowest(tables.stored_prices, accepted).drop("written")

@@ -155,4 +155,5 @@ def _unsigned(offset: int, size: int) -> str:
 
 
 def _cut(record: Column, span: Column) -> Column:
-    return F.rtrim(F.substring(record, span["start"], span["width"]), F.lit(_PADDING))
+    """A field without its padding. Plain spaces go first, which is many times faster."""
+    return F.rtrim(F.rtrim(F.substring(record, span["start"], span["width"])), F.lit(_PADDING))

@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricetide.schemas import TABLES, ddl
 
+# A stream works off a large backlog in steps of this size, so a crash repeats only one of them.
+BYTES_PER_BATCH = 256 << 30
+
 
 class Tables:
     """The input tables as attributes. Each is opened on first use, so a job needs only its own."""
@@ -64,6 +67,8 @@ def stream_table(
     reader = spark.readStream.schema(ddl(TABLES[name]))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
     # A file stream insists on a folder unless its path is a glob, which may also name one file.
     return reader.parquet(_path(source, f"{{{name}}}"))
 

@@ -4,7 +4,7 @@ Both scans take files with `file_id` and `content` and keep their other columns.
 `row_no`; a file that cannot be decoded gives a single row marked `unreadable`.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -45,7 +45,7 @@ class HeaderCsv:
 def scan_lines(files: DataFrame, formats: Mapping[str, PlainText]) -> DataFrame:
     """One row per non-empty line below the banner, with its `fields`; `layout` picks the format."""
 
-    def by_layout(value) -> Column:
+    def by_layout(value: Callable[[PlainText], object]) -> Column:
         return switch("layout", {name: value(text) for name, text in formats.items()})
 
     raw, line = F.col("raw"), F.col("record")

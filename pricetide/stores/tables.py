@@ -20,8 +20,8 @@ from pricetide.stores.folder import Folder, scratch_folder
 
 logger = logging.getLogger(__name__)
 
-# Takes the stored rows and the changes. Returns the merged rows with a boolean column `written`
-# that marks those which the changes reached.
+# Takes the stored rows and the changes. Returns the merged rows, among which a boolean column
+# `written` may mark those that count as written; without it, all do.
 MergeRule = Callable[[DataFrame, DataFrame], DataFrame]
 
 
@@ -72,9 +72,9 @@ class CommitLog:
         while step := step // 2:
             if self._folder.has(self._name(known + step)):
                 known += step
-        return (
-            Commit(**json.loads(self._folder.read_text(self._name(known)))) if known else Commit()
-        )
+        if not known:
+            return Commit()
+        return Commit(**json.loads(self._folder.read_text(self._name(known))))
 
     def append(self, base: Commit, write: WriteId, rows: int, parts: Mapping[str, str]) -> None:
         """Commit on top of `base`. Raises FileExistsError if another writer got there first."""
@@ -89,6 +89,8 @@ class CommitLog:
 
 
 class _CommittedTable:
+    """Data folders, partitioned by the `day` column if there is one, and their commit log."""
+
     def __init__(self, folder: Folder, columns: Mapping[str, str], day: str | None = None):
         self.folder = folder
         self.columns = columns
@@ -151,7 +153,9 @@ class Journal(_CommittedTable):
         """Add rows that belong to no run in particular. Without any, nothing is committed."""
         base = self.log.latest()
         name, count = self._write(rows)
-        return count and self._commit(base, WriteId("append"), count, base.parts | {name: name})
+        if count:
+            self._commit(base, WriteId("append"), count, base.parts | {name: name})
+        return count
 
     def read(self, write: WriteId | None = None) -> DataFrame:
         """All rows, or those of one run."""

@@ -3,7 +3,9 @@
 import pytest
 
 from pricetide.plans import (
+    archive,
     catalog_audits,
+    decoding,
     history,
     link_audits,
     market,
@@ -16,6 +18,8 @@ from pricetide.streaming import monitors, offers
 from tests.support.tables import assert_same_rows, rows, run_sql
 
 STATEMENTS = {
+    decoding.route_inbox: "routed_files",
+    archive.archive_processed_files: "archive_paths",
     publishing.publish_prices: "published_prices",
     publishing.publish_competitor_links: "published_links",
     publishing.publish_stocks: "published_stocks",
@@ -32,6 +36,7 @@ STATEMENTS = {
     link_audits.ambiguous_links: "ambiguous_links",
     link_audits.match_path_conflicts: "match_path_conflicts",
     link_audits.rematch_unresolved_offers: "rematched_offers",
+    link_audits.link_graph_components: "link_groups",
     market.market_price_summary: "market_summary",
     market.latest_price_snapshot: "latest_prices",
     market.competitor_price_index: "weekly_price_index",
