@@ -54,7 +54,7 @@ def sellers(feed_formats: DataFrame, price_lists: DataFrame) -> DataFrame:
 def join_catalog(
     rows: DataFrame, catalog: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join rows to a frame made of `feed_formats` and `price_lists`, on exactly equal values."""
+    """Join rows, on exactly equal values, to a frame with a few rows per mask or price list."""
     return lookup(rows, catalog, on, how, CATALOG_BROADCAST_BYTES)
 
 

@@ -10,9 +10,6 @@ from pricetide.stores.folder import Folder
 
 MOST_SALTS = 32
 
-# The dimension is copied only as often as keeps all copies below this share of the facts.
-_COPY_BUDGET = 0.25
-
 
 def lookup(
     facts: DataFrame,
@@ -29,10 +26,11 @@ def lookup(
     """
     if is_small(dimension, broadcast_up_to):
         return facts.join(F.broadcast(dimension), list(on), how)
-    affordable = input_bytes(facts) * _COPY_BUDGET // max(input_bytes(dimension), 1)
-    salts = int(min(max(affordable, 1), MOST_SALTS))
-    # The salt comes from the row's values, so a retried task sends every row the same way.
-    salted = facts.withColumn("salt", F.pmod(F.hash(*facts.columns), F.lit(salts)))
+    # The dimension's copies together should be no larger than the facts.
+    salts = min(max(input_bytes(facts) // max(input_bytes(dimension), 1), 1), MOST_SALTS)
+    # The partition tells equal rows apart. Nothing is random, so a retried task deals the same way.
+    mix = F.hash(F.spark_partition_id(), *facts.columns)
+    salted = facts.withColumn("salt", F.pmod(mix, F.lit(salts)))
     copies = dimension.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted.join(copies, [*on, "salt"], how).drop("salt")
 

@@ -1,6 +1,6 @@
 """Reshaping the long table of cells into listings: one per sheet row, or one per price cell.
 
-Cells are gathered by row, which a workbook limits to 16,384 of them, and never by sheet or file.
+Cells are gathered by row, of 16,384 cells at most, and only those of a heading by sheet.
 A listing carries only the few cells that describe it, which layouts read with `cell` and `heading`.
 """
 

@@ -12,6 +12,10 @@ from pricetide.session import ship_with_tasks
 
 ship_with_tasks(sys.modules[__name__])
 
+# The values in one bucket differ by about this share.
+_BUCKET_WIDTH = 0.01
+
+# The halves of a split cluster start this share of its width apart.
 _SPLIT_GAP = 1e-4
 
 _TALLIES = {
@@ -22,19 +26,34 @@ _TALLIES = {
 }
 
 
-def with_median(counts: DataFrame, key: str, value: str, name: str) -> DataFrame:
-    """Add the exact median of a decimal `value` per key, where each row stands for `count` values.
+def medians(rows: DataFrame, key: str, value: Column, name: str) -> DataFrame:
+    """The exact median of a non-negative decimal value per key, however large the key's group.
 
-    Counting equal values first shrinks even a huge group to its distinct values, and these are
-    sorted, with spilling, rather than held in memory.
+    Values are counted in narrow buckets first. Those counts tell which buckets hold the middle
+    ranks, and only the distinct values of these are ever sorted.
     """
-    group = Window.partitionBy(key)
-    so_far = group.orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    past_half = 2 * F.sum("count").over(so_far) - F.sum("count").over(group)
-    lower = F.min(F.when(F.col("past_half") >= 0, F.col(value))).over(group)
-    upper = F.min(F.when(F.col("past_half") > 0, F.col(value))).over(group)
-    ranked = counts.withColumn("past_half", past_half)
-    return ranked.withColumn(name, (lower + upper) / 2).drop("past_half")
+    bucket = F.floor(F.log1p("value") / _BUCKET_WIDTH)
+    values = rows.select(key, value.alias("value")).withColumn("bucket", bucket)
+    count, group = F.col("count"), Window.partitionBy(key)
+    holds_middle = F.expr("total between 2 * below and 2 * (below + count)")
+    middle = (
+        values.groupBy(key, "bucket")
+        .count()
+        .withColumn("total", F.sum(count).over(group))
+        .withColumn("below", F.sum(count).over(group.orderBy("bucket")) - count)
+        .where(holds_middle)
+        .drop("count")
+    )
+    in_bucket = Window.partitionBy(key, "bucket").orderBy("value")
+    return (
+        values.groupBy(key, "bucket", "value")
+        .count()
+        .join(middle, [key, "bucket"])
+        .withColumn("below", F.col("below") + F.sum(count).over(in_bucket) - count)
+        .where(holds_middle)
+        .groupBy(key)
+        .agg(((F.min("value") + F.max("value")) / 2).alias(name))
+    )
 
 
 def compare_members(rows: DataFrame, group: Sequence[str], member: str, value: str) -> DataFrame:

@@ -13,9 +13,10 @@ from pricetide.layouts import FEED_LAYOUTS, MATRIX_LAYOUTS
 from pricetide.layouts.inbox import Inbox
 from pricetide.operators.catalog import barcodes, costed_goods, goods, has_layout
 from pricetide.operators.joins import lookup, measured
-from pricetide.operators.statistics import with_median
+from pricetide.operators.statistics import medians
 from pricetide.schemas import PRICE_KEY, SELLER_KEY
 from pricetide.sources.tables import Source, Tables
+from pricetide.stores.folder import Folder
 
 # A price is an outlier if it is more than this many median deviations away from the median.
 OUTLIER_DEVIATIONS = 10
@@ -102,18 +103,15 @@ def price_outliers_without_cost(
     """
     tables = Tables.open(spark, source)
     prices = _stored_prices_of_goods(tables, F.zeroifnull("svss") == 0).select(*PRICE_KEY, "price")
-    counts = prices.groupBy("product_id", "price").count()
-    centred = with_median(counts, "product_id", "price", "median_price").withColumn(
-        "distance", F.abs(F.col("price") - F.col("median_price"))
-    )
-    deviation = F.col("deviation")
-    outliers = (
-        with_median(centred, "product_id", "distance", "deviation")
-        .where((deviation > 0) & (F.col("distance") > deviation * deviations))
-        .selectExpr("product_id", "price", "double(median_price)", "double(deviation)")
-    )
-    return lookup(prices, measured(outliers), ["product_id", "price"]).select(
-        *PRICE_KEY, "price", "median_price", "deviation"
+    folder = Folder.fresh(spark, "outliers")
+    prices = folder.save(prices, "prices")
+    price, deviation = F.col("price"), F.col("deviation")
+    distance = F.abs(price - F.col("median_price"))
+    for name, value in {"median_price": price, "deviation": distance}.items():
+        per_good = folder.save(medians(prices, "product_id", value, name), name)
+        prices = lookup(prices, per_good, ["product_id"])
+    return prices.where((deviation > 0) & (distance > deviation * deviations)).selectExpr(
+        *PRICE_KEY, "price", "double(median_price)", "double(deviation)"
     )
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricetide.functions.corridor import INSIDE, corridor_side, markup, price_bounds
-from pricetide.operators.catalog import costed_goods
+from pricetide.operators.catalog import costed_goods, join_catalog
 from pricetide.operators.joins import lookup
 from pricetide.operators.statistics import k_means
 from pricetide.sources.tables import Source, Tables
@@ -52,7 +52,7 @@ def list_price_levels(spark: SparkSession, source: Source, sweeps: int = LEVEL_S
                 )
             )
             effects = folder.hold(effects, "effects")
-            current = lookup(cells, effects.drop("prices"), ["kodpost"])
+            current = join_catalog(cells, effects.drop("prices"), ["kodpost"])
     finally:
         cells.unpersist()
     mean_effect = effects.selectExpr("sum(effect * prices) / sum(prices)").scalar()
@@ -112,8 +112,9 @@ def estimate_missing_costs(
     overall = lines.where(F.isnull("kodpost")).selectExpr("fold", "line as overall")
     line = F.coalesce("line", "overall")
     guess = F.col("x") - F.zeroifnull(line["intercept"] + line["slope"] * F.col("x"))
+    of_list = join_catalog(cells, lines, ["fold", "kodpost"], "left")
     return (
-        lookup(lookup(cells, lines, ["fold", "kodpost"], "left"), overall, ["fold"], "left")
+        join_catalog(of_list, overall, ["fold"], "left")
         .groupBy("id", "known_cost")
         .agg(F.exp(F.median(guess)).alias("estimated_cost"))
     )

@@ -2,15 +2,17 @@
 
 import math
 from collections import defaultdict
-from itertools import combinations
+from decimal import Decimal
+from itertools import combinations, product
 from random import Random
+from statistics import median
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from pricetide.operators.statistics import k_means
+from pricetide.operators.statistics import k_means, medians
 from pricetide.plans import models, sketches
 from pricetide.sources.tables import Tables
 from pricetide.statements import statement
@@ -61,8 +63,8 @@ def test_range_overlap(spark, offers_dir):
     carried = f"""select distinct kodpost, id from ({statement("listed_offers")}) o
         join ({statement("goods")}) g on g.code = o.padded_code"""
     ranges = defaultdict(set)
-    for kodpost, product in rows(run_sql(offers_dir, carried)):
-        ranges[kodpost].add(product)
+    for kodpost, good_id in rows(run_sql(offers_dir, carried)):
+        ranges[kodpost].add(good_id)
     expected = {
         (a, b): len(ranges[a] & ranges[b]) / len(ranges[a] | ranges[b])
         for a, b in combinations(ranges, 2)
@@ -96,6 +98,20 @@ def test_markup_percentiles(spark, offers_dir):
         assert (markups[tier] <= markup + 1e-6).sum() >= (pct - 0.5) / 100 * offers - 1
 
 
+def test_medians_are_exact_within_and_across_buckets(spark):
+    random = Random(0)
+    groups = {
+        key: [Decimal(random.randint(*cents)).scaleb(-2) for _ in range(size)]
+        for key, (size, cents) in enumerate(
+            product([1, 2, 3, 4, 50, 501], [(0, 2), (10_000, 10_150), (0, 10**17)])
+        )
+    }
+    amounts = [(key, amount) for key, group in groups.items() for amount in group]
+    frame = spark.createDataFrame(amounts, "key int, amount decimal(18,2)")
+    found = rows(medians(frame, "key", F.col("amount"), "median"))
+    assert found == [(key, median(group)) for key, group in groups.items()]
+
+
 def test_price_levels(spark, data_dir):
     prices = positive_prices(data_dir)
     effect = pd.Series(0.0, prices.index)

@@ -50,8 +50,10 @@ def test_routing_neither_reads_content_nor_shuffles(spark, sample_dir, plan):
     assert "content" not in text and "Exchange" not in text
 
 
-def test_a_hot_key_is_spread_when_the_dimension_is_too_big_to_broadcast(spark, spark_conf, plan):
-    facts = spark.range(300_000).selectExpr("id as line", "if(id % 2 = 0, 0, id % 1000) as id")
+@pytest.mark.parametrize("payload", ["id", "'the same in every row'"])
+def test_a_hot_key_is_spread_unless_the_dimension_is_broadcast(spark, spark_conf, plan, payload):
+    lines = spark.range(300_000, numPartitions=64)
+    facts = lines.selectExpr(f"{payload} as payload", "if(id % 2 = 0, 0, id % 1000) as id")
     dimension = spark.range(1000)
     assert "BroadcastHashJoin" in plan(lookup(facts, dimension, ["id"]))
 
