@@ -7,6 +7,7 @@ from pricetide.functions.corridor import INSIDE, corridor_side, markup, price_bo
 from pricetide.operators.catalog import costed_goods, join_catalog
 from pricetide.operators.joins import lookup
 from pricetide.operators.statistics import k_means
+from pricetide.sizes import busy_tasks
 from pricetide.sources.tables import Source, Tables
 from pricetide.stores.folder import Folder
 
@@ -34,7 +35,8 @@ def list_price_levels(spark: SparkSession, source: Source, sweeps: int = LEVEL_S
     cells = positive.groupBy("kodpost", "product_id").agg(
         F.count("*").alias("prices"), F.sum(F.ln("price")).alias("logs")
     )
-    cells = folder.save(cells, "cells").repartition("product_id").persist()
+    cells = folder.save(cells, "cells")
+    cells = cells.repartition(busy_tasks(cells), "product_id").persist()
     # A product has one row per list here, however many prices it had.
     product = Window.partitionBy("product_id")
     product_effect = (

@@ -33,7 +33,7 @@ def stream_inbox_ingest(spark: SparkSession, source: Source, **options) -> DataF
                 lambda: store.staging.add(write, listings.offers(tables)),
             )
         accepted = accepted_prices(store.staging.read(write), tables, run_key=["file_id"])
-        prices.merge(write, accepted, merge_lowest)
+        prices.upsert(accepted, merge_lowest)
 
     job.drain(job.rows, sink)
     return prices.read()

@@ -102,8 +102,8 @@ def stream_competitor_links(spark: SparkSession, source: Source, **options) -> D
     job = StreamJob.open("competitor_links", "offers", spark, source, **options)
     links = job.run.store.state("competitor_links")
 
-    def sink(write: WriteId, offers: DataFrame) -> None:
-        links.merge(write, links_in_offers(offers, job.run.tables, "run_at"), merge_last_seen)
+    def sink(_: WriteId, offers: DataFrame) -> None:
+        links.upsert(links_in_offers(offers, job.run.tables, "run_at"), merge_last_seen)
 
     job.drain(job.rows.select("run_at", "code", "extcode", "mask", "id1", "id2"), sink)
     return links.read()

@@ -46,7 +46,7 @@ class StreamJob:
         """Pass each micro-batch of `result` to the sink until the stream has caught up.
 
         After a crash, Spark repeats the last batch under the same number. The sink gets that number
-        in its write id, by which each table knows whether it has the batch already.
+        in its write id. Where merging twice would do harm, a table skips a batch that it has.
         """
         writer = (
             result.writeStream.queryName(f"{self.name} into {self.run.folder.path}")
