@@ -163,21 +163,25 @@ def compound_file(stream: bytes, name: str = "Workbook") -> bytes:
 
     is_small = len(stream) < 4096
     tables = len(stream) // (512 * 120) + 1
-    data_at = tables + 2
-    links = [_TABLE] * tables + [_END, _END] + chain(data_at, len(stream))
+    data_at = tables + 3
+    links = [_TABLE] * tables + [_END] * 3 + chain(data_at, len(stream))
+    # The header lists the first 109 table sectors, and one more sector lists up to 127 others.
+    listed = [*range(tables), *[_FREE] * (109 + 127 - tables)]
     directory = entry("Root Entry", data_at, len(padded(stream)))
     directory += entry(name, 0 if is_small else data_at, len(stream))
     header = struct.pack(
         "<8s16x5H10x8I",
         *(bytes.fromhex("d0cf11e0a1b11ae1"), 0x3E, 3, 0xFFFE, 9, 6),
-        *(tables, tables, 0, 4096, tables + 1, 1, _END, 0),
+        *(tables, tables, 0, 4096, tables + 1, 1),
+        *((tables + 2, 1) if tables > 109 else (_END, 0)),
     )
     return b"".join(
         [
-            padded(header + words(list(range(tables))), b"\xff"),
+            header + words(listed[:109]),
             words(links + [_FREE] * (128 * tables - len(links))),
             padded(directory),
             padded(words(chain(0, len(stream), 64) if is_small else [_FREE]), b"\xff"),
+            words([*listed[109:], _END]),
             padded(stream),
         ]
     )

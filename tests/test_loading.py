@@ -10,8 +10,9 @@ from pricetide.schemas import COMPETITOR_LINK_KEY, PLATFORM_LINK_KEY
 from pricetide.settings import SiteSettings
 from pricetide.sources import xls, xlsx
 from tests.support import reading, values
+from tests.support.files import cells_of
 from tests.support.loading import Load, World, easiest, index, is_good
-from tests.support.tables import EVENING, MORNING, assert_same_rows, rows
+from tests.support.tables import EVENING, MORNING, assert_same_rows, delivery, good, rows
 
 WORKBOOK_LAYOUTS = [*reading.ROW_LAYOUTS, *reading.MATRIX_LAYOUTS]
 RECORD_LAYOUTS = [layout for layout in reading.LAYOUTS if layout not in WORKBOOK_LAYOUTS]
@@ -125,6 +126,33 @@ def test_learning_from_anchors(spark, data_dir, world, job, table):
     assert_same_rows(job(spark, data_dir), new)
 
 
+def test_a_mapping_without_its_sheet_is_reported(spark, given, output_dir):
+    pair = {(1, 0): 1, (1, 1): 777}
+    data_dir = given(
+        inbox_files=[delivery(1, "TSK_Acme 1.xls"), delivery(2, "TSK_Acme 2.xls")],
+        sheet_cells=cells_of(1, {"втяжка": pair}) + cells_of(2, {"Втяжка": pair}),
+        competitors=[(5, "Acme")],
+        products=[good(1)],
+    )
+
+    links = learning.import_code_mappings(spark, data_dir, output_dir=output_dir, run_at=EVENING)
+
+    assert rows(links) == [(1, "777", 5, EVENING)]
+    quarantine = Run.open(spark, data_dir, output_dir=output_dir).store.quarantine
+    assert rows(quarantine.read(), "file_id", "reason") == [(2, "sheet")]
+
+
+def test_unreadable_workbooks_are_reported(spark, given, output_dir):
+    stumps = [delivery(1, "a.xlsx", xls.SIGNATURE), delivery(2, "b.xls", xlsx.SIGNATURE)]
+    data_dir = given(inbox_files=[*stumps, delivery(3, "c.xls", b"plain text")])
+
+    for job in (decoding.decode_xls_cells, decoding.decode_xlsx_cells):
+        assert rows(job(spark, data_dir, output_dir=output_dir, run_at=EVENING)) == []
+
+    report = Run.open(spark, data_dir, output_dir=output_dir).store.unreadable_workbooks
+    assert rows(report.read(), "file_id") == [(1,), (2,)]
+
+
 def test_best_listing(spark, data_dir, world):
     lots = [lot for _, listings in Load(world, ["sklit_client"]).listings for lot in listings]
     key = ("file_id", "id_p", "id_name", "id_mak", "kod")
