@@ -26,7 +26,7 @@ def approx_feed_coverage(spark: SparkSession, source: Source) -> DataFrame:
     sketch = F.hll_sketch_agg(F.xxhash64("code"), _COUNT_BITS)
     # United with itself, a sketch forgets the order of its input, which would sway the estimate.
     orderless = F.hll_union("sketch", "sketch")
-    return (
+    estimates = (
         with_lists(tables.offers.where(F.isnotnull("code")), tables.feed_formats)
         .groupBy("kodpost", "dateprice")
         .agg(sketch.alias("sketch"))
@@ -34,6 +34,10 @@ def approx_feed_coverage(spark: SparkSession, source: Source) -> DataFrame:
         .agg(F.hll_union_agg("sketch").alias("sketch"))
         .select("kodpost", "dateprice", F.hll_sketch_estimate(orderless).alias("codes"))
     )
+    # A cube of no rows has no total, but the report always has one.
+    zero = spark.range(1).select(F.lit(0).alias("codes"))
+    with_total = estimates.unionByName(zero, allowMissingColumns=True)
+    return with_total.groupBy("kodpost", "dateprice").agg(F.max("codes").alias("codes"))
 
 
 def approx_markup_quantiles(spark: SparkSession, source: Source) -> DataFrame:

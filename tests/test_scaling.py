@@ -84,4 +84,5 @@ def test_a_small_digest_of_a_large_table_is_broadcast(spark, spark_conf, plan):
     ],
 )
 def test_empty_tables_give_an_empty_report(spark, given, name):
-    assert find_jobs()[name](spark, given()).collect() == []
+    totals = [(None, None, 0)] if name == "approx_feed_coverage" else []
+    assert find_jobs()[name](spark, given()).collect() == totals
