@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pricetide.functions.codes import normalize_code
 from pricetide.functions.expressions import first_that_applies, switch
-from pricetide.operators.joins import lookup, measured
+from pricetide.operators.joins import lookup
 from pricetide.schemas import STAGED_OFFER, conform
 from pricetide.settings import SiteSettings
 from pricetide.sources.tables import Tables
@@ -66,7 +66,7 @@ class Deliveries:
 
     def cells_of(self, workbooks: DataFrame) -> DataFrame:
         """The cells of some of the workbooks, with those workbooks' columns."""
-        return lookup(self.tables.sheet_cells, measured(workbooks), ["file_id"])
+        return lookup(self.tables.sheet_cells, workbooks, ["file_id"], spread_by=["row_no"])
 
 
 class Layout(ABC):

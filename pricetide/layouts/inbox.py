@@ -143,7 +143,7 @@ class Inbox:
     def _decoded(self, scratch: Folder) -> Deliveries:
         """The deliveries with all workbooks opened, and those that would not open set apart."""
         tables = self.deliveries.tables
-        opened = measured(tables.sheet_cells.select("file_id").distinct())
+        opened = measured(tables.sheet_cells.select("file_id").distinct(), scratch)
         unopened = lookup(self._workbooks, opened, ["file_id"], "left_anti")
         decoded = decode_workbooks(unopened, scratch)
         verdicts = self.deliveries.workbooks.join(decoded.failures, "file_id", "left")

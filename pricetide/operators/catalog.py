@@ -10,7 +10,7 @@ from pricetide.functions.codes import pad_code
 from pricetide.functions.corridor import TIERS, Tier, price_bounds
 from pricetide.functions.text import loose_key
 from pricetide.operators.joins import lookup
-from pricetide.schemas import SELLER_KEY
+from pricetide.schemas import OFFER_SPREAD, SELLER_KEY
 
 # The class and type of the two kinds of entries in `products`.
 GOOD = (14745601, 14745601)
@@ -55,7 +55,8 @@ def join_catalog(
     rows: DataFrame, catalog: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join rows, on exactly equal values, to a frame with a few rows per mask or price list."""
-    return lookup(rows, catalog, on, how, CATALOG_BROADCAST_BYTES)
+    limit = CATALOG_BROADCAST_BYTES
+    return lookup(rows, catalog, on, how, spread_by=OFFER_SPREAD, broadcast_up_to=limit)
 
 
 def with_lists(offers: DataFrame, feed_formats: DataFrame) -> DataFrame:
@@ -89,12 +90,13 @@ def with_goods(offers: DataFrame, candidates: DataFrame, how: str = "inner") ->
     """Join each offer to the goods among `candidates` with its code, padded if it is short."""
     padded = offers.withColumn("good_code", pad_code("code"))
     by_code = candidates.withColumnRenamed("code", "good_code")
-    return lookup(padded, by_code, ["good_code"], how).drop("good_code")
+    return lookup(padded, by_code, ["good_code"], how, spread_by=OFFER_SPREAD).drop("good_code")
 
 
 def with_products(rows: DataFrame, products: DataFrame) -> DataFrame:
     """Replace `code` by the `id` of each product with exactly that code."""
-    return lookup(rows, products.select("id", "code"), ["code"]).drop("code")
+    by_code = products.select("id", "code")
+    return lookup(rows, by_code, ["code"], spread_by=["extcode", "product_id"]).drop("code")
 
 
 def _of_kind(products: DataFrame, prod_class: int, prod_type: int) -> DataFrame:

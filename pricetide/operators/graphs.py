@@ -1,156 +1,113 @@
 """Connected components and nearest seeds of graphs that fit no single machine.
 
-Both work in passes whose results are written to a shared folder, which keeps lineage short and
-survives lost executors. No task ever holds more than about `edges_per_task` edges, and hubs are
-handled by aggregates and salted joins.
+Both are passes of joins and aggregates, the same at every size. Each pass is written to a shared
+folder, which keeps lineage short and survives lost executors. A hub's edges meet only in
+aggregates, which every task reduces first, and in joins that spread them.
 """
 
-import math
-import sys
-from collections import defaultdict
-from collections.abc import Iterator
-from functools import partial, reduce
 from itertools import count
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from pricetide.operators.joins import lookup
-from pricetide.session import ship_with_tasks
 from pricetide.stores.folder import Folder
 
-EDGES_PER_TASK = 500_000
+# How often a node moves on to its parent's parent within one pass.
+_JUMPS = 2
 
-# A search that is still large after this many hops is following chains. Those that form components
-# of their own are then finished separately, so that passes do not grow with their length.
-HOPS_BETWEEN_SPLITS = 8
 
-ship_with_tasks(sys.modules[__name__])
-
-
-def connected_components(
-    edges: DataFrame, folder: Folder, edges_per_task: int = EDGES_PER_TASK
-) -> DataFrame:
+def connected_components(edges: DataFrame, scratch: Folder) -> DataFrame:
     """Give each `node` of the edges (`a`, `b`) a `component`, which is one of its members.
 
-    Each pass deals the edges out evenly, and every task contracts what it can see to a root. A node
-    that got different roots in different tasks ties these together for the next pass. Roots are
-    chosen at random, so the graph shrinks geometrically even if it is one long chain.
+    Every pass merges each node into its lowest-ranked neighbour. Ranks are hashes, so the graph
+    shrinks geometrically even if it is one long chain: the passes grow with the logarithm of its
+    size (Bögeholz et al., "In-database connected component analysis", 2020).
     """
-    node_type = edges.schema["a"].dataType.simpleString()
-    levels = []
-    for level in count():
-        edges = folder.save(edges, "edges")
-        tasks = max(1, math.ceil(edges.count() / edges_per_task))
-        ranks = {f"rank_{end}": F.xxhash64(end, F.lit(level)) for end in "ab"}
-        roots = edges.repartition(tasks, "a", "b").withColumns(ranks)
-        roots = roots.mapInPandas(_contract, f"node {node_type}, root {node_type}")
-        roots = folder.save(roots, "roots")
-        if tasks == 1:
-            break
-        parents = roots.groupBy("node").agg(F.min("root").alias("parent"))
-        levels.append(folder.save(parents, "parents"))
-        ties = roots.join(levels[-1], "node").where("root != parent")
-        edges = ties.selectExpr("root as a", "parent as b").distinct()
-    components = roots.withColumnRenamed("root", "component")
-    for parents in reversed(levels):
-        above = lookup(parents, components.withColumnRenamed("node", "parent"), ["parent"], "left")
-        components = above.select("node", F.coalesce("component", "parent").alias("component"))
-        components = folder.save(components, "components")
-    return components
-
-
-def nearest_seeds(
-    edges: DataFrame, seeds: DataFrame, folder: Folder, edges_per_task: int = EDGES_PER_TASK
-) -> DataFrame:
-    """Search the undirected edges (`a`, `b`) breadth first from the seeds (`node`, `label`).
-
-    Returns each other `node` that can be reached, the fewest `hops` to a seed, and the lowest
-    `label` among the seeds at that distance.
+    edges, levels = scratch.save(edges.select("a", "b"), "edges"), []
+    while not (levels and edges.isEmpty()):
+        levels.append(scratch.save(_ancestors(edges, scratch), "ancestors"))
+        for end, other in ("ab", "ba"):
+            moved = lookup(edges, levels[-1].toDF(end, "parent"), [end], spread_by=[other])
+            edges = moved.select(F.col("parent").alias(end), other)
+        ordered = edges.where("a != b").selectExpr("least(a, b) as a", "greatest(a, b) as b")
+        edges = scratch.save(ordered.distinct(), "edges")
+    components = levels.pop()
+    for ancestors in reversed(levels):
+        components = scratch.save(_follow(ancestors, components), "components")
+    return components.toDF("node", "component")
+
+
+def nearest_seeds(edges: DataFrame, seeds: DataFrame, scratch: Folder) -> DataFrame:
+    """Search the undirected edges (`a`, `b`) from the seeds (`node`, `label`).
+
+    Returns each other `node` that can be reached, the lowest `label` among the seeds that are
+    nearest to it, and the `hops` to them. Chains are first bridged in logarithmically many passes,
+    so the search itself takes one pass per branching point on the way, not one per hop.
     """
-    both_ways = F.expr("stack(2, a, b, b, a) as (source, node)")
-    arcs, frontier, found = edges.select(both_ways), seeds, []
-    for hops in count(1):
-        unreached = lookup(arcs, frontier.select("node"), ["node"], "left_anti")
-        arcs = lookup(unreached, frontier.withColumnRenamed("node", "source"), ["source"], "left")
-        arcs = folder.save(arcs, "arcs")
-        if hops > 1:
-            total, leading_on = arcs.select(F.count("*"), F.count("label")).first()
-            if not leading_on:
-                break
-            if total <= edges_per_task:
-                found.append(_search_to_the_end(arcs.coalesce(1), hops))
-                break
-            if hops % HOPS_BETWEEN_SPLITS == 0:
-                small, arcs = _split_by_component(arcs, total, folder, edges_per_task)
-                found.append(_search_to_the_end(small, hops))
-        reached = (
-            arcs.where(F.isnotnull("label")).groupBy("node").agg(F.min("label").alias("label"))
+    both_ways = edges.where("a != b").selectExpr("stack(2, a, b, b, a) as (node, source)")
+    arcs = lookup(both_ways, seeds.select("node"), ["node"], "left_anti", spread_by=["source"])
+    arcs = _bridge_chains(scratch.save(arcs.distinct(), "arcs"), scratch)
+    frontier = seeds.withColumn("hops", F.lit(0))
+    reached = frontier.withColumn("step", F.lit(0)).limit(0)
+    for step in count(1):
+        ends = frontier.selectExpr("node as source", "label", "hops as before")
+        offered = lookup(arcs, ends, ["source"], spread_by=["node"]).selectExpr(
+            "node", "label", "before + hops as hops", f"{step} as step"
         )
-        frontier = folder.save(reached, "frontier")
-        found.append(frontier.withColumn("hops", F.lit(hops)))
-        arcs = arcs.where(F.isnull("label")).drop("label")
-    return reduce(DataFrame.unionByName, found)
-
-
-def _split_by_component(
-    arcs: DataFrame, total: int, folder: Folder, edges_per_task: int
-) -> tuple[DataFrame, DataFrame]:
-    """The arcs of components that fit a task, partitioned by component, and all other arcs."""
-    edges = arcs.selectExpr("source as a", "node as b")
-    placed = lookup(arcs, connected_components(edges, folder, edges_per_task), ["node"])
-    placed = folder.save(placed, "arcs")
-    large = placed.groupBy("component").count().where(F.col("count") > edges_per_task)
-    large = folder.save(large.select("component"), "large")
-    small = lookup(placed, large, ["component"], "left_anti")
-    return (
-        small.repartition(math.ceil(total / edges_per_task), "component").drop("component"),
-        lookup(placed, large, ["component"], "left_semi").drop("component"),
+        best = reached.unionByName(offered).groupBy("node")
+        best = best.agg(F.min(F.struct("hops", "label", "step")).alias("best"))
+        is_news = F.col("step") == step
+        reached, news = _save_counting(best.select("node", "best.*"), is_news, scratch)
+        if not news:
+            return reached.select("node", "label", "hops")
+        frontier = reached.where(is_news)
+
+
+def _ancestors(edges: DataFrame, scratch: Folder) -> DataFrame:
+    """Each `node` and, as its `parent`, where a few steps to lowest-ranked neighbours lead."""
+    lowest = F.min(F.struct(F.xxhash64("near"), "near"))["near"]
+    near = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) as (node, near)")
+    ancestors = parents = scratch.save(near.groupBy("node").agg(lowest.alias("parent")), "parents")
+    for _ in range(_JUMPS):
+        ancestors = _follow(ancestors, parents)
+    return ancestors
+
+
+def _follow(nodes: DataFrame, parents: DataFrame) -> DataFrame:
+    """Replace each node's `parent` by that one's own parent, if it has one."""
+    above = lookup(nodes, parents.toDF("parent", "above"), ["parent"], "left", spread_by=["node"])
+    return above.select("node", F.coalesce("above", "parent").alias("parent"))
+
+
+def _bridge_chains(arcs: DataFrame, scratch: Folder) -> DataFrame:
+    """Lengthen each arc (`node`, `source`) until its source is no mere link of a chain.
+
+    A link has exactly two arcs. An arc that ends at one is joined to the link's other arc, so its
+    `hops` double in every pass. `first` and `last` are the steps next to its two ends. Arcs that
+    never end run around a ring that nothing else touches, and are left out.
+    """
+    links = arcs.groupBy("node").count().where("count = 2").selectExpr("node", "true")
+    marked = lookup(arcs, links.toDF("source", "goes_on"), ["source"], "left", spread_by=["node"])
+    paths = marked.selectExpr(
+        "node", "source as first", "node as last", "source", "1L as hops", "goes_on"
     )
+    goes_on, unfinished_before = F.isnotnull("goes_on"), None
+    while True:
+        paths, unfinished = _save_counting(paths, goes_on, scratch)
+        if unfinished in (0, unfinished_before):
+            return paths.where(~goes_on).selectExpr("node", "source", "int(hops)")
+        unfinished_before = unfinished
+        onward = paths.select(F.col("node").alias("source"), F.struct("*").alias("next"))
+        longer = lookup(paths.where(goes_on), onward, ["source"]).where("next.first != last")
+        paths = paths.where(~goes_on).union(
+            longer.selectExpr(
+                "node", "first", "next.last", "next.source", "hops + next.hops", "next.goes_on"
+            )
+        )
 
 
-def _search_to_the_end(arcs: DataFrame, hops: int) -> DataFrame:
-    schema = arcs.select("node", "label").schema.add("hops", "integer")
-    return arcs.select("source", "node", "label").mapInArrow(partial(_search, hops=hops), schema)
-
-
-def _search(batches: Iterator[pa.RecordBatch], hops: int) -> Iterator[pa.RecordBatch]:
-    """Finish the search within whole components. Arcs with a label start at a reached node."""
-    neighbours, arriving, reached = defaultdict(list), [], {}
-    for arcs in batches:
-        for source, node, label in zip(*arcs.to_pydict().values()):
-            if label is None:
-                neighbours[source].append(node)
-            else:
-                arriving.append((label, node))
-    while arriving:
-        onward = []
-        for label, node in sorted(arriving):
-            if node not in reached:
-                reached[node] = (node, label, hops)
-                onward += [(label, neighbour) for neighbour in neighbours[node]]
-        arriving, hops = onward, hops + 1
-    if reached:
-        schema = arcs.schema.remove(0).append(pa.field("hops", pa.int32()))
-        yield pa.record_batch(list(zip(*reached.values())), schema=schema)
-
-
-def _contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Give each node of a task's edges the lowest-ranked node that these edges connect it to."""
-    parts = list(batches)
-    if not parts:
-        return
-    edges = pd.concat(parts)
-    ends = pd.concat([edges["a"], edges["b"]]).to_numpy()
-    by_rank = np.argsort(np.concatenate([edges["rank_a"], edges["rank_b"]]))
-    nodes = pd.Index(pd.unique(ends[by_rank]))
-    a, b = nodes.get_indexer(edges["a"]), nodes.get_indexer(edges["b"])
-    root = np.arange(len(nodes))
-    while not np.array_equal(root[a], root[b]):
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while not np.array_equal(root, root[root]):
-            root = root[root]
-    yield pd.DataFrame({"node": nodes, "root": nodes[root]})
+def _save_counting(rows: DataFrame, counted: Column, scratch: Folder) -> tuple[DataFrame, int]:
+    seen = Observation()
+    saved = scratch.save(rows.observe(seen, F.count_if(counted).alias("rows")), "pass")
+    return saved, seen.get["rows"]

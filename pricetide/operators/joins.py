@@ -16,27 +16,31 @@ def lookup(
     dimension: DataFrame,
     on: Sequence[str],
     how: str = "inner",
+    *,
+    spread_by: Sequence[str] = (),
     broadcast_up_to: int | None = None,
 ) -> DataFrame:
     """Equi-join `facts` to `dimension`; `how` is inner, left, left_semi or left_anti.
 
-    The dimension is broadcast if it `is_small`. Otherwise the join is salted: each key's facts are
-    dealt to several partitions, and the dimension is copied to each. Even a single salt keeps the
-    join between shuffles of its own, the only place where Spark can split a skewed partition.
+    The dimension is broadcast if it `is_small`. Otherwise both sides are shuffled. Where a key can
+    be hot, `spread_by` names narrow columns that vary among its facts: those that the facts have
+    deal them to several partitions, each of which gets a copy of the dimension. No other column is
+    read for that, and filters still reach the scans. Facts that agree even in these columns are
+    left to Spark's own splitting of skewed partitions.
     """
     if is_small(dimension, broadcast_up_to):
         return facts.join(F.broadcast(dimension), list(on), how)
-    # The dimension's copies together should be no larger than the facts.
+    varying = [name for name in facts.columns if name in spread_by]
+    if not varying:
+        return facts.join(dimension, list(on), how)
+    # The dimension's copies together should be no larger than the facts. Even a single salt keeps
+    # the join between shuffles of its own, the only place where Spark can split a partition.
     salts = min(max(input_bytes(facts) // max(input_bytes(dimension), 1), 1), MOST_SALTS)
-    # The partition tells equal rows apart. Nothing is random, so a retried task deals the same way.
-    mix = F.hash(F.spark_partition_id(), *facts.columns)
-    salted = facts.withColumn("salt", F.pmod(mix, F.lit(salts)))
+    salted = facts.withColumn("salt", F.pmod(F.hash(*varying), F.lit(salts)))
     copies = dimension.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted.join(copies, [*on, "salt"], how).drop("salt")
 
 
-def measured(digest: DataFrame) -> DataFrame:
+def measured(digest: DataFrame, scratch: Folder) -> DataFrame:
     """Save a digest of large tables, so that `lookup` goes by its own size and not by theirs."""
-    if is_small(digest):
-        return digest
-    return Folder.fresh(digest.sparkSession, "digest").save(digest, "digest")
+    return digest if is_small(digest) else scratch.save(digest, "digest")

@@ -58,7 +58,8 @@ def links_through_anchors(anchors: DataFrame, peers: DataFrame, products: DataFr
     """
     ours = with_products(_by_meeting_point(anchors, "code"), products)
     theirs = _by_meeting_point(peers, "extcode", "idrival")
-    return lookup(theirs, ours, _MEETING_POINT).select("id", "extcode", "idrival")
+    met = lookup(theirs, ours, _MEETING_POINT, spread_by=["extcode"])
+    return met.select("id", "extcode", "idrival")
 
 
 def merge_links(stored: DataFrame, learned: DataFrame, now: datetime) -> DataFrame:

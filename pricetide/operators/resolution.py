@@ -5,23 +5,28 @@ otherwise, drops listings without one. `code` becomes the code of the product th
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.operators.catalog import barcodes, join_catalog
 from pricetide.operators.joins import lookup
+from pricetide.schemas import OFFER_SPREAD
 from pricetide.sources.tables import Tables
 
 PLATFORM_KEY = ["product_id", "producer_id"]
 
+_join_links = partial(lookup, spread_by=OFFER_SPREAD)
+
 
 def by_competitor_code(
     listings: DataFrame, competitors: DataFrame, on: Sequence[str], tables: Tables
 ) -> DataFrame:
     """Resolve `extcode` for the `idrival` of each row of `competitors` that matches `on`."""
     attributed = join_catalog(listings.drop("code", "idrival"), competitors, on)
-    return lookup(attributed, _competitor_codes(tables), ["idrival", "extcode"]).drop("idrival")
+    found = _join_links(attributed, _competitor_codes(tables), ["idrival", "extcode"])
+    return found.drop("idrival")
 
 
 def by_platform_key(
@@ -30,14 +35,14 @@ def by_platform_key(
     """Resolve `product_id` and `producer_id` through the links of a platform, or of any."""
     links = platform_keys(tables.platform_links, platform)
     codes = links.join(tables.products, "id").select(*on, "code")
-    return lookup(listings.drop("code", "idrival"), codes, on)
+    return _join_links(listings.drop("code", "idrival"), codes, on)
 
 
 def by_barcode(listings: DataFrame, products: DataFrame) -> DataFrame:
     """Resolve `barcode` to the parent of each catalog entry for it."""
     entries = barcodes(products).selectExpr("code as barcode", "pid as id")
-    parents = lookup(entries, products.select("id", "code"), ["id"]).drop("id")
-    return lookup(listings.drop("code"), parents, ["barcode"])
+    parents = lookup(entries, products.select("id", "code"), ["id"], spread_by=["barcode"])
+    return _join_links(listings.drop("code"), parents.drop("id"), ["barcode"])
 
 
 def fill_missing_codes(listings: DataFrame, tables: Tables) -> DataFrame:
@@ -47,7 +52,7 @@ def fill_missing_codes(listings: DataFrame, tables: Tables) -> DataFrame:
     attributed = join_catalog(listings.drop("idrival"), competitors, ["mask", "id1"], "left")
     is_missing = F.col("code").eqNullSafe("")
     missing = attributed.where(is_missing).drop("code")
-    found = lookup(missing, _competitor_codes(tables, "left"), ["idrival", "extcode"], "left")
+    found = _join_links(missing, _competitor_codes(tables, "left"), ["idrival", "extcode"], "left")
     return attributed.where(~is_missing).unionByName(found).drop("idrival")
 
 

@@ -1,10 +1,12 @@
 """Finding names that are spelled almost alike, exactly and without comparing all of them.
 
-Two sets can only be similar if they share one of their few rarest elements, so only those are
-joined (Xiao et al., "Efficient similarity joins for near duplicate detection", 2008). Drug names
-are built from few syllables, so that alone leaves many chance meetings. A small bitmap per name
-rules nearly all of them out inside the join, before any pair is emitted (Sandes et al., "Bitmap
-filter: speeding up exact set similarity joins with bitwise operations", 2020).
+Two sets can only be similar if they have about the same size and share one of their few rarest
+elements, so names are joined on those elements and a band of sizes (Xiao et al., "Efficient
+similarity joins for near duplicate detection", 2008).
+
+Drug names are built from few syllables, so that alone leaves many chance meetings. A small bitmap
+per name rules nearly all of them out inside the join, before any pair is emitted (Sandes et al.,
+"Bitmap filter: speeding up exact set similarity joins with bitwise operations", 2020).
 """
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +18,7 @@ from pricetide.sizes import busy_tasks
 from pricetide.stores.folder import Folder
 
 _RUN_LENGTH = 3
+_BAND_RATIO = 1.25
 _ROUNDING_SLACK = 1e-9
 _BITMAP = ["bits0", "bits1", "bits2", "bits3"]
 
@@ -38,21 +41,26 @@ def similar_names(left: DataFrame, right: DataFrame, threshold: float, folder: F
     `right_name` and `similarity`, one row per pair. Intermediate tables go to the folder.
     """
     left = folder.save(left.distinct().withColumn("side", F.lit("left")), "names")
-    right = lookup(right.distinct(), left.select("block").distinct(), ["block"], "left_semi")
+    blocks = left.select("block").distinct()
+    right = lookup(right.distinct(), blocks, ["block"], "left_semi", spread_by=["name"])
     names = left.unionByName(right.withColumn("side", F.lit("right")))
     names = names.repartition(busy_tasks(names), "block", "name")
-    prefixes = folder.save(_rarest_trigrams(names, threshold - _ROUNDING_SLACK), "prefixes")
+    least = threshold - _ROUNDING_SLACK
+    prefixes = folder.save(_rarest_trigrams(names, least, folder), "prefixes")
 
     def side(label: str) -> DataFrame:
         own = (f"{name} as {label}_{name}" for name in ("name", "size", "rest", *_BITMAP))
         return prefixes.where(F.col("side") == label).selectExpr("block", "trigram", *own)
 
+    bands = F.sequence(*(_size_band(F.col("left_size") * ratio) for ratio in (least, 1 / least)))
+    sought = side("left").withColumn("band", F.explode(bands))
+    offered = side("right").withColumn("band", _size_band(F.col("right_size")))
     sizes = F.col("left_size") + F.col("right_size")
     differing = F.expr(" + ".join(f"bit_count(left_{bits} ^ right_{bits})" for bits in _BITMAP))
     most_shared = F.least("left_rest", "right_rest", (sizes - differing) / 2)
     shared = F.size(F.array_intersect(trigrams("left_name"), trigrams("right_name")))
     return (
-        lookup(side("right"), side("left"), ["block", "trigram"])
+        lookup(offered, sought, ["block", "trigram", "band"], spread_by=["right_name"])
         .where(most_shared / (sizes - most_shared) >= threshold)
         .select("block", "left_name", "right_name", sizes.alias("sizes"))
         .distinct()
@@ -62,7 +70,11 @@ def similar_names(left: DataFrame, right: DataFrame, threshold: float, folder: F
     )
 
 
-def _rarest_trigrams(names: DataFrame, threshold: float) -> DataFrame:
+def _size_band(size: Column) -> Column:
+    return F.floor(F.log(_BAND_RATIO, size))
+
+
+def _rarest_trigrams(names: DataFrame, threshold: float, folder: Folder) -> DataFrame:
     """Each name's rarest trigrams, with its `size`, its bitmap and the `rest` from each one on.
 
     Every trigram flips one bit, so two bitmaps differ in no more bits than their sets in members.
@@ -75,8 +87,9 @@ def _rarest_trigrams(names: DataFrame, threshold: float) -> DataFrame:
     )
     size = F.col("size")
     prefix = F.slice("ordered", 1, (size - F.ceil(size * threshold) + 1).cast("int"))
+    counts = measured(tokens.groupBy("trigram").count(), folder)
     return (
-        lookup(tokens, measured(tokens.groupBy("trigram").count()), ["trigram"])
+        lookup(tokens, counts, ["trigram"], spread_by=["name"])
         .withColumn("bit", F.pmod(F.hash("trigram"), F.lit(64 * len(_BITMAP))))
         .groupBy(*names.columns)
         .agg(by_rarity.alias("ordered"), F.count("*").alias("size"), *bitmap)

@@ -16,7 +16,7 @@ from pricetide.operators.joins import lookup, measured
 from pricetide.operators.statistics import medians
 from pricetide.schemas import PRICE_KEY, SELLER_KEY
 from pricetide.sources.tables import Source, Tables
-from pricetide.stores.folder import Folder
+from pricetide.stores.folder import detached, scratch_folder
 
 # A price is an outlier if it is more than this many median deviations away from the median.
 OUTLIER_DEVIATIONS = 10
@@ -64,16 +64,17 @@ def normalize_product_codes(spark: SparkSession, source: Source) -> DataFrame:
     cells = tables.sheet_cells.select("file_id", "row_no", "col_no", "cell_text").where(
         F.col("col_no").isin([layout.code_column for layout in layouts])
     )
-    spellings = (
-        lookup(cells, measured(workbooks), ["file_id", "col_no"])
-        .where("row_no >= first_row")
-        .groupBy(F.col("cell_text").alias("raw_code"))
-        .agg(F.count("*").alias("cells"))
-        .withColumn("code", normalize_code("raw_code"))
-    )
     known = goods(tables.products).select("code", F.lit(True).alias("known")).distinct()
-    matched = lookup(spellings, known, ["code"], "left").fillna({"known": False})
-    return matched.select("raw_code", "code", "cells", "known")
+    with scratch_folder(spark) as scratch:
+        spellings = (
+            lookup(cells, measured(workbooks, scratch), ["file_id", "col_no"], spread_by=["row_no"])
+            .where("row_no >= first_row")
+            .groupBy(F.col("cell_text").alias("raw_code"))
+            .agg(F.count("*").alias("cells"))
+            .withColumn("code", normalize_code("raw_code"))
+        )
+        matched = lookup(spellings, known, ["code"], "left", spread_by=["raw_code"])
+        return detached(matched.select("raw_code", "code", "cells", "known").fillna(False))
 
 
 def recheck_stored_prices(spark: SparkSession, source: Source) -> DataFrame:
@@ -103,22 +104,25 @@ def price_outliers_without_cost(
     """
     tables = Tables.open(spark, source)
     prices = _stored_prices_of_goods(tables, F.zeroifnull("svss") == 0).select(*PRICE_KEY, "price")
-    folder = Folder.fresh(spark, "outliers")
-    prices = folder.save(prices, "prices")
     price, deviation = F.col("price"), F.col("deviation")
     distance = F.abs(price - F.col("median_price"))
-    for name, value in {"median_price": price, "deviation": distance}.items():
-        per_good = folder.save(medians(prices, "product_id", value, name), name)
-        prices = lookup(prices, per_good, ["product_id"])
-    return prices.where((deviation > 0) & (distance > deviation * deviations)).selectExpr(
-        *PRICE_KEY, "price", "double(median_price)", "double(deviation)"
-    )
+    with scratch_folder(spark) as scratch:
+        prices = scratch.save(prices, "prices")
+        for name, value in {"median_price": price, "deviation": distance}.items():
+            per_good = scratch.save(medians(prices, "product_id", value, name), name)
+            prices = lookup(prices, per_good, ["product_id"], spread_by=PRICE_KEY)
+        return detached(
+            prices.where((deviation > 0) & (distance > deviation * deviations)).selectExpr(
+                *PRICE_KEY, "price", "double(median_price)", "double(deviation)"
+            )
+        )
 
 
 def _stored_prices_of_goods(tables: Tables, cost_condition: Column) -> DataFrame:
     chosen = costed_goods(tables.products, tables.product_costs).where(cost_condition)
     by_id = chosen.drop("code").withColumnRenamed("id", "product_id")
-    return lookup(tables.stored_prices.where(F.col("price") > 0), by_id, ["product_id"])
+    positive = tables.stored_prices.where(F.col("price") > 0)
+    return lookup(positive, by_id, ["product_id"], spread_by=PRICE_KEY)
 
 
 # Each kind of check gives rows that say of a `count` of table rows whether they are `sound`.

@@ -54,7 +54,7 @@ def detect_layout_drift(spark: SparkSession, source: Source) -> DataFrame:
     files = (
         listings.deliveries.workbooks.select("file_id", "layout", "mask")
         .join(_signs_of_health(listings.all(), tables), "file_id", "left")
-        .join(_column_shifts(listings.deliveries), "file_id", "left")
+        .join(_column_shifts(listings.deliveries, folder), "file_id", "left")
         .fillna(0)
     )
     files = folder.save(files, "files")
@@ -71,7 +71,7 @@ def detect_layout_drift(spark: SparkSession, source: Source) -> DataFrame:
         )
     symptoms = (F.when(F.expr(condition), symptom) for symptom, condition in conditions.items())
     return (
-        lookup(files, measured(files.groupBy("mask").agg(*medians)), ["mask"])
+        lookup(files, measured(files.groupBy("mask").agg(*medians), folder), ["mask"])
         .select(*files.columns, F.array_compact(F.array(*symptoms)).alias("symptoms"))
         .withColumn("drifted", F.size("symptoms") > 0)
     )
@@ -159,7 +159,7 @@ def _signs_of_health(listings: DataFrame, tables: Tables) -> DataFrame:
     return flagged.groupBy("file_id").agg(F.count("*").alias("listings"), *shares)
 
 
-def _column_shifts(deliveries: Deliveries) -> DataFrame:
+def _column_shifts(deliveries: Deliveries, folder: Folder) -> DataFrame:
     """By how many columns each workbook's cells stand to the right of where its mask has them.
 
     A file's profile is the share of its cells per column and kind. Its fit to the mask's mean
@@ -171,7 +171,8 @@ def _column_shifts(deliveries: Deliveries) -> DataFrame:
         deliveries.tables.sheet_cells.groupBy("file_id", "col_no", kind.alias("kind"))
         .count()
         .join(deliveries.workbooks.select("file_id", "mask"), "file_id")
-        .withColumn("share", F.expr("count / sum(count) over (partition by file_id)"))
+        .withColumn("share", F.expr("count / sum(count) over (partition by file_id)")),
+        folder,
     )
     usual = (
         profiles.groupBy("mask", "col_no", "kind")
@@ -181,7 +182,7 @@ def _column_shifts(deliveries: Deliveries) -> DataFrame:
         .withColumn("col_no", F.try_add("col_no", "shift"))
     )
     return (
-        lookup(profiles, measured(usual), ["mask", "col_no", "kind"])
+        lookup(profiles, measured(usual, folder), ["mask", "col_no", "kind"])
         .groupBy("file_id", "shift")
         .agg(F.round(F.sum(F.least("share", "usual")), 9).alias("fit"))
         .groupBy("file_id")

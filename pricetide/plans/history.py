@@ -112,7 +112,7 @@ def stock_valuation(spark: SparkSession, source: Source) -> DataFrame:
     item = ["idrival", "af_prodid", "af_mfid"]
     positions = tables.stored_stocks.where(F.isnotnull("stock"))
     links = platform_keys(tables.platform_links, STOCK_PLATFORM).toDF("product_id", *item[1:])
-    held = lookup(positions.select(*item).distinct(), links, item[1:])
+    held = lookup(positions.select(*item).distinct(), links, item[1:], spread_by=["idrival"])
     prices = (
         competitor_prices(tables.stored_prices, tables.price_lists)
         .join(held, ["idrival", "product_id"])

@@ -14,7 +14,7 @@ from pricetide.operators.catalog import (
     with_goods,
     with_lists,
 )
-from pricetide.operators.graphs import EDGES_PER_TASK, connected_components, nearest_seeds
+from pricetide.operators.graphs import connected_components, nearest_seeds
 from pricetide.operators.joins import lookup, measured
 from pricetide.operators.outside_keys import (
     COMPETITOR,
@@ -29,9 +29,9 @@ from pricetide.operators.resolution import PLATFORM_KEY, platform_keys
 from pricetide.operators.sheets import cell, row_listings
 from pricetide.operators.similarity import similar_names
 from pricetide.operators.stocks import STOCK_PLATFORM
-from pricetide.schemas import ddl
+from pricetide.schemas import OFFER_SPREAD, ddl
 from pricetide.sources.tables import Source, Tables
-from pricetide.stores.folder import Folder
+from pricetide.stores.folder import Folder, detached, scratch_folder
 
 NAME_SIMILARITY = 0.7
 
@@ -53,27 +53,37 @@ def ambiguous_links(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def match_path_conflicts(spark: SparkSession, source: Source) -> DataFrame:
-    """Find the listings whose competitor code and platform key are linked to different products."""
+    """Find the listings whose competitor code and platform key are linked to different products.
+
+    A key's products are gathered only if it is offered together with another linked key.
+    """
     tables = Tables.open(spark, source)
     code_key = ["idrival", "extcode"]
+    paths = {
+        "code_ids": (tables.competitor_links, code_key),
+        "platform_ids": (platform_keys(tables.platform_links, STOCK_PLATFORM), PLATFORM_KEY),
+    }
     listings = (
         with_competitors(tables.offers, tables.feed_formats, tables.price_lists)
         .groupBy(*code_key, *PLATFORM_KEY)
         .agg(F.count("*").alias("offers"))
     )
-    ids = F.sort_array(F.collect_list("id"))
-    by_code = tables.competitor_links.groupBy(*code_key).agg(ids.alias("code_ids"))
-    by_platform = (
-        platform_keys(tables.platform_links, STOCK_PLATFORM)
-        .groupBy(*PLATFORM_KEY)
-        .agg(ids.alias("platform_ids"))
-    )
-    return (
-        lookup(lookup(listings, by_platform, PLATFORM_KEY), by_code, code_key)
-        .where("code_ids != platform_ids")
-        .select(*listings.columns, "code_ids", "platform_ids")
-        .withColumn("disjoint", ~F.arrays_overlap("code_ids", "platform_ids"))
-    )
+    columns, both_keys = listings.columns, ["extcode", "product_id"]
+    for links, key in paths.values():
+        linked = links.select(*key).distinct()
+        listings = lookup(listings, linked, key, "left_semi", spread_by=both_keys)
+    with scratch_folder(spark) as scratch:
+        described = listings = scratch.save(listings, "listings")
+        for name, (links, key) in paths.items():
+            keys = listings.select(*key).distinct()
+            offered = lookup(links, keys, key, "left_semi", spread_by=["id"])
+            ids = offered.groupBy(*key).agg(F.sort_array(F.collect_list("id")).alias(name))
+            described = lookup(described, ids, key)
+        return detached(
+            described.where("code_ids != platform_ids")
+            .select(*columns, *paths)
+            .withColumn("disjoint", ~F.arrays_overlap(*paths))
+        )
 
 
 def rematch_unresolved_offers(spark: SparkSession, source: Source) -> DataFrame:
@@ -92,8 +102,9 @@ def rematch_unresolved_offers(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("dateprice", "kodpost", "key")
         .agg(F.min("price").alias("price"))
     )
+    links = _to_existing_products(keyed_links(tables), sold)
     return (
-        lookup(keyed, _to_existing_products(keyed_links(tables), sold), ["key"])
+        lookup(keyed, links, ["key"], spread_by=OFFER_SPREAD)
         .groupBy("dateprice", "kodpost", "id")
         .agg(
             F.min("price").alias("price"),
@@ -103,9 +114,7 @@ def rematch_unresolved_offers(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def link_graph_components(
-    spark: SparkSession, source: Source, edges_per_task: int = EDGES_PER_TASK
-) -> DataFrame:
+def link_graph_components(spark: SparkSession, source: Source) -> DataFrame:
     """Group the products that shared outside keys tie together, directly or through others.
 
     Large groups point to duplicate products or wrong links. A group goes by its lowest id.
@@ -114,26 +123,24 @@ def link_graph_components(
     links = _to_existing_products(keyed_links(tables), tables.products)
     # A key ties each of its products to the lowest one: a star, however many share the key.
     hubs = links.groupBy("key").agg(F.min("id").alias("hub"), F.count("*").alias("products"))
-    stars = lookup(links, hubs.where(F.col("products") > 1), ["key"]).where("id != hub")
-    edges = stars.selectExpr("id as a", "hub as b").distinct()
-    components = connected_components(edges, Folder.fresh(spark, "components"), edges_per_task)
-    groups = components.groupBy("component").agg(
-        F.min("node").alias("group_id"), F.count("*").alias("group_size")
-    )
-    members = lookup(components, groups, ["component"]).withColumnRenamed("node", "id")
-    return (
-        links.select("id")
-        .distinct()
-        .join(members, "id", "left")
-        .selectExpr(
-            "id", "coalesce(group_id, id) as group_id", "coalesce(group_size, 1) as group_size"
+    stars = lookup(links, hubs.where(F.col("products") > 1), ["key"], spread_by=["id"])
+    edges = stars.where("id != hub").selectExpr("id as a", "hub as b").distinct()
+    with scratch_folder(spark) as scratch:
+        components = connected_components(edges, scratch).withColumnRenamed("node", "id")
+        groups = components.groupBy("component").agg(
+            F.min("id").alias("group_id"), F.count("*").alias("group_size")
+        )
+        return detached(
+            links.select("id")
+            .distinct()
+            .join(lookup(components, groups, ["component"], spread_by=["id"]), "id", "left")
+            .selectExpr(
+                "id", "coalesce(group_id, id) as group_id", "coalesce(group_size, 1) as group_size"
+            )
         )
-    )
 
 
-def propagate_links(
-    spark: SparkSession, source: Source, edges_per_task: int = EDGES_PER_TASK
-) -> DataFrame:
+def propagate_links(spark: SparkSession, source: Source) -> DataFrame:
     """Propose a product for unknown keys, from the nearest known key that they are seen with.
 
     An offer that has both a competitor's code and a platform key connects the two. `hops` counts
@@ -152,11 +159,13 @@ def propagate_links(
     links = keyed_links(tables).where(f"key.platform is null or key.platform = '{STOCK_PLATFORM}'")
     known = links.groupBy("key").agg(F.min("id").alias("label"))
     seeds = known.select(F.to_json("key").alias("node"), "label")
-    return (
-        nearest_seeds(edges, seeds, Folder.fresh(spark, "search"), edges_per_task)
-        .withColumn("key", F.from_json("node", ddl(KEY_FIELDS)))
-        .selectExpr("key.kind", "key.idrival", "key.ext_key", "key.ext_mfid", "hops", "label as id")
-    )
+    with scratch_folder(spark) as scratch:
+        found = nearest_seeds(edges, scratch.save(seeds, "seeds"), scratch)
+        return detached(
+            found.withColumn("key", F.from_json("node", ddl(KEY_FIELDS))).selectExpr(
+                "key.kind", "key.idrival", "key.ext_key", "key.ext_mfid", "hops", "label as id"
+            )
+        )
 
 
 def suggest_name_links(
@@ -164,30 +173,36 @@ def suggest_name_links(
 ) -> DataFrame:
     """Suggest products for unlinked names in market reviews, from their maker's similar names."""
     tables = Tables.open(spark, source)
+    links = tables.platform_links.selectExpr("ext_mfid as block", "ext_prodid as name", "id")
+    linked = links.withColumnRenamed("name", "right_name").distinct()
+    with scratch_folder(spark) as scratch:
+        unlinked = _review_names(tables, scratch).join(links, ["block", "name"], "left_anti")
+        pairs = similar_names(unlinked, links.drop("id"), threshold, scratch)
+        return detached(
+            lookup(pairs, linked, ["block", "right_name"], spread_by=["left_name"]).selectExpr(
+                "left_name as review_name",
+                "block as maker",
+                "right_name as linked_name",
+                "id",
+                "similarity",
+            )
+        )
+
+
+def _review_names(tables: Tables, scratch: Folder) -> DataFrame:
+    """Each distinct `name` in the market reviews that has a maker, which is its `block`."""
     reviews = Inbox(tables, [Fefivemin]).deliveries.workbooks.select("file_id")
     cells = tables.sheet_cells.where(
         (F.col("row_no") >= Fefivemin.first_row)
         & F.col("col_no").isin(Fefivemin.name_column, Fefivemin.maker_column)
     )
-    rows = row_listings(
-        lookup(cells, measured(reviews), ["file_id"]), is_price=F.lit(False), is_needed=F.lit(True)
-    )
-    named = rows.select(
+    cells = lookup(cells, measured(reviews, scratch), ["file_id"], spread_by=["row_no"])
+    named = row_listings(cells, is_price=F.lit(False), is_needed=F.lit(True)).select(
         strip(cell(Fefivemin.maker_column).text).alias("block"),
         strip(cell(Fefivemin.name_column).text).alias("name"),
     )
-    links = tables.platform_links.selectExpr("ext_mfid as block", "ext_prodid as name", "id")
-    unlinked = named.distinct().where("block != ''").join(links, ["block", "name"], "left_anti")
-    pairs = similar_names(unlinked, links.drop("id"), threshold, Folder.fresh(spark, "names"))
-    linked = links.withColumnRenamed("name", "right_name").distinct()
-    return lookup(pairs, linked, ["block", "right_name"]).selectExpr(
-        "left_name as review_name",
-        "block as maker",
-        "right_name as linked_name",
-        "id",
-        "similarity",
-    )
+    return named.distinct().where("block != ''")
 
 
 def _to_existing_products(links: DataFrame, products: DataFrame) -> DataFrame:
-    return lookup(links, products.select("id"), ["id"], "left_semi")
+    return lookup(links, products.select("id"), ["id"], "left_semi", spread_by=["key"])

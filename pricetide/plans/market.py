@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricetide.functions.dates import week_start
-from pricetide.operators.catalog import join_catalog, with_list_competitor
+from pricetide.operators.catalog import CATALOG_BROADCAST_BYTES, join_catalog, with_list_competitor
 from pricetide.operators.freshness import advance_lists, complete_deliveries
-from pricetide.operators.joins import measured
 from pricetide.operators.prices import accepted_prices, merge_lowest
 from pricetide.operators.statistics import compare_members
 from pricetide.plans.run import TRIAL_RUN_AT
+from pricetide.sizes import is_small
 from pricetide.sources.tables import Source, Tables
 
 _MARKET = ["dateprice", "product_id"]
@@ -69,7 +69,10 @@ def latest_price_snapshot(
         .where(F.col("recency") == 1)
         .drop("recency")
     )
-    freshness = measured(lists.selectExpr("kodpost", "lastupd as list_lastupd"))
+    freshness = lists.selectExpr("kodpost", "lastupd as list_lastupd")
+    # It has one row per price list, whatever the size of the offers that it comes from.
+    if is_small(tables.price_lists, CATALOG_BROADCAST_BYTES):
+        return latest.join(F.broadcast(freshness), "kodpost", "left")
     return join_catalog(latest, freshness, ["kodpost"], "left")
 
 

@@ -9,7 +9,7 @@ from pricetide.operators.joins import lookup
 from pricetide.operators.statistics import k_means
 from pricetide.sizes import busy_tasks
 from pricetide.sources.tables import Source, Tables
-from pricetide.stores.folder import Folder
+from pricetide.stores.folder import Folder, detached, scratch_folder
 
 LEVEL_SWEEPS = 10
 PRICING_STYLES = 4
@@ -30,33 +30,12 @@ def list_price_levels(spark: SparkSession, source: Source, sweeps: int = LEVEL_S
     Log prices are split into a product effect and a list effect by fitting each in turn. The store
     is read once; the sweeps work on one row per list and product.
     """
-    folder = Folder.fresh(spark, "levels")
     positive = Tables.open(spark, source).stored_prices.where(F.col("price") > 0)
     cells = positive.groupBy("kodpost", "product_id").agg(
         F.count("*").alias("prices"), F.sum(F.ln("price")).alias("logs")
     )
-    cells = folder.save(cells, "cells")
-    cells = cells.repartition(busy_tasks(cells), "product_id").persist()
-    # A product has one row per list here, however many prices it had.
-    product = Window.partitionBy("product_id")
-    product_effect = (
-        F.sum(F.expr("logs - prices * effect")).over(product) / F.sum("prices").over(product)
-    )
-    current = cells.withColumn("effect", F.lit(0.0))
-    try:
-        for _ in range(sweeps):
-            effects = (
-                current.withColumn("product_effect", product_effect)
-                .groupBy("kodpost")
-                .agg(
-                    F.expr("sum(logs - prices * product_effect) / sum(prices) as effect"),
-                    F.sum("prices").alias("prices"),
-                )
-            )
-            effects = folder.hold(effects, "effects")
-            current = join_catalog(cells, effects.drop("prices"), ["kodpost"])
-    finally:
-        cells.unpersist()
+    with scratch_folder(spark) as scratch:
+        effects = detached(_list_effects(scratch.save(cells, "cells"), sweeps, scratch))
     mean_effect = effects.selectExpr("sum(effect * prices) / sum(prices)").scalar()
     return effects.select(
         "kodpost", "prices", F.exp(F.col("effect") - mean_effect).alias("price_level")
@@ -100,7 +79,7 @@ def estimate_missing_costs(
         .agg(F.avg(F.ln("price").cast(_EXACT)).cast("double").alias("x"))
     )
     plausible = corridor_side(F.exp("x")) == INSIDE
-    cells = lookup(typical, sold, ["id"]).select(
+    cells = lookup(typical, sold, ["id"], spread_by=["kodpost"]).select(
         "id",
         "kodpost",
         "x",
@@ -108,18 +87,18 @@ def estimate_missing_costs(
         F.when(plausible, F.col("x") - F.ln(cost)).alias("y"),
         F.pmod(F.hash("id"), F.lit(folds)).alias("fold"),
     )
-    folder = Folder.fresh(spark, "costs")
-    cells = folder.save(cells, "cells")
-    lines = folder.hold(_markup_lines(cells.where(F.isnotnull("y")), folds), "lines")
-    overall = lines.where(F.isnull("kodpost")).selectExpr("fold", "line as overall")
     line = F.coalesce("line", "overall")
     guess = F.col("x") - F.zeroifnull(line["intercept"] + line["slope"] * F.col("x"))
-    of_list = join_catalog(cells, lines, ["fold", "kodpost"], "left")
-    return (
-        join_catalog(of_list, overall, ["fold"], "left")
-        .groupBy("id", "known_cost")
-        .agg(F.exp(F.median(guess)).alias("estimated_cost"))
-    )
+    with scratch_folder(spark) as scratch:
+        cells = scratch.save(cells, "cells")
+        lines = scratch.save(_markup_lines(cells.where(F.isnotnull("y")), folds), "lines")
+        overall = lines.where(F.isnull("kodpost")).selectExpr("fold", "line as overall")
+        of_list = join_catalog(cells, lines, ["fold", "kodpost"], "left")
+        return detached(
+            join_catalog(of_list, overall, ["fold"], "left")
+            .groupBy("id", "known_cost")
+            .agg(F.exp(F.median(guess)).alias("estimated_cost"))
+        )
 
 
 def cluster_price_lists(
@@ -134,15 +113,39 @@ def cluster_price_lists(
     )
     plausible = _prices_with_cost(Tables.open(spark, source)).where(corridor_side(price) == INSIDE)
     points = plausible.groupBy("kodpost").agg(*means).dropna()
-    points = Folder.fresh(spark, "styles").hold(points, "points")
-    return k_means(points, list(bands), styles, "style")
+    return k_means(detached(points), list(bands), styles, "style")
 
 
 def _prices_with_cost(tables: Tables) -> DataFrame:
     cost = F.col("svss")
     costs = tables.product_costs.where(cost > 0).withColumns(price_bounds(cost))
     positive = tables.stored_prices.where(F.col("price") > 0).drop("dateprice")
-    return lookup(positive, costs.withColumnRenamed("id", "product_id"), ["product_id"])
+    by_product = costs.withColumnRenamed("id", "product_id")
+    return lookup(positive, by_product, ["product_id"], spread_by=["kodpost", "price"])
+
+
+def _list_effects(cells: DataFrame, sweeps: int, scratch: Folder) -> DataFrame:
+    """Each list's `effect` and number of `prices`, from their count and `logs` per product."""
+    cells = cells.repartition(busy_tasks(cells), "product_id").persist()
+    # A product has one row per list here, however many prices it had.
+    product = Window.partitionBy("product_id")
+    residual = F.sum(F.expr("logs - prices * effect")).over(product)
+    current = cells.withColumn("effect", F.lit(0.0))
+    try:
+        for _ in range(sweeps):
+            effects = (
+                current.withColumn("product_effect", residual / F.sum("prices").over(product))
+                .groupBy("kodpost")
+                .agg(
+                    F.expr("sum(logs - prices * product_effect) / sum(prices) as effect"),
+                    F.sum("prices").alias("prices"),
+                )
+            )
+            effects = scratch.save(effects, "effects")
+            current = join_catalog(cells, effects.drop("prices"), ["kodpost"])
+    finally:
+        cells.unpersist()
+    return effects
 
 
 def _markup_lines(samples: DataFrame, folds: int) -> DataFrame:

@@ -1,14 +1,15 @@
 """Estimates over the staged offers, from sketches that each task builds and that merge cheaply."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetide.functions.corridor import cost_tier, markup
 from pricetide.operators.catalog import costed_goods, goods, with_goods, with_lists
-from pricetide.operators.joins import lookup
 from pricetide.operators.prices import PRIMARY_LEVEL
 from pricetide.sources.tables import Source, Tables
-from pricetide.stores.folder import Folder
+from pricetide.stores.folder import detached
 
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 
@@ -18,6 +19,9 @@ _COUNT_BITS = 14
 _OVERLAP_BITS = 12
 _RANK_ACCURACY = 1000
 
+# Lists are compared in blocks of about this many, whose sketches take up to 2 MB.
+_LISTS_PER_BLOCK = 64
+
 
 def approx_feed_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate the distinct codes per list and day. Rows with a null in either are totals."""
@@ -66,6 +70,7 @@ def approx_assortment_overlap(spark: SparkSession, source: Source) -> DataFrame:
 
     Offers are reduced to one sketch per list, so the work per pair does not grow with them. Each
     sketch is cut back to its nominal size, which makes it independent of the order of its input.
+    Blocks of lists are joined to each other, so no sketch is shuffled once per pair.
     """
     tables = Tables.open(spark, source)
     listed = with_lists(tables.offers, tables.feed_formats).select("kodpost", "code").distinct()
@@ -75,17 +80,23 @@ def approx_assortment_overlap(spark: SparkSession, source: Source) -> DataFrame:
         .agg(F.theta_sketch_agg("id", _OVERLAP_BITS).alias("sketch"))
         .withColumn("sketch", F.theta_union("sketch", "sketch", _OVERLAP_BITS))
     )
-    ranges = Folder.fresh(spark, "sketches").save(ranges, "ranges")
-    # The report has a row for every two lists of the catalog, so their ids fit one array.
+    ranges = detached(ranges)
+    count = max(math.ceil(ranges.count() / _LISTS_PER_BLOCK), 1)
+    blocks = ranges.groupBy(F.pmod(F.hash("kodpost"), F.lit(count)).alias("block")).agg(
+        F.collect_list(F.struct("kodpost", "sketch")).alias("lists")
+    )
     pairs = (
-        ranges.select(F.sort_array(F.collect_list("kodpost")).alias("lists"))
-        .selectExpr("lists", "posexplode(lists) as (position, kodpost_b)")
-        .repartition(spark.sparkContext.defaultParallelism, "kodpost_b")
-        .selectExpr("explode(slice(lists, 1, position)) as kodpost_a", "kodpost_b")
+        blocks.withColumn("partner", F.explode(F.sequence("block", F.lit(count - 1))))
+        .join(blocks.toDF("partner", "partners").hint("shuffle_merge"), "partner")
+        .selectExpr("block = partner as is_own", "partners", "explode(lists) as a")
+        .selectExpr("is_own", "a", "explode(partners) as b")
+        .where("a.kodpost < b.kodpost or not is_own")
     )
-    for side in "ab":
-        pairs = lookup(pairs, ranges.toDF(f"kodpost_{side}", side), [f"kodpost_{side}"])
     # With room for both sketches, the union samples at the same rate as the intersection.
-    either = F.theta_sketch_estimate(F.theta_union("a", "b", _OVERLAP_BITS + 2))
-    both = F.theta_sketch_estimate(F.theta_intersection("a", "b"))
-    return pairs.select("kodpost_a", "kodpost_b", (both / either).alias("overlap"))
+    either = F.theta_sketch_estimate(F.theta_union("a.sketch", "b.sketch", _OVERLAP_BITS + 2))
+    both = F.theta_sketch_estimate(F.theta_intersection("a.sketch", "b.sketch"))
+    return pairs.select(
+        F.least("a.kodpost", "b.kodpost").alias("kodpost_a"),
+        F.greatest("a.kodpost", "b.kodpost").alias("kodpost_b"),
+        (both / either).alias("overlap"),
+    )

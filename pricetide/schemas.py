@@ -122,6 +122,9 @@ STOCK_KEY = ["datestock", "idrival", "idrivalfilial", "af_prodid", "af_mfid"]
 COMPETITOR_LINK_KEY = ["id", "extcode", "idrival"]
 PLATFORM_LINK_KEY = ["id", "platform", "ext_prodid", "ext_mfid"]
 
+# Narrow columns that vary among the offers or listings of one key, and so can spread a hot one.
+OFFER_SPREAD = ["file_id", "row_no", "dateprice", "kodpost", "price"]
+
 KEYS = {
     "products": ["id"],
     "product_costs": ["id"],

@@ -1,12 +1,18 @@
 """What is known about a frame's size before it runs, and what follows from that."""
 
-from pyspark.sql import DataFrame
+import re
+
+from pyspark.sql import DataFrame, SparkSession
 
 _BYTES_PER_BUSY_TASK = 4 << 20
+_BYTE_UNITS = ("", "k", "m", "g", "t", "p")
 
 
 def input_bytes(frame: DataFrame) -> int:
-    """The total size of a frame's inputs. Streams and inputs of unknown size count as huge."""
+    """The total size of a frame's inputs. Streams and inputs of unknown size count as huge.
+
+    PySpark has no public access to plan statistics, so this asks the JVM side of the frame.
+    """
     inputs = frame._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(str(inputs.apply(n).stats().sizeInBytes())) for n in range(inputs.size()))
 
@@ -18,12 +24,19 @@ def is_small(frame: DataFrame, limit: int | None = None) -> bool:
     meet the join of two tiny ones. For frames that multiply no rows, the sum is the honest bound.
     """
     if limit is None:
-        limit = frame.sparkSession._jconf.autoBroadcastJoinThreshold()
+        limit = _bytes_setting(frame.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
     return input_bytes(frame) <= limit
 
 
 def busy_tasks(frame: DataFrame) -> int:
     """How many tasks to use for work, such as parsing, that costs more per byte than most."""
     spark = frame.sparkSession
-    wanted = min(input_bytes(frame) // _BYTES_PER_BUSY_TASK, spark._jconf.numShufflePartitions())
+    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    wanted = min(input_bytes(frame) // _BYTES_PER_BUSY_TASK, most)
     return max(wanted, spark.sparkContext.defaultParallelism)
+
+
+def _bytes_setting(spark: SparkSession, key: str) -> int:
+    setting = spark.conf.get(key).strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(number) << 10 * _BYTE_UNITS.index(unit)

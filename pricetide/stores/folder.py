@@ -8,8 +8,6 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-MOST_HELD_ROWS = 10_000
-
 
 @dataclass(frozen=True)
 class Folder:
@@ -35,13 +33,6 @@ class Folder:
         frame.write.parquet(path)
         return self.spark.read.schema(frame.schema).parquet(path)
 
-    def hold(self, frame: DataFrame, label: str, most_rows: int = MOST_HELD_ROWS) -> DataFrame:
-        """Like `save`, but up to `most_rows` narrow rows go into the plan instead of a table."""
-        rows = frame.limit(most_rows + 1).toArrow()
-        if rows.num_rows > most_rows:
-            return self.save(frame, label)
-        return self.spark.createDataFrame(rows, frame.schema)
-
     def qualified_path(self) -> str:
         """The absolute path with its scheme, as Spark reports it for the files below it."""
         system, path = _locate(self)
@@ -68,7 +59,11 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
-        """Create a small file that appears whole or not at all, and never replaces another."""
+        """Create a small file that appears whole or not at all, and never replaces another.
+
+        That takes a rename which is atomic and refuses an existing target, as on HDFS. Elsewhere,
+        on object stores above all, two writers at the same moment can both succeed.
+        """
         system, target = _locate(self / name)
         _, draft = _locate(self / f"_draft-{uuid4().hex}")
         stream = system.create(draft, False)
@@ -91,6 +86,17 @@ def scratch_folder(spark: SparkSession) -> Iterator[Folder]:
         system.delete(path, True)
 
 
+def detached(result: DataFrame) -> DataFrame:
+    """The result as a reliable checkpoint, which no longer reads the scratch tables it came from.
+
+    With `spark.cleaner.referenceTracking.cleanCheckpoints`, Spark removes it once it is unused.
+    """
+    context, root = result.sparkSession.sparkContext, _shared_root(result.sparkSession)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
+    return result.checkpoint()
+
+
 def _locate(folder: Folder):
     """The Hadoop file system and path object of a folder."""
     path = folder.spark._jvm.org.apache.hadoop.fs.Path(folder.path)

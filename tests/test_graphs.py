@@ -55,7 +55,7 @@ def similarity(a: str, b: str) -> float:
     return len(first & second) / max(len(first | second), 1)
 
 
-def test_components_of_a_graph_that_fits_no_task(spark, output_dir):
+def test_components_of_a_long_chain_and_a_hub(spark, output_dir):
     random = Random(0)
     chain = [(node, node + 1) for node in range(300)]
     hub = [(5000, node) for node in range(1000, 1200)]
@@ -63,7 +63,7 @@ def test_components_of_a_graph_that_fits_no_task(spark, output_dir):
     edges = chain + hub + scattered
     frame = spark.createDataFrame(edges, "a bigint, b bigint")
 
-    found = rows(connected_components(frame, Folder(spark, output_dir), edges_per_task=100))
+    found = rows(connected_components(frame, Folder(spark, output_dir)))
 
     groups = [
         [node for node, _ in members] for members in index(found, lambda row: row[1]).values()
@@ -71,18 +71,18 @@ def test_components_of_a_graph_that_fits_no_task(spark, output_dir):
     assert sorted(groups) == sorted(map(sorted, components_of(edges)))
 
 
-def test_search_of_a_graph_that_fits_no_task(spark, output_dir):
-    chains = [(f"{chain}:{n}", f"{chain}:{n + 1}") for chain in range(6) for n in range(40)]
+def test_search_along_long_chains_around_rings_and_through_a_hub(spark, output_dir):
+    chains = [(f"{chain}:{n}", f"{chain}:{n + 1}") for chain in range(6) for n in range(200)]
     to_a_hub = [(f"stem:{n}", f"stem:{n + 1}") for n in range(9)]
     hub = [("stem:9", f"leaf:{n}") for n in range(80)]
-    edges = chains + to_a_hub + hub
-    seeds = {f"{chain}:0": 2**60 + chain for chain in range(5)} | {"0:40": 1, "stem:0": 2}
+    rings = [(f"{ring}:{n}", f"{ring}:{(n + 1) % 7}") for ring in "rs" for n in range(7)]
+    edges = chains + to_a_hub + hub + rings + [("r:0", "1:77"), ("r:0", "1:77"), ("r:3", "r:3")]
+    seeds = {f"{chain}:0": 2**60 + chain for chain in range(5)} | {"0:200": 1, "stem:0": 2}
 
     found = nearest_seeds(
         spark.createDataFrame(edges, "a string, b string"),
         spark.createDataFrame(list(seeds.items()), "node string, label bigint"),
         Folder(spark, output_dir),
-        edges_per_task=100,
     )
 
     assert_same_rows(found, search(edges, seeds))

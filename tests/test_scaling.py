@@ -1,5 +1,7 @@
 """The shape of the plans, hot keys, and input without any rows."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from pricetide.operators.prices import accepted_prices
 from pricetide.operators.stocks import stock_totals
 from pricetide.plans import decoding
 from pricetide.sources.tables import Tables
+from pricetide.stores.folder import scratch_folder
+from tests.support.tables import rows
 
 BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 
@@ -50,26 +54,51 @@ def test_routing_neither_reads_content_nor_shuffles(spark, sample_dir, plan):
     assert "content" not in text and "Exchange" not in text
 
 
-@pytest.mark.parametrize("payload", ["id", "'the same in every row'"])
-def test_a_hot_key_is_spread_unless_the_dimension_is_broadcast(spark, spark_conf, plan, payload):
+def partition_sizes(frame) -> list[int]:
+    return list(Counter(rows(frame.select(F.spark_partition_id()))).values())
+
+
+def test_a_hot_key_is_spread_unless_the_dimension_is_broadcast(spark, spark_conf, plan):
     lines = spark.range(300_000, numPartitions=64)
-    facts = lines.selectExpr(f"{payload} as payload", "if(id % 2 = 0, 0, id % 1000) as id")
+    facts = lines.selectExpr("id as line", "if(id % 2 = 0, 0, id % 1000) as id")
     dimension = spark.range(1000)
-    assert "BroadcastHashJoin" in plan(lookup(facts, dimension, ["id"]))
+    assert "BroadcastHashJoin" in plan(lookup(facts, dimension, ["id"], spread_by=["line"]))
 
     with spark_conf(BROADCAST_LIMIT, 1000), spark_conf("spark.sql.adaptive.enabled", False):
-        joined = lookup(facts, dimension, ["id"])
+        joined = lookup(facts, dimension, ["id"], spread_by=["line"])
         assert "Broadcast" not in plan(joined)
-        sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+        sizes = partition_sizes(joined)
+
+    assert sum(sizes) == 300_000
+    assert max(sizes) < 300_000 / 4
+
+
+def test_a_hot_key_of_exact_copies_is_split_at_run_time(spark, spark_conf):
+    lines = spark.range(300_000, numPartitions=64)
+    facts = lines.selectExpr("'the same in every row' as line", "if(id % 9 > 0, 0, id % 3) as id")
+    with (
+        spark_conf(BROADCAST_LIMIT, -1),
+        spark_conf("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k"),
+        spark_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k"),
+    ):
+        sizes = partition_sizes(lookup(facts, spark.range(3), ["id"], spread_by=["line"]))
 
     assert sum(sizes) == 300_000
     assert max(sizes) < 300_000 / 4
 
 
+def test_a_salted_join_still_prunes_columns_and_pushes_filters(spark, sample_dir, spark_conf, plan):
+    inbox = Tables.open(spark, sample_dir).inbox_files
+    with spark_conf(BROADCAST_LIMIT, -1):
+        joined = lookup(inbox, inbox.select("site").distinct(), ["site"], spread_by=["file_id"])
+        text = plan(joined.where("file_name = 'a.csv'").select("file_id"))
+    assert "salt" in text and "content" not in text and "EqualTo(file_name,a.csv)" in text
+
+
 def test_a_small_digest_of_a_large_table_is_broadcast(spark, spark_conf, plan):
     large = spark.range(1_000_000)
-    with spark_conf(BROADCAST_LIMIT, 10_000):
-        digest = measured(large.where("id < 3"))
+    with spark_conf(BROADCAST_LIMIT, "10k"), scratch_folder(spark) as scratch:
+        digest = measured(large.where("id < 3"), scratch)
         assert "BroadcastHashJoin" in plan(lookup(large, digest, ["id"]))
 
 

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from pricetide.stores.folder import Folder, scratch_folder
+from pricetide.stores.folder import Folder, detached, scratch_folder
 from pricetide.stores.tables import CommitLog, Journal, StateTable, WriteId
 from tests.support.tables import rows
 
@@ -68,8 +68,7 @@ def test_scratch_space_lies_in_the_shared_folder_and_removes_only_itself(spark):
     assert Path(scratch.path).parent == Path(shared)
 
 
-@pytest.mark.parametrize("count", [3, 4])
-def test_only_few_rows_are_held_in_the_plan(spark, folder, count):
-    held = folder.hold(spark.range(count), "ids", most_rows=3)
-    assert held.count() == count
-    assert bool(held.inputFiles()) == (count > 3)
+def test_a_detached_result_outlives_its_scratch_tables(spark):
+    with scratch_folder(spark) as scratch:
+        result = detached(scratch.save(spark.range(2), "ids"))
+    assert rows(result) == [(0,), (1,)]
