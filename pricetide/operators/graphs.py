@@ -25,14 +25,14 @@ def connected_components(edges: DataFrame, scratch: Folder) -> DataFrame:
     size (Bögeholz et al., "In-database connected component analysis", 2020).
     """
     edges, levels = scratch.save(edges.select("a", "b"), "edges"), []
-    while not (levels and edges.isEmpty()):
+    while not edges.isEmpty():
         levels.append(scratch.save(_ancestors(edges, scratch), "ancestors"))
         for end, other in ("ab", "ba"):
             moved = lookup(edges, levels[-1].toDF(end, "parent"), [end], spread_by=[other])
             edges = moved.select(F.col("parent").alias(end), other)
         ordered = edges.where("a != b").selectExpr("least(a, b) as a", "greatest(a, b) as b")
         edges = scratch.save(ordered.distinct(), "edges")
-    components = levels.pop()
+    components = levels.pop() if levels else edges
     for ancestors in reversed(levels):
         components = scratch.save(_follow(ancestors, components), "components")
     return components.toDF("node", "component")
