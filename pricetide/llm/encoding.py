@@ -11,6 +11,7 @@ import os
 import re
 import sys
 from dataclasses import dataclass
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -18,10 +19,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
-from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
 from pricetide.llm.arrays import chunks
+from pricetide.llm.reuse import Memo, PerWorker
 from pricetide.session import ship_with_tasks
 
 ship_with_tasks(sys.modules[__name__])
@@ -32,7 +33,6 @@ SLICE_BYTES = 8 << 20
 _LIBRARIES = {".json": tokenizers, ".model": sentencepiece}
 _IDS = pa.large_list(pa.uint32())
 _BYTES_PER_CALL = 16 << 10
-_MOST_REMEMBERED_BYTES = 64 << 20
 
 # Steps of a tokenizer that treat a text the same when it is cut at the ends of words.
 _LOCAL_NORMALIZERS = (
@@ -60,31 +60,24 @@ class TokenizerFile:
     """
 
     version: str
-    shipped: Broadcast
+    encoder: "PerWorker[Encoder]"
 
     @classmethod
     def open(cls, spark: SparkSession, name: str, folder: str | None = None) -> "TokenizerFile":
-        """Read a `.json` or `.model` file, by default from the folder that `TOKENIZER_DIR` names."""
+        """Read a `.json` or `.model` file, by default from the folder in `TOKENIZER_DIR`."""
         path = Path(folder or os.environ.get("TOKENIZER_DIR", ""), name)
         if path.suffix not in _LIBRARIES:
             raise ValueError(f"{path} is neither a .json nor a .model tokenizer")
         content = path.read_bytes()
         version = hashlib.sha256(_LIBRARIES[path.suffix].__version__.encode() + content).hexdigest()
-        return cls(version, spark.sparkContext.broadcast({"kind": path.suffix, "content": content}))
-
-    def encoder(self) -> "Encoder":
-        """The encoder of this process. It is kept with the broadcast, so later tasks reuse it."""
-        held = self.shipped.value
-        if "encoder" not in held:
-            held["encoder"] = Encoder(held["kind"], held["content"])
-        return held["encoder"]
+        return cls(version, PerWorker(spark, partial(Encoder, path.suffix, content)))
 
 
 class Encoder:
     """Encodes Arrow arrays of texts, remembering a bounded number of the pieces it has met."""
 
     def __init__(self, kind: str, content: bytes):
-        self._pieces, self._ids = pa.array([], pa.large_string()), pa.array([], _IDS)
+        self._recall = Memo(self._encode_each)
         if kind == ".model":
             model = sentencepiece.SentencePieceProcessor(model_proto=content)
             self._call = lambda texts: model.encode(texts, num_threads=1)
@@ -110,16 +103,6 @@ class Encoder:
         ids = self._recall(pieces.dictionary).take(pieces.indices)
         return pa.LargeListArray.from_arrays(ids.offsets.take(first_pieces), ids.values)
 
-    def _recall(self, distinct: pa.Array) -> pa.LargeListArray:
-        if self._pieces.nbytes + self._ids.nbytes > _MOST_REMEMBERED_BYTES:
-            self._pieces, self._ids = self._pieces[:0], self._ids[:0]
-        places = pc.index_in(distinct, self._pieces).fill_null(-1).to_numpy().copy()
-        new = np.flatnonzero(places < 0)
-        places[new] = len(self._pieces) + np.arange(len(new))
-        ids = pa.concat_arrays([self._ids, self._encode_each(distinct.take(new))])
-        self._pieces, self._ids = pa.concat_arrays([self._pieces, distinct.take(new)]), ids
-        return ids.take(places)
-
     def _encode_each(self, texts: pa.Array) -> pa.LargeListArray:
         calls = chunks(pc.binary_length(texts).to_numpy(), _BYTES_PER_CALL)
         parts = (pa.array(self._call(texts[start:end].to_pylist()), _IDS) for start, end in calls)
@@ -135,15 +118,16 @@ def _stops_at_word_ends(config: dict) -> bool:
     def is_bytewise(step: dict) -> bool:
         return step["type"] == "ByteLevel" and not step["add_prefix_space"]
 
+    def looks_around(token: dict) -> bool:
+        flags = (token[flag] for flag in ("lstrip", "rstrip", "single_word"))
+        return any(flags) or bool(re.search(r"[\s.,]", token["content"]))
+
     splitters = steps(config["pre_tokenizer"], "pretokenizers")
     return (
         all(step in _LOCAL_NORMALIZERS for step in steps(config["normalizer"], "normalizers"))
         and all(step == _WORD_SPLIT or is_bytewise(step) for step in splitters)
         and any(step == _WORD_SPLIT or step.get("use_regex") for step in splitters[:1])
-        and not any(
-            one["lstrip"] or one["rstrip"] or one["single_word"] or re.search(r"[\s.,]", one["content"])
-            for one in config["added_tokens"]
-        )
+        and not any(map(looks_around, config["added_tokens"]))
     )
 
 

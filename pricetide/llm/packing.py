@@ -149,7 +149,7 @@ def _pack(
     partition = TaskContext.get().partitionId()
     windows, numbers = BestFit(capacity, most_open), count(2 * partition << _SEQUENCE_BITS)
     for batch in text_slices(batches, SLICE_BYTES):
-        encoded = tokenizer.encoder().encode(batch["text"])
+        encoded = tokenizer.encoder.get().encode(batch["text"])
         pieces = _cut(batch["doc_id"].to_pylist(), encoded, end_id, capacity)
         yield _rows(windows.place(pieces), numbers)
     yield _rows(windows.leftovers(), repeat(~(partition // _PARTITIONS_PER_MERGE)))

@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 
 from pricetide.llm.arrays import chunks, ranges, run_starts, scramble
+from pricetide.llm.reuse import Memo
 from pricetide.llm.sentences import Sentences
 from pricetide.llm.string_kernel import Landmarks, SubsequenceKernel
 from pricetide.session import ship_with_tasks
@@ -32,8 +33,8 @@ _WORDS_PER_STEP = 20_000
 # How much a toxic sentence's disguised copy counts beside the sentence itself.
 _DISGUISE_WEIGHT = 0.1
 
-# The log-likelihood ratio from which a word alone marks a sentence as toxic at the start.
-_TELLING = 5.0
+# In looking for support vectors, only the one word in this many that is most like a suspect counts.
+_SCREENING = 5
 
 # A text is judged by this many of its worst sentences.
 _WORST = 2
@@ -66,9 +67,12 @@ class SentenceSvm:
         if is_toxic.all() or not is_toxic.any():
             return untrained
         association, in_clean = _word_statistics(sentences, is_toxic)
-        landmarks = _choose_landmarks(sentences, association, in_clean, kernel, landmark_count)
-        margins = np.maximum.reduceat(association[sentences.words], sentences.starts) - _TELLING
-        weights, bias, margins = _alternate(sentences, is_toxic, landmarks, margins, cost)
+        landmarks, near = _landmarks(sentences, association, in_clean, kernel, landmark_count)
+        # At first a sentence is as toxic as its most telling word, beyond what chance would give.
+        beyond_chance = association - np.log(len(association))
+        margins = np.maximum.reduceat(beyond_chance[sentences.words], sentences.starts)
+        weights, bias = _alternate(sentences, is_toxic, landmarks, near, margins, cost)
+        margins = sentences.sums(landmarks.weigh(sentences.vocabulary, weights)) + bias
         calibration = _fit_logistic(_evidence(sentences, margins, len(is_toxic)), is_toxic)
         return replace(
             untrained,
@@ -78,15 +82,20 @@ class SentenceSvm:
             calibration=tuple(calibration.tolist()),
         )
 
+
+class Scorer:
+    """Applies a machine to batches of texts, remembering what it made of their words."""
+
+    def __init__(self, model: SentenceSvm):
+        landmarks, weights = Landmarks(model.kernel, model.landmarks), np.float32(model.weights)
+        self._model = model
+        self._weigh = Memo(lambda words: pa.array(landmarks.weigh(words, weights)))
+
     def score(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's probability of being toxic, and the number of its toxic sentences."""
         sentences = Sentences.of(texts)
-        margins = np.zeros(len(sentences.starts))
-        if self.landmarks:
-            landmarks = Landmarks(self.kernel, self.landmarks)
-            by_word = landmarks.weigh(sentences.vocabulary, np.float32(self.weights))
-            margins = sentences.sums(by_word) + self.bias
-        scores = _sigmoid(_evidence(sentences, margins, len(texts)) @ self.calibration)
+        margins = sentences.sums(self._weigh(sentences.vocabulary).to_numpy()) + self._model.bias
+        scores = _sigmoid(_evidence(sentences, margins, len(texts)) @ self._model.calibration)
         return scores, np.bincount(sentences.texts[margins > 0], minlength=len(texts))
 
 
@@ -121,27 +130,37 @@ def _word_statistics(sentences: Sentences, is_toxic: np.ndarray) -> tuple[np.nda
     return ratio * lift, in_clean
 
 
-def _choose_landmarks(
+def _landmarks(
     sentences: Sentences,
     association: np.ndarray,
     in_clean: np.ndarray,
     kernel: SubsequenceKernel,
     count: int,
-) -> Landmarks:
-    """The words that most favour toxic texts, and the clean words most easily taken for them."""
-    vocabulary = sentences.vocabulary
+) -> tuple[Landmarks, np.ndarray]:
+    """The suspects, which most favour toxic texts, and the clean words easily taken for them.
+
+    Also returns the numbers of all words that are near enough to a suspect to pass the screening.
+    """
+    vocabulary = sentences.vocabulary.to_pylist()
     suspects = np.argsort(-association, kind="stable")[: max(count // 2, 1)]
     probe = Landmarks(kernel, [vocabulary[word] for word in suspects])
     likeness = np.concatenate([(rows**2).sum(axis=1) for rows in probe.similarities(vocabulary)])
     confusion = likeness * np.log1p(in_clean)
     confusion[suspects] = -1
     doubles = np.argsort(-confusion, kind="stable")[: count - len(suspects)]
-    return Landmarks(kernel, [vocabulary[word] for word in np.union1d(suspects, doubles)])
+    chosen = np.union1d(suspects, doubles)
+    near = np.union1d(chosen, np.argsort(-likeness)[: len(likeness) // _SCREENING])
+    return Landmarks(kernel, [vocabulary[word] for word in chosen]), near
 
 
 def _alternate(
-    sentences: Sentences, is_toxic: np.ndarray, landmarks: Landmarks, margins: np.ndarray, cost: float
-) -> tuple[np.ndarray, float, np.ndarray]:
+    sentences: Sentences,
+    is_toxic: np.ndarray,
+    landmarks: Landmarks,
+    near: np.ndarray,
+    margins: np.ndarray,
+    cost: float,
+) -> tuple[np.ndarray, float]:
     """Label sentences by their margins and fit margins to the labels, in turn.
 
     Every pass adds the clean sentences that look worst, since only such become support vectors.
@@ -164,8 +183,10 @@ def _alternate(
             costs=np.repeat([cost, cost, cost * _DISGUISE_WEIGHT], sizes),
         )
         weights, bias = (whitening @ solution[:-1]).astype(np.float32), float(solution[-1])
-        margins = sentences.sums(landmarks.weigh(sentences.vocabulary, weights)) + bias
-    return weights, bias, margins
+        by_word = np.zeros(len(sentences.vocabulary))
+        by_word[near] = landmarks.weigh(sentences.vocabulary.take(near), weights)
+        margins = sentences.sums(by_word) + bias
+    return weights, bias
 
 
 def _similarities(
@@ -181,7 +202,7 @@ def _similarities(
         sizes = lengths[first:last]
         members = sentences.words[ranges(starts[first:last], sizes)]
         distinct, places = np.unique(members, return_inverse=True)
-        words = [sentences.vocabulary[word] for word in distinct]
+        words = sentences.vocabulary.take(distinct).to_pylist()
         if disguise:
             cuts = disguise.integers(1, [max(len(word), 2) for word in words])
             words = [f"{word[:cut]}*{word[cut:]}" for word, cut in zip(words, cuts)]

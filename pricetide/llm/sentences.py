@@ -1,5 +1,6 @@
 """Cutting a batch of texts into sentences of plain words, with common disguises undone."""
 
+import string
 import sys
 from dataclasses import dataclass
 
@@ -22,12 +23,12 @@ class Sentences:
 
     Attributes:
         vocabulary: The distinct words.
-        words: The number in the vocabulary of every word of every sentence, in order.
+        words: The distinct words of one sentence after the other, as numbers in the vocabulary.
         starts: Where each sentence begins in `words`.
         texts: The number of the text that each sentence is from.
     """
 
-    vocabulary: list[str]
+    vocabulary: pa.Array
     words: np.ndarray
     starts: np.ndarray
     texts: np.ndarray
@@ -39,9 +40,10 @@ class Sentences:
         tokens = split.flatten().dictionary_encode()
         spellings, token_ids = tokens.dictionary, tokens.indices.to_numpy()
         text_ids = np.repeat(np.arange(len(texts)), split.value_lengths().to_numpy())
-        letters = pc.replace_substring_regex(pc.utf8_lower(spellings), r"\PL+", "")
+        letters = _letters(spellings)
         lengths = pc.utf8_length(letters).to_numpy()[token_ids]
-        is_last = pc.match_substring_regex(spellings, "[.!?]$").to_numpy(False)[token_ids]
+        has_stop = pc.not_equal(spellings, pc.ascii_rtrim(spellings, ".!?"))
+        is_last = has_stop.to_numpy(zero_copy_only=False)[token_ids]
         sentence_ids = np.cumsum(is_last) - is_last + text_ids
 
         kept = np.flatnonzero(lengths)
@@ -54,9 +56,11 @@ class Sentences:
 
         starts = run_starts(sentence_ids[kept[firsts]])
         places = np.arange(len(firsts)) - np.repeat(starts, np.diff(starts, append=len(firsts)))
-        starts = np.flatnonzero(places % MOST_WORDS == 0)
-        owners = text_ids[kept[firsts[starts]]]
-        return cls(words.dictionary.to_pylist(), words.indices.to_numpy(), starts, owners)
+        is_start = places % MOST_WORDS == 0
+        members = np.sort(np.cumsum(is_start) << 32 | words.indices.to_numpy())
+        members = members[run_starts(members)]
+        owners = text_ids[kept[firsts[is_start]]]
+        return cls(words.dictionary, members.astype(np.int32), run_starts(members >> 32), owners)
 
     @property
     def lengths(self) -> np.ndarray:
@@ -73,3 +77,11 @@ class Sentences:
         ranks = np.empty(len(order), np.int64)
         ranks[order] = np.arange(len(order)) - np.searchsorted(self.texts, self.texts)
         return ranks
+
+
+def _letters(spellings: pa.Array) -> pa.Array:
+    """Only the letters, in lower case. Trimming settles nearly all, and is far faster."""
+    trimmed = pc.utf8_lower(pc.ascii_trim(spellings, string.punctuation))
+    has_others = pc.invert(pc.utf8_is_alpha(trimmed))
+    cleaned = pc.replace_substring_regex(trimmed.filter(has_others), r"\PL+", "")
+    return pc.replace_with_mask(trimmed, has_others, cleaned)

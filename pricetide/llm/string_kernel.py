@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 
 from pricetide.llm.arrays import chunks, ranges, run_starts
 from pricetide.session import ship_with_tasks
@@ -91,9 +92,10 @@ class Landmarks:
                 powers *= cosines
             yield powers.reshape(end - start, width)
 
-    def weigh(self, words: Sequence[str], weights: np.ndarray) -> np.ndarray:
+    def weigh(self, words: pa.Array, weights: np.ndarray) -> np.ndarray:
         """For each word, the weighted sum of its similarities to the landmarks."""
-        return np.concatenate([[], *(rows @ weights for rows in self.similarities(words))])
+        sums = (rows @ weights for rows in self.similarities(words.to_pylist()))
+        return np.concatenate([[], *sums])
 
     def whitening(self) -> np.ndarray:
         """The Nyström map: it turns similarities into coordinates whose products are the kernel."""

@@ -74,5 +74,5 @@ def count_tokens(
 
 def _count(batches: Iterator[pa.RecordBatch], tokenizer: TokenizerFile) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches, SLICE_BYTES):
-        ids = tokenizer.encoder().encode(batch["text"])
+        ids = tokenizer.encoder.get().encode(batch["text"])
         yield pa.record_batch({"digest": batch["digest"], "n_tokens": ids.value_lengths()})

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from pricetide.llm.arrays import text_slices
 from pricetide.llm.frames import spread, texts_of
-from pricetide.llm.sentence_svm import SentenceSvm
+from pricetide.llm.reuse import PerWorker
+from pricetide.llm.sentence_svm import Scorer, SentenceSvm
 from pricetide.llm.string_kernel import SubsequenceKernel
 from pricetide.session import ship_with_tasks
 
@@ -47,7 +48,7 @@ def train_toxicity(
         landmarks: The number of Nyström landmarks.
         cost: The weight of training errors against a wide margin.
     """
-    marks = labels.select(F.col(id_col).alias("doc_id"), F.col(label_col).cast("int").alias("label"))
+    marks = labels.select(id_col, F.col(label_col).cast("int")).toDF("doc_id", "label")
     marks = marks.where("label in (0, 1)").groupBy("doc_id").agg(F.max("label").alias("label"))
     clean, toxic = (
         marks.where(F.col("label") == label).orderBy(F.xxhash64("doc_id")).limit(examples_per_label)
@@ -77,13 +78,16 @@ def score_toxicity(
     Returns:
         `doc_id`, `score`, `predicted` (1 from a score of 0.5) and the number of `toxic_sentences`.
     """
+    scorer = PerWorker(docs.sparkSession, partial(Scorer, model))
     scored = spread(texts_of(docs, id_col, text_col)).mapInArrow(
-        partial(_score, model=model), "doc_id long, score double, toxic_sentences long"
+        partial(_score, scorer=scorer), "doc_id long, score double, toxic_sentences long"
     )
     return scored.selectExpr("doc_id", "score", "int(score >= 0.5) as predicted", "toxic_sentences")
 
 
-def _score(batches: Iterator[pa.RecordBatch], model: SentenceSvm) -> Iterator[pa.RecordBatch]:
+def _score(
+    batches: Iterator[pa.RecordBatch], scorer: PerWorker[Scorer]
+) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches, _SLICE_BYTES):
-        scores, counts = model.score(batch["text"])
-        yield pa.record_batch([batch["doc_id"], scores, counts], ["doc_id", "score", "toxic_sentences"])
+        columns = [batch["doc_id"], *scorer.get().score(batch["text"])]
+        yield pa.record_batch(columns, ["doc_id", "score", "toxic_sentences"])
