@@ -44,15 +44,16 @@ def price_bounds(cost: Column, tiers: Sequence[Tier] = TIERS) -> dict[str, Colum
     """The columns `lowest_price` and `highest_price` of a cost; null means no limit.
 
     Prices are whole cents, so rounding the bounds inward keeps the test exact while the
-    arithmetic is done once per product instead of once per offer. A negative cost gives negative
-    bounds, which no positive price meets.
+    arithmetic is done once per product instead of once per offer. A negative cost allows no
+    positive price. An upper bound too large for a price is no limit either.
     """
     known = F.when(cost != 0, cost)
     low = _by_tier(cost, tiers, lambda tier: Decimal(100 + tier.lowest_markup).scaleb(-2))
     high = _by_tier(cost, tiers, lambda tier: Decimal(100 + tier.highest_markup).scaleb(-2))
+    highest = F.floor(known * high, 2).try_cast(MONEY)
     return {
         "lowest_price": F.ceil(known * low, 2).try_cast(MONEY),
-        "highest_price": F.floor(known * high, 2).try_cast(MONEY),
+        "highest_price": F.when(cost < 0, 0).otherwise(highest),
     }
 
 

@@ -14,11 +14,6 @@ def glob_regex(pattern: str) -> str:
     return rf"(?ius:{''.join(parts)})\z"
 
 
-def longest_literal(pattern: str) -> str:
-    """The longest run of plain characters, which every matching name must contain."""
-    return max(_WILDCARD.split(pattern)[0::2], key=len)
-
-
 def _wildcard_regex(wildcard: str) -> str:
     if wildcard.startswith("*"):
         return ".*"

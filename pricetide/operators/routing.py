@@ -4,13 +4,10 @@ import json
 from collections.abc import Collection
 from typing import NamedTuple
 
-import pandas as pd
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from pricetide.functions import globs
-from pricetide.operators.joins import lookup
-from pricetide.session import ship_with_tasks
+from pricetide.functions.globs import glob_regex
 
 MAPPING, FEED, ZIP, UNMATCHED, UNUSABLE = "mapping", "feed", "zip", "unmatched", "unusable"
 
@@ -20,13 +17,6 @@ PROCESSED = (MAPPING, FEED)
 # A code mapping is named after its competitor, behind this prefix.
 MAPPING_PREFIX = "TSK_"
 
-# Up to this many patterns are compiled into the plan, so routing moves no content. More are joined.
-MOST_INLINE_RULES = 400
-
-_ANCHOR_LENGTH = 4
-
-ship_with_tasks(globs)
-
 
 class _Rule(NamedTuple):
     """A name pattern and where it leads. Of the rules that match, the one that sorts first wins."""
@@ -49,21 +39,18 @@ def route_files(
     competitors: DataFrame,
     file_layouts: Collection[str],
     folder_layouts: Collection[str],
-    most_inline_rules: int = MOST_INLINE_RULES,
 ) -> DataFrame:
     """Add `status`, and where they apply `idrival`, `mask` and `layout`, to each inbox file.
 
     A file in a delivered folder goes by the folder's name. Code mappings are recognised first, ZIP
     archives are left alone, and then the longest matching mask wins. A match is unusable unless
     its layout is among those that read plain files or folders, whichever the entry is.
+
+    The patterns are kept by hand, one per sender, and do not grow with deliveries. They are compiled
+    into the plan, so routing is an expression that moves no content.
     """
-    rules = _rules(feed_formats, competitors)
-    entries = inbox.withColumn("entry", F.coalesce("folder", "file_name"))
-    few = rules.take(most_inline_rules + 1)
-    if len(few) <= most_inline_rules:
-        matched = _match_inline(entries, sorted(map(_Rule.of, few)))
-    else:
-        matched = _match_by_join(entries, rules)
+    rules = sorted(map(_Rule.of, _rules(feed_formats, competitors).collect()))
+    matched = _match(inbox.withColumn("entry", F.coalesce("folder", "file_name")), rules)
     layout = F.col("layout")
     usable = F.when(F.isnull("folder"), layout.isin(*file_layouts)).otherwise(
         layout.isin(*folder_layouts)
@@ -102,13 +89,13 @@ def _rules(feed_formats: DataFrame, competitors: DataFrame) -> DataFrame:
     return rules.where(F.isnotnull("pattern")).distinct()
 
 
-def _match_inline(entries: DataFrame, rules: list[_Rule]) -> DataFrame:
+def _match(entries: DataFrame, rules: list[_Rule]) -> DataFrame:
     """Try all patterns, in order, as the alternatives of one regular expression.
 
     The name gets a mark in front, which each alternative captures in a group of its own. Writing
     out all groups with commas in between puts the mark at the position of the one that matched.
     """
-    regexes = [*(globs.glob_regex(rule.pattern) for rule in rules), globs.glob_regex("*")]
+    regexes = [*(glob_regex(rule.pattern) for rule in rules), glob_regex("*")]
     any_rule = rf"\A(?:{'|'.join(f'(!){regex}' for regex in regexes)})"
     groups = ",".join(f"${number + 1}" for number in range(len(regexes)))
     position = F.instr(F.regexp_replace(F.concat(F.lit("!"), "entry"), any_rule, groups), "!")
@@ -117,34 +104,3 @@ def _match_inline(entries: DataFrame, rules: list[_Rule]) -> DataFrame:
         "array<struct<idrival: bigint, mask: string, layout: string>>",
     )
     return entries.select("*", F.inline_outer(F.slice(outcomes, position, 1)))
-
-
-def _match_by_join(entries: DataFrame, rules: DataFrame) -> DataFrame:
-    """Test a name only against the patterns with which it shares a short run of characters."""
-
-    @F.pandas_udf("regex string, literal string")
-    def translate(patterns: pd.Series) -> pd.DataFrame:
-        regex, literal = patterns.map(globs.glob_regex), patterns.map(globs.longest_literal)
-        return pd.DataFrame({"regex": regex, "literal": literal})
-
-    anchor = F.right(F.lower("glob.literal"), F.lit(_ANCHOR_LENGTH))
-    anchored = (
-        rules.withColumn("layout", F.lower("layout"))
-        .withColumn("glob", translate("pattern"))
-        .select(F.struct(*_Rule._fields).alias("rule"), "glob.regex", anchor.alias("anchor"))
-    )
-    runs = [
-        F.regexp_extract_all(F.lower("entry"), F.lit(f"(?s)(?=(.{{{length}}}))"))
-        for length in range(_ANCHOR_LENGTH + 1)
-    ]
-    names = entries.select("file_id", "entry").withColumn(
-        "anchor", F.explode(F.array_distinct(F.concat(*runs)))
-    )
-    winners = (
-        lookup(names, anchored, ["anchor"])
-        .where(F.regexp_like("entry", F.concat(F.lit(r"\A"), "regex")))
-        .groupBy("file_id")
-        .agg(F.min("rule").alias("rule"))
-        .select("file_id", "rule.idrival", "rule.mask", "rule.layout")
-    )
-    return entries.join(winners, "file_id", "left")

@@ -15,7 +15,6 @@ from pricetide.sources.cell_formats import Cell, date_styles, typed_cells
 SIGNATURE = b"PK\x03\x04"
 
 _PIECE_BYTES = 1 << 18
-_LAST_ROW = 1_048_576
 _ROW_START = re.compile(rb"<(?:\w+:)?row[\s/>]")
 _UP_TO_LAST_ROW_END = re.compile(rb".*</(?:\w+:)?row>", re.DOTALL)
 _ESCAPE = re.compile("_x(?![dD][89a-fA-F])([0-9a-fA-F]{4})_")
@@ -90,7 +89,9 @@ def _rows(stream: IO[bytes], turns: Iterator[bool]) -> Iterator[tuple[int, Eleme
         for _, element in parser.read_events():
             if _local_name(element.tag) == "row":
                 number = int(element.get("r", number + 1))
-                if mine and 0 < number <= _LAST_ROW:
+                if not 0 < number <= 2**31:
+                    raise ValueError(f"bad row number {number}")
+                if mine:
                     yield number - 1, element
                 element.clear()
     parser.close()

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricetide.functions import charsets, codes, corridor, dates, numbers, text
-from pricetide.functions.globs import glob_regex, longest_literal
+from pricetide.functions.globs import glob_regex
 from tests.support import values
 
 ODD_NUMBERS = [
@@ -173,4 +173,3 @@ def test_wildcards_match_like_a_shell(apply):
     assert matching == {
         (pattern, name) for pattern, name in pairs if fnmatchcase(name.lower(), pattern)
     }
-    assert all(longest_literal(pattern) in name.lower() for pattern, name in matching)

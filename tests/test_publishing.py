@@ -60,6 +60,12 @@ def test_which_price_is_stored(spark, given, offers, price):
     assert rows(stored) == ([(DAY, 70, 1, Decimal(price))] if price else [])
 
 
+@pytest.mark.parametrize("cost", ["-0.01", "-9999999999999999.99"])
+def test_a_negative_cost_allows_no_price(spark, given, cost):
+    data_dir = given(offers=[offer(price=110)], **CATALOG | {"product_costs": [(1, cost)]})
+    assert rows(publishing.publish_prices(spark, data_dir)) == []
+
+
 def test_later_runs_rewrite_only_the_days_they_touch(spark, tmp_path, output_dir):
     def publish(name, run_at, offers):
         data_dir = write_tables(tmp_path / name, offers=offers, **CATALOG)
