@@ -17,20 +17,30 @@ QUOTE_KEY = ["code", "id1", "id2", "dateprice"]
 
 
 def prefer_primary_level(offers: DataFrame, run_key: Sequence[str] = ()) -> DataFrame:
-    """All primary offers, and the lowest fallback price per mask of quotes that have none.
+    """All primary offers, and the `lowest_fallbacks`."""
+    fallbacks = lowest_fallbacks(offers, run_key)
+    return offers.where(F.col("lvl") == PRIMARY_LEVEL).select(*fallbacks.columns).union(fallbacks)
+
+
+def lowest_fallbacks(offers: DataFrame, run_key: Sequence[str] = ()) -> DataFrame:
+    """The lowest fallback price per mask of the quotes that have no primary offer.
 
     `run_key` names the columns that tell runs apart; a primary offer hides only its own run's
     fallbacks. It hides them whatever its price, even one that the corridor later refuses.
     """
     quote = [*run_key, *QUOTE_KEY]
-    primary = offers.where(F.col("lvl") == PRIMARY_LEVEL)
-    fallback = (
+    primary = offers.where(F.col("lvl") == PRIMARY_LEVEL).select(*quote).distinct()
+    return (
         offers.where(F.col("lvl") > PRIMARY_LEVEL)
         .groupBy(*quote, "mask")
         .agg(F.min("price").alias("price"))
-        .join(primary.select(*quote).distinct().hint("shuffle_merge"), quote, "left_anti")
+        # An outer join can hash the few fallbacks and stream the many primary keys past them,
+        # unsorted. An anti-join would have to hash or sort the primary keys.
+        .hint("shuffle_hash")
+        .join(primary.withColumn("hidden", F.lit(True)), quote, "left")
+        .where("hidden is null")
+        .drop("hidden")
     )
-    return primary.select(*fallback.columns).unionByName(fallback)
 
 
 def place_in_corridor(
@@ -78,7 +88,7 @@ def merge_lowest(stored: DataFrame, accepted: DataFrame) -> DataFrame:
 def merge_lowest_by_run(stored: DataFrame, accepted: DataFrame) -> DataFrame:
     """As `merge_lowest`, and `set_at` is the first run that lowered the store to that price."""
     fresh = accepted.withColumnRenamed("run_at", "set_at").withColumn("written", F.lit(True))
-    candidate = F.when(F.isnotnull("price"), F.struct("price", "written", "set_at"))
+    candidate = F.when(F.isnotnull("price"), F.struct("price", "set_at"))
     return (
         stored.withColumn("written", F.lit(False))
         .unionByName(fresh)

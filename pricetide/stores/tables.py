@@ -24,6 +24,9 @@ logger = logging.getLogger(__name__)
 # `written` may mark those that count as written; without it, all do.
 MergeRule = Callable[[DataFrame, DataFrame], DataFrame]
 
+# Some days as YYYY-MM-DD, or None where they are not known or not limited.
+Days = Sequence[str] | None
+
 
 class WriteId(NamedTuple):
     """Who writes: a run, or a stream together with the number of its micro-batch."""
@@ -184,21 +187,24 @@ class StateTable(_CommittedTable):
         super().__init__(folder, columns, day)
         self._opening = self._read([]) if opening is None else conform(opening, columns)
 
-    def read(self, days: Sequence[str] | None = None) -> DataFrame:
-        """The current rows, optionally only those of some days, given as YYYY-MM-DD."""
+    def read(self, days: Days = None) -> DataFrame:
+        """The current rows, optionally only those of some days."""
         return self._rows(self.log.latest(), days)
 
-    def merge(self, write: WriteId, changes: DataFrame, rule: MergeRule) -> int:
-        """Merge the changes unless this write is already in. Returns the rows that it wrote."""
+    def merge(self, write: WriteId, changes: DataFrame, rule: MergeRule, days: Days = None) -> int:
+        """Merge the changes unless this write is already in. Returns the rows that it wrote.
+
+        A caller that knows the `days` of the changes saves the pass that finds them.
+        """
         base = self.log.latest()
         if (rows := base.rows_written(write)) is not None:
             logger.info("%s: %s is already merged", self.folder.path, write.writer)
             return rows
-        return self._merge(base, write, changes, rule)
+        return self._merge(base, write, changes, rule, days)
 
-    def upsert(self, changes: DataFrame, rule: MergeRule) -> int:
+    def upsert(self, changes: DataFrame, rule: MergeRule, days: Days = None) -> int:
         """Merge unconditionally, for rules under which merging twice does no harm."""
-        return self._merge(self.log.latest(), WriteId("upsert"), changes, rule)
+        return self._merge(self.log.latest(), WriteId("upsert"), changes, rule, days)
 
     def rebuild(
         self, write: WriteId, days: Sequence[str], changes: DataFrame, rule: MergeRule
@@ -213,24 +219,25 @@ class StateTable(_CommittedTable):
         """The days that the latest commit rewrote."""
         return self.log.latest().changed
 
-    def _merge(self, base: Commit, write: WriteId, changes: DataFrame, rule: MergeRule) -> int:
+    def _merge(
+        self, base: Commit, write: WriteId, changes: DataFrame, rule: MergeRule, days: Days
+    ) -> int:
         if not (self.day and base.number):
             return self._replace(base, write, rule(self._rows(base, None), changes), None)
         with scratch_folder(self.folder.spark) as scratch:
-            changes = scratch.save(changes, "changes")
-            days = distinct_days(changes, self.day)
+            if days is None:
+                changes = scratch.save(changes, "changes")
+                days = distinct_days(changes, self.day)
             return self._replace(base, write, rule(self._rows(base, days), changes), days)
 
-    def _rows(self, commit: Commit, days: Sequence[str] | None) -> DataFrame:
+    def _rows(self, commit: Commit, days: Days) -> DataFrame:
         if not commit.number:
             opening = self._opening
             return opening if days is None else opening.where(F.col(self.day).isin(*days))
         wanted = commit.parts if days is None else days
         return self._read([commit.parts[part] for part in wanted if part in commit.parts])
 
-    def _replace(
-        self, base: Commit, write: WriteId, rows: DataFrame, days: Sequence[str] | None
-    ) -> int:
+    def _replace(self, base: Commit, write: WriteId, rows: DataFrame, days: Days) -> int:
         name, count = self._write(rows)
         if not self.day:
             return self._commit(base, write, count, {"all": name})

@@ -9,11 +9,18 @@ from pricetide.functions.dates import utc_clock
 from pricetide.operators.catalog import with_lists
 from pricetide.operators.freshness import COMPLETE_ABOVE, advance_lists
 from pricetide.operators.links import links_in_offers, merge_last_seen
-from pricetide.operators.prices import PRIMARY_LEVEL, QUOTE_KEY, accepted_prices, merge_lowest
+from pricetide.operators.prices import (
+    PRIMARY_LEVEL,
+    QUOTE_KEY,
+    lowest_fallbacks,
+    merge_lowest,
+    plausible_prices,
+)
 from pricetide.operators.stocks import blend_runs, stock_totals
 from pricetide.schemas import STOCK_KEY, TABLES
+from pricetide.session import side_by_side
 from pricetide.sources.tables import Source
-from pricetide.stores.tables import StateTable, WriteId
+from pricetide.stores.tables import StateTable, WriteId, distinct_days
 from pricetide.streaming.runner import StreamJob
 
 _QUOTE = {name: TABLES["offers"][name] for name in ("run_at", *QUOTE_KEY, "mask", "lvl", "price")}
@@ -37,18 +44,26 @@ _DELIVERED_CODE = {
 def stream_min_prices(spark: SparkSession, source: Source, **options) -> DataFrame:
     """Keep the price store current, and return it.
 
-    A late primary offer withdraws the fallback price that its run gave earlier, so prices can also
-    rise. The stream therefore keeps every run's quotes and derives the touched days again.
+    Primary prices are final and go straight into a running minimum. A fallback price can still be
+    withdrawn by a late primary offer of its run, so for each quote the stream keeps whether it has
+    a primary offer, and its lowest fallback. The touched days are derived again from these two.
     """
     job = StreamJob.open("min_prices", "offers", spark, source, **options)
-    quotes = StateTable(job.run.folder / "quotes", _QUOTE, day="dateprice")
+    folder, tables = job.run.folder, job.run.tables
+    lowest = StateTable(folder / "primary_prices", TABLES["stored_prices"], day="dateprice")
+    quotes = StateTable(folder / "quotes", _QUOTE, day="dateprice")
     prices = job.run.store.parquet_state("stored_prices")
 
     def sink(write: WriteId, offers: DataFrame) -> None:
-        quotes.merge(write, offers, _merge_quotes)
-        days = quotes.last_touched_days()
-        accepted = accepted_prices(quotes.read(days), job.run.tables, run_key=["run_at"])
-        prices.rebuild(write, days, accepted, merge_lowest)
+        days = distinct_days(offers, "dateprice")
+        primary = plausible_prices(offers.where(F.col("lvl") == PRIMARY_LEVEL), tables)
+        side_by_side(
+            spark,
+            lambda: lowest.merge(write, primary, merge_lowest, days),
+            lambda: quotes.merge(write, offers, _merge_quotes, days),
+        )
+        fallbacks = plausible_prices(lowest_fallbacks(quotes.read(days), ["run_at"]), tables)
+        prices.rebuild(write, days, lowest.read(days).unionByName(fallbacks), merge_lowest)
 
     job.drain(job.rows.where(F.col("lvl") >= PRIMARY_LEVEL).select(*_QUOTE), sink)
     return prices.read()
@@ -110,7 +125,15 @@ def stream_competitor_links(spark: SparkSession, source: Source, **options) -> D
 
 
 def _merge_quotes(stored: DataFrame, offers: DataFrame) -> DataFrame:
-    return stored.unionByName(offers).distinct()
+    """A quote's primary offers shrink to one mark, and its fallbacks to the lowest per mask."""
+    is_fallback = F.col("lvl") > PRIMARY_LEVEL
+    reduced = {name: F.when(is_fallback, F.col(name)) for name in ("mask", "price")}
+    reduced["lvl"] = PRIMARY_LEVEL + is_fallback.cast("int")
+    return (
+        stored.unionByName(offers.withColumns(reduced))
+        .groupBy("run_at", *QUOTE_KEY, "mask", "lvl")
+        .agg(F.min("price").alias("price"))
+    )
 
 
 def _add_totals(stored: DataFrame, totals: DataFrame) -> DataFrame:

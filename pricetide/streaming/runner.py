@@ -9,10 +9,6 @@ from pricetide.plans.run import Run
 from pricetide.sources.tables import Source, stream_table
 from pricetide.stores.tables import WriteId
 
-# A stream takes only what is there when it starts. Starting it once more picks up the files that
-# arrived while it worked off the backlog.
-_STARTS = 2
-
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -43,7 +39,7 @@ class StreamJob:
         sink: Callable[[WriteId, DataFrame], object],
         output_mode: str = "append",
     ) -> None:
-        """Pass each micro-batch of `result` to the sink until the stream has caught up.
+        """Pass each micro-batch of `result` to the sink, up to what had arrived at the start.
 
         After a crash, Spark repeats the last batch under the same number. The sink gets that number
         in its write id. Where merging twice would do harm, a table skips a batch that it has.
@@ -55,9 +51,8 @@ class StreamJob:
             .trigger(availableNow=True)
             .foreachBatch(lambda batch, number: sink(WriteId(self.name, number), batch))
         )
-        for _ in range(_STARTS):
-            query = writer.start()
-            try:
-                query.awaitTermination()
-            finally:
-                query.stop()
+        query = writer.start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()

@@ -91,6 +91,14 @@ def test_a_late_primary_offer_withdraws_a_fallback(spark, given, output_dir):
     assert prices_after(offer(price=None)) == []
 
 
+def test_the_price_stream_keeps_no_row_per_price(spark, given, output_dir):
+    offers = [offer(price=price, lvl=lvl) for price in range(100, 200) for lvl in (1, 2, 3)]
+    prices = stream_min_prices(spark, given(offers=offers, **CATALOG), output_dir=output_dir)
+    assert rows(prices, "price") == [(100,)]
+    for name, count in {"primary_prices": 1, "quotes": 2}.items():
+        assert spark.read.parquet(f"{output_dir}/{name}/data").count() == count
+
+
 def test_codes_add_up_across_batches_but_not_across_runs(spark, given, output_dir):
     data_dir = given(offers=[offer(code=None, dateprice=DAY + timedelta(1))], **CATALOG)
 
