@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetide.functions.expressions import none_null
@@ -33,47 +33,75 @@ def stock_totals(offers: DataFrame, tables: Tables, run_key: Sequence[str] = ())
     )
 
 
-def blend_run(stored: DataFrame, totals: DataFrame) -> DataFrame:
-    """Merge one run: a new key takes the run's mean, and a known one moves halfway to it.
+def blend_runs(stored: DataFrame, totals: DataFrame) -> DataFrame:
+    """Merge the totals of many runs in one pass, as if each were blended alone in `run_at` order.
 
-    Blending the same run again would move it further, so it must happen exactly once.
+    A new key takes a run's mean, and a known one moves halfway to it. A key gathers one mean per
+    run that reported on its day, however many offers it has, and `runs` counts them.
     """
-    mean = F.col("mean")
-    means = totals.select(*STOCK_KEY, _mean().alias("mean"))
-    stock = F.when(F.isnull("known"), mean).when(mean.isNotNull(), _halfway(F.col("stock"), mean))
-    return (
-        stored.withColumn("known", F.lit(True))
-        .join(means, STOCK_KEY, "full")
-        .withColumns({"stock": stock.otherwise(F.col("stock")), "written": mean.isNotNull()})
-        .select(*STOCK_KEY, "stock", "written")
-    )
+    means = totals.groupBy(*STOCK_KEY).agg(_means_in_order("run_at"))
+    return _blend(_openings(stored).join(means, STOCK_KEY, "full"))
 
 
-def blend_runs(stored: DataFrame, totals: DataFrame) -> DataFrame:
-    """Merge many runs in one pass, as if each were blended alone in the order of `run_at`.
+def record_totals(
+    ledger: DataFrame, totals: DataFrame, stored: DataFrame, as_one_run: bool
+) -> DataFrame:
+    """Enter each run's totals in the ledger, in place of what it holds for that run and key.
 
-    A key gathers one mean per run that reported on its day, however many offers it has, and
-    `runs` counts them.
+    A blend cannot be repeated or undone, so the ledger keeps what it takes to do it anew: every
+    run's totals, and the `opening` stock that `stored` had when the key was first reported. With
+    `as_one_run`, the runs that are new to a key are blended together, at the time of the last.
     """
-    history = F.sort_array(F.collect_list(F.struct("run_at", _mean().alias("mean"))))
-    means = totals.groupBy(*STOCK_KEY).agg(history["mean"].alias("means"))
-    held = stored.select(*STOCK_KEY, F.array("stock").alias("held"))
-    values = F.flatten(F.array_compact(F.array("held", "means")))
-    stock = F.aggregate(F.slice("values", 2, F.size("values")), F.get("values", 0), _halfway)
-    return (
-        held.join(means, STOCK_KEY, "full")
-        .withColumn("values", values)
-        .select(
-            *STOCK_KEY,
-            stock.alias("stock"),
-            F.coalesce(F.array_size("means"), F.lit(0)).cast("bigint").alias("runs"),
-            F.isnotnull("means").alias("written"),
-        )
+    key = Window.partitionBy(*STOCK_KEY)
+    news = totals.withColumnsRenamed({"units": "new_units", "reports": "new_reports"})
+    held = _openings(stored).withColumnRenamed("opening", "held")
+    unseen_at = F.when(F.isnull("blended_at"), F.col("run_at"))
+    if as_one_run:
+        unseen_at = F.max(unseen_at).over(key)
+    entry = {
+        "opening": F.coalesce(F.max("opening").over(key), "held", F.array()),
+        "blended_at": F.ifnull("blended_at", unseen_at),
+        "units": F.ifnull("new_units", "units"),
+        "reports": F.ifnull("new_reports", "reports"),
+        "submitted": F.count("new_reports").over(key) > 0,
+    }
+    entries = ledger.join(news, [*STOCK_KEY, "run_at"], "full")
+    return entries.join(held, STOCK_KEY, "left").withColumns(entry)
+
+
+def blend_ledger(stored: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Give the keys that were last `submitted` to the ledger the blend of all their entries."""
+    blended = _blend(
+        ledger.where("submitted")
+        .repartition(*STOCK_KEY)
+        .groupBy(*STOCK_KEY, "opening", "blended_at")
+        .agg(F.sum("units").alias("units"), F.sum("reports").alias("reports"))
+        .groupBy(*STOCK_KEY, "opening")
+        .agg(_means_in_order("blended_at"))
     )
+    untouched = stored.join(ledger.where("submitted"), STOCK_KEY, "left_anti")
+    return untouched.unionByName(blended, allowMissingColumns=True)
 
 
-def _mean() -> Column:
-    return rounded_mean(F.col("units"), F.col("reports"))
+def _openings(stored: DataFrame) -> DataFrame:
+    """A held stock is a list of one, which tells a null stock from none."""
+    return stored.select(*STOCK_KEY, F.array("stock").alias("opening"))
+
+
+def _means_in_order(time: str) -> Column:
+    mean = rounded_mean(F.col("units"), F.col("reports")).alias("mean")
+    return F.sort_array(F.collect_list(F.struct(time, mean)))["mean"].alias("means")
+
+
+def _blend(keys: DataFrame) -> DataFrame:
+    values = F.flatten(F.array_compact(F.array("opening", "means")))
+    stock = F.aggregate(F.slice("values", 2, F.size("values")), F.get("values", 0), _halfway)
+    return keys.withColumn("values", values).select(
+        *STOCK_KEY,
+        stock.alias("stock"),
+        F.coalesce(F.array_size("means"), F.lit(0)).cast("bigint").alias("runs"),
+        F.isnotnull("means").alias("written"),
+    )
 
 
 def _halfway(stock: Column, mean: Column) -> Column:

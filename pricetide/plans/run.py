@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricetide.settings import SiteSettings
 from pricetide.sources.tables import Source, Tables
-from pricetide.stores.database import CATALOG_TABLES, Database
+from pricetide.stores.database import CATALOG_TABLES, Database, DatabaseTable
 from pricetide.stores.folder import Folder
 from pricetide.stores.site import SiteStore
-from pricetide.stores.tables import WriteId
+from pricetide.stores.tables import Days, MergeRule, StateTable, WriteId
 
 # The time of trial runs, which change no lasting table. It is fixed so that they are repeatable.
 TRIAL_RUN_AT = datetime(2024, 3, 25, tzinfo=UTC)
@@ -19,12 +19,18 @@ TRIAL_RUN_AT = datetime(2024, 3, 25, tzinfo=UTC)
 
 @dataclass(frozen=True)
 class Run:
-    """One run of one site. Its time `at` dates the links that it learns, and identifies it."""
+    """One run of one site.
+
+    Attributes:
+        at: Its time, which dates the links that it learns, and identifies it.
+        may_grow: Whether it can come again under that time with more offers, not only as a retry.
+    """
 
     inputs: Tables
     folder: Folder
     settings: SiteSettings = SiteSettings()
     at: datetime = TRIAL_RUN_AT
+    may_grow: bool = False
 
     def __post_init__(self):
         if self.at.tzinfo is None:
@@ -81,3 +87,15 @@ class Run:
     @property
     def id(self) -> WriteId:
         return WriteId(self.at.astimezone(UTC).isoformat())
+
+    def merge(
+        self,
+        table: StateTable | DatabaseTable,
+        changes: DataFrame,
+        rule: MergeRule,
+        days: Days = None,
+    ) -> int:
+        """Merge by a rule that may be applied twice. A retry skips the work, having done it."""
+        if self.may_grow:
+            return table.upsert(changes, rule, days)
+        return table.merge(self.id, changes, rule, days)

@@ -122,6 +122,16 @@ STOCK_KEY = ["datestock", "idrival", "idrivalfilial", "af_prodid", "af_mfid"]
 COMPETITOR_LINK_KEY = ["id", "extcode", "idrival"]
 PLATFORM_LINK_KEY = ["id", "platform", "ext_prodid", "ext_mfid"]
 
+# What each run reported for a stock key. `submitted` marks the keys of the latest publication.
+STOCK_LEDGER = {name: TABLES["stored_stocks"][name] for name in STOCK_KEY} | {
+    "run_at": "timestamp",
+    "units": "bigint",
+    "reports": "bigint",
+    "blended_at": "timestamp",
+    "opening": "array<int>",
+    "submitted": "boolean",
+}
+
 # Narrow columns that vary among the offers or listings of one key, and so can spread a hot one.
 OFFER_SPREAD = ["file_id", "row_no", "dateprice", "kodpost", "price"]
 

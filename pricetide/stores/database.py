@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetide.schemas import KEYS, TABLES, conform
-from pricetide.stores.folder import Folder, scratch_folder
-from pricetide.stores.tables import MergeRule, WriteId, distinct_days
+from pricetide.stores.folder import detached, scratch_folder
+from pricetide.stores.tables import Days, MergeRule, WriteId, distinct_days
 
 logger = logging.getLogger(__name__)
 
@@ -61,7 +61,7 @@ class Database:
 
     def snapshot(self, name: str) -> DataFrame:
         """A copy of a table on shared storage, which stands still and is cheap to read again."""
-        return Folder.fresh(self.spark, "snapshot").save(self.read(name), name)
+        return detached(self.read(name))
 
     def create(self, name: str, rows: DataFrame) -> None:
         """Create a table with an index on its key and fill it, to set up a new site."""
@@ -165,11 +165,11 @@ class DatabaseTable:
     name: str
     day: str | None = None
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self.database.snapshot(self.name)
+    def read(self, days: Days = None) -> DataFrame:
+        """The current rows, optionally only those of some days."""
+        return detached(self._rows(days))
 
-    def merge(self, write: WriteId, changes: DataFrame, rule: MergeRule) -> int:
+    def merge(self, write: WriteId, changes: DataFrame, rule: MergeRule, days: Days = None) -> int:
         """Merge the changes unless this write is already in. Returns the rows that it wrote."""
         with self.database.transaction() as sql:
             rows = sql.value(
@@ -177,21 +177,25 @@ class DatabaseTable:
                 self.name,
                 *write,
             )
-        return self._merge(changes, rule, write) if rows is None else int(rows)
+        return self._merge(changes, rule, write, days) if rows is None else int(rows)
 
-    def upsert(self, changes: DataFrame, rule: MergeRule) -> int:
+    def upsert(self, changes: DataFrame, rule: MergeRule, days: Days = None) -> int:
         """Merge unconditionally, for rules under which merging twice does no harm."""
-        return self._merge(changes, rule, None)
+        return self._merge(changes, rule, None, days)
 
-    def _merge(self, changes: DataFrame, rule: MergeRule, write: WriteId | None) -> int:
+    def _rows(self, days: Days) -> DataFrame:
+        rows = self.database.read(self.name)
+        if days is None:
+            return rows
+        return rows.where(F.col(self.day).isin(*map(date.fromisoformat, days)))
+
+    def _merge(self, changes: DataFrame, rule: MergeRule, write: WriteId | None, days: Days) -> int:
         database = self.database
-        stored = database.read(self.name)
         with scratch_folder(database.spark) as scratch:
-            if self.day:
+            if self.day and days is None:
                 changes = scratch.save(changes, "changes")
-                days = map(date.fromisoformat, distinct_days(changes, self.day))
-                stored = stored.where(F.col(self.day).isin(*days))
-            written = conform(rule(stored, changes).where("written"), TABLES[self.name])
+                days = distinct_days(changes, self.day)
+            written = conform(rule(self._rows(days), changes).where("written"), TABLES[self.name])
             written = scratch.save(written, "written")
             count = written.count()
             with (

@@ -7,6 +7,7 @@ from pricetide.schemas import (
     PROCESSED_FILE,
     REJECT,
     STAGED_OFFER,
+    STOCK_LEDGER,
     TABLES,
     UNREADABLE_WORKBOOK,
 )
@@ -52,6 +53,11 @@ class SiteStore:
             lambda name: self.state(name).read() if name in _OWNED else getattr(self.opening, name)
         )
 
+    @property
+    def stock_ledger(self) -> StateTable:
+        """Every run's stock totals, from which the stocks of a day can be blended anew."""
+        return StateTable(self.folder / "stock_ledger", STOCK_LEDGER, day="datestock")
+
     @property
     def staging(self) -> Journal:
         """The offers that each run read, ready to be published."""

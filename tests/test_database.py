@@ -45,17 +45,17 @@ def test_a_run_is_upserted_once_even_if_tasks_repeat(
 
 
 def test_a_failed_merge_leaves_no_trace(spark, messy_dir, database):
-    settings = SiteSettings(database_url=database.url)
+    options = {"settings": SiteSettings(database_url=database.url), "run_at": TRIAL_RUN_AT}
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="Syntax error"):
         patch.setattr(DatabaseTable, "_merge_statement", lambda *_: "nonsense")
-        publishing.publish_stocks(spark, messy_dir, settings=settings)
+        publishing.publish_stocks(spark, messy_dir, **options)
 
     with database.transaction() as sql:
         assert sql.value("select count(*) from published_runs") == "0"
         assert sql.value(
             "select tablename from sys.systables where tablename like 'STAGING%'"
         ) is None
-    stocks = publishing.publish_stocks(spark, messy_dir, settings=settings)
+    stocks = publishing.publish_stocks(spark, messy_dir, **options)
     assert_same_rows(stocks, rows(run_sql(messy_dir, statement("published_stocks"))))
 
 
@@ -76,4 +76,6 @@ def test_jobs_that_need_parquet_say_so(spark, messy_dir):
     settings = SiteSettings(database_url="jdbc:derby:memory:none;password=sesame")
     with pytest.raises(SettingsError, match="database_url"):
         publishing.backfill_prices_by_run(spark, messy_dir, settings=settings)
+    with pytest.raises(SettingsError, match="stock ledger"):
+        publishing.publish_stocks(spark, messy_dir, settings=settings)
     assert "sesame" not in repr(settings)

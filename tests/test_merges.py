@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pricetide.operators.freshness import advance_lists
 from pricetide.operators.links import merge_last_seen, merge_links
 from pricetide.operators.prices import merge_lowest
-from pricetide.operators.stocks import blend_run, blend_runs
+from pricetide.operators.stocks import blend_runs
 from tests.support.tables import DAY, EVENING, MORNING, arrow_table, rows
 
 few_examples = settings(deadline=None, database=None, derandomize=True, max_examples=6)
@@ -75,4 +75,5 @@ def test_blending_a_backlog_equals_blending_run_by_run(spark, tables):
         for n, one in enumerate(others)
     ]
     backlog = blend_runs(stored, reduce(lambda a, b: b.union(a), runs))
-    assert rows(backlog, *stored.columns) == merged(blend_run, stored, *runs)
+    one_by_one = reduce(blend_runs, runs, stored)
+    assert rows(backlog, *stored.columns) == rows(one_by_one, *stored.columns)

@@ -12,6 +12,7 @@ from tests.support.tables import (
     DAY,
     EVENING,
     MORNING,
+    add_rows,
     assert_same_rows,
     good,
     offer,
@@ -30,8 +31,8 @@ STOCK_KEY = (DAY, 5, 50, "p", "m")
 YESTERDAY = DAY - timedelta(1)
 
 
-def stock_offers(*quantities: int) -> list[dict]:
-    return [offer(product_id="p", producer_id="m", qnt=quantity) for quantity in quantities]
+def stock_offers(*quantities: int, **values) -> list[dict]:
+    return [offer(product_id="p", producer_id="m", qnt=qnt, **values) for qnt in quantities]
 
 
 @pytest.mark.parametrize(
@@ -93,6 +94,50 @@ def test_a_run_is_blended_once_and_the_next_run_again(spark, given, output_dir):
     assert stocks == [[(6,)], [(6,)], [(6,)], [(4,)], [(4,)]]
 
 
+@pytest.mark.parametrize("job", [publishing.replay_stock_blend, publishing.publish_stocks])
+def test_stocks_follow_a_growing_table_of_offers(spark, given, output_dir, job):
+    data_dir = given(stored_stocks=[(*STOCK_KEY, 1000)], **CATALOG)
+
+    def stock_after(offers):
+        add_rows(data_dir, "offers", offers)
+        ((stock,),) = rows(job(spark, data_dir, output_dir=output_dir), "stock")
+        return stock
+
+    assert stock_after(stock_offers(0)) == 500
+    assert stock_after(stock_offers(100, run_at=EVENING)) == 300
+    assert stock_after([]) == 300
+    assert stock_after(stock_offers(400)) == ((1000 + 200) // 2 + 100) // 2
+    before_all = MORNING - timedelta(hours=1)
+    assert stock_after(stock_offers(600, run_at=before_all)) == ((800 + 200) // 2 + 100) // 2
+
+
+@pytest.mark.parametrize("job", [publishing.backfill_prices_by_run, publishing.publish_prices])
+def test_prices_follow_a_growing_table_of_offers(spark, given, output_dir, job):
+    data_dir = given(**CATALOG)
+
+    def price_after(*offers):
+        add_rows(data_dir, "offers", offers)
+        ((price,),) = rows(job(spark, data_dir, output_dir=output_dir), "price")
+        return price
+
+    assert price_after(offer(price=110, run_at=EVENING)) == 110
+    assert price_after(offer(price=90)) == 90
+    assert price_after(offer(price=85, run_at=EVENING)) == 85
+
+
+def test_links_and_freshness_take_late_rows_of_a_published_run(spark, given, output_dir):
+    data_dir = given(offers=[offer(code=str(number)) for number in range(200)], **CATALOG)
+    jobs = (publishing.publish_competitor_links, publishing.publish_freshness)
+    for job in jobs:
+        job(spark, data_dir, output_dir=output_dir)
+
+    add_rows(data_dir, "offers", [offer(extcode="A7")])
+    links, lists = (rows(job(spark, data_dir, output_dir=output_dir)) for job in jobs)
+
+    assert links == [(1, "A7", 5, MORNING)]
+    assert lists == [(70, 5, 50, DAY, True)]
+
+
 @pytest.mark.parametrize(("codes", "lastupd"), [(200, None), (201, DAY)])
 def test_a_full_delivery_has_more_than_200_codes(spark, given, codes, lastupd):
     offers = [offer(code=str(number)) for number in range(codes)] * 2 + [offer(code=None)]
