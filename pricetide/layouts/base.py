@@ -6,11 +6,13 @@ listing that carries our own product code.
 
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from typing import ClassVar, Self, TypeVar
+from functools import cached_property, reduce
+from operator import or_
+from typing import ClassVar, NamedTuple, Self, TypeVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from pricetide.functions.codes import normalize_code
@@ -18,15 +20,19 @@ from pricetide.functions.expressions import first_that_applies, switch
 from pricetide.operators.joins import lookup
 from pricetide.schemas import STAGED_OFFER, conform
 from pricetide.settings import SiteSettings
+from pricetide.sizes import broadcast_limit
 from pricetide.sources.tables import Tables
 
-# `wanted` is false for readable rows that the layout filters out. `reason` names a row's fault.
+# `wanted` is false for readable rows that the layout filters out. `reason` names a row's fault. A
+# faulty record keeps its `raw_text`, and an unreadable file its `problem`.
 LISTING = STAGED_OFFER | {
     "idrival": "bigint",
     "barcode": "string",
     "min_order": "int",
     "wanted": "boolean",
     "reason": "string",
+    "raw_text": "string",
+    "problem": "string",
 }
 
 # What all listings of a file share in a layout without dates and levels of its own.
@@ -37,36 +43,90 @@ Step = Callable[[DataFrame, Tables], DataFrame]
 
 UNREADABLE_FILE = "file"
 
+# What a workbook's row takes in a broadcast, generously.
+_BYTES_PER_WORKBOOK = 256
+
+
+class Fault(NamedTuple):
+    """When a listing has a fault, as SQL, and what the error log says about it."""
+
+    condition: str
+    error: str
+
+
 # The faults that a layout can check its rows for. A row with several is reported for the first.
 FAULTS = {
-    "short": "is_short",
-    "price": "price is null",
-    "date": "dateprice is null",
-    "level": "lvl is null",
-    "banner": "id1 is null",
-    "key": "wanted and (product_id is null or producer_id is null)",
+    "short": Fault("is_short", "the record lacks the price or another field that is needed"),
+    "price": Fault("price is null", "the price is missing, no number, or too large"),
+    "date": Fault("dateprice is null", "the date is missing, misspelled, or no real day"),
+    "level": Fault("lvl is null", "the level is missing or no whole number"),
+    "banner": Fault("id1 is null", "the banner names no region"),
+    "key": Fault(
+        "wanted and (product_id is null or producer_id is null)",
+        "the platform's product or maker key is missing or no whole number",
+    ),
 }
 
 
+class Extents:
+    """How many workbooks each layout has, and between which ids. Found once, when first needed."""
+
+    def __init__(self, workbooks: DataFrame):
+        self._workbooks = workbooks
+
+    def count(self) -> int:
+        """The number of all workbooks."""
+        return sum(extent.files for extent in self._by_layout.values())
+
+    def may_hold(self, layout: "Layout | type[Layout]") -> Column:
+        """A test of `file_id` that all of the layout's workbooks pass, and that scans can use."""
+        extent = self._by_layout.get(layout.name)
+        return F.col("file_id").between(extent.low, extent.high) if extent else F.lit(False)
+
+    @cached_property
+    def _by_layout(self) -> dict[str, Row]:
+        extents = self._workbooks.groupBy("layout").agg(
+            *map(F.expr, ("count(*) as files", "min(file_id) as low", "max(file_id) as high"))
+        )
+        return {extent.layout: extent for extent in extents.collect()}
+
+
 @dataclass(frozen=True)
 class Deliveries:
     """The routed files of a run.
 
     Attributes:
-        files: `file_id`, `file_name`, `content`, `layout`, `mask`, `idrival` and `arrived_on`.
-        workbooks: The same for the readable workbooks, without name and content.
+        files: `file_id`, `file_name`, `content`, `file_format`, `layout`, `mask`, `idrival` and
+            `arrived_on`.
+        workbooks: The same for the readable workbooks, without name, content and format.
+        extents: Where the workbooks' cells can be.
         tables: The catalog. Its `sheet_cells` include the workbooks that the run decoded.
         damaged: The workbooks that the run could not decode, if it tried any.
     """
 
     files: DataFrame
     workbooks: DataFrame
+    extents: Extents
     tables: Tables
     damaged: DataFrame | None = None
 
-    def cells_of(self, workbooks: DataFrame) -> DataFrame:
-        """The cells of some of the workbooks, with those workbooks' columns."""
-        return lookup(self.tables.sheet_cells, workbooks, ["file_id"], spread_by=["row_no"])
+    def files_of(self, layouts: Sequence["Layout"]) -> DataFrame:
+        """The files of some layouts."""
+        formats = sorted({layout.file_format for layout in layouts})
+        return self.files.where(F.col("file_format").isin(formats) & is_among(layouts))
+
+    def cells_for(self, wanted: Mapping["Layout", Column]) -> DataFrame:
+        """The cells that some layout may want, by tests that reach the scan. Others' can remain."""
+        tests = (self.extents.may_hold(layout) & test for layout, test in wanted.items())
+        return self.tables.sheet_cells.where(reduce(or_, tests, F.lit(False)))
+
+    def join_workbooks(
+        self, rows: DataFrame, workbooks: DataFrame, how: str = "inner"
+    ) -> DataFrame:
+        """Join on `file_id` to a frame that has at most one row per workbook of the run."""
+        if self.extents.count() * _BYTES_PER_WORKBOOK <= broadcast_limit(rows.sparkSession):
+            return rows.join(F.broadcast(workbooks), "file_id", how)
+        return lookup(rows, workbooks, ["file_id"], how, spread_by=["row_no"], broadcast_up_to=-1)
 
 
 class Layout(ABC):
@@ -76,6 +136,7 @@ class Layout(ABC):
 
     Attributes:
         name: The catalog's `layout` value, in lower case.
+        file_format: The kind of file, which its base class sets.
         in_folder: Whether a delivery is a folder of files rather than one file.
         faults: The `FAULTS` that send a row to quarantine.
         code_separator: If `code` is a list, what separates it; each piece makes a listing.
@@ -84,9 +145,11 @@ class Layout(ABC):
         platform_links: The same for platform links.
         refreshes_links: Whether teaching a known link again renews its date.
         resolve: A method that turns wanted listings into offers, unless they are that already.
+        outside_keys: A method that gives the listings to be resolved once per `key` that can do so.
     """
 
     name: ClassVar[str]
+    file_format: ClassVar[str]
     in_folder: ClassVar[bool] = False
     faults: ClassVar[tuple[str, ...]] = ()
     code_separator: ClassVar[str | None] = None
@@ -95,6 +158,7 @@ class Layout(ABC):
     platform_links: Step | None = None
     refreshes_links: ClassVar[bool] = False
     resolve: Step | None = None
+    outside_keys: Step | None = None
 
     def __init__(self, settings: SiteSettings):
         self.settings = settings
@@ -104,11 +168,16 @@ class Layout(ABC):
     def scan(layouts: Sequence[Self], deliveries: Deliveries) -> DataFrame:
         """Read the records of all these layouts of one file format, in a single pass."""
 
+    @staticmethod
+    def record_text(layouts: Sequence[Self]) -> Column | None:
+        """A scanned record as it was delivered, if the scan keeps it whole."""
+        return None
+
     def check_settings(self, files: DataFrame) -> None:
         """Raise a SettingsError if there are files of this layout that the settings rule out."""
 
     def faulty_files(self, deliveries: Deliveries) -> DataFrame | None:
-        """The `file_id`, `layout` and `reason` of readable files that are of no use as a whole."""
+        """The readable files that are of no use as a whole, with a `reason` and an `error`."""
         return None
 
     def fields(self) -> dict[str, Column]:
@@ -144,7 +213,10 @@ def to_listings(records: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     )
     if "code" in listings.columns:
         listings = _spell_out_codes(listings, layouts)
-    return conform(listings.withColumn("reason", _first_fault(listings, layouts)), LISTING)
+    listings = listings.withColumn("reason", _first_fault(listings, layouts))
+    if (text := layouts[0].record_text(layouts)) is not None:
+        listings = listings.withColumn("raw_text", F.when(F.isnotnull("reason"), text))
+    return conform(listings, LISTING)
 
 
 def _spell_out_codes(listings: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
@@ -164,7 +236,7 @@ def _spell_out_codes(listings: DataFrame, layouts: Sequence[Layout]) -> DataFram
 
 def _first_fault(listings: DataFrame, layouts: Sequence[Layout]) -> Column:
     cases = [(F.col("unreadable"), UNREADABLE_FILE)] if "unreadable" in listings.columns else []
-    for reason, condition in FAULTS.items():
+    for reason, (condition, _) in FAULTS.items():
         if checking := [layout for layout in layouts if reason in layout.faults]:
             cases.append((is_among(checking) & F.expr(condition), reason))
     return first_that_applies(cases)

@@ -10,6 +10,7 @@ from pricetide.functions.charsets import CP866
 from pricetide.layouts.base import FILE_COLUMNS, Deliveries, Layout, is_among
 from pricetide.operators.catalog import has_layout, join_catalog, sellers
 from pricetide.operators.links import links_in_listings
+from pricetide.operators.outside_keys import platform_key, with_competitor_key
 from pricetide.operators.resolution import (
     by_competitor_code,
     by_platform_key,
@@ -17,7 +18,7 @@ from pricetide.operators.resolution import (
     fill_missing_codes,
 )
 from pricetide.settings import SettingsError
-from pricetide.sources.dbf import DATE, INTEGER, PRICE, TEXT, Dbf, Field, scan_dbf
+from pricetide.sources.dbf import DATE, INTEGER, PRICE, TEXT, Dbf, Field, record_text, scan_dbf
 from pricetide.sources.tables import Tables
 
 # How the notes on lots that are not on regular sale begin: marked down, near expiry, returned.
@@ -27,12 +28,17 @@ DISTRESSED_LOT_NOTES = ("уценка", "срок", "возврат")
 class DbfLayout(Layout):
     """A table whose `dbf` format names the fields that are read."""
 
+    file_format = "dbf"
     dbf: ClassVar[Dbf]
 
     @staticmethod
     def scan(layouts: Sequence["DbfLayout"], deliveries: Deliveries) -> DataFrame:
         formats = {layout.name: layout.dbf for layout in layouts}
-        return scan_dbf(deliveries.files.where(is_among(layouts)), formats)
+        return scan_dbf(deliveries.files_of(layouts), formats)
+
+    @staticmethod
+    def record_text(layouts: Sequence["DbfLayout"]) -> Column:
+        return record_text({layout.name: layout.dbf for layout in layouts})
 
 
 class SklitClient(DbfLayout):
@@ -84,14 +90,23 @@ class SklitClient(DbfLayout):
         return links_in_listings(coded, tables.products, self.name)
 
     def resolve(self, listings: DataFrame, tables: Tables) -> DataFrame:
-        theirs = listings.where((F.col("price") > 0) & (F.col("id1") != self._own_seller()))
-        priced = self.known_listings(theirs, tables.feed_formats)
+        priced = self._competitors_lots(listings, tables)
         catalog = sellers(tables.feed_formats, tables.price_lists).select("mask", "id1", "idrival")
         found = by_platform_key(priced, tables, self.name).unionByName(
             by_competitor_code(priced, catalog, ["mask", "id1"], tables)
         )
         return easiest_to_order(found, [*FILE_COLUMNS, "id1", "code", "extcode"])
 
+    def outside_keys(self, listings: DataFrame, tables: Tables) -> DataFrame:
+        catalog = sellers(tables.feed_formats, tables.price_lists)
+        lots = self._competitors_lots(listings, tables)
+        keyed = with_competitor_key(lots, catalog, ["mask", "id1"])
+        return keyed.withColumn("key", F.explode(F.array("key", platform_key(self.name))))
+
+    def _competitors_lots(self, listings: DataFrame, tables: Tables) -> DataFrame:
+        theirs = listings.where((F.col("price") > 0) & (F.col("id1") != self._own_seller()))
+        return self.known_listings(theirs, tables.feed_formats)
+
     def _own_seller(self) -> Column:
         return F.lit(self.settings.own_seller_id).cast("string")
 
@@ -122,3 +137,7 @@ class Unico(DbfLayout):
 
     def resolve(self, listings: DataFrame, tables: Tables) -> DataFrame:
         return fill_missing_codes(listings, tables)
+
+    def outside_keys(self, listings: DataFrame, tables: Tables) -> DataFrame:
+        catalog = sellers(tables.feed_formats, tables.price_lists)
+        return with_competitor_key(listings.where("code = ''"), catalog, ["mask", "id1"])

@@ -8,16 +8,26 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.functions.dates import utc_clock
+from pricetide.functions.expressions import switch
 from pricetide.layouts import ALL_LAYOUTS, FEED_LAYOUTS, CodeMapping
-from pricetide.layouts.base import UNREADABLE_FILE, Deliveries, Layout, is_among, to_listings
+from pricetide.layouts.base import (
+    FAULTS,
+    UNREADABLE_FILE,
+    Deliveries,
+    Extents,
+    Layout,
+    is_among,
+    to_listings,
+)
 from pricetide.layouts.rows import WorkbookLayout
-from pricetide.operators.joins import lookup, measured
+from pricetide.operators.joins import lookup
 from pricetide.operators.routing import FEED, MAPPING, route_files
-from pricetide.schemas import REJECT, STAGED_OFFER, conform, no_rows
+from pricetide.operators.sheets import row_texts
+from pricetide.schemas import LOAD_ERROR, REJECT, STAGED_OFFER, conform, no_rows
 from pricetide.session import map_side_by_side, side_by_side
 from pricetide.settings import SiteSettings
 from pricetide.sources.tables import Tables
@@ -40,6 +50,17 @@ def route(tables: Tables, extra_layouts: Iterable[type[Layout]] = ()) -> DataFra
     )
 
 
+def gather(routed: DataFrame, layouts: Iterable[type[Layout]], scratch: Folder) -> DataFrame:
+    """Read the files' content once, into a table with a part for each site and file format."""
+    files = _with_file_format(routed, layouts).withColumn("site_key", F.xxhash64("site"))
+    return scratch.save(files, "files", partition_by=["site_key", "file_format"])
+
+
+def gathered_for(files: DataFrame, site: str) -> DataFrame:
+    """One site's part of the gathered files."""
+    return files.where((F.col("site_key") == F.xxhash64(F.lit(site))) & (F.col("site") == site))
+
+
 @dataclass(frozen=True)
 class Listings:
     """What the deliveries list, as one frame per file format, and all that follows from it."""
@@ -61,9 +82,24 @@ class Listings:
         return _union(frames).where(is_among(layouts)).where("reason is null")
 
     def rejects(self) -> DataFrame:
-        """The unreadable files and rows, each once, with its `reason`."""
-        rows = conform(self.all().where("reason is not null"), REJECT).distinct()
-        return rows.unionByName(self.rejected_workbooks())
+        """The unreadable files and rows, each once, with its `reason` and `error`."""
+        errors = {reason: fault.error for reason, fault in FAULTS.items()}
+        error = switch("reason", errors, F.col("problem"))
+        faulty = self.all().where("reason is not null").withColumn("error", error)
+        return conform(faulty, REJECT).distinct().unionByName(self.rejected_workbooks())
+
+    def error_log(self, rejects: DataFrame) -> DataFrame:
+        """The saved `rejects` with their file's name, and with the whole text of sheet rows too."""
+        deliveries, row = self.deliveries, ["file_id", "sheet", "row_no"]
+        cells = deliveries.cells_for(dict.fromkeys(self.layouts, F.lit(True)))
+        texts = row_texts(lookup(cells, rejects.select(*row).dropna(), row, "left_semi"))
+        described = (
+            rejects.join(texts.withColumnRenamed("raw_text", "cells"), row, "left")
+            .withColumn("raw_text", F.ifnull("raw_text", "cells"))
+            .fillna({"row_no": 0})
+        )
+        names = deliveries.files.select("file_id", "file_name")
+        return conform(lookup(described, names, ["file_id"], spread_by=["row_no"]), LOAD_ERROR)
 
     def rejected_workbooks(self) -> DataFrame:
         """The rejects that leave no trace in the listings: workbooks that are of no use at all."""
@@ -95,24 +131,30 @@ class Listings:
 
 
 class Inbox:
-    """An inbox, routed and ready to be read in some layouts. Files of other layouts are ignored."""
+    """An inbox, routed and ready to be read in some layouts. Files of other layouts are ignored.
+
+    `gathered` files, which are routed already, take the place of the tables' `inbox_files`.
+    """
 
     def __init__(
         self,
         tables: Tables,
         layouts: Sequence[type[Layout]] = ALL_LAYOUTS,
         settings: SiteSettings = SiteSettings(),
+        gathered: DataFrame | None = None,
     ):
-        self.routed = route(tables, layouts)
+        self._layouts, self._settings, self._is_gathered = layouts, settings, gathered is not None
+        self.routed = gathered or _with_file_format(route(tables, layouts), layouts)
         files = _files_to_read(self.routed)
         readers = [layout(settings) for layout in layouts]
         for layout in readers:
             layout.check_settings(files)
-        of_workbooks = [layout for layout in readers if isinstance(layout, WorkbookLayout)]
-        self._workbook_groups = _by_format(of_workbooks)
-        self._record_groups = _by_format([one for one in readers if one not in of_workbooks])
-        self._workbooks = files.where(is_among(of_workbooks))
-        self.deliveries = Deliveries(files, self._workbooks.drop("file_name", "content"), tables)
+        self._of_workbooks = [layout for layout in readers if isinstance(layout, WorkbookLayout)]
+        self._workbook_groups = _by_format(self._of_workbooks)
+        self._record_groups = _by_format([one for one in readers if one not in self._of_workbooks])
+        workbooks = files.where(is_among(self._of_workbooks))
+        workbooks = workbooks.drop("file_name", "content", "file_format")
+        self.deliveries = Deliveries(files, workbooks, Extents(workbooks), tables)
 
     def records(self) -> DataFrame:
         """The records as they stand in the files. All layouts must be of one text or DBF format."""
@@ -129,46 +171,62 @@ class Inbox:
 
         With `open_workbooks`, the workbooks that have no rows in `sheet_cells` are decoded too.
         """
+        if not self._is_gathered and len({layout.file_format for layout in self._layouts}) > 1:
+            files = gather(self.routed, self._layouts, scratch)
+            inbox = Inbox(self.deliveries.tables, self._layouts, self._settings, files)
+            return inbox.save_listings(scratch, open_workbooks)
 
         def of_records() -> Listings:
             return _save(self._record_groups, self.deliveries, scratch)
 
         def of_workbooks() -> Listings:
-            deliveries = self._decoded(scratch) if open_workbooks else self.deliveries
+            deliveries = self.opened(scratch) if open_workbooks else self.deliveries
             return _save(self._workbook_groups, deliveries, scratch)
 
         records, workbooks = side_by_side(scratch.spark, of_records, of_workbooks)
         return Listings({**records.frames, **workbooks.frames}, workbooks.deliveries)
 
-    def _decoded(self, scratch: Folder) -> Deliveries:
+    def opened(self, scratch: Folder) -> Deliveries:
         """The deliveries with all workbooks opened, and those that would not open set apart."""
-        tables = self.deliveries.tables
-        opened = measured(tables.sheet_cells.select("file_id").distinct(), scratch)
-        unopened = lookup(self._workbooks, opened, ["file_id"], "left_anti")
+        deliveries, tables = self.deliveries, self.deliveries.tables
+        cells = deliveries.cells_for(dict.fromkeys(self._of_workbooks, F.lit(True)))
+        unopened = deliveries.join_workbooks(
+            deliveries.files_of(self._of_workbooks), cells.select("file_id").distinct(), "left_anti"
+        )
         decoded = decode_workbooks(unopened, scratch)
-        verdicts = self.deliveries.workbooks.join(decoded.failures, "file_id", "left")
-        verdicts = scratch.save(verdicts, "workbooks")
-        failed = F.isnotnull("problem")
+        failures = decoded.failures.withColumnRenamed("problem", "error")
+        verdicts = scratch.save(deliveries.workbooks.join(failures, "file_id", "left"), "workbooks")
+        failed = F.isnotnull("error")
         return replace(
-            self.deliveries,
-            workbooks=verdicts.where(~failed).drop("problem"),
+            deliveries,
+            workbooks=verdicts.where(~failed).drop("error"),
             damaged=verdicts.where(failed).withColumn("reason", F.lit(UNREADABLE_FILE)),
             tables=tables.replace(sheet_cells=tables.sheet_cells.unionByName(decoded.cells)),
         )
 
 
-def _files_to_read(routed: DataFrame) -> DataFrame:
-    """The files with the `layout` to read them in, which is null for those that are left alone."""
+def _layout_to_read() -> Column:
+    """The layout in which a routed file is read, which is null for one that is left alone."""
     status = F.col("status")
     is_mapping = (status == MAPPING) & F.isnull("folder")
-    layout = F.when(status == FEED, F.col("layout")).when(is_mapping, CodeMapping.name)
+    return F.when(status == FEED, F.col("layout")).when(is_mapping, CodeMapping.name)
+
+
+def _with_file_format(routed: DataFrame, layouts: Iterable[type[Layout]]) -> DataFrame:
+    pairs = {layout.name: layout.file_format for layout in layouts}
+    formats = F.map_from_arrays(F.lit(list(pairs)), F.lit(list(pairs.values())))
+    return routed.withColumn("file_format", F.try_element_at(formats, _layout_to_read()))
+
+
+def _files_to_read(routed: DataFrame) -> DataFrame:
     return routed.select(
         "file_id",
         "file_name",
         "content",
+        "file_format",
         "mask",
         "idrival",
-        layout.alias("layout"),
+        _layout_to_read().alias("layout"),
         utc_clock("arrived_at").cast("date").alias("arrived_on"),
     )
 

@@ -14,8 +14,9 @@ from pricetide.layouts.base import Deliveries, by_layout, is_among
 from pricetide.layouts.rows import WorkbookLayout
 from pricetide.operators.catalog import join_catalog
 from pricetide.operators.links import links_in_listings
+from pricetide.operators.outside_keys import platform_key
 from pricetide.operators.resolution import PLATFORM_KEY, by_platform_key
-from pricetide.operators.sheets import cell, column_ranges, heading, matrix_listings
+from pricetide.operators.sheets import HEADING_ROWS, cell, column_ranges, heading, matrix_listings
 from pricetide.sources.tables import Tables
 
 
@@ -25,12 +26,14 @@ class MatrixLayout(WorkbookLayout):
     The price columns start at `first_column`. If the catalog instead numbers them in the id
     `numbered_by`, they run from the lowest to the highest number that it has for the file's mask.
     With `has_labels`, each listing gets the text to the right of its price as `text_beside`.
+    `heading` finds only the cells in `heading_rows`, which by default are all above the data.
     """
 
     code_column: ClassVar[int]
     first_column: ClassVar[int] = 0
     numbered_by: ClassVar[str | None] = None
     has_labels: ClassVar[bool] = False
+    heading_rows: ClassVar[Sequence[int]] = range(HEADING_ROWS)
     faults = ("date",)
     hand_typed_codes = True
 
@@ -43,6 +46,13 @@ class MatrixLayout(WorkbookLayout):
             return F.expr("col_no between first_col and last_col")
         return F.col("col_no") >= self.first_column
 
+    def may_need(self) -> Column:
+        """A test that all cells which the layout reads pass, of no more than their own columns."""
+        row_no, col_no = F.col("row_no"), F.col("col_no")
+        may_be_price = (F.col("kind") == "number") & (col_no >= self.first_column)
+        is_read = may_be_price | col_no.isin(self.needed_columns()) | F.lit(self.has_labels)
+        return row_no.isin(*self.heading_rows) | ((row_no >= self.first_row) & is_read)
+
     def is_listing(self) -> Column:
         """Whether a number in a price column counts, given its row's cells and its heading."""
         return F.lit(True)
@@ -63,11 +73,13 @@ class MatrixLayout(WorkbookLayout):
         if numbered:
             ranges = column_ranges(deliveries.tables.feed_formats, numbered)
             workbooks = join_catalog(workbooks, ranges, ["mask", "layout"], "left")
+        cells = deliveries.cells_for({layout: layout.may_need() for layout in layouts})
         listings = matrix_listings(
-            deliveries.cells_of(workbooks),
+            deliveries.join_workbooks(cells, workbooks),
             is_price=declared(lambda layout: layout.is_price_column()),
             is_needed=F.expr("array_contains(needed, col_no)"),
             is_label=F.col("has_labels"),
+            heading_depth=max(len(layout.heading_rows) for layout in layouts),
             keep=deliveries.workbooks.columns,
         )
         code = cell(declared(lambda layout: layout.code_column)).text
@@ -85,6 +97,7 @@ class Iafivemin(MatrixLayout):
 
     name = "iafivemin"
     first_row, code_column, numbered_by = 7, 0, "id2"
+    heading_rows = (0,)
 
     def fields(self) -> dict[str, Column]:
         created = text_after(heading(0, 0).text, "создан", skip=1)
@@ -100,6 +113,7 @@ class Iametr(MatrixLayout):
 
     name = "iametr"
     first_row, code_column, first_column = 3, 0, 11
+    heading_rows = (0, 1)
 
     def is_price_column(self) -> Column:
         return super().is_price_column() & (F.col("col_no") % 2 == self.first_column % 2)
@@ -120,6 +134,7 @@ class Pharmmarket(MatrixLayout):
 
     name = "pharmmarket"
     first_row, code_column, first_column = 6, 2, 6
+    heading_rows = (3, 4)
 
     def is_listing(self) -> Column:
         return self.cell(self.code_column).exists
@@ -136,6 +151,7 @@ class Top1000(MatrixLayout):
 
     name = "top1000"
     first_row, code_column, numbered_by = 7, 14, "id1"
+    heading_rows = (3,)
     code_separator = ";"
 
     def is_listing(self) -> Column:
@@ -150,6 +166,7 @@ class Farmnet(MatrixLayout):
 
     name = "farmnet"
     first_row, code_column, first_column, columns = 1, 1, 4, (0,)
+    heading_rows = (0,)
     faults = ("key",)
 
     def fields(self) -> dict[str, Column]:
@@ -166,6 +183,9 @@ class Farmnet(MatrixLayout):
     def resolve(self, listings: DataFrame, tables: Tables) -> DataFrame:
         return by_platform_key(listings, tables, self.name, ["product_id"]).drop(*PLATFORM_KEY)
 
+    def outside_keys(self, listings: DataFrame, tables: Tables) -> DataFrame:
+        return listings.withColumn("key", platform_key(self.name, with_maker=False))
+
 
 class Fefivemin(MatrixLayout):
     """A regional market review with pairs of lowest price and seller, keyed by name and maker.
@@ -176,6 +196,7 @@ class Fefivemin(MatrixLayout):
     name = "fefivemin"
     first_row, name_column, code_column, maker_column = 5, 0, 1, 2
     columns = (name_column, maker_column)
+    heading_rows = (0, 3, 4)
     faults = ("date", "banner")
     code_separator = ","
     hand_typed_codes = False
@@ -202,3 +223,6 @@ class Fefivemin(MatrixLayout):
 
     def resolve(self, listings: DataFrame, tables: Tables) -> DataFrame:
         return by_platform_key(listings, tables, platform=None).drop(*PLATFORM_KEY)
+
+    def outside_keys(self, listings: DataFrame, tables: Tables) -> DataFrame:
+        return listings.withColumn("key", platform_key(platform=None))

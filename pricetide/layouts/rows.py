@@ -12,8 +12,9 @@ from pricetide.functions.text import strip
 from pricetide.layouts.base import FILE_COLUMNS, Deliveries, Layout, by_layout, is_among
 from pricetide.operators.catalog import goods, has_layout, join_catalog, sellers, with_products
 from pricetide.operators.links import anchors_with_peers, links_in_listings, links_through_anchors
+from pricetide.operators.outside_keys import barcode_key, platform_key, with_competitor_key
 from pricetide.operators.resolution import by_barcode, by_competitor_code, by_platform_key
-from pricetide.operators.sheets import Cell, cell, row_listings
+from pricetide.operators.sheets import Cell, cell, only_values_of, row_listings
 from pricetide.sources.tables import Tables
 
 NO_COLUMN = -1
@@ -22,6 +23,7 @@ NO_COLUMN = -1
 class WorkbookLayout(Layout):
     """Sheets whose data starts at `first_row`. `fields` may read the cells in `columns`."""
 
+    file_format = "workbook"
     first_row: ClassVar[int]
     columns: ClassVar[tuple[int, ...]] = ()
 
@@ -51,7 +53,11 @@ class RowLayout(WorkbookLayout):
                 "needed": by_layout(layouts, lambda layout: F.lit(layout.needed_columns())),
             }
         )
-        cells = deliveries.cells_of(workbooks).where("row_no >= first_row")
+        cells = deliveries.cells_for({one: F.col("row_no") >= one.first_row for one in layouts})
+        # Any cell shows that its row exists, which matters if the row has no price.
+        read = {col for one in layouts for col in (one.price_column, *one.needed_columns())}
+        cells = deliveries.join_workbooks(only_values_of(cells, sorted(read)), workbooks)
+        cells = cells.where("row_no >= first_row")
         is_price, is_needed = F.expr("col_no = price_col"), F.expr("array_contains(needed, col_no)")
         return row_listings(cells, is_price, is_needed, keep=deliveries.workbooks.columns)
 
@@ -103,6 +109,9 @@ class April(RowLayout):
     def resolve(self, listings: DataFrame, tables: Tables) -> DataFrame:
         return by_barcode(listings, tables.products)
 
+    def outside_keys(self, listings: DataFrame, tables: Tables) -> DataFrame:
+        return listings.withColumn("key", barcode_key("barcode"))
+
 
 class Yugfarm(RowLayout):
     """One competitor's own codes and prices. The mask alone tells the competitor."""
@@ -117,6 +126,10 @@ class Yugfarm(RowLayout):
         catalog = sellers(tables.feed_formats, tables.price_lists).select("mask", "idrival")
         return by_competitor_code(listings, catalog, ["mask"], tables).drop("extcode")
 
+    def outside_keys(self, listings: DataFrame, tables: Tables) -> DataFrame:
+        catalog = sellers(tables.feed_formats, tables.price_lists)
+        return with_competitor_key(listings, catalog, ["mask"])
+
 
 class Manuscript(RowLayout):
     """A competitor's suffixed codes. Each price holds for every price list of the mask."""
@@ -132,6 +145,10 @@ class Manuscript(RowLayout):
         lists = catalog.select("mask", "id1", "idrival")
         return by_competitor_code(listings.drop("id1"), lists, ["mask"], tables).drop("extcode")
 
+    def outside_keys(self, listings: DataFrame, tables: Tables) -> DataFrame:
+        catalog = sellers(tables.feed_formats.where(has_layout(self.name)), tables.price_lists)
+        return with_competitor_key(listings, catalog, ["mask"])
+
 
 class Medlineklg(RowLayout):
     """A marketplace's listings of all sellers, with platform keys and barcodes.
@@ -173,6 +190,12 @@ class Medlineklg(RowLayout):
         )
         return found.select(*FILE_COLUMNS, "code", "price", "id1").distinct()
 
+    def outside_keys(self, listings: DataFrame, tables: Tables) -> DataFrame:
+        catalog = self._competitors(tables)
+        listed = join_catalog(listings, catalog, ["mask", "id1"], "left_semi")
+        keyed = with_competitor_key(listed, catalog, ["mask", "id1"])
+        return keyed.withColumn("key", F.explode(F.array("key", platform_key(self.name))))
+
     def _anchors(self, listings: DataFrame) -> DataFrame:
         ours = listings.where(F.col("id1") == self.settings.own_seller_name)
         return ours.withColumn("code", F.col("extcode"))
@@ -213,9 +236,10 @@ class CodeMapping(RowLayout):
 
     def faulty_files(self, deliveries: Deliveries) -> DataFrame:
         """The workbooks that lack the sheet."""
-        with_sheet = deliveries.tables.sheet_cells.where(F.col("sheet") == self.sheet)
+        with_sheet = deliveries.cells_for({self: F.col("sheet") == self.sheet})
         return (
             deliveries.workbooks.where(is_among([self]))
             .join(with_sheet.select("file_id").distinct(), "file_id", "left_anti")
-            .select("file_id", "layout", F.lit("sheet").alias("reason"))
+            .withColumn("reason", F.lit("sheet"))
+            .withColumn("error", F.lit(f"the mapping has no cells on a sheet named {self.sheet}"))
         )

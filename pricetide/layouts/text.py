@@ -6,13 +6,14 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricetide.functions.charsets import UTF_8
+from pricetide.functions.charsets import UTF_8, decode
 from pricetide.functions.dates import DAY_FIRST, YEAR_FIRST, parse_date
 from pricetide.functions.expressions import none_null
 from pricetide.functions.numbers import comma_as_point, parse_int, parse_number, parse_price
-from pricetide.layouts.base import Deliveries, Layout, by_layout, is_among
+from pricetide.layouts.base import Deliveries, Layout, by_layout
 from pricetide.operators.catalog import sellers
 from pricetide.operators.links import links_in_listings
+from pricetide.operators.outside_keys import with_competitor_key
 from pricetide.operators.resolution import by_competitor_code
 from pricetide.sources.tables import Tables
 from pricetide.sources.text import HeaderCsv, PlainText, scan_header_csv, scan_lines
@@ -26,7 +27,7 @@ class Iacsv(Layout):
     Lines of low value are dropped. Those that remain teach the platform's keys for our products.
     """
 
-    name = "iacsv"
+    name, file_format = "iacsv", "csv"
     faults = ("short", "date", "level")
     refreshes_links = True
     csv = HeaderCsv(
@@ -47,7 +48,7 @@ class Iacsv(Layout):
     @staticmethod
     def scan(layouts: Sequence["Iacsv"], deliveries: Deliveries) -> DataFrame:
         defaults = {"date_text": F.col("arrived_on").cast("string"), "level_text": F.lit("1")}
-        records = scan_header_csv(deliveries.files.where(is_among(layouts)), Iacsv.csv, defaults)
+        records = scan_header_csv(deliveries.files_of(layouts), Iacsv.csv, defaults)
         return records.withColumns(
             {
                 "price": parse_price(comma_as_point("price_text")),
@@ -56,6 +57,10 @@ class Iacsv(Layout):
             }
         ).withColumn("qnt", F.round("stock").try_cast("int"))
 
+    @staticmethod
+    def record_text(layouts: Sequence["Iacsv"]) -> Column:
+        return decode(F.col("record"), Iacsv.csv.charset)
+
     def fields(self) -> dict[str, Column]:
         is_valuable = F.expr("unrounded_price * stock") > self.settings.line_value_threshold
         return {
@@ -73,6 +78,7 @@ class Iacsv(Layout):
 class TextLayout(Layout):
     """Unquoted lines. The price, in `price_field`, may have a decimal comma."""
 
+    file_format = "text"
     text: ClassVar[PlainText] = PlainText()
     price_field: ClassVar[int]
     least_fields: ClassVar[int]
@@ -80,7 +86,7 @@ class TextLayout(Layout):
 
     @staticmethod
     def scan(layouts: Sequence["TextLayout"], deliveries: Deliveries) -> DataFrame:
-        files = deliveries.files.where(is_among(layouts))
+        files = deliveries.files_of(layouts)
         price_field = by_layout(layouts, lambda layout: layout.price_field)
         least_fields = by_layout(layouts, lambda layout: layout.least_fields)
         return (
@@ -89,6 +95,10 @@ class TextLayout(Layout):
             .withColumn("is_short", F.size("fields") < least_fields)
         )
 
+    @staticmethod
+    def record_text(layouts: Sequence["TextLayout"]) -> Column:
+        return F.array_join("fields", ";")
+
 
 def field(position: int | Column) -> Column:
     """A field of the line, counted from 0."""
@@ -108,6 +118,10 @@ class Eprica(TextLayout):
         catalog = sellers(tables.feed_formats, tables.price_lists).select("mask", "idrival")
         return by_competitor_code(listings, catalog, ["mask"], tables).drop("extcode")
 
+    def outside_keys(self, listings: DataFrame, tables: Tables) -> DataFrame:
+        catalog = sellers(tables.feed_formats, tables.price_lists)
+        return with_competitor_key(listings, catalog, ["mask"])
+
 
 class Mapteka(TextLayout):
     """A folder with one file of a competitor's codes per branch; the file's name picks the list."""
@@ -124,6 +138,10 @@ class Mapteka(TextLayout):
         catalog = sellers(tables.feed_formats, tables.price_lists).select("mask", "id1", "idrival")
         return by_competitor_code(listings, catalog, ["mask", "id1"], tables).drop("extcode")
 
+    def outside_keys(self, listings: DataFrame, tables: Tables) -> DataFrame:
+        catalog = sellers(tables.feed_formats, tables.price_lists)
+        return with_competitor_key(listings, catalog, ["mask", "id1"])
+
 
 class AprilKrdCsv(TextLayout):
     """UTF-8 lines that each carry our code, a seller and a date."""

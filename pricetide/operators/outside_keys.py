@@ -4,13 +4,17 @@ A key is a struct whose unused fields are null. Structs with nulls in the same p
 so competitors' codes and platform keys can be joined, grouped and linked to each other alike.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricetide.operators.catalog import barcodes, join_catalog
+from pricetide.operators.joins import lookup
 from pricetide.operators.stocks import STOCK_PLATFORM
 from pricetide.sources.tables import Tables
 
-COMPETITOR, PLATFORM, BARCODE = "competitor", "platform", "barcode"
+COMPETITOR, PLATFORM, BARCODE, SELLER = "competitor", "platform", "barcode", "seller"
 
 KEY_FIELDS = {
     "kind": "string",
@@ -26,31 +30,51 @@ def competitor_key() -> Column:
     return _key(kind=f"'{COMPETITOR}'", idrival="idrival", ext_key="extcode")
 
 
-def offer_platform_key() -> Column:
-    """The key made of a staged offer's `product_id` and `producer_id`."""
+def with_competitor_key(listings: DataFrame, catalog: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Give each listing its code's `key` for every competitor that matches `on`.
+
+    A listing without any gets a key of the kind "seller", which holds its mask and `id1`.
+    """
+    known = catalog.where(F.isnotnull("idrival")).select(*on, "idrival").distinct()
+    seller = _key(kind=f"'{SELLER}'", ext_key="mask", ext_mfid="id1")
+    attributed = join_catalog(listings.drop("idrival"), known, on, "left")
+    return attributed.withColumn("key", F.nvl2("idrival", competitor_key(), seller))
+
+
+def platform_key(platform: str | None = STOCK_PLATFORM, with_maker: bool = True) -> Column:
+    """The key made of a row's `product_id` and `producer_id`, on one platform or on any."""
     return _key(
         kind=f"'{PLATFORM}'",
-        platform=f"'{STOCK_PLATFORM}'",
+        platform=f"'{platform}'" if platform else "null",
         ext_key="product_id",
-        ext_mfid="producer_id",
+        ext_mfid="producer_id" if with_maker else "null",
     )
 
 
-def barcode_key() -> Column:
-    """The key made of a barcode entry's `code`."""
-    return _key(kind=f"'{BARCODE}'", ext_key="code")
+def barcode_key(code: str = "code") -> Column:
+    """The key made of a barcode."""
+    return _key(kind=f"'{BARCODE}'", ext_key=code)
 
 
 def keyed_links(tables: Tables) -> DataFrame:
     """Both link tables as one, with the columns `key` and `id`."""
-    platform_key = _key(
+    of_platform = _key(
         kind=f"'{PLATFORM}'", platform="platform", ext_key="ext_prodid", ext_mfid="ext_mfid"
     )
     return tables.competitor_links.select(competitor_key(), "id").unionByName(
-        tables.platform_links.select(platform_key, "id")
+        tables.platform_links.select(of_platform, "id")
     )
 
 
+def usable_keys(tables: Tables) -> DataFrame:
+    """Each `key` that leads to a product, also with its platform or its maker left open."""
+    parents = barcodes(tables.products).select(barcode_key(), F.col("pid").alias("id"))
+    links, key = keyed_links(tables).unionByName(parents), F.col("key")
+    links = lookup(links, tables.products.select("id"), ["id"], "left_semi", spread_by=["key"])
+    opened = (key.withField(name, F.lit(None).cast("string")) for name in ("platform", "ext_mfid"))
+    return links.select(F.explode(F.array(key, *opened)).alias("key")).distinct()
+
+
 def _key(**values: str) -> Column:
     fields = (
         f"cast({values.get(name, 'null')} as {sql_type}) as {name}"

@@ -7,7 +7,7 @@ A listing carries only the few cells that describe it, which layouts read with `
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetide.functions.dates import serial_date
@@ -15,8 +15,10 @@ from pricetide.functions.expressions import first_that_applies
 from pricetide.functions.numbers import parse_price
 from pricetide.operators.catalog import has_layout
 
-# A matrix is processed in bands of this many rows, each of which gets a copy of the heading.
+# Bands of a matrix's rows are dealt in turn to lanes, each of which gets a copy of the heading. A
+# sheet is part of one file, so a lane of the largest possible one still fits a task.
 ROWS_PER_BAND = 256
+LANES = 16
 
 # A heading has at most this many rows. Its first columns, the banner, describe the whole sheet.
 HEADING_ROWS = 16
@@ -26,12 +28,15 @@ _VALUE = ["kind", "cell_text", "cell_number", "datemode"]
 _SHEET = ["file_id", "sheet"]
 
 # Gives each price of a row the banner, the heading of its own column and the text to its right.
-# Doing so before the row is exploded saves copying a wide heading once per price.
+# Doing so before the row is exploded saves copying a wide heading once per price. The slice may
+# reach into other columns, which does no harm, since cells are looked up by their place.
 _DESCRIBED_PRICES = """transform(filter(prices, p -> p.price is not null), p -> struct(
     p.col_no as col_no,
     p.price as price,
     p.cell_text as price_text,
-    banner || ifnull(get(tops, int(array_position(top_cols, p.col_no)) - 1), array()) as heading,
+    head.banner
+        || slice(head.tops, int(greatest(array_position(head.cols, p.col_no), 1)), {depth})
+        as heading,
     get(texts, int(array_position(text_cols, try_add(p.col_no, 1))) - 1).cell_text as text_beside
 ))"""
 
@@ -74,6 +79,19 @@ def heading(row_no: int, col_no: int | None = None) -> Cell:
     return _find("heading", "place", _place(row_no, "col_no" if col_no is None else col_no))
 
 
+def only_values_of(cells: DataFrame, col_nos: Sequence[int]) -> DataFrame:
+    """The same cells, with null for the values of those in other columns."""
+    is_read = F.col("col_no").isin(*col_nos)
+    return cells.withColumns({name: F.when(is_read, F.col(name)) for name in _VALUE})
+
+
+def row_texts(cells: DataFrame) -> DataFrame:
+    """Each sheet row as `raw_text`: its cells in order as "column=text", with tabs in between."""
+    spelled = F.concat_ws("=", "col_no", "cell_text").alias("text")
+    in_order = F.sort_array(F.collect_list(F.struct("col_no", spelled)))["text"]
+    return cells.groupBy(*_SHEET, "row_no").agg(F.array_join(in_order, "\t").alias("raw_text"))
+
+
 def row_listings(
     cells: DataFrame, is_price: Column, is_needed: Column, keep: Sequence[str] = ()
 ) -> DataFrame:
@@ -97,36 +115,50 @@ def matrix_listings(
     is_price: Column,
     is_needed: Column,
     is_label: Column,
+    heading_depth: int = HEADING_ROWS,
     keep: Sequence[str] = (),
 ) -> DataFrame:
     """One listing per number cell that `is_price`, with its row's needed `cells` and its heading.
 
-    The cells' column `first_row` says where the heading ends. A listing has the `col_no`, `price`
-    and unrounded `price_text` of its cell, and `text_beside` if the next cell `is_label`.
+    The cells' column `first_row` says where the heading ends, which has at most `heading_depth`
+    cells per column. A listing has the `col_no`, `price` and unrounded `price_text` of its cell,
+    and `text_beside` if the next cell `is_label`. The cells are read once and shuffled once.
     """
-    row = list(dict.fromkeys([*_SHEET, "band", "row_no", *keep]))
-    banded = cells.withColumn("band", F.expr(f"row_no div {ROWS_PER_BAND}"))
+    row = list(dict.fromkeys([*_SHEET, "lane", "row_no", *keep]))
+    is_data = F.expr("row_no >= first_row")
     roles = {
-        "prices": is_price & (F.col("kind") == "number"),
-        "cells": is_needed,
-        "texts": is_label,
+        "prices": is_data & is_price & (F.col("kind") == "number"),
+        "cells": is_data & is_needed,
+        "texts": is_data & is_label,
+        "tops": ~is_data & F.col("row_no").between(0, HEADING_ROWS - 1),
     }
     gathered = {
         "prices": F.struct("col_no", "cell_text", parse_price("cell_text").alias("price")),
         "cells": F.struct("col_no", *_VALUE),
         "texts": F.struct("col_no", "cell_text"),
+        "tops": F.struct("place", "col_no", *_VALUE),
+    }
+    own_lane = f"int(row_no div {ROWS_PER_BAND}) % {LANES}"
+    # The whole heading becomes row -1 of every lane, from which the rows below it take it.
+    dealt = {
+        "place": _place("row_no", "col_no"),
+        "row_no": F.expr("if(tops, -1, row_no)"),
+        "lane": F.explode(F.expr(f"if(tops, sequence(0, {LANES - 1}), array({own_lane}))")),
     }
-    rows = (
-        banded.withColumns(roles)
-        .where("row_no >= first_row and (prices or cells or texts)")
-        .select(*row, "col_no", *_VALUE, *roles)
-        .repartition(*_SHEET, "band")
+    banner = F.filter("tops", lambda top: top["col_no"] < BANNER_COLUMNS).alias("banner")
+    head = F.struct("tops", F.col("tops.col_no").alias("cols"), banner)
+    from_the_top = Window.partitionBy(*_SHEET, "lane").orderBy("row_no")
+    return (
+        cells.withColumns(roles)
+        .where(" or ".join(roles))
+        .withColumns(dealt)
+        .select(*row, "place", "col_no", *_VALUE, *roles)
+        .repartition(*_SHEET, "lane")
         .groupBy(*row)
         .agg(*(F.collect_list(F.when(F.col(role), gathered[role])).alias(role) for role in roles))
-        .withColumn("text_cols", F.col("texts.col_no"))
-    )
-    return rows.join(_headings(banded).hint("shuffle_merge"), [*_SHEET, "band"], "left").select(
-        *row, "cells", F.inline(F.expr(_DESCRIBED_PRICES))
+        .withColumns({"tops": F.sort_array("tops"), "text_cols": F.col("texts.col_no")})
+        .withColumn("head", F.first(head).over(from_the_top))
+        .select(*row, "cells", F.inline(F.expr(_DESCRIBED_PRICES.format(depth=heading_depth))))
     )
 
 
@@ -146,27 +178,6 @@ def column_ranges(feed_formats: DataFrame, numbered_by: Mapping[str, str]) -> Da
     )
 
 
-def _headings(banded: DataFrame) -> DataFrame:
-    """Each sheet's `banner` and the `tops` of its columns, once for each of the sheet's bands."""
-    in_heading = F.expr("row_no between 0 and first_row - 1")
-    placed = F.struct(_place("row_no", "col_no").alias("place"), *_VALUE)
-    top = F.when(F.isnotnull("col_no"), F.struct("col_no", "cells"))
-    return (
-        banded.where(f"row_no < {HEADING_ROWS} or row_no >= {ROWS_PER_BAND}")
-        .groupBy(*_SHEET, "band", F.when(in_heading, F.col("col_no")).alias("col_no"))
-        .agg(F.collect_list(F.when(in_heading, placed)).alias("cells"))
-        .groupBy(*_SHEET)
-        .agg(F.collect_list(top).alias("tops"), F.collect_set("band").alias("bands"))
-        .selectExpr(
-            *_SHEET,
-            "explode(bands) as band",
-            "tops.cells as tops",
-            "tops.col_no as top_cols",
-            f"flatten(filter(tops, top -> top.col_no < {BANNER_COLUMNS}).cells) as banner",
-        )
-    )
-
-
 def _place(row_no: int | str, col_no: int | str) -> Column:
     return F.expr(f"bigint({col_no}) * {HEADING_ROWS} + {row_no}")
 

@@ -4,9 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetide.functions.dates import utc_clock
-from pricetide.layouts.inbox import route
-from pricetide.operators.routing import PROCESSED
-from pricetide.plans.loading import files_still_due
+from pricetide.plans.loading import files_done, files_still_due, is_from_source
 from pricetide.plans.run import Run
 from pricetide.sources.tables import Source
 from pricetide.stores.folder import scratch_folder
@@ -18,17 +16,27 @@ def archive_processed_files(spark: SparkSession, source: Source, **options) -> D
     Returns for every inbox file whether it is `archived`, and under which `archive_path`.
     """
     run = Run.open(spark, source, **options)
-    archive = run.store.archive
-    path, day = archive_path().alias("archive_path"), utc_clock("arrived_at").cast("date")
-    with scratch_folder(spark) as scratch:
-        routed = route(files_still_due(run.tables, archive, scratch))
-        due = routed.where(F.col("status").isin(*PROCESSED))
-        archive.append(due.select("file_id", path, "content", day.alias("day")))
-    return run.tables.inbox_files.join(archive.read(), "file_id", "left").select(
+    archive_files(run)
+    archived = run.store.archive.read().where(is_from_source(run))
+    return run.tables.inbox_files.join(archived, "file_id", "left").select(
         "file_id", F.isnotnull("archive_path").alias("archived"), "archive_path"
     )
 
 
+def archive_files(run: Run) -> int:
+    """Archive the mappings and feeds that the archive lacks, and return their number."""
+    archive = run.store.archive
+    filing = {
+        "source": F.lit(run.source),
+        "run_at": F.lit(run.at),
+        "archive_path": archive_path(),
+        "day": utc_clock("arrived_at").cast("date"),
+    }
+    with scratch_folder(run.spark) as scratch:
+        due = files_still_due(run.tables, files_done(run, archive), scratch)
+        return archive.append(due.withColumns(filing))
+
+
 def archive_path() -> Column:
     """`<site>/parsed/<day>/<name>`, with the arrival time in the name of the file or its folder."""
     arrived = utc_clock("arrived_at")

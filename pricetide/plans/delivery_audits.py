@@ -1,109 +1,52 @@
 """Reports on deliveries that load without an error and still go wrong."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pricetide.layouts import (
-    WORKBOOK_LAYOUTS,
-    April,
-    Eprica,
-    Farmnet,
-    Fefivemin,
-    Manuscript,
-    Mapteka,
-    Unico,
-    Yugfarm,
-)
-from pricetide.layouts.base import Deliveries
+from pricetide.layouts import FEED_LAYOUTS
 from pricetide.layouts.inbox import Inbox, route
-from pricetide.operators.catalog import with_list_flag
-from pricetide.operators.joins import lookup, measured
+from pricetide.operators.joins import lookup
+from pricetide.operators.outside_keys import usable_keys
 from pricetide.operators.routing import FEED
+from pricetide.schemas import OFFER_SPREAD, ORIGIN
+from pricetide.settings import SiteSettings
 from pricetide.sources.tables import Source, Tables
-from pricetide.stores.folder import Folder
-
-# A sign of health has failed if a file shows under half of the mask's usual share of it, and falls
-# short of that share by at least this many listings.
-LEAST_SHORTFALL = 3
-
-# Columns are tried this far to either side. A shift must fit this much better than none.
-WIDEST_SHIFT = 3
-LEAST_GAIN = 0.25
-
-# The share of a file's listings that shows each sign, and the symptom if that share collapses.
-_SIGNS = {
-    "readable_share": "unreadable_values",
-    "known_code_share": "unknown_codes",
-    "known_seller_share": "unknown_sellers",
-}
-
-# The layouts that resolve listing by listing, so that one without an offer is lost.
-_RESOLVED_ONE_BY_ONE = (Eprica, Mapteka, Unico, April, Yugfarm, Manuscript, Farmnet, Fefivemin)
-
-
-def detect_layout_drift(spark: SparkSession, source: Source) -> DataFrame:
-    """Flag the workbooks that no longer look like the other deliveries of their mask.
-
-    Two things give a changed layout away. Read at the usual places, far fewer listings than usual
-    have readable values, known codes or known sellers. Or the kinds of cells per column fit the
-    usual ones better once they are moved by `column_shift`. Returns a row per readable workbook
-    with these measures, its `symptoms`, and whether it has `drifted`.
-    """
-    tables, folder = Tables.open(spark, source), Folder.fresh(spark, "drift")
-    listings = Inbox(tables, WORKBOOK_LAYOUTS).save_listings(folder, open_workbooks=True)
-    files = (
-        listings.deliveries.workbooks.select("file_id", "layout", "mask")
-        .join(_signs_of_health(listings.all(), tables), "file_id", "left")
-        .join(_column_shifts(listings.deliveries, folder), "file_id", "left")
-        .fillna(0)
-    )
-    files = folder.save(files, "files")
-    measures = ["listings", *_SIGNS]
-    medians = (F.percentile_approx(name, 0.5).alias(f"usual_{name}") for name in measures)
-    conditions = {
-        "columns_moved": "column_shift != 0",
-        "no_listings": f"listings = 0 and usual_listings >= {LEAST_SHORTFALL}",
-    }
-    for share, symptom in _SIGNS.items():
-        conditions[symptom] = (
-            f"{share} < usual_{share} / 2"
-            f" and (usual_{share} - {share}) * listings >= {LEAST_SHORTFALL}"
-        )
-    symptoms = (F.when(F.expr(condition), symptom) for symptom, condition in conditions.items())
-    return (
-        lookup(files, measured(files.groupBy("mask").agg(*medians), folder), ["mask"])
-        .select(*files.columns, F.array_compact(F.array(*symptoms)).alias("symptoms"))
-        .withColumn("drifted", F.size("symptoms") > 0)
-    )
+from pricetide.stores.folder import detached, scratch_folder
 
 
-def unresolved_listings(spark: SparkSession, source: Source) -> DataFrame:
-    """List the outside keys for which the stored links have no product, and the listings they cost.
+def unresolved_listings(
+    spark: SparkSession, source: Source, settings: SiteSettings = SiteSettings()
+) -> DataFrame:
+    """List the outside keys that no stored link resolves, and the listings that this costs.
 
-    This is the work list for code mappings. The key is a competitor's code, a barcode, or a
-    platform's product and maker, whichever the layout resolves by.
+    This is the work list for code mappings. The `kind` of key is a competitor's code, a platform's
+    key or a barcode, or it is a seller that the catalog gives no competitor. A marketplace listing
+    has two keys; it is lost only if neither resolves, and then counts for both.
     """
-    tables, folder = Tables.open(spark, source), Folder.fresh(spark, "unresolved")
-    listings = Inbox(tables, _RESOLVED_ONE_BY_ONE).save_listings(folder, open_workbooks=True)
-    row = F.struct("file_id", "sheet", "row_no").alias("row")
-    resolved = listings.offers(tables).where(F.isnotnull("code")).select(row)
-    return (
-        listings.readable(*listings.layouts)
-        .where("wanted")
-        .select("*", row)
-        .join(resolved, "row", "left_anti")
-        .groupBy(
-            "layout",
-            "mask",
-            F.coalesce("extcode", "barcode", "product_id").alias("ext_key"),
-            F.col("producer_id").alias("ext_mfid"),
+    tables = Tables.open(spark, source)
+    layouts = [layout for layout in FEED_LAYOUTS if layout.outside_keys]
+    with scratch_folder(spark) as scratch:
+        listings = Inbox(tables, layouts, settings).save_listings(scratch, open_workbooks=True)
+        keyed = (
+            layout.outside_keys(listings.readable(layout).where("wanted"), tables)
+            for layout in listings.layouts
         )
-        .agg(
-            F.count("*").alias("listings"),
-            F.count_distinct("file_id").alias("files"),
-            F.max("dateprice").alias("last_date"),
+        keyed = reduce(DataFrame.union, (one.select(*ORIGIN, "dateprice", "key") for one in keyed))
+        usable = usable_keys(tables).withColumn("resolves", F.lit(True))
+        return detached(
+            lookup(keyed.distinct(), usable, ["key"], "left", spread_by=OFFER_SPREAD)
+            .withColumn("ways", F.count("resolves").over(Window.partitionBy(*ORIGIN)))
+            .where("ways = 0")
+            .groupBy("key")
+            .agg(
+                F.count("*").alias("listings"),
+                F.count_distinct("file_id").alias("files"),
+                F.max("dateprice").alias("last_date"),
+            )
+            .select("key.*", "listings", "files", "last_date")
         )
-    )
 
 
 def repeated_deliveries(spark: SparkSession, source: Source) -> DataFrame:
@@ -132,10 +75,10 @@ def repeated_deliveries(spark: SparkSession, source: Source) -> DataFrame:
         .withColumn("same", F.struct("site", "mask", "branch", fingerprint.alias("fingerprint")))
         .drop("branch", "bytes", "cells")
     )
-    files = Folder.fresh(spark, "repeats").save(files, "files")
+    files = detached(files)
     firsts = files.groupBy("same").agg(F.min(F.struct("arrived_at", "file_id")).alias("first"))
     return (
-        lookup(files, firsts, ["same"])
+        lookup(files, firsts, ["same"], spread_by=["file_id"])
         .where("file_id != first.file_id")
         .selectExpr(
             "file_id",
@@ -146,50 +89,3 @@ def repeated_deliveries(spark: SparkSession, source: Source) -> DataFrame:
             "first.arrived_at as first_arrived_at",
         )
     )
-
-
-def _signs_of_health(listings: DataFrame, tables: Tables) -> DataFrame:
-    known = tables.products.select("code", F.lit(True).alias("known")).distinct()
-    coded = listings.select(
-        "file_id", "reason", "mask", "id1", "id2", F.coalesce("code", "barcode").alias("code")
-    )
-    flagged = with_list_flag(lookup(coded, known, ["code"], "left"), tables.feed_formats)
-    signs = (F.isnull("reason"), F.isnotnull("known"), F.col("listed"))
-    shares = (F.avg(sign.cast("int")).alias(name) for name, sign in zip(_SIGNS, signs))
-    return flagged.groupBy("file_id").agg(F.count("*").alias("listings"), *shares)
-
-
-def _column_shifts(deliveries: Deliveries, folder: Folder) -> DataFrame:
-    """By how many columns each workbook's cells stand to the right of where its mask has them.
-
-    A file's profile is the share of its cells per column and kind. Its fit to the mask's mean
-    profile, in which every file weighs the same, is the share that the two have in common.
-    """
-    has_cents = F.col("cell_number") % 1 != 0
-    kind = F.when((F.col("kind") == "number") & has_cents, "amount").otherwise(F.col("kind"))
-    profiles = measured(
-        deliveries.tables.sheet_cells.groupBy("file_id", "col_no", kind.alias("kind"))
-        .count()
-        .join(deliveries.workbooks.select("file_id", "mask"), "file_id")
-        .withColumn("share", F.expr("count / sum(count) over (partition by file_id)")),
-        folder,
-    )
-    usual = (
-        profiles.groupBy("mask", "col_no", "kind")
-        .agg(F.sum("share").alias("usual"))
-        .withColumn("usual", F.expr("usual / sum(usual) over (partition by mask)"))
-        .withColumn("shift", F.explode(F.sequence(F.lit(-WIDEST_SHIFT), F.lit(WIDEST_SHIFT))))
-        .withColumn("col_no", F.try_add("col_no", "shift"))
-    )
-    return (
-        lookup(profiles, measured(usual, folder), ["mask", "col_no", "kind"])
-        .groupBy("file_id", "shift")
-        .agg(F.round(F.sum(F.least("share", "usual")), 9).alias("fit"))
-        .groupBy("file_id")
-        .agg(
-            F.expr("max(struct(fit, shift)) as best"), F.expr("max(if(shift = 0, fit, 0)) as still")
-        )
-        .selectExpr(
-            "file_id", f"if(best.fit >= still + {LEAST_GAIN}, best.shift, 0) as column_shift"
-        )
-    )

@@ -10,8 +10,9 @@ from pricetide.layouts.base import Layout
 from pricetide.layouts.inbox import Inbox
 from pricetide.plans.loading import stage_offers
 from pricetide.plans.run import Run
-from pricetide.schemas import OFFER, PROCESSED_FILE, TABLES, no_rows
+from pricetide.schemas import FILE_COUNT, OFFER, TABLES, no_rows
 from pricetide.sources.tables import Source
+from pricetide.stores.folder import scratch_folder
 
 
 def ingest_mixed_feeds(
@@ -45,7 +46,22 @@ def file_load_counts(spark: SparkSession, source: Source, **options) -> DataFram
     return offers_per_file(inbox.routed, stage_offers(run, inbox, open_workbooks=True))
 
 
+def report_load_errors(spark: SparkSession, source: Source, **options) -> DataFrame:
+    """Write and return the error log of the inbox: each rejected file and row, and what was wrong.
+
+    `raw_text` is the whole offending record or sheet row, so that it can be shown to the sender.
+    Row 0 without a sheet stands for a whole file, whose `error` tells why it could not be read.
+    """
+    run = Run.open(spark, source, **options)
+    log = run.store.load_errors
+    with scratch_folder(spark) as scratch:
+        inbox = Inbox(run.tables, settings=run.settings)
+        listings = inbox.save_listings(scratch, open_workbooks=True)
+        log.add(run.id, listings.error_log(scratch.save(listings.rejects(), "rejects")))
+    return log.read(run.id)
+
+
 def offers_per_file(routed: DataFrame, offers: DataFrame) -> DataFrame:
     """The `status`, `layout` and number of `offers` of each routed file."""
     counts = offers.groupBy("file_id").agg(F.count("*").alias("offers"))
-    return routed.join(counts, "file_id", "left").fillna({"offers": 0}).select(*PROCESSED_FILE)
+    return routed.join(counts, "file_id", "left").fillna({"offers": 0}).select(*FILE_COUNT)

@@ -23,7 +23,7 @@ from pricetide.operators.outside_keys import (
     barcode_key,
     competitor_key,
     keyed_links,
-    offer_platform_key,
+    platform_key,
 )
 from pricetide.operators.resolution import PLATFORM_KEY, platform_keys
 from pricetide.operators.sheets import cell, row_listings
@@ -95,7 +95,7 @@ def rematch_unresolved_offers(spark: SparkSession, source: Source) -> DataFrame:
     sold = goods(tables.products)
     priced = tables.offers.where(F.col("price") > 0).drop("run_at", "lvl", "qnt")
     lost = with_lists(with_goods(priced, sold.select("code"), "left_anti"), tables.feed_formats)
-    either_key = F.explode(F.array(competitor_key(), offer_platform_key()))
+    either_key = F.explode(F.array(competitor_key(), platform_key()))
     keyed = (
         join_catalog(lost, tables.price_lists.select("kodpost", "idrival"), ["kodpost"], "left")
         .withColumn("key", either_key)
@@ -154,7 +154,7 @@ def propagate_links(spark: SparkSession, source: Source) -> DataFrame:
         with_competitors(doubly_keyed, tables.feed_formats, tables.price_lists)
         .select("idrival", "extcode", *PLATFORM_KEY)
         .distinct()
-        .select(F.to_json(competitor_key()).alias("a"), F.to_json(offer_platform_key()).alias("b"))
+        .select(F.to_json(competitor_key()).alias("a"), F.to_json(platform_key()).alias("b"))
     )
     links = keyed_links(tables).where(f"key.platform is null or key.platform = '{STOCK_PLATFORM}'")
     known = links.groupBy("key").agg(F.min("id").alias("label"))

@@ -1,9 +1,9 @@
 """The steps that loading jobs share: choosing new files, and writing what an inbox gives."""
 
-from collections.abc import Iterable
-from functools import partial
+from collections.abc import Iterable, Sequence
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.layouts.base import Layout
@@ -11,7 +11,7 @@ from pricetide.layouts.inbox import Inbox, Listings, route
 from pricetide.operators.joins import lookup
 from pricetide.operators.links import merge_links
 from pricetide.operators.routing import PROCESSED
-from pricetide.plans.run import Run
+from pricetide.plans.run import INBOX, Run
 from pricetide.session import map_side_by_side, side_by_side
 from pricetide.sources.tables import Tables
 from pricetide.stores.folder import Folder, scratch_folder
@@ -20,23 +20,34 @@ from pricetide.stores.tables import Journal
 COMPETITOR_LINKS, PLATFORM_LINKS = "competitor_links", "platform_links"
 
 
+def is_from_source(run: Run) -> Column:
+    """Whether a journal's row is about a file from the run's source."""
+    return F.ifnull("source", F.lit(INBOX)) == run.source
+
+
+def files_done(run: Run, journal: Journal) -> list[DataFrame]:
+    """The ids of the files from the run's source that a journal lists, unless it is empty."""
+    if not journal.log.latest().number:
+        return []
+    return [journal.read().where(is_from_source(run)).select("file_id")]
+
+
 def files_still_due(
-    tables: Tables, done: Journal, scratch: Folder, layouts: Iterable[type[Layout]] = ()
-) -> Tables:
-    """The tables with the files that the journal lists taken out of the inbox.
+    tables: Tables, done: Sequence[DataFrame], scratch: Folder, layouts: Iterable[type[Layout]] = ()
+) -> DataFrame:
+    """The routed mappings and feeds, without the `files_done`.
 
     The new files are found without touching content. Then content is read only from the earliest
     of their arrivals on, so a run does not slow down as the inbox's history grows.
     """
-    if not done.log.latest().number:
-        return tables
     due = route(tables, layouts).where(F.col("status").isin(*PROCESSED))
-    new = due.select("file_id", "arrived_at").join(done.read(), "file_id", "left_anti")
-    new = scratch.save(new, "new-files")
+    if not done:
+        return due
+    known = reduce(DataFrame.union, done)
+    new = scratch.save(due.select("file_id", "arrived_at").join(known, "file_id", "anti"), "new")
     (earliest,) = new.select(F.min(F.unix_micros("arrived_at"))).first()
-    since = F.timestamp_micros(F.lit(earliest).cast("bigint"))
-    recent = tables.inbox_files.where(F.col("arrived_at") >= since)
-    return tables.replace(inbox_files=lookup(recent, new, ["file_id"], "left_semi"))
+    recent = due.where(F.col("arrived_at") >= F.timestamp_micros(F.lit(earliest).cast("bigint")))
+    return lookup(recent, new.select("file_id"), ["file_id"], "left_semi")
 
 
 def learn_links(run: Run, listings: Listings, link_table: str) -> None:

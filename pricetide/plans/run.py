@@ -16,6 +16,8 @@ from pricetide.stores.tables import Days, MergeRule, StateTable, WriteId
 # The time of trial runs, which change no lasting table. It is fixed so that they are repeatable.
 TRIAL_RUN_AT = datetime(2024, 3, 25, tzinfo=UTC)
 
+INBOX = "inbox"
+
 
 @dataclass(frozen=True)
 class Run:
@@ -24,6 +26,7 @@ class Run:
     Attributes:
         at: Its time, which dates the links that it learns, and identifies it.
         may_grow: Whether it can come again under that time with more offers, not only as a retry.
+        source: The name of the table that its files come from, within which their ids are unique.
     """
 
     inputs: Tables
@@ -31,6 +34,7 @@ class Run:
     settings: SiteSettings = SiteSettings()
     at: datetime = TRIAL_RUN_AT
     may_grow: bool = False
+    source: str = INBOX
 
     def __post_init__(self):
         if self.at.tzinfo is None:

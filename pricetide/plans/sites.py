@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 
 from pricetide.layouts import ALL_LAYOUTS
 from pricetide.layouts.base import Layout
-from pricetide.layouts.inbox import Inbox
-from pricetide.operators.routing import PROCESSED
+from pricetide.layouts.inbox import Inbox, gather, gathered_for
 from pricetide.plans.ingest import offers_per_file
-from pricetide.plans.loading import files_still_due, stage_offers
+from pricetide.plans.loading import files_done, files_still_due, stage_offers
 from pricetide.plans.publishing import PUBLISHERS, Publisher, publish
 from pricetide.plans.run import Run
 from pricetide.session import attempt_each, raise_failures
@@ -26,9 +25,6 @@ from pricetide.stores.folder import Folder, scratch_folder
 
 logger = logging.getLogger(__name__)
 
-# Every site is a run of its own, so an inbox with more of them than this is taken to be corrupt.
-MOST_SITES = 10_000
-
 _WRITTEN_COLUMNS = {
     "competitor_links": "links_written",
     "stored_prices": "prices_written",
@@ -53,16 +49,18 @@ def run_site(
     run: Run,
     layouts: Sequence[type[Layout]] = ALL_LAYOUTS,
     publishers: Mapping[str, Publisher] = PUBLISHERS,
+    gathered: DataFrame | None = None,
 ) -> RunReport:
     """Load the files that no earlier run has, and publish their offers.
 
     Recording a run's files is what makes it count. If it stops before that, its files are loaded
     again. If it stops afterwards, or a publisher fails, the next run first completes it from
     staging. Stocks depend on order, so a publisher that fails again is held back for later runs.
+    The new files are `gathered` here, unless the caller has done that for several sites at once.
     """
     store = run.store
     if store.processed_files.log.latest().rows_written(run.id) is None:
-        _load_new_files(run, layouts)
+        _load_new_files(run, layouts, gathered)
     if not run.settings.collect_stocks:
         publishers = {name: one for name, one in publishers.items() if name != "stored_stocks"}
     failures: dict[str, Exception] = {}
@@ -87,7 +85,7 @@ def run_site_batch(
     Rows per file are kept in the site's `processed_files`; rows per publisher are logged and kept
     with each table's commit. Failed publishers are raised together after the others have finished.
     """
-    _check_lasting_record(settings, options.get("output_dir"))
+    check_lasting_record(settings, options.get("output_dir"))
     run = Run.open(spark, source, settings=settings, **options)
     raise_failures(run_site(run).failures)
     return run.store.state("stored_prices").read()
@@ -102,22 +100,31 @@ def run_all_sites(
 ) -> DataFrame:
     """Run each site on its own files, with its own settings and tables, and report what it wrote.
 
-    A failure is logged and leaves the counts that it prevented null; other sites carry on.
+    The inbox is routed and its content read once for all sites, except those whose database has a
+    catalog of their own. A failure is logged and leaves the counts that it prevented null; other
+    sites carry on.
     """
     shared = Run.open(spark, source, output_dir=output_dir, run_at=run_at)
-    inbox = shared.tables.inbox_files
-    names = [site for (site,) in inbox.select("site").distinct().take(MOST_SITES + 1)]
-    if len(names) > MOST_SITES:
-        raise ValueError(f"the inbox names more than {MOST_SITES} sites")
+    names = [site for (site,) in shared.tables.inbox_files.select("site").distinct().collect()]
 
-    def run_one(site: str) -> RunReport:
-        tables = of_site(shared.tables, site)
+    def prepare(site: str) -> tuple[Run, list[DataFrame]]:
         settings = sites.settings(site)
-        _check_lasting_record(settings, output_dir)
-        return run_site(Run(tables, site_folder(shared.folder, site), settings, shared.at))
-
-    reports, failures = attempt_each(spark, {site: partial(run_one, site) for site in names})
-    rows = [{"site": site} for site in failures]
+        check_lasting_record(settings, output_dir)
+        folder = site_folder(shared.folder, site)
+        run = Run(of_site(shared.tables, site), folder, settings, shared.at)
+        return run, files_done(run, run.store.processed_files)
+
+    ready, _ = attempt_each(spark, {site: partial(prepare, site) for site in names})
+    done = [files for _, of_run in ready.values() for files in of_run]
+    with scratch_folder(spark) as scratch:
+        files = gather(files_still_due(shared.tables, done, scratch), ALL_LAYOUTS, scratch)
+
+        def run_one(site: str, run: Run) -> RunReport:
+            return run_site(run, gathered=None if run.database else gathered_for(files, site))
+
+        steps = {site: partial(run_one, site, run) for site, (run, _) in ready.items()}
+        reports, _ = attempt_each(spark, steps)
+    rows = [{"site": site} for site in names if site not in reports]
     for site, report in reports.items():
         written = {_WRITTEN_COLUMNS[table]: count for table, count in report.written.items()}
         rows.append({"site": site, "files": report.files, "offers": report.offers} | written)
@@ -133,7 +140,7 @@ def failed_sites(report: DataFrame, sites: Sites) -> list[str]:
             return sites.settings(row.site).collect_stocks
         return bool(missing)
 
-    return [row.site for row in report.take(MOST_SITES) if has_failed(row)]
+    return [row.site for row in report.toLocalIterator() if has_failed(row)]
 
 
 def of_site(tables: Tables, site: str) -> Tables:
@@ -146,19 +153,21 @@ def site_folder(root: Folder, site: str) -> Folder:
     return root / f"site-{quote(site, safe='')}"
 
 
-def _check_lasting_record(settings: SiteSettings, output_dir: str | None) -> None:
+def check_lasting_record(settings: SiteSettings, output_dir: str | None) -> None:
+    """Refuse to load into a database without a lasting record of the files that were loaded."""
     if settings.database_url and not output_dir:
         raise SettingsError("a site with a database needs an output folder to record its files in")
 
 
-def _load_new_files(run: Run, layouts: Sequence[type[Layout]]) -> None:
+def _load_new_files(run: Run, layouts: Sequence[type[Layout]], files: DataFrame | None) -> None:
     processed = run.store.processed_files
     with scratch_folder(run.spark) as scratch:
-        due = files_still_due(run.tables, processed, scratch, layouts)
-        inbox = Inbox(due, layouts, run.settings)
-        offers = stage_offers(run, inbox, open_workbooks=True)
-        loaded = inbox.routed.where(F.col("status").isin(*PROCESSED))
-        processed.add(run.id, offers_per_file(loaded, offers))
+        if files is None:
+            due = files_still_due(run.tables, files_done(run, processed), scratch, layouts)
+            files = gather(due, layouts, scratch)
+        inbox = Inbox(run.tables, layouts, run.settings, files)
+        counts = offers_per_file(files, stage_offers(run, inbox, open_workbooks=True))
+        processed.add(run.id, counts.withColumn("source", F.lit(run.source)))
 
 
 def _publish_staged(

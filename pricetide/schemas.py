@@ -37,13 +37,30 @@ REJECT = {
     "sheet": "string",
     "row_no": "int",
     "reason": "string",
+    "raw_text": "string",
+    "error": "string",
 }
 
-PROCESSED_FILE = {"file_id": "bigint", "status": "string", "layout": "string", "offers": "bigint"}
+LOAD_ERROR = {
+    name: (REJECT | {"file_name": "string"})[name]
+    for name in ("file_id", "sheet", "row_no", "file_name", "reason", "raw_text", "error")
+}
+
+FILE_COUNT = {"file_id": "bigint", "status": "string", "layout": "string", "offers": "bigint"}
+
+# A file's id is unique within its `source`, the table that it was delivered in.
+PROCESSED_FILE = {"source": "string"} | FILE_COUNT
 
 UNREADABLE_WORKBOOK = {"file_id": "bigint", "problem": "string"}
 
-ARCHIVED_FILE = {"file_id": "bigint", "archive_path": "string", "content": "binary", "day": "date"}
+ARCHIVED_FILE = {
+    "source": "string",
+    "file_id": "bigint",
+    "run_at": "timestamp",
+    "archive_path": "string",
+    "content": "binary",
+    "day": "date",
+}
 
 TABLES = {
     "inbox_files": {
@@ -114,7 +131,18 @@ TABLES = {
         "af_mfid": "string",
         "stock": "int",
     },
+    "layout_fields": {
+        "field_id": "bigint",
+        "mask": "string",
+        "field": "string",
+        "row_no": "int",
+        "col_no": "int",
+        "banner": "boolean",
+        "holds": "string",
+        "marker": "string",
+    },
 }
+TABLES |= {"later_files": TABLES["inbox_files"], "later_cells": TABLES["sheet_cells"]}
 
 SELLER_KEY = ["mask", "id1", "id2"]
 PRICE_KEY = ["dateprice", "kodpost", "product_id"]

@@ -23,9 +23,7 @@ def is_small(frame: DataFrame, limit: int | None = None) -> bool:
     Spark estimates a join as the product of its inputs, so it would shuffle a large table even to
     meet the join of two tiny ones. For frames that multiply no rows, the sum is the honest bound.
     """
-    if limit is None:
-        limit = _bytes_setting(frame.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
-    return input_bytes(frame) <= limit
+    return input_bytes(frame) <= (broadcast_limit(frame.sparkSession) if limit is None else limit)
 
 
 def busy_tasks(frame: DataFrame) -> int:
@@ -36,7 +34,8 @@ def busy_tasks(frame: DataFrame) -> int:
     return max(wanted, spark.sparkContext.defaultParallelism)
 
 
-def _bytes_setting(spark: SparkSession, key: str) -> int:
-    setting = spark.conf.get(key).strip().lower()
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's broadcast threshold in bytes, which is negative if broadcasts are off."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
     return int(number) << 10 * _BYTE_UNITS.index(unit)

@@ -6,6 +6,7 @@ each start with a deletion mark. Field order and widths are read from each file'
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +16,7 @@ from pricetide.functions.charsets import ASCII, CP866, WINDOWS_1251, decode, is_
 from pricetide.functions.dates import EIGHT_DIGITS, parse_date
 from pricetide.functions.expressions import computed_once, let, switch
 from pricetide.functions.numbers import integer_key, parse_price
-from pricetide.sources.records import split_records
+from pricetide.sources.records import NO_CONTENT, split_records
 
 # The charsets that the header's code page mark stands for. Any other mark means ASCII.
 CODE_PAGES = {0x26: CP866, 0x65: CP866, 0xC9: WINDOWS_1251}
@@ -45,9 +46,19 @@ _SPANS = """transform(
 
 _BODY = "substring(raw, header_size + 1, record_count * record_size)"
 
-_IS_WHOLE = """length(content) >= header_size + record_count * record_size
-    and size(filter(spans, span -> span.start + span.width - 1 <= record_size))
-        = size(array_compact(wanted))"""
+_IS_WHOLE = "length(content) >= header_size + record_count * record_size"
+
+_MISSING_FIELDS = """filter(wanted, (name, i) ->
+    name is not null and not ifnull(spans[i].start + spans[i].width - 1 <= record_size, false)
+)"""
+
+# Why a file is unreadable, should it turn out to be.
+_PROBLEM = f"""case
+    when content is null or length(content) = 0 then '{NO_CONTENT}'
+    when not {_IS_WHOLE} then 'the file is shorter than its header says'
+    when size(missing) > 0 then concat('fields are missing: ', array_join(missing, ', '))
+    else 'a text field is not valid in the code page of the file'
+end"""
 
 
 class Field(NamedTuple):
@@ -69,16 +80,12 @@ def scan_dbf(files: DataFrame, formats: Mapping[str, Dbf]) -> DataFrame:
     """One row per record that is not deleted, with its `row_no`; `layout` picks the format.
 
     The result has the columns of all formats, null outside their own, and the files' other columns.
-    A file that is cut off, lacks a field or has undecodable text gives one row marked `unreadable`.
+    A file that is cut off, lacks a field or has undecodable text gives one row marked `unreadable`,
+    which names the `problem`.
     """
     kinds = {name: field.kind for dbf in formats.values() for name, field in dbf.columns.items()}
     forced = {layout: dbf.charset for layout, dbf in formats.items() if dbf.charset}
-    charsets = sorted({ASCII, *CODE_PAGES.values(), *forced.values()})
-
-    def in_charset(function: Callable[[Column, str], Column], raw: Column | str) -> Column:
-        return let(
-            raw, lambda raw: switch("charset", {one: function(raw, one) for one in charsets})
-        )
+    in_charset = partial(_in_charset, formats)
 
     def has_bad_text(record: Column) -> Column:
         spans = (F.get("spans", index) for index, kind in enumerate(kinds.values()) if kind == TEXT)
@@ -106,10 +113,24 @@ def scan_dbf(files: DataFrame, formats: Mapping[str, Dbf]) -> DataFrame:
         .where(~record.startswith(_DELETED) | F.col("unreadable"))
         .withColumn("values", computed_once(values))
         .withColumns(columns)
-        .drop("record", "record_size", "mark", "charset", "spans", "values")
+        .drop("record_size", "mark", "spans", "values")
     )
 
 
+def record_text(formats: Mapping[str, Dbf]) -> Column:
+    """A scanned record behind its deletion mark, decoded."""
+    return _in_charset(formats, decode, F.substr("record", F.lit(2)))
+
+
+def _in_charset(
+    formats: Mapping[str, Dbf], function: Callable[[Column, str], Column], raw: Column | str
+) -> Column:
+    """Apply a function of raw text and a charset with the row's own `charset`."""
+    forced = (dbf.charset for dbf in formats.values() if dbf.charset)
+    charsets = sorted({ASCII, *CODE_PAGES.values(), *forced})
+    return let(raw, lambda raw: switch("charset", {one: function(raw, one) for one in charsets}))
+
+
 def _read_headers(files: DataFrame, formats: Mapping[str, Dbf], columns: list[str]) -> DataFrame:
     """Replace `content` by `record_size`, code page `mark`, the columns' `spans` and the `body`."""
     names = {
@@ -138,13 +159,15 @@ def _read_headers(files: DataFrame, formats: Mapping[str, Dbf], columns: list[st
             "transform(descriptors, d -> ascii(substring(d, 17, 1))) as widths",
         )
         .withColumn("spans", F.expr(_SPANS))
+        .withColumn("missing", F.expr(_MISSING_FIELDS))
     )
     return headers.selectExpr(
         *(name for name in files.columns if name != "content"),
         "record_size",
         "mark",
         "spans",
-        f"if({_IS_WHOLE}, {_BODY}, null) as body",
+        f"if({_IS_WHOLE} and size(missing) = 0, {_BODY}, null) as body",
+        f"{_PROBLEM} as problem",
     )
 
 

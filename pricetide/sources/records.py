@@ -7,6 +7,8 @@ from pricetide.sizes import busy_tasks
 
 RECORDS_PER_BLOCK = 2048
 
+NO_CONTENT = "the file has no content"
+
 
 def split_records(files: DataFrame, record: Column) -> DataFrame:
     """Turn each file's `body` into rows of `record` and `row_no`, counted from 1.
@@ -14,7 +16,7 @@ def split_records(files: DataFrame, record: Column) -> DataFrame:
     `record` is a regular expression that consumes one record and captures its content. The task
     that reads a file only cuts it into blocks of equally many records; the blocks are spread over
     the cluster and split there. A null body means an unreadable file, which gives one row with
-    `row_no` 0 and `unreadable` set. All other columns are repeated on each record.
+    `row_no` 0, `unreadable` set and its `problem`. Other columns are repeated on each record.
     """
     carried = [name for name in files.columns if name != "body"]
     block = F.concat(F.lit(r"(?s)\G(?:"), record, F.lit(f"){{1,{RECORDS_PER_BLOCK}}}+"))
@@ -32,4 +34,5 @@ def split_records(files: DataFrame, record: Column) -> DataFrame:
             F.coalesce(row_no, F.lit(0)).alias("row_no"),
             F.isnull("record").alias("unreadable"),
         )
+        .withColumn("problem", F.when(F.col("unreadable"), F.col("problem")))
     )

@@ -26,6 +26,9 @@ class Tables:
     platform_links: DataFrame
     stored_prices: DataFrame
     stored_stocks: DataFrame
+    layout_fields: DataFrame
+    later_files: DataFrame
+    later_cells: DataFrame
 
     def __init__(self, open_table: Callable[[str], DataFrame]):
         self._open_table = open_table

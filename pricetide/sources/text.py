@@ -1,7 +1,8 @@
 """Semicolon-separated text: plain lines, and quoted CSV whose header differs from file to file.
 
 Both scans take files with `file_id` and `content` and keep their other columns. Every row has a
-`row_no`; a file that cannot be decoded gives a single row marked `unreadable`.
+`row_no` and its raw `record`. A file that cannot be decoded gives a single row, which is marked
+`unreadable` and names the `problem`.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pricetide.functions.charsets import WINDOWS_1251, decode, is_decodable, raw_text
 from pricetide.functions.expressions import computed_once, let, switch
-from pricetide.sources.records import split_records
+from pricetide.sources.records import NO_CONTENT, split_records
 
 _LINE = r"(?!\z)([^\r\n]*+)(?:\r\n|\n|\r|\z)"
 
@@ -52,6 +53,7 @@ def scan_lines(files: DataFrame, formats: Mapping[str, PlainText]) -> DataFrame:
     bodies = (
         files.withColumn("raw", raw_text("content"))
         .withColumn("body", F.when(by_layout(lambda text: is_decodable(raw, text.charset)), raw))
+        .withColumn("problem", by_layout(lambda text: _problem(text.charset)))
         .drop("content", "raw")
     )
     decoded = by_layout(lambda text: decode(line, text.charset))
@@ -60,7 +62,6 @@ def scan_lines(files: DataFrame, formats: Mapping[str, PlainText]) -> DataFrame:
         split_records(bodies, F.lit(_LINE))
         .where(is_data | F.col("unreadable"))
         .withColumn("fields", computed_once(F.split(decoded, ";")))
-        .drop("record")
     )
 
 
@@ -77,6 +78,7 @@ def scan_header_csv(files: DataFrame, csv: HeaderCsv, defaults: Mapping[str, Col
         files.withColumn("raw", raw_text("content"))
         .withColumn("positions", let(_csv_fields(header), partial(_positions, wanted)))
         .withColumn("body", F.when(is_decodable(raw, csv.charset), raw))
+        .withColumn("problem", _problem(csv.charset))
         .drop("content", "raw")
     )
 
@@ -93,10 +95,14 @@ def scan_header_csv(files: DataFrame, csv: HeaderCsv, defaults: Mapping[str, Col
         .withColumn("row_no", F.expr("greatest(row_no - 1, 0)"))
         .withColumn("values", computed_once(let(_csv_fields(F.col("record")), pick)))
         .withColumns(columns)
-        .drop("record", "values", "positions")
+        .drop("values", "positions")
     )
 
 
+def _problem(charset: str) -> Column:
+    return F.when(F.isnull("content"), NO_CONTENT).otherwise(f"the content is not valid {charset}")
+
+
 def _csv_fields(record: Column) -> Column:
     """The fields of a record. Most records quote nothing that needs it and can simply be split."""
     quoted = F.regexp_extract_all(F.concat(F.lit(";"), record), F.lit(rf"\G;({_FIELD})"), 1)

@@ -1,7 +1,7 @@
 """Folders on the cluster's shared storage, for results and for intermediate tables."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from uuid import uuid4
@@ -24,13 +24,13 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
-    def save(self, frame: DataFrame, label: str) -> DataFrame:
+    def save(self, frame: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write the rows to a new table in this folder and return a frame that reads it.
 
         The rows are computed once, have a known size from then on, and outlive any executor.
         """
         path = (self / f"{label}-{uuid4().hex}").path
-        frame.write.parquet(path)
+        frame.write.parquet(path, partitionBy=list(partition_by) or None)
         return self.spark.read.schema(frame.schema).parquet(path)
 
     def qualified_path(self) -> str:

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pricetide.schemas import (
     ARCHIVED_FILE,
+    LOAD_ERROR,
     PROCESSED_FILE,
     REJECT,
     STAGED_OFFER,
@@ -68,6 +69,11 @@ class SiteStore:
         """The files and rows that each run could not read, with the reason."""
         return Journal(self.folder / "quarantine", REJECT)
 
+    @property
+    def load_errors(self) -> Journal:
+        """The same rejects as a log for people, with file names and the text of sheet rows."""
+        return Journal(self.folder / "load_errors", LOAD_ERROR)
+
     @property
     def unreadable_workbooks(self) -> Journal:
         """What went wrong with the workbooks that could not be decoded."""

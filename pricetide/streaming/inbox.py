@@ -24,8 +24,7 @@ def stream_inbox_ingest(spark: SparkSession, source: Source, **options) -> DataF
 
     def sink(write: WriteId, files: DataFrame) -> None:
         with scratch_folder(spark) as scratch:
-            arrived = tables.replace(inbox_files=scratch.save(files, "files"))
-            inbox = Inbox(arrived, FEED_LAYOUTS, job.run.settings)
+            inbox = Inbox(tables.replace(inbox_files=files), FEED_LAYOUTS, job.run.settings)
             listings = inbox.save_listings(scratch, open_workbooks=True)
             side_by_side(
                 spark,

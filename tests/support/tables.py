@@ -2,7 +2,7 @@
 
 import math
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import UTC, date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -25,11 +25,17 @@ _ARROW_TYPES = {
     "int": pa.int32(),
     "bigint": pa.int64(),
     "double": pa.float64(),
+    "boolean": pa.bool_(),
     "date": pa.date32(),
     "timestamp": pa.timestamp("us", "UTC"),
     MONEY: pa.decimal128(18, 2),
 }
 
+_RESULT_COLUMNS = dict(
+    line.split(": ")
+    for line in Path(__file__).with_name("result_columns.txt").read_text().splitlines()
+)
+
 
 def arrow_table(name: str, records: Iterable[tuple | dict]) -> pa.Table:
     """Rows, as tuples or as dicts of the columns that matter, in a table's declared schema."""
@@ -92,6 +98,13 @@ def delivery(file_id: int, name: str, content: bytes | None = None, **values) ->
     return usual | {"content": content} | values
 
 
+def run_job(job: Callable[..., DataFrame], *arguments, **options) -> DataFrame:
+    """The job's result, which must have exactly the columns and types that users rely on."""
+    result = job(*arguments, **options)
+    assert ", ".join(map(" ".join, result.dtypes)) == _RESULT_COLUMNS[job.__name__]
+    return result
+
+
 def rows(frame: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows as tuples, sorted, with times in UTC."""
     if columns:

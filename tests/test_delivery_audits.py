@@ -1,14 +1,16 @@
 """Drifted layouts, lost listings and repeated deliveries."""
 
 from collections import Counter
+from datetime import timedelta
 from random import Random
 
 from pyspark.sql import functions as F
 
-from pricetide.plans import delivery_audits
+from pricetide.plans import delivery_audits, drift
 from pricetide.sources.tables import Tables
+from tests.support import files
 from tests.support.loading import Load, World, index
-from tests.support.tables import assert_same_rows
+from tests.support.tables import DAY, MORNING, assert_same_rows, delivery, good, rows
 
 
 def test_drift_is_found_where_it_was_planted(spark, sample_dir):
@@ -16,9 +18,9 @@ def test_drift_is_found_where_it_was_planted(spark, sample_dir):
     sizes = Counter(cell.file_id for cell in world.sheet_cells)
     workbooks = [file for file in world.files if file.status == "feed" and sizes[file.file_id] > 30]
     victims = [
-        random.sample(files, 2)
-        for files in index(workbooks, lambda f: f.mask).values()
-        if len(files) > 4
+        random.sample(of_mask, 2)
+        for of_mask in index(workbooks, lambda f: f.mask).values()
+        if len(of_mask) > 4
     ]
     moved = {first.file_id: random.choice([1, 2]) for first, _ in victims}
     dated = ("iafivemin", "iametr", "pharmmarket", "top1000", "fefivemin")
@@ -35,7 +37,7 @@ def test_drift_is_found_where_it_was_planted(spark, sample_dir):
         }
     )
 
-    report = delivery_audits.detect_layout_drift(spark, tables.replace(sheet_cells=cells)).collect()
+    report = drift.detect_layout_drift(spark, tables.replace(sheet_cells=cells)).collect()
 
     planted = {*moved, *lowered}
     flagged = {row.file_id for row in report if row.drifted}
@@ -46,39 +48,89 @@ def test_drift_is_found_where_it_was_planted(spark, sample_dir):
     assert len(right_shift) >= 0.8 * len(moved)
 
 
-def test_unresolved_listings(spark, messy_dir):
-    world = World(messy_dir)
-    layouts = [
-        "eprica",
-        "mapteka",
-        "unico",
-        "april",
-        "yugfarm",
-        "manuscript",
-        "farmnet",
-        "fefivemin",
+def test_a_sender_who_stays_changed_stays_flagged(spark, given):
+    # Made up for the test: from the third day on, one sender puts five columns in front of its
+    # workbook, and another swaps the two columns of its text file.
+    inbox, cells = [], []
+    for day in range(7):
+        arrival, shift = {"arrived_at": MORNING + timedelta(day)}, 5 * (day >= 2)
+        grid = {(row, shift): "000001" for row in range(1, 9)}
+        cells += files.cells_of(day, {"A": grid | {(row, shift + 2): 9.5 for row in range(1, 9)}})
+        text = (b"9,5;A7\n" if shift else b"A7;9,5\n") * 8
+        inbox += [delivery(day, "book", **arrival), delivery(10 + day, "short", text, **arrival)]
+    data_dir = given(
+        inbox_files=inbox,
+        sheet_cells=cells,
+        feed_formats=[("book", "katrenvrn"), ("short", "eprica")],
+        layout_fields=[
+            (1, "book", "code", 1, 0, False, "product"),
+            (2, "book", "price", 1, 2, False, "number"),
+            (3, "short", "price", 0, 1, False, "number"),
+        ],
+        products=[good(1)],
+    )
+
+    report = drift.detect_layout_drift(spark, data_dir)
+
+    assert rows(report, "file_id", "drifted", "column_shift", "symptoms") == sorted(
+        [(file_id, False, 0, ()) for file_id in (0, 1, 10, 11)]
+        + [(day, True, 5, ("code", "price")) for day in range(2, 7)]
+        + [(10 + day, True, -1, ("price",)) for day in range(2, 7)]
+    )
+
+
+def test_unresolved_listings(spark, given):
+    branch = b"banner\nbanner\nA7;;;;;9\nB8;;;;;9\nB8;;;;;8"
+    fields = dict.fromkeys(["PRICE0", "ID_NAME", "ID_MAK", "ID_P", "KOD", "ZAKAZ_MIN", "CNOTE"], 4)
+    lots = [
+        {"PRICE0": 9, "ID_P": 31, "ID_MAK": 1, "ID_NAME": name, "KOD": code}
+        for name, code in [(40, "C9"), (41, "A7"), (42, "D0")]
     ]
-    load = Load(world, layouts, world.all_cells(), learn=False)
+    shops = [delivery(n, f"{n}.csv", branch, folder="shops") for n in (1, 2, 3)]
+    markets = [delivery(4, "market", files.dbf(fields, lots)), delivery(5, "summary")]
+    data_dir = given(
+        inbox_files=shops + markets,
+        sheet_cells=files.cells_of(
+            5, {"A": {(1, 1): 9.0, (1, 4): "Beta", (1, 28): "E1", (1, 37): 43.0, (1, 38): 2.0}}
+        ),
+        feed_formats=[
+            ("shops", "mapteka", "1.csv", None, 70),
+            ("shops", "mapteka", "2.csv", None, 80),
+            ("market", "sklit_client", "31", None, 70),
+            ("summary", "medlineklg", "Beta", None, 80),
+        ],
+        price_lists=[(70, 5), (80, 6)],
+        products=[good(1)],
+        competitor_links=[(1, "A7", 5), (404, "A7", 6)],
+        platform_links=[(1, "sklit_client", "40", "1")],
+    )
 
-    def place(row: dict) -> tuple:
-        return tuple(map(row.get, ("sheet", "row_no", "line_no", "record_no")))
+    assert rows(delivery_audits.unresolved_listings(spark, data_dir)) == [
+        ("competitor", 5, None, "B8", None, 2, 1, DAY),
+        ("competitor", 5, None, "D0", None, 1, 1, DAY),
+        ("competitor", 6, None, "A7", None, 1, 1, DAY),
+        ("competitor", 6, None, "B8", None, 2, 1, DAY),
+        ("competitor", 6, None, "E1", None, 1, 1, DAY),
+        ("platform", None, "medlineklg", "43", "2", 1, 1, DAY),
+        ("platform", None, "sklit_client", "42", "1", 1, 1, DAY),
+        ("seller", None, None, "shops", "3.csv", 3, 1, DAY),
+    ]
 
-    def key(listing: dict) -> tuple:
-        if "key" in listing:
-            return listing["key"][0], listing["key"][1] or ""
-        return next(
-            listing[name] for name in ("theirs", "extcode", "barcode") if name in listing
-        ), None
 
-    resolved = {(one["file_id"], place(one)) for one in load.offers if one["code"] is not None}
+def test_unresolved_listings_count_every_listing_that_a_load_loses(spark, messy_dir):
+    world = World(messy_dir)
+    load = Load(world, ["april", "farmnet"], world.all_cells(), learn=False)
+    resolved = {(one["file_id"], one["sheet"], one["row_no"]) for one in load.offers}
     lost = Counter(
-        (file.layout, file.mask, *key(listing))
+        listing["barcode"] if file.layout == "april" else listing["key"][0]
         for file, listings in load.listings
         for listing in listings
-        if (file.file_id, place(listing)) not in resolved
+        if (file.file_id, listing["sheet"], listing["row_no"]) not in resolved
     )
-    report = delivery_audits.unresolved_listings(spark, messy_dir).drop("files", "last_date")
-    assert_same_rows(report, [(*group, count) for group, count in lost.items()])
+    assert lost
+    report = delivery_audits.unresolved_listings(spark, messy_dir)
+    of_both = report.where("kind = 'barcode' or platform = 'farmnet'")
+    assert_same_rows(of_both.groupBy("ext_key").sum("listings"), lost.items())
 
 
 def test_repeated_deliveries(spark, sample_dir):

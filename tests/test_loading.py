@@ -12,7 +12,7 @@ from pricetide.sources import xls, xlsx
 from tests.support import reading, values
 from tests.support.files import cells_of
 from tests.support.loading import Load, World, easiest, index, is_good
-from tests.support.tables import EVENING, MORNING, assert_same_rows, delivery, good, rows
+from tests.support.tables import EVENING, MORNING, assert_same_rows, delivery, good, rows, run_job
 
 WORKBOOK_LAYOUTS = [*reading.ROW_LAYOUTS, *reading.MATRIX_LAYOUTS]
 RECORD_LAYOUTS = [layout for layout in reading.LAYOUTS if layout not in WORKBOOK_LAYOUTS]
@@ -37,7 +37,7 @@ def links_after(world: World, load: Load, table: str) -> list[tuple]:
 
 
 def test_routing(spark, data_dir, world):
-    assert_same_rows(decoding.route_inbox(spark, data_dir), map(vars, world.files))
+    assert_same_rows(run_job(decoding.route_inbox, spark, data_dir), map(vars, world.files))
 
 
 @pytest.mark.parametrize(
@@ -50,24 +50,24 @@ def test_routing(spark, data_dir, world):
 )
 def test_scans(spark, data_dir, world, job, layouts, read):
     files = [file for file in world.files if file.status == "feed" and file.layout in layouts]
-    assert_same_rows(job(spark, data_dir), [row for file in files for row in read(file) or ()])
+    expected = [row for file in files for row in read(file) or ()]
+    assert_same_rows(run_job(job, spark, data_dir), expected)
 
 
 @pytest.mark.parametrize(
     ("job", "decoder"), [(decoding.decode_xls_cells, xls), (decoding.decode_xlsx_cells, xlsx)]
 )
 def test_workbook_cells(spark, data_dir, world, job, decoder):
-    assert_same_rows(job(spark, data_dir), map(vars, world.decoded_cells(decoder)))
+    assert_same_rows(run_job(job, spark, data_dir), map(vars, world.decoded_cells(decoder)))
 
 
 @pytest.mark.parametrize("layout", reading.LAYOUTS)
 def test_single_feed(spark, data_dir, output_dir, world, layout):
     expected = Load(world, [layout])
     assert expected.offers
+    job = getattr(feeds, f"feed_{layout}")
 
-    offers = getattr(feeds, f"feed_{layout}")(
-        spark, data_dir, output_dir=output_dir, run_at=TRIAL_RUN_AT
-    )
+    offers = run_job(job, spark, data_dir, output_dir=output_dir, run_at=TRIAL_RUN_AT)
 
     assert_same_rows(offers, expected.offers)
     store = Run.open(spark, data_dir, output_dir=output_dir).store
@@ -88,12 +88,12 @@ def test_new_links_can_be_kept_for_later_runs(spark, messy_dir, output_dir):
 def test_text_quarantine(spark, data_dir, world):
     rejects = Load(world, RECORD_LAYOUTS).rejects.items()
     expected = [(file_id, row, layout, reason) for (file_id, _, row, layout), reason in rejects]
-    assert_same_rows(decoding.quarantine_text_rows(spark, data_dir), expected)
+    assert_same_rows(run_job(decoding.quarantine_text_rows, spark, data_dir), expected)
 
 
 def test_sheet_quarantine(spark, data_dir, world):
     expected = [(*row, reason) for row, reason in Load(world, WORKBOOK_LAYOUTS).rejects.items()]
-    assert_same_rows(decoding.quarantine_sheet_rows(spark, data_dir), expected)
+    assert_same_rows(run_job(decoding.quarantine_sheet_rows, spark, data_dir), expected)
 
 
 @pytest.mark.parametrize(
@@ -109,7 +109,7 @@ def test_sheet_quarantine(spark, data_dir, world):
 def test_learning(spark, data_dir, world, job, layout, table):
     expected = links_after(world, Load(world, [layout]), table)
     assert len(expected) > len(getattr(world, table))
-    assert_same_rows(job(spark, data_dir), expected)
+    assert_same_rows(run_job(job, spark, data_dir), expected)
 
 
 @pytest.mark.parametrize(
@@ -123,7 +123,7 @@ def test_learning_from_anchors(spark, data_dir, world, job, table):
     merged = links_after(world, Load(world, ["medlineklg"]), table)
     new = [link[:-1] for link in merged[len(getattr(world, table)) :]]
     assert new
-    assert_same_rows(job(spark, data_dir), new)
+    assert_same_rows(run_job(job, spark, data_dir), new)
 
 
 def test_a_mapping_without_its_sheet_is_reported(spark, given, output_dir):
@@ -157,7 +157,7 @@ def test_best_listing(spark, data_dir, world):
     lots = [lot for _, listings in Load(world, ["sklit_client"]).listings for lot in listings]
     key = ("file_id", "id_p", "id_name", "id_mak", "kod")
     items = index(lots, lambda lot: tuple(lot[name] for name in key))
-    assert_same_rows(decoding.best_listing(spark, data_dir), map(easiest, items.values()))
+    assert_same_rows(run_job(decoding.best_listing, spark, data_dir), map(easiest, items.values()))
 
 
 def test_code_spellings(spark, data_dir, world):
@@ -173,11 +173,12 @@ def test_code_spellings(spark, data_dir, world):
         for text, cells in spellings.items()
         for code in [values.normal_code(text)]
     ]
-    assert_same_rows(catalog_audits.normalize_product_codes(spark, data_dir), expected)
+    assert_same_rows(run_job(catalog_audits.normalize_product_codes, spark, data_dir), expected)
 
 
 def test_mixed_inbox(spark, data_dir, output_dir, world, whole_inbox):
-    offers = ingest.ingest_mixed_feeds(spark, data_dir, output_dir=output_dir, run_at=TRIAL_RUN_AT)
+    options = {"output_dir": output_dir, "run_at": TRIAL_RUN_AT}
+    offers = run_job(ingest.ingest_mixed_feeds, spark, data_dir, **options)
 
     assert_same_rows(offers, whole_inbox.offers)
     store = Run.open(spark, data_dir, output_dir=output_dir).store
@@ -198,10 +199,10 @@ def test_mixed_inbox_without_broadcasts(spark, spark_conf, messy_dir):
 
 def test_raw_workbooks(spark, data_dir, world):
     expected = Load(world, ["mapping", *WORKBOOK_LAYOUTS], world.decoded_cells())
-    assert_same_rows(ingest.ingest_raw_workbooks(spark, data_dir), expected.offers)
+    assert_same_rows(run_job(ingest.ingest_raw_workbooks, spark, data_dir), expected.offers)
 
 
 def test_offers_per_file(spark, data_dir, world, whole_inbox):
     counts = Counter(offer["file_id"] for offer in whole_inbox.offers)
     expected = [vars(file) | {"offers": counts[file.file_id]} for file in world.files]
-    assert_same_rows(ingest.file_load_counts(spark, data_dir), expected)
+    assert_same_rows(run_job(ingest.file_load_counts, spark, data_dir), expected)

@@ -6,13 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricetide.cli import find_jobs
-from pricetide.layouts.inbox import Inbox
+from pricetide.layouts import ALL_LAYOUTS, Farmnet, Iacsv, Katrenvrn
+from pricetide.layouts.inbox import Inbox, gather, gathered_for, route
 from pricetide.operators.freshness import complete_deliveries
 from pricetide.operators.joins import lookup, measured
 from pricetide.operators.links import links_in_offers
 from pricetide.operators.prices import accepted_prices
 from pricetide.operators.stocks import stock_totals
 from pricetide.plans import decoding
+from pricetide.plans.loading import files_still_due
 from pricetide.sources.tables import Tables
 from pricetide.stores.folder import scratch_folder
 from tests.support.tables import rows
@@ -54,6 +56,37 @@ def test_routing_neither_reads_content_nor_shuffles(spark, sample_dir, plan):
     assert "content" not in text and "Exchange" not in text
 
 
+@pytest.mark.parametrize(
+    ("layout", "filters"),
+    [
+        (Farmnet, ["GreaterThanOrEqual(row_no,1)", "EqualTo(kind,number)", "(col_no,4)"]),
+        (Katrenvrn, ["GreaterThanOrEqual(row_no,1)"]),
+    ],
+)
+def test_cells_are_scanned_once_and_pruned(spark, sample_dir, spark_conf, plan, layout, filters):
+    with spark_conf(BROADCAST_LIMIT, -1):
+        text = plan(Inbox(Tables.open(spark, sample_dir), [layout]).listings().all())
+    (scan,) = [node for node in text.split("\n\n") if "sheet_cells.parquet" in node]
+    assert all(test in scan for test in [*filters, "GreaterThanOrEqual(file_id,"])
+    assert "content" not in text
+
+
+def test_choosing_new_files_reads_no_content(spark, sample_dir, spark_conf, plan):
+    tables, done = Tables.open(spark, sample_dir), spark.range(9).toDF("file_id")
+    with spark_conf(BROADCAST_LIMIT, -1), scratch_folder(spark) as scratch:
+        due = files_still_due(tables, [done], scratch)
+        assert "content" not in plan(due.select("file_id", "status"))
+
+
+def test_gathered_files_are_read_by_site_and_format(spark, sample_dir, plan):
+    tables = Tables.open(spark, sample_dir)
+    with scratch_folder(spark) as scratch:
+        files = gathered_for(gather(route(tables), ALL_LAYOUTS, scratch), "north")
+        text = plan(Inbox(tables, [Iacsv], gathered=files).records())
+    (pruning,) = [line for line in text.splitlines() if line.startswith("PartitionFilters")]
+    assert "site_key" in pruning and "= csv" in pruning and "inbox_files" not in text
+
+
 def partition_sizes(frame) -> list[int]:
     return list(Counter(rows(frame.select(F.spark_partition_id()))).values())
 
@@ -108,7 +141,7 @@ def test_a_small_digest_of_a_large_table_is_broadcast(spark, spark_conf, plan):
         name
         for name, job in find_jobs().items()
         if job.__module__.endswith(
-            ("models", "sketches", "link_audits", "delivery_audits", "archive")
+            ("models", "sketches", "link_audits", "delivery_audits", "drift", "archive")
         )
     ],
 )

@@ -25,6 +25,7 @@ from tests.support.tables import (
     delivery,
     good,
     rows,
+    run_job,
     run_sql,
 )
 
@@ -92,6 +93,14 @@ def test_all_sites(spark, messy_dir):
     assert sites.failed_sites(report, STANDARD_SITES) == []
 
 
+def test_a_site_reports_the_lists_that_it_advanced(spark, given):
+    lines = "".join(f"\n{code};99;9;7;1" for code in range(201))
+    full = delivery(1, "feed.csv", f"GCCODE;PRICE;STOCK;SUP_ID;PRICE_ID{lines}".encode())
+    inbox = [full, export(2, 40) | {"site": "west"}]
+    report = run_job(sites.run_all_sites, spark, given(inbox_files=inbox, **CATALOG))
+    assert rows(report) == [("north", 1, 201, 0, 1, 0, 1), ("west", 1, 1, 0, 1, None, 0)]
+
+
 def test_a_failed_site_spares_the_others(spark, given, caplog):
     inbox = [export(1, 40) | {"site": "typo"}, delivery(2, "notes.txt", site="../idle")]
     configured = Sites(overrides={"typo": {"colect_stocks": True}})

@@ -15,7 +15,7 @@ from pricetide.plans import (
 )
 from pricetide.statements import statement
 from pricetide.streaming import monitors, offers
-from tests.support.tables import assert_same_rows, rows, run_sql
+from tests.support.tables import assert_same_rows, rows, run_job, run_sql
 
 STATEMENTS = {
     decoding.route_inbox: "routed_files",
@@ -60,7 +60,7 @@ def test_job_matches_its_statement(spark, data_dir, job):
     expected = run_sql(data_dir, statement(STATEMENTS[job]))
     assert expected.num_rows
 
-    result = job(spark, data_dir)
+    result = run_job(job, spark, data_dir)
 
     assert result.columns == expected.column_names
     assert_same_rows(result, rows(expected))
