@@ -48,9 +48,9 @@ def jaccard_join(
     """Link the documents whose shingle sets have a Jaccard similarity of `threshold` or more.
 
     Words are split at ASCII white space, with A-Z in lower case. A text of fewer words than a
-    shingle is one shingle; one without words, or null, is linked with nothing. Shingles are compared
-    by 64-bit hashes. Rows without an id are left out, and of rows that share one the greatest text
-    counts. Candidates are few for thresholds from about 0.7; lower ones are exact but slow.
+    shingle is one shingle; one without words, or null, is linked with nothing. Shingles are
+    compared by 64-bit hashes. Rows without an id are left out, and of rows that share one the
+    greatest text counts. Thresholds below about 0.7 are exact too, but give many candidates.
 
     Returns:
         Per document `doc_id`, `n_shingles`, `component_id` (the lowest id that its links lead to),
@@ -97,13 +97,13 @@ def _classes(sets: DataFrame) -> DataFrame:
 def _shared_signatures(texts: DataFrame, scheme: PartEnum, width: int) -> DataFrame:
     """The signatures that more than one document has, found with a single shuffle.
 
-    Repeats within a slice of texts are known to be shared and get a salt, so even the hottest
-    signature brings only one row per slice to the task that counts it.
+    Two holders within a slice of texts prove that, so any further ones get a salt. Even the hottest
+    signature thus brings only two rows per slice to the task that counts it.
     """
-    schema = "signature long, doc_id long, band int, spare int, is_repeat boolean"
+    schema = "signature long, doc_id long, band int, spare int, is_proven boolean"
     signed = texts.mapInArrow(partial(_sign, scheme=scheme, width=width), schema)
     return (
-        signed.withColumn("salt", F.when(F.col("is_repeat"), F.col("doc_id")))
+        signed.withColumn("salt", F.when(F.col("is_proven"), F.col("doc_id")))
         .withColumn("holders", F.count("*").over(Window.partitionBy("signature", "salt")))
         .where("holders > 1 or salt is not null")
         .select("signature", "doc_id", "band", "spare")
@@ -222,21 +222,21 @@ def _sign(
         doc_ids, bands, signatures, spares = zip(*signed)
         counts, signatures = list(map(len, signatures)), np.concatenate(signatures)
         order = np.argsort(signatures)
-        is_repeat = np.ones(len(order), bool)
-        is_repeat[order[run_starts(signatures[order])]] = False
+        is_proven = np.zeros(len(order), bool)
+        is_proven[order[2:]] = signatures[order[2:]] == signatures[order[:-2]]
         yield pa.record_batch(
             {
                 "signature": signatures.view(np.int64),
                 "doc_id": np.repeat(doc_ids, counts),
                 "band": np.repeat(np.int32(bands), counts),
                 "spare": np.repeat(np.int32(spares), counts),
-                "is_repeat": is_repeat,
+                "is_proven": is_proven,
             }
         )
 
 
 def _link(candidates: pa.Table, threshold: Fraction, width: int) -> pa.Table:
-    """For each set with a link between the two blocks, their number and the lowest id they reach."""
+    """For each set with links between the two blocks, their number and the lowest id reached."""
     candidates = candidates.sort_by("doc_id")
     ids, copies, block = (candidates[name].to_numpy() for name in ("doc_id", "copies", "block"))
     left, right = (np.flatnonzero(block == candidates[end].to_numpy()) for end in ("low", "high"))
