@@ -46,8 +46,8 @@ def route_files(
     archives are left alone, and then the longest matching mask wins. A match is unusable unless
     its layout is among those that read plain files or folders, whichever the entry is.
 
-    The patterns are kept by hand, one per sender, and do not grow with deliveries. They are compiled
-    into the plan, so routing is an expression that moves no content.
+    The patterns are kept by hand, one per sender, and do not grow with deliveries. They are
+    compiled into the plan, so routing is an expression that moves no content.
     """
     rules = sorted(map(_Rule.of, _rules(feed_formats, competitors).collect()))
     matched = _match(inbox.withColumn("entry", F.coalesce("folder", "file_name")), rules)

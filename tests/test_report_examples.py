@@ -91,7 +91,8 @@ def test_price_outliers(spark, given):
     # The median is 12 and the deviation 2, so 32 is just inside. Good 2 has no deviation.
     prices = [(DAY, n, 1, price) for n, price in enumerate([10, 10, 11, 12, 13, 32, 33])]
     prices += [(DAY, n, 2, price) for n, price in enumerate([5, 5, 500])]
-    report = catalog_audits.price_outliers_without_cost(spark, given(stored_prices=prices, **CATALOG))
+    data_dir = given(stored_prices=prices, **CATALOG)
+    report = catalog_audits.price_outliers_without_cost(spark, data_dir)
     assert_same_rows(report, [(DAY, 6, 1, 33, 12.0, 2.0)])
 
 
@@ -128,7 +129,8 @@ def test_rematched_offers(spark, given):
         offer(extcode="A7", price=10),
     ]
     links = [(1, "iacsv", "p", "m"), (2, "iacsv", "p", "m"), (3, "manual", "p", "m")]
-    data_dir = given(offers=offers, competitor_links=[(1, "A7", 5)], platform_links=links, **CATALOG)
+    codes = [(1, "A7", 5)]
+    data_dir = given(offers=offers, competitor_links=codes, platform_links=links, **CATALOG)
     expected = [(DAY, 70, 1, 20, True, True), (DAY, 70, 2, 20, False, True)]
     assert_same_rows(link_audits.rematch_unresolved_offers(spark, data_dir), expected)
 
