@@ -36,7 +36,7 @@ _KEYWORDS = {
 
 
 def parse(text: str) -> Any:
-    """The value of strict JSON text, with whole numbers as integers. Raises ValueError otherwise."""
+    """The value of strict JSON text, with whole numbers as integers, or else a ValueError."""
 
     def number(digits: str) -> int | float:
         value = float(digits)

@@ -88,7 +88,7 @@ def scan_licenses(
         described = catalog.drop("reach", "bands")
         candidates = lookup(candidates, described, ["template"], spread_by=["doc_id"])
         found = detached(_best_matches(candidates, containment))
-    strictest = F.array_max(F.transform("matches.terms", partial(F.array_position, F.lit([*TERMS]))))
+    strictest = F.try_element_at(F.array_intersect(F.lit([*TERMS]), "matches.terms"), F.lit(-1))
     return (
         texts.select("doc_id")
         .join(found, "doc_id", "left")
@@ -96,7 +96,7 @@ def scan_licenses(
         .select(
             "doc_id",
             F.sort_array("matches.license").alias("licenses"),
-            F.get(F.lit([*TERMS]), strictest.cast("int") - 1).alias("terms"),
+            strictest.alias("terms"),
             "matches",
         )
     )
@@ -155,7 +155,7 @@ class BandedSearch:
     def windows(self, text: str, shingles: np.ndarray, places: np.ndarray) -> Iterator[dict]:
         """The windows that could match, given the `places` of the text's known shingles."""
         spans = [word.span() for word in _WORD.finditer(text)]
-        found = [(int(shingles[at]), spans[at][0], spans[at + SHINGLE_WORDS - 1][1]) for at in places]
+        found = [(int(shingles[n]), spans[n][0], spans[n + SHINGLE_WORDS - 1][1]) for n in places]
         for reach, least in self.least_shingles.items():
             for window in np.unique(places // reach).tolist():
                 first, last = np.searchsorted(places, [window * reach, (window + 2) * reach])
@@ -166,7 +166,9 @@ class BandedSearch:
 
 def _shingles(text: str) -> np.ndarray:
     words = " ".join(_WORD.findall(text)).lower().encode().split()
-    return shingle_hashes(words if len(words) >= SHINGLE_WORDS else [], SHINGLE_WORDS).view(np.int64)
+    if len(words) < SHINGLE_WORDS:
+        return np.empty(0, np.int64)
+    return shingle_hashes(words, SHINGLE_WORDS).view(np.int64)
 
 
 def _template_shingles(template: Template) -> tuple[np.ndarray, int]:

@@ -95,8 +95,8 @@ def pack_documents(
     """Pack every document's ids, followed by `end_id`, into sequences of up to `capacity` tokens.
 
     Only documents that are longer than a sequence are cut. Every row is packed, so a repeated row
-    is packed again and a null id stays null. A null or empty text is the end id alone. Among equally
-    good sequences a piece takes the one that reached that state first.
+    is packed again and a null id stays null. A null or empty text is the end id alone. Among
+    equally good sequences a piece takes the one that reached that state first.
 
     The pieces are written below `output_dir`, by default a new folder in `spark.checkpoint.dir`, so
     that a lost executor cannot deal them differently afterwards.
@@ -156,7 +156,7 @@ def _pack(
 
 
 def _merge(leftovers: pa.Table, capacity: int) -> pa.Table:
-    """Pack the leftovers of some partitions anew, longest first. Merges take the odd ranges of ids."""
+    """Pack the leftovers of some partitions anew, longest first, into an odd range of ids."""
     merge_no = ~leftovers["sequence_id"][0].as_py()
     order = [("length", "descending"), *((name, "ascending") for name in Piece._fields)]
     pieces = [Piece(**row) for row in leftovers.sort_by(order).select(Piece._fields).to_pylist()]

@@ -90,8 +90,8 @@ def judge_quality(
 def count_signals(texts: DataFrame) -> DataFrame:
     """Replace `text` by what the rules count in it, and tell whether it has `base_failed`.
 
-    `n_dup_lines` are lines with a word that equal an earlier line. `n_repeat_words` are the words in
-    3-word windows that occur more than once. The base rules hold for every language and source.
+    `n_dup_lines` are lines with a word that equal an earlier line. `n_repeat_words` are the words
+    in 3-word windows that occur more than once. The base rules hold for every language and source.
     """
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD))
     counts = {

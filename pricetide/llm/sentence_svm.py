@@ -1,9 +1,9 @@
 """A support vector machine on sentences, with a subsequence kernel and Nyström landmarks.
 
 The kernel between two sentences is the sum of the subsequence kernel over their pairs of words. It
-is approximated through a few landmark words (Williams and Seeger, "Using the Nyström method to speed
-up kernel machines", 2001), so a sentence's margin is a sum over its words, and a word costs one
-comparison with the landmarks however often it occurs.
+is approximated through a few landmark words (Williams and Seeger, "Using the Nyström method to
+speed up kernel machines", 2001), so a sentence's margin is a sum over its words, and a word costs
+one comparison with the landmarks however often it occurs.
 
 A labelled text may have many sentences. Those of a clean text are all clean, while a toxic text
 only has some toxic one. Training finds out which, in turn with fitting the machine (Andrews et al.,
@@ -11,6 +11,7 @@ only has some toxic one. Training finds out which, in turn with fitting the mach
 """
 
 import sys
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -28,7 +29,7 @@ _TRAINING_PASSES = 3
 _CLEAN_SENTENCES_PER_PASS = 5000
 _MOST_TOXIC_SENTENCES = 6000
 _NEWTON_STEPS = 25
-_WORDS_PER_STEP = 20_000
+_WORDS_PER_STEP = 30_000
 
 # How much a toxic sentence's disguised copy counts beside the sentence itself.
 _DISGUISE_WEIGHT = 0.1
@@ -42,13 +43,16 @@ _WORST = 2
 
 @dataclass(frozen=True)
 class SentenceSvm:
-    """A fitted machine: a weight per landmark, a bias, and the logistic `calibration` of texts."""
+    """A fitted machine: a weight per landmark, a bias, and the logistic `calibration` of texts.
+
+    The defaults are those of a machine that has learned nothing, and finds no text toxic.
+    """
 
     kernel: SubsequenceKernel
-    landmarks: tuple[str, ...]
-    weights: tuple[float, ...]
-    bias: float
-    calibration: tuple[float, ...]
+    landmarks: Sequence[str] = ()
+    weights: Sequence[float] = ()
+    bias: float = -1.0
+    calibration: Sequence[float] = (*[0.0] * _WORST, -2.0)
 
     @classmethod
     def fit(
@@ -59,13 +63,12 @@ class SentenceSvm:
         landmark_count: int,
         cost: float,
     ) -> "SentenceSvm":
-        """Fit to labelled texts. Without words under both labels, every text gets the base rate."""
-        distinct = _one_of_each_family(Sentences.of(texts))
-        prior = np.log((is_toxic.sum() + 1) / ((~is_toxic).sum() + 2))
-        untrained = cls(kernel, (), (), 0.0, (*[0.0] * _WORST, float(prior)))
-        sentences, is_toxic = Sentences.of(texts.take(distinct)), is_toxic[distinct]
+        """Fit to labelled texts. Without words under both labels there is nothing to learn."""
+        sentences = Sentences.of_many(texts)
+        distinct = _one_of_each_family(sentences)
+        sentences, is_toxic = sentences.of_texts(distinct), is_toxic[distinct]
         if is_toxic.all() or not is_toxic.any():
-            return untrained
+            return cls(kernel)
         association, in_clean = _word_statistics(sentences, is_toxic)
         landmarks, near = _landmarks(sentences, association, in_clean, kernel, landmark_count)
         # At first a sentence is as toxic as its most telling word, beyond what chance would give.
@@ -74,13 +77,7 @@ class SentenceSvm:
         weights, bias = _alternate(sentences, is_toxic, landmarks, near, margins, cost)
         margins = sentences.sums(landmarks.weigh(sentences.vocabulary, weights)) + bias
         calibration = _fit_logistic(_evidence(sentences, margins, len(is_toxic)), is_toxic)
-        return replace(
-            untrained,
-            landmarks=tuple(landmarks.words),
-            weights=tuple(weights.tolist()),
-            bias=bias,
-            calibration=tuple(calibration.tolist()),
-        )
+        return cls(kernel, landmarks.words, weights.tolist(), bias, calibration.tolist())
 
 
 class Scorer:
@@ -122,6 +119,7 @@ def _word_statistics(sentences: Sentences, is_toxic: np.ndarray) -> tuple[np.nda
     texts, words = np.divmod(pairs[run_starts(pairs)], size)
     in_toxic, in_all = np.bincount(words, is_toxic[texts], size), np.bincount(words, minlength=size)
     share, in_clean = in_toxic.sum() / in_all.sum(), in_all - in_toxic
+    in_all = np.maximum(in_all, 1)
     ratio = sum(
         seen * np.log(np.maximum(seen, 1) / (in_all * expected))
         for seen, expected in ((in_toxic, share), (in_clean, 1 - share))

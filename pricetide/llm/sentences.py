@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from pricetide.llm.arrays import run_starts
+from pricetide.llm.arrays import chunks, run_starts
 from pricetide.session import ship_with_tasks
 
 ship_with_tasks(sys.modules[__name__])
@@ -16,6 +16,9 @@ ship_with_tasks(sys.modules[__name__])
 # A longer run of words without a full stop counts as several sentences.
 MOST_WORDS = 32
 
+# How much text should be passed to `Sentences.of` at a time.
+SLICE_BYTES = 4 << 20
+
 
 @dataclass(frozen=True)
 class Sentences:
@@ -62,6 +65,25 @@ class Sentences:
         owners = text_ids[kept[firsts[is_start]]]
         return cls(words.dictionary, members.astype(np.int32), run_starts(members >> 32), owners)
 
+    @classmethod
+    def of_many(cls, texts: pa.Array) -> "Sentences":
+        """The same as `of`, worked out slice by slice in far less memory."""
+        bounds = [*chunks(pc.binary_length(texts).to_numpy(), SLICE_BYTES)] or [(0, 0)]
+        parts = [cls.of(texts[first:last]) for first, last in bounds]
+        merged = pa.concat_arrays([part.vocabulary for part in parts]).dictionary_encode()
+        numbers, words_before, columns = merged.indices.to_numpy(), 0, []
+        for part, (first, _) in zip(parts, bounds):
+            columns.append((numbers[part.words], part.starts + words_before, part.texts + first))
+            numbers, words_before = numbers[len(part.vocabulary) :], words_before + len(part.words)
+        return cls(merged.dictionary, *map(np.concatenate, zip(*columns)))
+
+    def of_texts(self, chosen: np.ndarray) -> "Sentences":
+        """Only the sentences of the texts with these ascending numbers, which are renumbered."""
+        kept = np.isin(self.texts, chosen)
+        lengths, words = self.lengths[kept], self.words[np.repeat(kept, self.lengths)]
+        texts = np.searchsorted(chosen, self.texts[kept])
+        return Sentences(self.vocabulary, words, np.cumsum(lengths) - lengths, texts)
+
     @property
     def lengths(self) -> np.ndarray:
         """The number of words in each sentence."""

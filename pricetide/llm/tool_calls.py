@@ -32,8 +32,8 @@ _CALL_LIST = {
         },
     },
 }
-_PLAN = """calls array<struct<arguments: string, depends_on: array<string>, id: string, name: string>>,
-    faults array<string>"""
+_CALL = "struct<arguments: string, depends_on: array<string>, id: string, name: string>"
+_PLAN = f"calls array<{_CALL}>, faults array<string>"
 _CALL_KEY = ["conv_id", "call_id"]
 _LAST_TURN = 2**63 - 1
 

@@ -1,11 +1,13 @@
 """Scoring documents for toxicity with a string-kernel machine that sees through disguised insults.
 
-The machine is fitted on a bounded sample of labelled texts. Scoring reads every word of every text
-and shuffles nothing.
+An executor fits the machine to a bounded sample of labelled texts. Scoring reads every word of
+every text and shuffles nothing.
 """
 
+import json
 import sys
 from collections.abc import Iterator
+from dataclasses import astuple
 from functools import partial
 
 import pyarrow as pa
@@ -16,13 +18,12 @@ from pricetide.llm.arrays import text_slices
 from pricetide.llm.frames import spread, texts_of
 from pricetide.llm.reuse import PerWorker
 from pricetide.llm.sentence_svm import Scorer, SentenceSvm
+from pricetide.llm.sentences import SLICE_BYTES
 from pricetide.llm.string_kernel import SubsequenceKernel
 from pricetide.session import ship_with_tasks
 
 ship_with_tasks(sys.modules[__name__])
 
-_SLICE_BYTES = 8 << 20
-
 
 def train_toxicity(
     docs: DataFrame,
@@ -39,8 +40,8 @@ def train_toxicity(
 ) -> SentenceSvm:
     """Fit the machine to texts, be they sentences or whole documents, that are labelled 0 or 1.
 
-    Other labels and null ids are ignored. An id with both labels is toxic, and of rows that share an
-    id the greatest text counts. The sample depends only on the ids, so reruns agree.
+    Other labels and null ids are ignored. An id with both labels is toxic, and of rows that share
+    an id the greatest text counts. The sample depends only on the ids, so reruns agree.
 
     Args:
         examples_per_label: The most texts of each label that are fetched for training.
@@ -60,11 +61,16 @@ def train_toxicity(
         .groupBy("doc_id", "label")
         .agg(F.max("text").alias("text"))
         .where(F.length("text") <= longest_example)
-        .toArrow()
-        .sort_by("doc_id")
     )
-    texts, is_toxic = sample["text"].combine_chunks(), sample["label"].to_numpy() == 1
-    return SentenceSvm.fit(texts, is_toxic, kernel, landmarks, cost)
+
+    def fit(examples: pa.Table) -> pa.Table:
+        examples = examples.sort_by("doc_id")
+        texts, is_toxic = examples["text"].combine_chunks(), examples["label"].to_numpy() == 1
+        model = SentenceSvm.fit(texts, is_toxic, kernel, landmarks, cost)
+        return pa.table({"model": [json.dumps(astuple(model)[1:])]})
+
+    fitted = sample.groupBy().applyInArrow(fit, "model string").collect()
+    return SentenceSvm(kernel, *json.loads(fitted[0].model)) if fitted else SentenceSvm(kernel)
 
 
 def score_toxicity(
@@ -88,6 +94,6 @@ def score_toxicity(
 def _score(
     batches: Iterator[pa.RecordBatch], scorer: PerWorker[Scorer]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches, _SLICE_BYTES):
+    for batch in text_slices(batches, SLICE_BYTES):
         columns = [batch["doc_id"], *scorer.get().score(batch["text"])]
         yield pa.record_batch(columns, ["doc_id", "score", "toxic_sentences"])

@@ -72,8 +72,9 @@ def filter_urls(
     with scratch_folder(pages.sparkSession) as scratch:
         ruled = scratch.save(ruled, "ruled")
         grams = ruled.select("key", "ruling", "held_out", _grams(text, order).alias("gram"))
+        teaches = F.when(~F.col("held_out"), F.col("ruling"))
         counts = grams.groupBy("gram").agg(
-            *(F.expr(f"count_if(ruling = '{one}' and not held_out) {one}") for one in (ALLOW, BLOCK))
+            *(F.count_if(teaches == model).alias(model) for model in (ALLOW, BLOCK))
         )
         ratios = scratch.save(_log_ratios(scratch.save(counts, "counts"), order), "ratios")
         scores = (
