@@ -5,15 +5,15 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pricetide.layouts import FEED_LAYOUTS
-from pricetide.layouts.inbox import Inbox, route
+from pricetide.layouts import FEED_LAYOUTS, WORKBOOK_LAYOUTS
+from pricetide.layouts.inbox import Inbox
 from pricetide.operators.joins import lookup
 from pricetide.operators.outside_keys import usable_keys
 from pricetide.operators.routing import FEED
 from pricetide.schemas import OFFER_SPREAD, ORIGIN
 from pricetide.settings import SiteSettings
 from pricetide.sources.tables import Source, Tables
-from pricetide.stores.folder import detached, scratch_folder
+from pricetide.stores.folder import Folder, detached, scratch_folder
 
 
 def unresolved_listings(
@@ -53,29 +53,11 @@ def repeated_deliveries(spark: SparkSession, source: Source) -> DataFrame:
     """List the feeds that only repeat an earlier file of their site and mask, under any name.
 
     Such a file counts twice in stock means, and passes old prices off as new where its layout
-    dates them by arrival. Opened workbooks are compared by their cells, other files by their bytes.
+    dates them by arrival. Readable workbooks are compared by their cells, whether they came opened,
+    as XLS or as XLSX. Other files are compared by their bytes.
     """
-    tables = Tables.open(spark, source)
-    cell = F.xxhash64(*tables.sheet_cells.drop("file_id").columns)
-    by_cells = tables.sheet_cells.groupBy("file_id").agg(
-        F.concat_ws(":", F.count("*"), F.bit_xor(cell)).alias("cells")
-    )
-    by_bytes = F.when(F.length("content") > 0, F.sha2("content", 256))
-    # In a delivered folder the name tells the branch, and two branches may well agree.
-    branch = F.when(F.isnotnull("folder"), F.col("file_name"))
-    fingerprint = F.coalesce("cells", "bytes")
-    files = (
-        route(tables)
-        .where(F.col("status") == FEED)
-        .select(
-            "file_id", "site", "mask", "arrived_at", branch.alias("branch"), by_bytes.alias("bytes")
-        )
-        .join(by_cells, "file_id", "left")
-        .where(fingerprint.isNotNull())
-        .withColumn("same", F.struct("site", "mask", "branch", fingerprint.alias("fingerprint")))
-        .drop("branch", "bytes", "cells")
-    )
-    files = detached(files)
+    with scratch_folder(spark) as scratch:
+        files = detached(_fingerprinted_feeds(Tables.open(spark, source), scratch))
     firsts = files.groupBy("same").agg(F.min(F.struct("arrived_at", "file_id")).alias("first"))
     return (
         lookup(files, firsts, ["same"], spread_by=["file_id"])
@@ -89,3 +71,24 @@ def repeated_deliveries(spark: SparkSession, source: Source) -> DataFrame:
             "first.arrived_at as first_arrived_at",
         )
     )
+
+
+def _fingerprinted_feeds(tables: Tables, scratch: Folder) -> DataFrame:
+    """The feeds that are not empty, with a value that is the `same` for those that repeat."""
+    inbox = Inbox(tables, WORKBOOK_LAYOUTS)
+    deliveries = inbox.opened(scratch)
+    cells = deliveries.tables.sheet_cells
+    checksum = F.bit_xor(F.xxhash64(*cells.drop("file_id").columns))
+    by_cells = cells.groupBy("file_id").agg(F.concat_ws(":", F.count("*"), checksum).alias("cells"))
+    by_bytes = F.when(F.length("content") > 0, F.sha2("content", 256)).alias("bytes")
+    # In a delivered folder the name tells the branch, and two branches may well agree.
+    branch = F.when(F.isnotnull("folder"), F.col("file_name")).alias("branch")
+    fingerprint = F.coalesce("cells", "bytes")
+    return (
+        inbox.routed.where(F.col("status") == FEED)
+        .select("file_id", "site", "mask", "arrived_at", branch, by_bytes)
+        .join(by_cells.join(deliveries.workbooks, "file_id", "left_semi"), "file_id", "left")
+        .where(fingerprint.isNotNull())
+        .withColumn("same", F.struct("site", "mask", "branch", fingerprint.alias("fingerprint")))
+        .drop("branch", "bytes", "cells")
+    )

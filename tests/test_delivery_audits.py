@@ -133,9 +133,21 @@ def test_unresolved_listings_count_every_listing_that_a_load_loses(spark, messy_
     assert_same_rows(of_both.groupBy("ext_key").sum("listings"), lost.items())
 
 
+def test_a_workbook_repeats_its_copy_in_another_format(spark, given):
+    book = {"A": {(1, 0): "000001", (1, 2): 9.5}}
+    contents = [None, files.xls(book), files.xlsx(book), files.xlsx({"B": book["A"]})]
+    data_dir = given(
+        inbox_files=[delivery(n, "book", content) for n, content in enumerate(contents)],
+        sheet_cells=files.cells_of(0, book),
+        feed_formats=[("book", "katrenvrn")],
+    )
+    repeats = delivery_audits.repeated_deliveries(spark, data_dir)
+    assert rows(repeats, "file_id", "first_file_id") == [(1, 0), (2, 0)]
+
+
 def test_repeated_deliveries(spark, sample_dir):
     world = World(sample_dir)
-    cells = index(world.sheet_cells, lambda cell: cell.file_id)
+    cells = index(world.all_cells(), lambda cell: cell.file_id)
 
     def content(file):
         return frozenset(

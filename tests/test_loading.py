@@ -9,6 +9,7 @@ from pricetide.plans.run import TRIAL_RUN_AT, Run
 from pricetide.schemas import COMPETITOR_LINK_KEY, PLATFORM_LINK_KEY
 from pricetide.settings import SiteSettings
 from pricetide.sources import xls, xlsx
+from tests.support import files as written
 from tests.support import reading, values
 from tests.support.files import cells_of
 from tests.support.loading import Load, World, easiest, index, is_good
@@ -61,6 +62,14 @@ def test_workbook_cells(spark, data_dir, world, job, decoder):
     assert_same_rows(run_job(job, spark, data_dir), map(vars, world.decoded_cells(decoder)))
 
 
+def test_written_workbooks_come_back_as_their_cells(spark, given):
+    book = {"Лист": {(0, 0): " код", (9, 200): written.Dated(45366)}, "B": {(1, 1): 0.1}}
+    inbox = [delivery(1, "a", written.xls(book, 1)), delivery(2, "b", written.xlsx(book))]
+    data_dir = given(inbox_files=inbox)
+    assert_same_rows(decoding.decode_xls_cells(spark, data_dir), cells_of(1, book, 1))
+    assert_same_rows(decoding.decode_xlsx_cells(spark, data_dir), cells_of(2, book))
+
+
 @pytest.mark.parametrize("layout", reading.LAYOUTS)
 def test_single_feed(spark, data_dir, output_dir, world, layout):
     expected = Load(world, [layout])
