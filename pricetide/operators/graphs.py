@@ -14,7 +14,7 @@ from pricetide.operators.joins import lookup
 from pricetide.stores.folder import Folder
 
 # How often a node moves on to its parent's parent within one pass.
-_JUMPS = 2
+_JUMPS = 3
 
 
 def connected_components(edges: DataFrame, scratch: Folder) -> DataFrame:
@@ -24,18 +24,19 @@ def connected_components(edges: DataFrame, scratch: Folder) -> DataFrame:
     shrinks geometrically even if it is one long chain: the passes grow with the logarithm of its
     size (Bögeholz et al., "In-database connected component analysis", 2020).
     """
-    edges, levels = scratch.save(edges.select("a", "b"), "edges"), []
-    while not edges.isEmpty():
-        levels.append(scratch.save(_ancestors(edges, scratch), "ancestors"))
+    (edges, remaining), levels = _save_counting(edges.select("a", "b"), scratch), []
+    while remaining:
+        levels.append(scratch.save(_ancestors(edges), "ancestors"))
         for end, other in ("ab", "ba"):
             moved = lookup(edges, levels[-1].toDF(end, "parent"), [end], spread_by=[other])
             edges = moved.select(F.col("parent").alias(end), other)
         ordered = edges.where("a != b").selectExpr("least(a, b) as a", "greatest(a, b) as b")
-        edges = scratch.save(ordered.distinct(), "edges")
+        edges, remaining = _save_counting(ordered.distinct(), scratch)
     components = levels.pop() if levels else edges
     for ancestors in reversed(levels):
-        components = scratch.save(_follow(ancestors, components), "components")
-    return components.toDF("node", "component")
+        components = _follow(ancestors, components)
+    components = components.toDF("node", "component")
+    return scratch.save(components, "components") if levels else components
 
 
 def nearest_seeds(edges: DataFrame, seeds: DataFrame, scratch: Folder) -> DataFrame:
@@ -58,17 +59,17 @@ def nearest_seeds(edges: DataFrame, seeds: DataFrame, scratch: Folder) -> DataFr
         best = reached.unionByName(offered).groupBy("node")
         best = best.agg(F.min(F.struct("hops", "label", "step")).alias("best"))
         is_news = F.col("step") == step
-        reached, news = _save_counting(best.select("node", "best.*"), is_news, scratch)
+        reached, news = _save_counting(best.select("node", "best.*"), scratch, is_news)
         if not news:
             return reached.select("node", "label", "hops")
         frontier = reached.where(is_news)
 
 
-def _ancestors(edges: DataFrame, scratch: Folder) -> DataFrame:
+def _ancestors(edges: DataFrame) -> DataFrame:
     """Each `node` and, as its `parent`, where a few steps to lowest-ranked neighbours lead."""
     lowest = F.min(F.struct(F.xxhash64("near"), "near"))["near"]
     near = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) as (node, near)")
-    ancestors = parents = scratch.save(near.groupBy("node").agg(lowest.alias("parent")), "parents")
+    ancestors = parents = near.groupBy("node").agg(lowest.alias("parent"))
     for _ in range(_JUMPS):
         ancestors = _follow(ancestors, parents)
     return ancestors
@@ -94,7 +95,7 @@ def _bridge_chains(arcs: DataFrame, scratch: Folder) -> DataFrame:
     )
     goes_on, unfinished_before = F.isnotnull("goes_on"), None
     while True:
-        paths, unfinished = _save_counting(paths, goes_on, scratch)
+        paths, unfinished = _save_counting(paths, scratch, goes_on)
         if unfinished in (0, unfinished_before):
             return paths.where(~goes_on).selectExpr("node", "source", "int(hops)")
         unfinished_before = unfinished
@@ -107,7 +108,9 @@ def _bridge_chains(arcs: DataFrame, scratch: Folder) -> DataFrame:
         )
 
 
-def _save_counting(rows: DataFrame, counted: Column, scratch: Folder) -> tuple[DataFrame, int]:
-    seen = Observation()
-    saved = scratch.save(rows.observe(seen, F.count_if(counted).alias("rows")), "pass")
-    return saved, seen.get["rows"]
+def _save_counting(
+    rows: DataFrame, scratch: Folder, only: Column | None = None
+) -> tuple[DataFrame, int]:
+    """Save the rows and count them on the way, or `only` those that meet a condition."""
+    seen, counted = Observation(), F.count("*") if only is None else F.count_if(only)
+    return scratch.save(rows.observe(seen, counted.alias("rows")), "pass"), seen.get["rows"]
