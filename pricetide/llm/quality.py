@@ -40,6 +40,9 @@ RULES: Mapping[str, Rule] = {
 
 _RANK_ACCURACY = 10_000
 
+# However large the corpus, a stratum has at most this many sketches to merge.
+_MOST_SKETCHES = 2048
+
 # The 3-word windows of a text with their positions, sorted so that equal ones are neighbours.
 _WINDOWS = """sort_array(cast(arrays_zip(
     slice(words, 1, greatest(size(words) - 2, 0)),
@@ -130,6 +133,7 @@ def fit_thresholds(
     bounds = F.struct(*(_bounds(name, rule, fence) for name, rule in rules.items()))
     scopes = (
         counts.where("not base_failed")
+        .coalesce(_MOST_SKETCHES)
         .rollup("lang", "source")
         .agg(F.grouping_id().cast("int").alias("breadth"), F.count("*").alias("n"), *sketches)
         .select(F.struct("breadth", "lang", "source").alias("scope"), "n", bounds.alias("bounds"))
