@@ -10,6 +10,7 @@ import json
 import os
 import re
 import sys
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from pathlib import Path
@@ -28,11 +29,11 @@ from pricetide.session import ship_with_tasks
 ship_with_tasks(sys.modules[__name__])
 
 # How much text a task should pass to `Encoder.encode` at a time.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 _LIBRARIES = {".json": tokenizers, ".model": sentencepiece}
 _IDS = pa.large_list(pa.uint32())
-_BYTES_PER_CALL = 16 << 10
+_BYTES_PER_CALL = 4 << 10
 
 # Steps of a tokenizer that treat a text the same when it is cut at the ends of words.
 _LOCAL_NORMALIZERS = (
@@ -47,6 +48,9 @@ _WORD_SPLIT = {
     "invert": True,
 }
 
+# A piece that these steps leave as one word: basic Latin or Cyrillic letters, and a space at most.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-įА-я]+$"
+
 # The last byte but one of every white space character outside ASCII.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
 
@@ -77,7 +81,6 @@ class Encoder:
     """Encodes Arrow arrays of texts, remembering a bounded number of the pieces it has met."""
 
     def __init__(self, kind: str, content: bytes):
-        self._recall = Memo(self._encode_each)
         if kind == ".model":
             model = sentencepiece.SentencePieceProcessor(model_proto=content)
             self._call = lambda texts: model.encode(texts, num_threads=1)
@@ -85,28 +88,50 @@ class Encoder:
             return
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        model = tokenizers.Tokenizer.from_buffer(content)
-        model.no_truncation()
-        model.no_padding()
-        self._call = lambda texts: [
-            one.ids for one in model.encode_batch_fast(texts, add_special_tokens=False)
-        ]
+        self._tokenizer = tokenizers.Tokenizer.from_buffer(content)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._call = self._call_tokenizer
+        self._recall = Memo(self._encode_pieces)
         self.cuts_words = _stops_at_word_ends(json.loads(content))
 
     def encode(self, texts: pa.Array) -> pa.LargeListArray:
         """The ids of each of the texts, none of which may be null."""
         texts = texts.cast(pa.large_string())
         if not self.cuts_words:
-            return self._encode_each(texts)
+            return _in_calls(self._call, texts)
         pieces, first_pieces = _cut_at_word_ends(texts)
         pieces = pieces.dictionary_encode()
         ids = self._recall(pieces.dictionary).take(pieces.indices)
         return pa.LargeListArray.from_arrays(ids.offsets.take(first_pieces), ids.values)
 
-    def _encode_each(self, texts: pa.Array) -> pa.LargeListArray:
-        calls = chunks(pc.binary_length(texts).to_numpy(), _BYTES_PER_CALL)
-        parts = (pa.array(self._call(texts[start:end].to_pylist()), _IDS) for start, end in calls)
-        return pa.concat_arrays([pa.array([], _IDS), *parts])
+    def _encode_pieces(self, pieces: pa.Array) -> pa.LargeListArray:
+        is_plain = pc.match_substring_regex(pieces, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        plain = _in_calls(self._call_model, pieces.filter(is_plain))
+        others = _in_calls(self._call_tokenizer, pieces.filter(~is_plain))
+        places = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
+        return pa.concat_arrays([plain, others]).take(places)
+
+    def _call_tokenizer(self, texts: list[str]) -> list[list[int]]:
+        encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [one.ids for one in encoded]
+
+    def _call_model(self, words: list[str]) -> list[list[int]]:
+        """Plain words need no splitting, and pass the other steps together, parted by a digit."""
+        tokenizer, text = self._tokenizer, "0".join(words)
+        if tokenizer.normalizer is not None:
+            text = tokenizer.normalizer.normalize_str(text)
+        if not tokenizer.pre_tokenizer.pre_tokenize_str(" "):
+            text = text.replace(" ", "")
+        as_bytes = tokenizers.pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        ((text, _),), tokenize = as_bytes.pre_tokenize_str(text), tokenizer.model.tokenize
+        return [[token.id for token in tokenize(word)] for word in text.split("0")]
+
+
+def _in_calls(call: Callable[[list[str]], list[list[int]]], texts: pa.Array) -> pa.LargeListArray:
+    bounds = chunks(pc.binary_length(texts).to_numpy(), _BYTES_PER_CALL)
+    parts = (pa.array(call(texts[start:end].to_pylist()), _IDS) for start, end in bounds)
+    return pa.concat_arrays([pa.array([], _IDS), *parts])
 
 
 def _stops_at_word_ends(config: dict) -> bool:
@@ -115,18 +140,19 @@ def _stops_at_word_ends(config: dict) -> bool:
     def steps(stage: dict | None, members: str) -> list[dict]:
         return stage.get(members, [stage]) if stage else []
 
-    def is_bytewise(step: dict) -> bool:
-        return step["type"] == "ByteLevel" and not step["add_prefix_space"]
+    def role(step: dict) -> str | None:
+        if step["type"] == "ByteLevel" and not step["add_prefix_space"]:
+            return "words as bytes" if step.get("use_regex", True) else "bytes"
+        return "words" if step == _WORD_SPLIT else None
 
     def looks_around(token: dict) -> bool:
         flags = (token[flag] for flag in ("lstrip", "rstrip", "single_word"))
         return any(flags) or bool(re.search(r"[\s.,]", token["content"]))
 
-    splitters = steps(config["pre_tokenizer"], "pretokenizers")
+    roles = list(map(role, steps(config["pre_tokenizer"], "pretokenizers")))
     return (
         all(step in _LOCAL_NORMALIZERS for step in steps(config["normalizer"], "normalizers"))
-        and all(step == _WORD_SPLIT or is_bytewise(step) for step in splitters)
-        and any(step == _WORD_SPLIT or step.get("use_regex") for step in splitters[:1])
+        and roles in (["words as bytes"], ["words", "bytes"])
         and not any(map(looks_around, config["added_tokens"]))
     )
 
@@ -142,7 +168,8 @@ def _cut_at_word_ends(texts: pa.LargeStringArray) -> tuple[pa.LargeStringArray,
     data = np.frombuffer(content, np.uint8)[bounds[0] : bounds[-1]]
     bounds = bounds - bounds[0]
     is_solid = data > ord(" ")
-    is_solid[1:] &= (data[1:] < 0x80) | ~np.isin(data[:-1], _WIDE_SPACE_BYTES, kind="sort")
+    wide = np.flatnonzero(data >= 0x80)
+    is_solid[wide] = ~np.isin(data[wide - 1], _WIDE_SPACE_BYTES)
     is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
     is_gap = (data == ord(" ")) | (data == ord("\n"))
     is_stop = (data == ord(".")) | (data == ord(","))
