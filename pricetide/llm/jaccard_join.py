@@ -145,13 +145,14 @@ def _blocks(postings: DataFrame, classes: DataFrame, sets_per_block: int) -> Dat
 
 
 def _with_partner_blocks(blocks: DataFrame, postings: DataFrame) -> DataFrame:
-    """Add `partners`, the blocks that hold a set with which a candidate shares a signature."""
+    """Repeat a candidate for each `partner`, a block in which one of its signatures occurs."""
     placed = postings.join(blocks, "doc_id")
     reach = placed.groupBy("signature").agg(F.sort_array(F.collect_set("block")).alias("reach"))
     return (
         lookup(placed, reach, ["signature"], spread_by=["doc_id"])
         .groupBy(*blocks.columns)
         .agg(F.array_distinct(F.flatten(F.collect_set("reach"))).alias("partners"))
+        .select(*blocks.columns, F.explode("partners").alias("partner"))
     )
 
 
@@ -162,8 +163,8 @@ def _compare_blocks(candidates: DataFrame, threshold: Fraction, width: int) -> D
         return _link(sets, threshold, width)
 
     return (
-        candidates.selectExpr("doc_id", "text", "copies", "block", "explode(partners) as partner")
-        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+        candidates.withColumn("low", F.least("block", "partner"))
+        .withColumn("high", F.greatest("block", "partner"))
         .groupBy("low", "high")
         .applyInArrow(compare, "doc_id long, root long, links long")
     )

@@ -12,6 +12,7 @@ import sys
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,7 @@ STRETCH = 1.25
 
 _WORD = re.compile(r"[^\W_]+")
 _SLICE_BYTES = 1 << 20
+_WINDOWS_PER_BATCH = 2048
 _FILTER_BITS = 20
 _WINDOW_KEY = ["doc_id", "reach", "window"]
 _WINDOWS = """doc_id long, reach long, window long, bands array<long>,
@@ -182,19 +184,23 @@ def _template_shingles(template: Template) -> tuple[np.ndarray, int]:
 def _windows(
     batches: Iterator[pa.RecordBatch], search: BandedSearch, schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
+    rows = _window_rows(batches, search)
+    while chunk := list(islice(rows, _WINDOWS_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(chunk, schema)
+
+
+def _window_rows(batches: Iterator[pa.RecordBatch], search: BandedSearch) -> Iterator[dict]:
     known, mask = search.vocabulary, (1 << _FILTER_BITS) - 1
     may_be_known = np.zeros(mask + 1, bool)
     may_be_known[known & mask] = True
     for batch in text_slices(batches, _SLICE_BYTES):
-        rows = []
         for doc_id, text in zip(*batch.to_pydict().values()):
             shingles = _shingles(text)
             places = np.flatnonzero(may_be_known[shingles & mask])
             nearest = known.take(np.searchsorted(known, shingles[places]), mode="clip")
             places = places[nearest == shingles[places]]
-            if len(places):
-                rows += ({"doc_id": doc_id} | one for one in search.windows(text, shingles, places))
-        yield pa.RecordBatch.from_pylist(rows, schema)
+            for window in search.windows(text, shingles, places) if len(places) else ():
+                yield {"doc_id": doc_id} | window
 
 
 def _best_matches(candidates: DataFrame, containment: float) -> DataFrame:

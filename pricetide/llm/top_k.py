@@ -70,10 +70,12 @@ def exact_top_k(
     if min(k, pivots, pivot_sample, block_rows) < 1:
         raise ValueError("k, the pivots, their sample and the blocks must not be empty")
     vectors, queries = (_usable(rows, id_col, vector_col) for rows in (vectors, queries))
-    sample = vectors.orderBy(F.xxhash64("vec_id")).limit(pivot_sample).toArrow()
+    total, lot = vectors.count(), F.xxhash64("vec_id")
+    sample = vectors.where(lot % max(total // pivot_sample, 1) == 0)
+    sample = sample.orderBy(lot).limit(pivot_sample).toArrow()
     measure = partial(_measure, pivots=_far_apart(_matrix(sample["vector"]), pivots))
     vectors, queries = (detached(rows.mapInArrow(measure, _INDEX)) for rows in (vectors, queries))
-    across, down = (max(math.ceil(rows.count() / block_rows), 1) for rows in (vectors, queries))
+    across, down = (max(math.ceil(count / block_rows), 1) for count in (total, queries.count()))
     # Tiles are far more work than their bytes suggest, so Spark must not merge their partitions.
     tasks = min(across * down, int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
