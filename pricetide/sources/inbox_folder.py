@@ -1,9 +1,11 @@
 """Reading an inbox from the folders into which senders drop their files.
 
 Deliveries are `<root>/<site>/<file>` and `<root>/<site>/<folder>/<file>`. Deeper files are ignored,
-and Spark skips empty files and names that start with "_" or ".".
+and Spark skips empty files and names that start with "_" or ".". A batch run warns of them.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from pricetide.schemas import TABLES, no_rows
 from pricetide.sources.tables import Tables
 from pricetide.stores.folder import Folder
 
+logger = logging.getLogger(__name__)
+
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -38,7 +42,7 @@ def with_inbox_folder(
     spark: SparkSession, tables: Tables, root: str, streaming: bool = False
 ) -> Tables:
     """The tables with the files below `root` as their inbox, none of whose workbooks is opened."""
-    return tables.replace(
-        inbox_files=read_inbox_folder(spark, root, streaming),
-        sheet_cells=no_rows(spark, TABLES["sheet_cells"]),
-    )
+    files = read_inbox_folder(spark, root, streaming)
+    if not streaming and (skipped := Folder(spark, str(root)).file_count() - files.count()):
+        logger.warning("%d files in %s are empty, hidden or at a wrong depth", skipped, root)
+    return tables.replace(inbox_files=files, sheet_cells=no_rows(spark, TABLES["sheet_cells"]))

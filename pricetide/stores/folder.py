@@ -44,6 +44,11 @@ class Folder:
         entries = system.listStatus(path) if system.exists(path) else []
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def file_count(self) -> int:
+        """The number of files in the folder and below it."""
+        system, path = _locate(self)
+        return system.getContentSummary(path).getFileCount()
+
     def has(self, name: str) -> bool:
         """Whether the folder has an entry of that name."""
         system, path = _locate(self / name)

@@ -6,7 +6,8 @@ import pytest
 
 from pricetide import cli
 from pricetide.settings import SettingsError, Sites, SiteSettings
-from pricetide.sources.inbox_folder import read_inbox_folder
+from pricetide.sources.inbox_folder import read_inbox_folder, with_inbox_folder
+from pricetide.sources.tables import Tables
 from tests.support import files
 from tests.support.tables import MORNING, good, offer, rows
 
@@ -58,6 +59,13 @@ def test_settings_files(tmp_path):
         sites.settings("b")
 
 
+def test_files_that_an_inbox_cannot_hold_are_reported(spark, tmp_path, caplog):
+    for path, content in {"a/ok": b"1", "a/x/y/deep": b"1", "a/_own": b"1", "a/empty": b""}.items():
+        deliver(tmp_path, path, content)
+    with_inbox_folder(spark, Tables.open(spark, "unused"), str(tmp_path))
+    assert "3 files" in caplog.text
+
+
 def test_a_folder_reads_as_an_inbox(spark, tmp_path):
     root = tmp_path / "drop box"
     for path in (
