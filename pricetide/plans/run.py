@@ -25,6 +25,7 @@ class Run:
 
     Attributes:
         at: Its time, which dates the links that it learns, and identifies it.
+        keeps_ledger: Whether its offers can be submitted again as part of another run.
         may_grow: Whether it can come again under that time with more offers, not only as a retry.
         source: The name of the table that its files come from, within which their ids are unique.
     """
@@ -33,6 +34,7 @@ class Run:
     folder: Folder
     settings: SiteSettings = SiteSettings()
     at: datetime = TRIAL_RUN_AT
+    keeps_ledger: bool = False
     may_grow: bool = False
     source: str = INBOX
 
