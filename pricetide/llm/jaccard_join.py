@@ -51,6 +51,7 @@ def jaccard_join(
     shingle is one shingle; one without words, or null, is linked with nothing. Shingles are
     compared by 64-bit hashes. Rows without an id are left out, and of rows that share one the
     greatest text counts. Thresholds below about 0.7 are exact too, but give many candidates.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
 
     Returns:
         Per document `doc_id`, `n_shingles`, `component_id` (the lowest id that its links lead to),

@@ -64,6 +64,7 @@ def scan_licenses(
 
     A null or empty text has none. Rows without an id are left out, and of rows that share one the
     greatest text counts. Of a license's equally good matches the first is reported.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
 
     Args:
         templates: The wordings to look for, each of at least three words.

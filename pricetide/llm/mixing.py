@@ -65,6 +65,7 @@ def mix_sources(
     The result depends only on the rows and the seed. A null source is a source of its own. A null
     or empty text has size 0 and is never drawn. Rows without an id are left out, and of rows that
     share one the greatest text counts.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
 
     Args:
         weights: By source, where others get none; or a list that is repeated over the sources in

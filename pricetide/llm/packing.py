@@ -97,6 +97,7 @@ def pack_documents(
     Only documents that are longer than a sequence are cut. Every row is packed, so a repeated row
     is packed again and a null id stays null. A null or empty text is the end id alone. Among
     equally good sequences a piece takes the one that reached that state first.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
 
     The pieces are written below `output_dir`, by default a new folder in `spark.checkpoint.dir`, so
     that a lost executor cannot deal them differently afterwards.

@@ -80,6 +80,7 @@ def judge_quality(
     Each input row gives one output row, even with a null or repeated id. A null text has no words
     and so fails the base rules. A null language or source is a group like any other. A signal
     exactly on a threshold passes. `fence` and `least_documents` are those of `fit_thresholds`.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
 
     Returns:
         The columns of `count_signals`, `kept`, and the names of the `failed_rules`.

@@ -35,6 +35,7 @@ def count_tokens(
     The cache holds a count per tokenizer version and SHA-256 of the normalised text. New counts are
     appended in one commit, so a job that dies leaves it as it was. A null text counts as empty.
     Each input row gives one output row, even with a null or repeated id.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
 
     Args:
         cache_dir: A shared folder that keeps the cache between runs. Without it, the cache lasts

@@ -50,6 +50,7 @@ def format_chats(
     are ordered by a hash of their content, and those without a turn come last. A null text is empty
     and a null role "unknown". Nothing else is dropped: a result without a call stays where it was,
     one whose id several calls have goes to the first, and calls in a cycle follow the others.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
 
     Args:
         messages: `conv_id`, `turn`, `role` and `text`. A result also has a `tool_call_id`, and a

@@ -57,6 +57,7 @@ def exact_top_k(
     Vectors are integer arrays, see `quantise`, and shorter ones count as padded with zeros. Ties go
     to the lower id. A row takes no part if its id, its vector or a component is null, or if its
     squared norm reaches 2^60. Of rows that share an id, the greatest vector counts.
+    Other columns are ignored, and without queries or without vectors there are no rows.
 
     Args:
         skip_own_id: Whether a query passes over the vector with its own id.

@@ -80,6 +80,7 @@ def score_toxicity(
 
     Each input row gives one output row, even with a null or repeated id. A null or empty text
     scores like any text without a sign of toxicity.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
 
     Returns:
         `doc_id`, `score`, `predicted` (1 from a score of 0.5) and the number of `toxic_sentences`.

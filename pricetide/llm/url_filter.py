@@ -54,6 +54,7 @@ def filter_urls(
     Each input row gives one output row, whatever its id. A URL that is null or lacks "://" has an
     empty host and path, and goes by the models. Of equally long rules a blocking one wins. Unless
     the rules leave both models some URLs to learn from, the models abstain and allow.
+    URLs of any length are read whole, other columns are ignored, and no rows give no rows.
 
     Args:
         rules: `host`, `path` and `verdict`. A rule fits its host and all subdomains, if the URL's
