@@ -3,6 +3,10 @@
 Every stage takes the session, the documents that the stage before kept, and the folder of tables.
 All but the last return the columns of `documents`. Rows without an id cannot be followed through
 the stages and go, and rows that share an id count as one until mixing repeats them on purpose.
+
+Texts of any length are read whole. A null or empty one fails the quality rules; given to a later
+stage, it is not toxic, duplicates nothing, is never drawn, and packs as an end token. A null
+language or source is a group of its own. Extra columns pass through, and no rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
