@@ -32,13 +32,9 @@ _STOCK_TOTAL = {
     "reports": "bigint",
 }
 
-_DELIVERED_CODE = {
-    "run_day": "date",
-    "run_at": "timestamp",
-    "kodpost": "bigint",
-    "code": "string",
-    "dateprice": "date",
-}
+_DELIVERY = {"run_day": "date", "run_at": "timestamp", "kodpost": "bigint"}
+_DELIVERED_CODE = _DELIVERY | {"code": "string", "dateprice": "date"}
+_DELIVERY_STATE = _DELIVERED_CODE | {"completed_in": "bigint"}
 
 
 def stream_min_prices(spark: SparkSession, source: Source, **options) -> DataFrame:
@@ -89,23 +85,28 @@ def stream_stock_blend(spark: SparkSession, source: Source, **options) -> DataFr
 
 
 def stream_freshness(spark: SparkSession, source: Source, **options) -> DataFrame:
-    """Advance each list's `lastupd` as soon as a run is complete for it, and count those runs."""
+    """Advance each list's `lastupd` as soon as a run is complete for it, and count those runs.
+
+    A batch reads only the state of the days on which its own runs took place. Each delivery notes
+    the batch that completed it, so it is counted once, whatever arrives for it later.
+    """
     job = StreamJob.open("freshness", "offers", spark, source, **options)
     tables = job.run.tables
-    codes = StateTable(job.run.folder / "delivered_codes", _DELIVERED_CODE, day="run_day")
+    deliveries = StateTable(job.run.folder / "delivered_codes", _DELIVERY_STATE, day="run_day")
     lists = job.run.store.parquet_state("price_lists", complete_runs="bigint")
 
     def sink(write: WriteId, delivered: DataFrame) -> None:
-        codes.merge(write, delivered, _merge_delivered_codes)
-        complete = (
-            codes.read()
-            .groupBy("run_at", "kodpost")
-            .agg(F.count("code").alias("codes"), F.max("dateprice").alias("delivered"))
-            .where(F.col("codes") > COMPLETE_ABOVE)
+        deliveries.merge(write, delivered, partial(_merge_deliveries, batch=write.batch))
+        progress = (
+            deliveries.read(deliveries.last_touched_days())
+            .where(F.isnotnull("completed_in"))
             .groupBy("kodpost")
-            .agg(F.max("delivered").alias("delivered"), F.count("*").alias("complete_runs"))
+            .agg(
+                F.max("dateprice").alias("delivered"),
+                F.count_if(F.col("completed_in") == write.batch).alias("complete_runs"),
+            )
         )
-        lists.merge(write, complete, partial(advance_lists, price_lists=tables.price_lists))
+        lists.merge(write, progress, partial(_add_progress, price_lists=tables.price_lists))
 
     dated = job.rows.withColumn("run_day", utc_clock("run_at").cast("date"))
     job.drain(with_lists(dated, tables.feed_formats).select(*_DELIVERED_CODE), sink)
@@ -144,17 +145,33 @@ def _add_totals(stored: DataFrame, totals: DataFrame) -> DataFrame:
     )
 
 
-def _merge_delivered_codes(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Keep just enough codes of a delivery to tell exactly if it is complete, and its last date.
+def _merge_deliveries(stored: DataFrame, delivered: DataFrame, batch: int) -> DataFrame:
+    """Keep a delivery's codes until it is complete, and from then on one row with its last date.
 
-    That takes one more than the threshold, and another since a null code does not count.
+    Telling that exactly takes one code more than the threshold, and another since a null code does
+    not count.
     """
-    delivery = ["run_day", "run_at", "kodpost"]
-    latest_first = Window.partitionBy(*delivery).orderBy(F.desc("dateprice"), "code")
+    delivery = Window.partitionBy(*_DELIVERY)
+    telling_first = delivery.orderBy(F.desc("completed_in"), F.desc("dateprice"), "code")
+    now = F.when(F.count("code").over(delivery) > COMPLETE_ABOVE, batch)
     return (
-        stored.unionByName(delivered)
-        .groupBy(*delivery, "code")
-        .agg(F.max("dateprice").alias("dateprice"))
-        .withColumn("rank", F.row_number().over(latest_first))
+        stored.unionByName(delivered, allowMissingColumns=True)
+        .groupBy(*_DELIVERY, "code")
+        .agg(F.max("dateprice").alias("dateprice"), F.max("completed_in").alias("completed_in"))
+        .withColumn("rank", F.row_number().over(telling_first))
         .where(F.col("rank") <= COMPLETE_ABOVE + 2)
+        .withColumn("completed_in", F.coalesce(F.max("completed_in").over(delivery), now))
+        .withColumn("code", F.when(F.isnull("completed_in"), F.col("code")))
+        .groupBy(*_DELIVERY, "code", "completed_in")
+        .agg(F.max("dateprice").alias("dateprice"))
+    )
+
+
+def _add_progress(stored: DataFrame, progress: DataFrame, price_lists: DataFrame) -> DataFrame:
+    totals = (
+        stored.select("kodpost", "complete_runs")
+        .unionByName(progress, allowMissingColumns=True)
+        .groupBy("kodpost")
+        .agg(F.max("delivered").alias("delivered"), F.sum("complete_runs").alias("complete_runs"))
     )
+    return advance_lists(stored, totals, price_lists)

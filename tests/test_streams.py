@@ -2,6 +2,7 @@
 
 import shutil
 from datetime import timedelta
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from pricetide.schemas import OFFER
 from pricetide.statements import statement
+from pricetide.stores.folder import Folder
 from pricetide.stores.tables import CommitLog
 from pricetide.streaming.inbox import stream_inbox_ingest
 from pricetide.streaming.monitors import stream_corridor_monitor, stream_price_drops
@@ -60,6 +62,7 @@ def crash_after_the_next_commit(patch: pytest.MonkeyPatch) -> None:
     [
         (stream_min_prices, "streamed_prices"),
         (stream_stock_blend, "streamed_stocks"),
+        (stream_freshness, "streamed_freshness"),
         (stream_competitor_links, "streamed_links"),
         (stream_corridor_monitor, "corridor_counts"),
         (stream_price_drops, "price_drops"),
@@ -114,6 +117,29 @@ def test_codes_add_up_across_batches_but_not_across_runs(spark, given, output_di
     ]
 
 
+def test_a_complete_run_is_one_row_counted_once_and_not_read_again(spark, given, output_dir):
+    data_dir = given(offers=[offer(code=str(code)) for code in range(300)], **CATALOG)
+    state = Folder(spark, output_dir) / "delivered_codes"
+
+    def lists_after(codes, **values):
+        add_rows(data_dir, "offers", [offer(code=str(code), **values) for code in codes])
+        return rows(stream_freshness(spark, data_dir, output_dir=output_dir))
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
+        crash_after_the_next_commit(patch)
+        stream_freshness(spark, data_dir, output_dir=output_dir)
+    assert spark.read.parquet((state / "data").path).count() == 1
+    assert lists_after(range(300, 600), dateprice=DAY + timedelta(1)) == [
+        (70, DAY + timedelta(1), 1)
+    ]
+
+    # The first day's state is corrupted for the test, so that reading it would fail.
+    for file in Path(state.path).rglob("*.parquet"):
+        file.write_bytes(b"unreadable")
+    next_day = {"run_at": MORNING + timedelta(1), "dateprice": DAY + timedelta(2)}
+    assert lists_after(range(201), **next_day) == [(70, DAY + timedelta(2), 2)]
+
+
 def test_deliveries_are_loaded_once_as_they_arrive(spark, messy_dir, tmp_path, output_dir):
     world = World(messy_dir)
     one_run_per_file = [
