@@ -10,7 +10,7 @@ from pricetide.operators.prices import PRIMARY_LEVEL, place_in_corridor, plausib
 from pricetide.schemas import MONEY, PRICE_KEY, TABLES
 from pricetide.sources.tables import Source
 from pricetide.stores.folder import scratch_folder
-from pricetide.stores.tables import StateTable, WriteId
+from pricetide.stores.tables import StateTable, WriteId, distinct_days
 from pricetide.streaming.runner import StreamJob
 
 _SIDES = (BELOW, INSIDE, ABOVE, NO_COST)
@@ -46,7 +46,10 @@ def stream_price_drops(spark: SparkSession, source: Source, **options) -> DataFr
     def sink(write: WriteId, accepted: DataFrame) -> None:
         with scratch_folder(spark) as scratch:
             lowest = accepted.groupBy(*PRICE_KEY).agg(F.min("price").alias("price"))
-            table.merge(write, _drops(scratch.save(lowest, "lowest"), history), _deepest_drops)
+            lowest = scratch.save(lowest, "lowest")
+            if days := distinct_days(lowest, "dateprice"):
+                earlier = history.where(F.col("dateprice") < days[-1])
+                table.merge(write, _drops(lowest, earlier), _deepest_drops, days)
 
     primary = job.rows.where(F.col("lvl") == PRIMARY_LEVEL)
     job.drain(plausible_prices(primary, job.run.tables), sink)
