@@ -54,8 +54,13 @@ def scramble(values: np.ndarray) -> np.ndarray:
 def shingle_hashes(words: Sequence[bytes], width: int) -> np.ndarray:
     """The 64-bit hash of each run of `width` words, in order. Fewer words make a single run."""
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    width = min(width, len(words))
-    count = len(words) - width + 1
+    return run_hashes(hashes, width)
+
+
+def run_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
+    """One hash for each run of `width` hashes, in order. Fewer make a single run."""
+    width = min(width, len(hashes))
+    count = len(hashes) - width + 1
     shingles = hashes[:count]
     for shift in range(1, width):
         shingles = shingles * np.uint64(_GOLDEN) + hashes[shift : shift + count]

@@ -15,10 +15,12 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from pricetide.llm.arrays import run_starts, shingle_hashes, text_slices
+from pricetide.llm.arrays import run_starts, text_slices
 from pricetide.llm.frames import attach, one_per_id, spread, texts_of
 from pricetide.llm.partenum import PartEnum
+from pricetide.llm.shingle_sets import shingle_sets
 from pricetide.operators.graphs import connected_components
 from pricetide.operators.joins import lookup
 from pricetide.session import ship_with_tasks
@@ -35,6 +37,18 @@ _SLICE_BYTES = 4 << 20
 _MATRIX_COLUMNS = 2048
 _FINEST_THRESHOLD = 1_000_000
 
+# A row has either one of a document's signatures or the `summary` of its set.
+_SIGNED = pa.schema(
+    {
+        "doc_id": pa.int64(),
+        "signature": pa.int64(),
+        "band": pa.int32(),
+        "spare": pa.int32(),
+        "needs_count": pa.bool_(),
+        "summary": pa.struct({"n_shingles": pa.int64(), "digest": pa.binary()}),
+    }
+)
+
 
 def jaccard_join(
     docs: DataFrame,
@@ -62,11 +76,11 @@ def jaccard_join(
     least = Fraction(threshold).limit_denominator(_FINEST_THRESHOLD)
     texts = spread(one_per_id(texts_of(docs, id_col, text_col)))
     with scratch_folder(docs.sparkSession) as scratch:
-        described = partial(_describe, width=shingle_words)
-        sets = texts.mapInArrow(described, "doc_id long, n_shingles long, digest binary")
+        signed = scratch.save(_summarise_and_sign(texts, PartEnum(least), shingle_words), "signed")
+        sets = signed.where("summary is not null").select("doc_id", "summary.*")
         sets = scratch.save(sets, "sets")
         classes = scratch.save(_classes(sets), "classes")
-        shared = _shared_signatures(texts, PartEnum(least), shingle_words)
+        shared = signed.where("signature is not null").drop("summary")
         shared = attach(shared, classes.select("doc_id"), ["doc_id"], "left_semi")
         postings = scratch.save(_without_spare(scratch.save(shared, "shared")), "postings")
         blocks = scratch.save(_blocks(postings, classes, sets_per_block), "blocks")
@@ -95,19 +109,19 @@ def _classes(sets: DataFrame) -> DataFrame:
     )
 
 
-def _shared_signatures(texts: DataFrame, scheme: PartEnum, width: int) -> DataFrame:
-    """The signatures that more than one document has, found with a single shuffle.
+def _summarise_and_sign(texts: DataFrame, scheme: PartEnum, width: int) -> DataFrame:
+    """Each set's `summary` and the signatures that several documents have, in one pass and shuffle.
 
-    Two holders within a slice of texts prove that, so any further ones get a salt. Even the hottest
-    signature thus brings only two rows per slice to the task that counts it.
+    Two holders within a slice of texts prove a signature shared, so any further ones get a salt.
+    Even the hottest signature thus brings only two rows per slice to the task that counts it.
     """
-    schema = "signature long, doc_id long, band int, spare int, is_proven boolean"
-    signed = texts.mapInArrow(partial(_sign, scheme=scheme, width=width), schema)
+    sign = partial(_sign, scheme=scheme, width=width)
     return (
-        signed.withColumn("salt", F.when(F.col("is_proven"), F.col("doc_id")))
+        texts.mapInArrow(sign, from_arrow_schema(_SIGNED))
+        .withColumn("salt", F.expr("if(needs_count, null, doc_id)"))
         .withColumn("holders", F.count("*").over(Window.partitionBy("signature", "salt")))
         .where("holders > 1 or salt is not null")
-        .select("signature", "doc_id", "band", "spare")
+        .select("signature", "doc_id", "band", "spare", "summary")
     )
 
 
@@ -185,34 +199,15 @@ def _components(compared: DataFrame, scratch: Folder) -> DataFrame:
     )
 
 
-def _shingle_sets(texts: pa.Array | pa.ChunkedArray, width: int) -> list[np.ndarray]:
-    """Sorted sets. On bytes, `lower` and `split` know only ASCII letters and white space."""
-    sets = []
-    for text in texts.cast(pa.large_binary()).to_pylist():
-        shingles = np.sort(shingle_hashes(text.lower().split(), width))
-        sets.append(shingles[run_starts(shingles)])
-    return sets
-
-
-def _describe(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches, _SLICE_BYTES):
-        sets = _shingle_sets(batch["text"], width)
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"],
-                "n_shingles": list(map(len, sets)),
-                "digest": list(map(xxhash.xxh3_128_digest, sets)),
-            }
-        )
-
-
 def _sign(
     batches: Iterator[pa.RecordBatch], scheme: PartEnum, width: int
 ) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches, _SLICE_BYTES):
         batch = batch.sort_by([("doc_id", "descending")])
-        documents = zip(batch["doc_id"].to_pylist(), _shingle_sets(batch["text"], width))
-        firsts = {xxhash.xxh3_128_digest(one): (doc_id, one) for doc_id, one in documents}
+        sets = shingle_sets(batch["text"], width)
+        digests = list(map(xxhash.xxh3_128_digest, sets))
+        yield _signed_rows(doc_id=batch["doc_id"], summary=list(zip(map(len, sets), digests)))
+        firsts = dict(zip(digests, zip(batch["doc_id"].to_pylist(), sets)))
         signed = [
             (doc_id, *of_band)
             for doc_id, elements in firsts.values()
@@ -224,25 +219,28 @@ def _sign(
         doc_ids, bands, signatures, spares = zip(*signed)
         counts, signatures = list(map(len, signatures)), np.concatenate(signatures)
         order = np.argsort(signatures)
-        is_proven = np.zeros(len(order), bool)
-        is_proven[order[2:]] = signatures[order[2:]] == signatures[order[:-2]]
-        yield pa.record_batch(
-            {
-                "signature": signatures.view(np.int64),
-                "doc_id": np.repeat(doc_ids, counts),
-                "band": np.repeat(np.int32(bands), counts),
-                "spare": np.repeat(np.int32(spares), counts),
-                "is_proven": is_proven,
-            }
+        needs_count = np.ones(len(order), bool)
+        needs_count[order[2:]] = signatures[order[2:]] != signatures[order[:-2]]
+        yield _signed_rows(
+            doc_id=np.repeat(doc_ids, counts),
+            signature=signatures.view(np.int64),
+            band=np.repeat(np.int32(bands), counts),
+            spare=np.repeat(np.int32(spares), counts),
+            needs_count=needs_count,
         )
 
 
+def _signed_rows(**columns) -> pa.RecordBatch:
+    nulls = {field.name: pa.nulls(len(columns["doc_id"]), field.type) for field in _SIGNED}
+    return pa.record_batch(nulls | columns, schema=_SIGNED)
+
+
 def _link(candidates: pa.Table, threshold: Fraction, width: int) -> pa.Table:
     """For each set with links between the two blocks, their number and the lowest id reached."""
     candidates = candidates.sort_by("doc_id")
     ids, copies, block = (candidates[name].to_numpy() for name in ("doc_id", "copies", "block"))
     left, right = (np.flatnonzero(block == candidates[end].to_numpy()) for end in ("low", "high"))
-    sets = _shingle_sets(candidates["text"], width)
+    sets = shingle_sets(candidates["text"], width)
     sizes = np.array([len(elements) for elements in sets])
     common = _intersection_sizes(sets, left, right)
     union = sizes[left, None] + sizes[right] - common
