@@ -9,7 +9,7 @@ remaining one can enter the top k.
 import math
 import sys
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,11 +23,12 @@ from pricetide.stores.folder import detached
 
 ship_with_tasks(sys.modules[__name__])
 
-# Below this squared norm, all scores and squared distances fit 64 bits.
-_SQUARED_NORM_LIMIT = 2.0**60
+_SCORE = np.iinfo(np.int64)
 
 # Bounds are floats. This share of the numbers involved is far more than their rounding error.
-_BOUND_SLACK = 1e-12
+_BOUND_SLACK = 1e-10
+
+_MOST_BLOCK_BYTES = 64 << 20
 
 _INDEX = "vec_id long, vector array<long>, distances array<double>"
 _HITS = ("query_id", "vec_id", "score")
@@ -55,15 +56,16 @@ def exact_top_k(
     """Each query's `k` vectors with the highest inner product, or all if there are fewer.
 
     Vectors are integer arrays, see `quantise`, and shorter ones count as padded with zeros. Ties go
-    to the lower id. A row takes no part if its id, its vector or a component is null, or if its
-    squared norm reaches 2^60. Of rows that share an id, the greatest vector counts.
+    to the lower id. A row takes no part if its id, its vector or a component is null. Of rows that
+    share an id, the greatest vector counts. A score beyond 64 bits is the nearest one that fits.
     Other columns are ignored, and without queries or without vectors there are no rows.
 
     Args:
         skip_own_id: Whether a query passes over the vector with its own id.
         pivots: How many pivots to choose, far apart, from `pivot_sample` vectors. The choice
             affects only the speed.
-        block_rows: About how many queries a task searches among about as many vectors.
+        block_rows: About how many queries a task searches among about as many vectors, at least.
+            See `block_size` for larger searches.
 
     Returns:
         `query_id`, `rank` from 1, `vec_id` and `score`.
@@ -71,14 +73,16 @@ def exact_top_k(
     if min(k, pivots, pivot_sample, block_rows) < 1:
         raise ValueError("k, the pivots, their sample and the blocks must not be empty")
     vectors, queries = (_usable(rows, id_col, vector_col) for rows in (vectors, queries))
-    total, lot = vectors.count(), F.xxhash64("vec_id")
+    spark, total, lot = vectors.sparkSession, vectors.count(), F.xxhash64("vec_id")
     sample = vectors.where(lot % max(total // pivot_sample, 1) == 0)
-    sample = sample.orderBy(lot).limit(pivot_sample).toArrow()
-    measure = partial(_measure, pivots=_far_apart(_matrix(sample["vector"]), pivots))
+    sample = _matrix(sample.orderBy(lot).limit(pivot_sample).toArrow()["vector"])
+    measure = partial(_measure, pivots=_far_apart(sample, pivots))
     vectors, queries = (detached(rows.mapInArrow(measure, _INDEX)) for rows in (vectors, queries))
-    across, down = (max(math.ceil(count / block_rows), 1) for count in (total, queries.count()))
+    asked, tasks = queries.count(), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    size = max(block_size(total * asked, tasks, sample.shape[1] + pivots), block_rows)
+    across, down = (max(math.ceil(count / size), 1) for count in (total, asked))
     # Tiles are far more work than their bytes suggest, so Spark must not merge their partitions.
-    tasks = min(across * down, int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    tasks = min(across * down, tasks)
 
     def tiled(rows: DataFrame, own: str, blocks: int, other: str, others: int):
         dealt = rows.withColumn(own, F.pmod(F.hash("vec_id"), F.lit(blocks)))
@@ -98,22 +102,33 @@ def exact_top_k(
     )
 
 
+def block_size(pairs: int, tasks: int, numbers_per_row: int) -> int:
+    """The most rows per block that fit a task's memory and leave a tile for each of the tasks.
+
+    Every vector is copied once per block of queries, so larger blocks mean a smaller shuffle.
+    """
+    return min(math.isqrt(pairs // tasks), _MOST_BLOCK_BYTES // (8 * numbers_per_row))
+
+
 class PivotTable:
     """A block of vectors with their `distances` to the pivots."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, distances: np.ndarray):
         self._ids, self._vectors = ids, vectors
         self._distances = np.ascontiguousarray(distances.T)
-        self._squares = _squared_norms(vectors).astype(float)
+        self._squares = _squared_norms(vectors)
 
     def search(
         self, query: np.ndarray, distances: np.ndarray, k: int, skipped_id: int | None = None
     ) -> tuple[np.ndarray, np.ndarray, int]:
         """The ids and scores of the best `k`, and how many vectors had to be scored."""
-        least_distance = np.abs(self._distances - distances[:, None]).max(axis=0)
-        squares = self._squares + float(query @ query)
+        gaps = (np.abs(column - own) for column, own in zip(self._distances, distances))
+        least_distance, square = reduce(np.maximum, gaps), _squared_norms(query[None])[0]
+        squares = self._squares + square
         slack = _BOUND_SLACK * (squares + distances.max() ** 2)
-        bounds = (squares - least_distance**2) / 2 + slack
+        bounds = np.maximum((squares - least_distance**2) / 2 + slack, _SCORE.min)
+        # No inner product exceeds half the sum of the squared norms.
+        products = np.matmul if squares.max() < _SCORE.max else _saturated_products
         order = np.argsort(-bounds)
         order = order[self._ids[order] != skipped_id]
         ids = scores = np.empty(0, np.int64)
@@ -121,18 +136,27 @@ class PivotTable:
         while done < len(order) and (len(scores) < k or bounds[order[done]] >= scores[-1]):
             step = order[done : 2 * done + k]
             ids = np.concatenate([ids, self._ids[step]])
-            scores = np.concatenate([scores, self._vectors[step] @ query])
+            scores = np.concatenate([scores, products(self._vectors[step], query)])
             contenders = np.flatnonzero(scores >= np.sort(scores)[-k:][0])
-            best = contenders[np.lexsort((ids[contenders], -scores[contenders]))[:k]]
+            best = contenders[np.lexsort((ids[contenders], ~scores[contenders]))[:k]]
             ids, scores, done = ids[best], scores[best], done + len(step)
         return ids, scores, done
 
 
 def pivot_distances(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-    """The distance of each vector to each pivot, whose square is computed exactly."""
-    width = min(vectors.shape[1], pivots.shape[1])
-    products = vectors[:, :width] @ pivots[:, :width].T
-    return np.sqrt(_squared_norms(vectors)[:, None] + _squared_norms(pivots) - 2 * products)
+    """The distance of each vector to each pivot. Subtracting first keeps short ones precise."""
+    width = max(vectors.shape[1], pivots.shape[1])
+    vectors, pivots = (
+        np.pad(rows.astype(float), [(0, 0), (0, width - rows.shape[1])])
+        for rows in (vectors, pivots)
+    )
+    return np.sqrt(np.column_stack([_squared_norms(vectors - pivot) for pivot in pivots]))
+
+
+def _saturated_products(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """Inner products that may not fit 64 bits, computed with Python's unbounded integers."""
+    exact = vectors.astype(object) @ query.astype(object)
+    return exact.clip(_SCORE.min, _SCORE.max).astype(np.int64)
 
 
 def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -140,8 +164,7 @@ def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
         F.col(id_col).cast("bigint").alias("vec_id"),
         F.col(vector_col).cast("array<bigint>").alias("vector"),
     )
-    squared_norm = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
-    return one_per_id(rows.where(squared_norm < _SQUARED_NORM_LIMIT), "vec_id")
+    return one_per_id(rows.where(F.forall("vector", lambda x: x.isNotNull())), "vec_id")
 
 
 def _far_apart(sample: np.ndarray, count: int) -> np.ndarray:
@@ -182,4 +205,4 @@ def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def _squared_norms(vectors: np.ndarray) -> np.ndarray:
-    return np.einsum("ij,ij->i", vectors, vectors)
+    return np.einsum("ij,ij->i", vectors, vectors, dtype=float)

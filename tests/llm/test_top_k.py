@@ -7,21 +7,23 @@ from random import Random
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from pricetide.llm.queries import NEAREST_VECTORS_SQL, nearest_vectors
-from pricetide.llm.top_k import PivotTable, exact_top_k, pivot_distances, quantise
+from pricetide.llm.top_k import PivotTable, block_size, exact_top_k, pivot_distances, quantise
 from tests.support.tables import assert_same_rows, rows
 
 VECTOR = {"vec_id": pa.int64(), "vector": pa.list_(pa.int64())}
 
 
-def test_ties_copies_and_uneven_vectors_across_blocks(table):
+@pytest.mark.parametrize("tasks", [2, 16])
+def test_ties_copies_and_uneven_vectors_across_blocks(table, spark_conf, tasks):
     random = Random(0)
     vectors = [[random.randint(-3, 3) for _ in range(random.randint(2, 4))] for _ in range(200)]
-    vectors += [[1, 2, 3]] * 100 + [[], [0, 0], [2**29 + 1, 1], [2**29 + 1, 2]]
+    vectors += [[1, 2, 3]] * 100 + [[2**30], [], [0, 0], [2**29 + 1, 1], [2**29 + 1, 2]]
     vectors = dict(zip(random.sample(range(-400, 400), len(vectors)), vectors))
     queries = dict([*vectors.items()][::6] + [*vectors.items()][-4:])
-    unusable = [(None, [9]), (500, None), (501, [9, None]), (502, [2**30])]
+    unusable = [(None, [9]), (500, None), (501, [9, None])]
     expected = []
     for query_id, query in queries.items():
         scores = {n: sum(map(mul, query, one)) for n, one in vectors.items() if n != query_id}
@@ -30,7 +32,30 @@ def test_ties_copies_and_uneven_vectors_across_blocks(table):
 
     frames = (table([*some.items()] * 2 + unusable, VECTOR) for some in (vectors, queries))
 
-    assert_same_rows(exact_top_k(*frames, k=5, pivots=6, block_rows=40), expected)
+    with spark_conf("spark.sql.shuffle.partitions", tasks):
+        assert_same_rows(exact_top_k(*frames, k=5, pivots=6, block_rows=40), expected)
+
+
+def test_huge_components_take_part_and_scores_saturate(table):
+    random, lowest, highest = Random(1), -(2**63), 2**63 - 1
+    values = [0, 1, -1, 7, 2**31, -(2**40), 2**53 + 1, 2**53 + 2, lowest, highest]
+    vectors = dict(enumerate([random.choices(values, k=3) for _ in range(60)]))
+
+    def score(one: int, other: int) -> int:
+        return min(max(sum(map(mul, vectors[one], vectors[other])), lowest), highest)
+
+    frame = table(vectors.items(), VECTOR)
+    for k in (3, 55):
+        expected = []
+        for query in vectors:
+            best = sorted((-score(query, n), n) for n in vectors if n != query)[:k]
+            expected += [(query, rank, n, -minus) for rank, (minus, n) in enumerate(best, 1)]
+        assert sorted(map(tuple, exact_top_k(frame, frame, k).collect())) == expected
+
+
+def test_blocks_grow_with_the_search_until_memory_bounds_them():
+    sizes = [block_size(n * n // 100, 400, 128) for n in (10**6, 10**7, 10**8, 10**9)]
+    assert sizes == [5000, 50_000, 65_536, 65_536]
 
 
 def test_few_vectors_and_none(table):
