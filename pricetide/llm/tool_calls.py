@@ -2,6 +2,7 @@
 
 Logs record calls in any order and results as they arrive. In the formatted chat, a message's calls
 follow those they depend on, and their results come right after that message in the same order.
+Messages without tool use take part in no join, and are shuffled once, to be serialised.
 """
 
 import sys
@@ -13,6 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricetide.llm.frames import attach
 from pricetide.llm.json_values import Schema, canonical, check_supported, conforms, parse
 from pricetide.operators.joins import lookup
 from pricetide.session import ship_with_tasks
@@ -73,15 +75,14 @@ def format_chats(
     def plan(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([plan_calls(one, tools) for one in texts], columns=["calls", "faults"])
 
-    rows = _placed(messages)
+    rows = _thinned(_placed(messages), messages_per_row)
     has_calls, is_result = F.isnotnull("tool_calls"), F.isnotnull("call_id")
     asking = rows.where(has_calls).withColumn("plan", plan("tool_calls"))
     asking = detached(asking.select("conv_id", "place", "role", "content", "plan.*"))
     answering = rows.where(is_result & ~has_calls).drop("tool_calls")
     calls = asking.select("conv_id", "place", F.posexplode("calls").alias("step", "call"))
-    links = detached(_link(calls, answering))
     talking = rows.where(~is_result & ~has_calls).drop("tool_calls")
-    for part in (_with_call_faults(asking, calls, links), _after_their_calls(answering, links)):
+    for part in (asking, _cross_checked(calls, answering)):
         talking = talking.unionByName(part, allowMissingColumns=True)
     return _serialise(talking, turns_per_part, messages_per_row)
 
@@ -146,6 +147,20 @@ def _placed(messages: DataFrame) -> DataFrame:
     )
 
 
+def _thinned(rows: DataFrame, most_rows: int) -> DataFrame:
+    """Merge the repeated rows of chats with over `most_rows`, before they can meet in one task.
+
+    Repeats in shorter chats are too few to be worth a shuffle, and are merged when serialising.
+    """
+    crowded = rows.groupBy("conv_id").count().where(F.col("count") > most_rows)
+    crowded = detached(crowded.select("conv_id"))
+    short, long = (
+        attach(rows, crowded, ["conv_id"], how, spread_by=["place"])
+        for how in ("left_anti", "left_semi")
+    )
+    return short.unionByName(long.distinct())
+
+
 def _link(calls: DataFrame, answering: DataFrame) -> DataFrame:
     """Per identifier, its first `caller` and its first `answer`. Each side has one row for it."""
     callers = calls.groupBy("conv_id", F.col("call.id").alias("call_id")).agg(
@@ -155,55 +170,53 @@ def _link(calls: DataFrame, answering: DataFrame) -> DataFrame:
     return callers.join(answers.hint("shuffle_hash"), _CALL_KEY, "left")
 
 
-def _with_call_faults(asking: DataFrame, calls: DataFrame, links: DataFrame) -> DataFrame:
-    """Add to the faults of calling messages those that take other messages to see."""
+def _cross_checked(calls: DataFrame, answering: DataFrame) -> DataFrame:
+    """Follow every use of an identifier to its link, for the faults that take two messages to see.
+
+    Returns the results, each with the `caller` behind which it belongs, and notes on faulty calls.
+    A note has no role, only the `place` of the calling message and `faults`.
+    """
     ids = F.concat(F.array("call.id"), F.ifnull("call.depends_on", F.array()))
     named = calls.select("conv_id", "place", "step", F.posexplode(ids).alias("mention", "call_id"))
+    uses = answering.unionByName(named, allowMissingColumns=True)
     faults = _faults(
+        orphan_result="mention is null and caller is null",
+        duplicate_result="mention is null and place != answer",
+        early_result="mention is null and place.turn < caller.place.turn",
         duplicate_call_id="mention = 0 and caller != struct(place, step)",
         missing_result="mention = 0 and answer is null",
         unknown_dependency="mention > 0 and caller is null",
         later_dependency="mention > 0 and caller.place > place",
     )
-    found = (
-        lookup(named, links, _CALL_KEY, "left", spread_by=["place"])
-        .select("conv_id", "place", F.explode(faults).alias("fault"))
-        .groupBy("conv_id", "place")
-        .agg(F.collect_set("fault").alias("more"))
-    )
+    is_result = F.isnull("mention")
     return (
-        asking.join(found, ["conv_id", "place"], "left")
-        .withColumn("faults", F.concat("faults", F.ifnull("more", F.array())))
-        .drop("more")
-    )
-
-
-def _after_their_calls(answering: DataFrame, links: DataFrame) -> DataFrame:
-    """The results, each with the `caller` behind which it belongs."""
-    faults = _faults(
-        orphan_result="caller is null",
-        duplicate_result="place != answer",
-        early_result="place.turn < caller.place.turn",
+        lookup(uses, _link(calls, answering), _CALL_KEY, "left", spread_by=["place"])
+        .withColumn("faults", faults)
+        .where(is_result | (F.size("faults") > 0))
+        .withColumn("caller", F.when(is_result, F.col("caller")))
+        .select(*answering.columns, "caller", "faults")
     )
-    linked = lookup(answering, links, _CALL_KEY, "left", spread_by=["place"])
-    return linked.withColumn("faults", faults).drop("answer")
 
 
 def _serialise(messages: DataFrame, turns_per_part: int, messages_per_row: int) -> DataFrame:
+    """One sort puts a message's repeats and notes right behind it. They add only their faults."""
     anchor = F.ifnull("caller.place", "place")
     part = F.call_function("div", anchor["turn"], F.lit(turns_per_part))
-    order = Window.partitionBy("conv_id", "part").orderBy(anchor, "caller.step", "place")
+    order = Window.partitionBy("conv_id", "part").orderBy("anchor", "step", "place", F.desc("role"))
+    is_first, so_far = F.col("is_first"), order.rowsBetween(Window.unboundedPreceding, 0)
     message = F.expr("struct(content, role, call_id as tool_call_id, calls as tool_calls)")
-    in_order = F.sort_array(F.collect_list(F.struct("position", message.alias("message"))))
+    numbered = F.when(is_first, F.struct("position", message.alias("message")))
+    in_order = F.sort_array(F.collect_list(numbered))
     return (
-        messages.withColumn("part", part)
-        .dropDuplicates(["conv_id", "place"])
-        .withColumn("position", F.row_number().over(order) - 1)
+        messages.withColumns({"part": part, "anchor": anchor, "step": F.col("caller.step")})
+        .drop("caller")
+        .withColumn("is_first", ~F.col("place").eqNullSafe(F.lag("place").over(order)))
+        .withColumn("position", F.count_if(is_first).over(so_far) - 1)
         .groupBy("conv_id", "part", F.expr(f"position div {messages_per_row}").alias("overflow"))
         .agg(
             F.to_json(in_order["message"], {"ignoreNullFields": "true"}).alias("chat"),
-            F.count("*").alias("n_messages"),
-            F.zeroifnull(F.sum(F.array_size("calls"))).alias("n_calls"),
+            F.count_if(is_first).alias("n_messages"),
+            F.zeroifnull(F.sum(F.when(is_first, F.array_size("calls")))).alias("n_calls"),
             F.sort_array(F.array_distinct(F.flatten(F.collect_set("faults")))).alias("faults"),
         )
     )

@@ -81,6 +81,29 @@ def test_each_fault_is_named_and_loses_no_message(table):
     ]
 
 
+def test_repeats_count_once_in_crowded_chats_and_in_others(table):
+    log = [("user", "Hello"), asks(call("a"), call("b")), answers("a"), ("user", "Thanks")]
+    copies = {1: 1, 2: 2, 3: 500}
+    messages = [(n, turn, *one) for n in copies for turn, one in [*enumerate(log)] * copies[n]]
+
+    chats = format_chats(table(messages, MESSAGE), TOOLS, messages_per_row=8)
+
+    found = rows(chats, "n_messages", "n_calls", "faults", "chat")
+    assert found == [(4, 2, ("missing_result",), found[0][-1])] * 3
+
+
+def test_a_fault_stays_in_the_row_of_its_message(table):
+    log = [("user", "Hello"), asks(call("a", "b")), ("user", "Well?")]
+    messages = table([(1, turn, *one) for turn, one in enumerate(log)], MESSAGE)
+
+    found = format_chats(messages, TOOLS, messages_per_row=2)
+
+    assert rows(found, "overflow", "n_messages", "faults") == [
+        (0, 2, ("missing_result", "unknown_dependency")),
+        (1, 1, ()),
+    ]
+
+
 def test_a_long_chat_is_cut_into_parts_that_keep_its_order(table):
     messages = [(1, turn, "user", str(turn)) for turn in range(25)]
     messages += [(1, None, None, None), (1, None, "user", "x" * 99_999), (None, 0, "user", "lost")]
