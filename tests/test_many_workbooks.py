@@ -67,3 +67,8 @@ def test_a_sieve_of_any_size_keeps_each_match_once(spark, spark_conf, limit, mos
 def test_staging(load):
     prices = load(ingest.ingest_mixed_feeds, "price")
     assert prices == [(price + 1,) for price in range(WORKBOOKS * PRICES)]
+
+
+def test_the_error_log(load):
+    log = load(ingest.report_load_errors, "file_id", "reason", "raw_text")
+    assert log == [(file_id, "price", "0=000001\t2=none\t3=7") for file_id in range(WORKBOOKS)]
