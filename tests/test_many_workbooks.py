@@ -3,7 +3,7 @@
 import pytest
 
 from pricetide.operators.joins import sieved
-from pricetide.plans import ingest
+from pricetide.plans import ingest, sites
 from pricetide.stores.folder import Folder
 from tests.support import files
 from tests.support.tables import delivery, good, rows, write_tables
@@ -72,3 +72,7 @@ def test_staging(load):
 def test_the_error_log(load):
     log = load(ingest.report_load_errors, "file_id", "reason", "raw_text")
     assert log == [(file_id, "price", "0=000001\t2=none\t3=7") for file_id in range(WORKBOOKS)]
+
+
+def test_a_site_run(load):
+    assert load(sites.run_site_batch, "kodpost", "product_id", "price") == [(70, 1, 1)]
