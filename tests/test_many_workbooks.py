@@ -3,7 +3,7 @@
 import pytest
 
 from pricetide.operators.joins import sieved
-from pricetide.plans import ingest, sites
+from pricetide.plans import draining, ingest, sites
 from pricetide.stores.folder import Folder
 from tests.support import files
 from tests.support.tables import delivery, good, rows, write_tables
@@ -76,3 +76,7 @@ def test_the_error_log(load):
 
 def test_a_site_run(load):
     assert load(sites.run_site_batch, "kodpost", "product_id", "price") == [(70, 1, 1)]
+
+
+def test_draining(load):
+    assert load(draining.drain_inbox, "run_no", "offers") == [(1, PRICES)] * WORKBOOKS
