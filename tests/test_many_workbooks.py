@@ -80,3 +80,8 @@ def test_a_site_run(load):
 
 def test_draining(load):
     assert load(draining.drain_inbox, "run_no", "offers") == [(1, PRICES)] * WORKBOOKS
+
+
+def test_counts_per_file(load):
+    counts = load(ingest.file_load_counts, "file_id", "offers")
+    assert counts == [(file_id, PRICES) for file_id in range(WORKBOOKS)]
