@@ -5,13 +5,14 @@ its one cell on each sheet. It *fits* where the text is what the field `holds`.
 is tried in the same way, so a field is found again however far it has moved.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.functions.codes import pad_code
-from pricetide.functions.expressions import switch
+from pricetide.functions.expressions import computed_once, switch
 from pricetide.functions.numbers import comma_as_point, integer_key, parse_number
 from pricetide.functions.text import strip
 from pricetide.operators.catalog import join_catalog
@@ -20,7 +21,9 @@ from pricetide.schemas import OFFER_SPREAD
 from pricetide.sources.tables import Tables
 
 # What a field can hold: values of some shape, and keys that some table must know.
-HOLDS = ("number", "date", "text", "product", "extcode", "platform_key", "seller")
+SHAPES = ("number", "date", "text")
+KEYS = ("product", "extcode", "platform_key", "seller")
+HOLDS = (*SHAPES, *KEYS)
 
 _DATE_SHAPE = r"[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}"
 
@@ -42,16 +45,9 @@ def field_fits(cells: DataFrame, tables: Tables) -> DataFrame:
         .agg(F.sum("places").alias("places"))
         .where("places > 0")
     )
-    filled = cells.withColumn("text", strip("cell_text")).where("text != ''")
-    tried = (
-        join_catalog(filled, fields, ["mask"])
-        .where("if(banner, row_no = first_row, row_no >= first_row)")
-        .withColumn("key", _key())
-    )
     hits = (
-        lookup(tried, _known_keys(tables), ["holds", "key"], "left", spread_by=OFFER_SPREAD)
-        .where(F.isnotnull("known") | _has_shape())
-        .groupBy("file_id", "field_id", F.expr("bigint(col_no) - own_col as shift"))
+        _fitting_cells(cells, fields, tables)
+        .groupBy("file_id", "field_id", "shift")
         .count()
         .groupBy("file_id", "field_id")
         .agg(F.map_from_entries(F.collect_list(F.struct("shift", "count"))).alias("hits"))
@@ -59,6 +55,25 @@ def field_fits(cells: DataFrame, tables: Tables) -> DataFrame:
     return places.join(hits, ["file_id", "field_id"], "left")
 
 
+def _fitting_cells(cells: DataFrame, fields: DataFrame, tables: Tables) -> DataFrame:
+    """A row for each cell and field that it fits, with its `shift` from the field's own column.
+
+    Shapes are tested where the cells lie. They have no key, so a join would heap them on one task.
+    """
+    filled = cells.withColumn("text", computed_once(strip("cell_text"))).where("text != ''")
+
+    def tried(holds: Sequence[str]) -> DataFrame:
+        pairs = join_catalog(filled, fields.where(F.col("holds").isin(*holds)), ["mask"])
+        return pairs.where("if(banner, row_no = first_row, row_no >= first_row)")
+
+    shaped = tried(SHAPES).where(_has_shape())
+    keyed = tried(KEYS).withColumn("key", computed_once(_key())).where(F.isnotnull("key"))
+    keys = _known_keys(tables)
+    known = lookup(keyed, keys, ["holds", "key"], "left_semi", spread_by=OFFER_SPREAD)
+    hit = ["file_id", "field_id", "bigint(col_no) - own_col as shift"]
+    return shaped.selectExpr(*hit).union(known.selectExpr(*hit))
+
+
 def _has_shape() -> Column:
     text = F.col("text")
     is_number = F.isnotnull(parse_number(comma_as_point(text)))
@@ -93,4 +108,4 @@ def _known_keys(tables: Tables) -> DataFrame:
         "seller": tables.feed_formats.select(F.trim("id1")),
     }
     parts = (one.toDF("key").withColumn("holds", F.lit(holds)) for holds, one in keys.items())
-    return reduce(DataFrame.union, parts).distinct().withColumn("known", F.lit(True))
+    return reduce(DataFrame.union, parts).distinct()

@@ -6,6 +6,8 @@ from random import Random
 
 from pyspark.sql import functions as F
 
+from pricetide.operators import field_fits
+from pricetide.operators.joins import lookup
 from pricetide.plans import delivery_audits, drift
 from pricetide.sources.tables import Tables
 from tests.support import files
@@ -79,6 +81,29 @@ def test_a_sender_who_stays_changed_stays_flagged(spark, given):
     )
 
 
+def test_only_cells_with_a_key_are_looked_up(spark, given, monkeypatch):
+    grid = {(0, 0): "55", (0, 1): "9,5", (1, 0): " 55 ", (1, 1): "none"}
+    data_dir = given(
+        sheet_cells=files.cells_of(1, {"A": grid}),
+        layout_fields=[
+            (1, "book", "key", 0, 0, False, "platform_key"),
+            (2, "book", "price", 0, 1, False, "number"),
+        ],
+        platform_links=[(1, "farmnet", "55", "")],
+    )
+    tables, keys = Tables.open(spark, data_dir), []
+
+    def watched(facts, *arguments, **options):
+        keys.extend(rows(facts, "key"))
+        return lookup(facts, *arguments, **options)
+
+    monkeypatch.setattr(field_fits, "lookup", watched)
+    fits = field_fits.field_fits(tables.sheet_cells.withColumn("mask", F.lit("book")), tables)
+
+    assert keys == [("55",), ("55",)]
+    assert {fit.field_id: fit.hits for fit in fits.collect()} == {1: {0: 2}, 2: {-1: 2, 0: 1}}
+
+
 def test_unresolved_listings(spark, given):
     branch = b"banner\nbanner\nA7;;;;;9\nB8;;;;;9\nB8;;;;;8"
     fields = dict.fromkeys(["PRICE0", "ID_NAME", "ID_MAK", "ID_P", "KOD", "ZAKAZ_MIN", "CNOTE"], 4)
