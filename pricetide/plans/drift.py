@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricetide.layouts import POSITIONAL_LAYOUTS, WORKBOOK_LAYOUTS
-from pricetide.layouts.base import Deliveries, is_among
+from pricetide.layouts.base import WORKBOOK_COLUMNS, Deliveries, is_among
 from pricetide.layouts.inbox import Inbox
 from pricetide.operators.field_fits import field_fits
 from pricetide.operators.joins import lookup
@@ -32,7 +32,7 @@ def detect_layout_drift(spark: SparkSession, source: Source) -> DataFrame:
     with scratch_folder(spark) as scratch:
         deliveries = inbox.opened(scratch)
         texts = deliveries.files.where(is_among(POSITIONAL_LAYOUTS))
-        files = deliveries.workbooks.unionByName(texts.select(*deliveries.workbooks.columns))
+        files = deliveries.workbooks.select(WORKBOOK_COLUMNS).union(texts.select(WORKBOOK_COLUMNS))
         cells = scratch.save(_cells(inbox, deliveries), "cells")
         fits = field_fits(cells, tables).join(files.select("file_id", "arrived_on"), "file_id")
         return detached(

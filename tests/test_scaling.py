@@ -12,12 +12,14 @@ from pricetide.operators.freshness import complete_deliveries
 from pricetide.operators.joins import lookup, measured
 from pricetide.operators.links import links_in_offers
 from pricetide.operators.prices import accepted_prices
+from pricetide.operators.resolution import within_reach
 from pricetide.operators.stocks import stock_totals
 from pricetide.plans import decoding
 from pricetide.plans.loading import files_still_due
 from pricetide.sources.tables import Tables
 from pricetide.stores.folder import scratch_folder
-from tests.support.tables import rows
+from tests.support.files import cells_of
+from tests.support.tables import delivery, rows
 
 BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 
@@ -87,6 +89,43 @@ def test_gathered_files_are_read_by_site_and_format(spark, sample_dir, plan):
     assert "site_key" in pruning and "= csv" in pruning and "inbox_files" not in text
 
 
+def test_a_layout_reads_only_the_links_of_its_competitors(spark, given, spark_conf, plan):
+    data_dir = given(
+        feed_formats=[
+            ("short", "EPRICA", None, None, 70),
+            ("short", None, None, None, 80),
+            ("book", "yugfarm", None, None, 90),
+        ],
+        price_lists=[(70, 5), (80, 6), (90, 7)],
+        competitor_links=[(1, "A7", rival) for rival in (5, 6, 7)],
+    )
+    tables = Tables.open(spark, data_dir)
+    with spark_conf(BROADCAST_LIMIT, -1):
+        links = within_reach(tables, "eprica").competitor_links
+        assert rows(within_reach(tables, "unico").competitor_links) == []
+    assert rows(links, "idrival") == [(5,), (6,)]
+    assert "In(idrival" in plan(links)
+
+
+def test_a_heading_reaches_every_lane_that_has_rows(spark, given):
+    heights = {1: 1, 2: 255, 3: 256, 4: 4095, 5: 5000}
+    cells = [
+        cell
+        for file_id, row in heights.items()
+        for cell in cells_of(file_id, {"A": {(0, 4): "Acme", (row, 0): 55.0, (row, 4): 9.5}})
+    ]
+    data_dir = given(
+        inbox_files=[delivery(file_id, "matrix") for file_id in heights],
+        sheet_cells=cells,
+        feed_formats=[("matrix", "farmnet")],
+    )
+    with scratch_folder(spark) as scratch:
+        inbox = Inbox(Tables.open(spark, data_dir), [Farmnet])
+        listings = inbox.save_listings(scratch, open_workbooks=True)
+        assert dict(rows(listings.deliveries.workbooks, "file_id", "last_row")) == heights
+        assert rows(listings.all(), "row_no", "id1") == [(row, "Acme") for row in heights.values()]
+
+
 def partition_sizes(frame) -> list[int]:
     return list(Counter(rows(frame.select(F.spark_partition_id()))).values())
 
