@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pricetide.layouts import ALL_LAYOUTS, WORKBOOK_LAYOUTS, CodeMapping
 from pricetide.layouts.base import Layout
 from pricetide.layouts.inbox import Inbox
+from pricetide.operators.joins import join_growing
 from pricetide.plans.loading import stage_offers
 from pricetide.plans.run import Run
 from pricetide.schemas import FILE_COUNT, OFFER, TABLES, no_rows
@@ -64,4 +65,5 @@ def report_load_errors(spark: SparkSession, source: Source, **options) -> DataFr
 def offers_per_file(routed: DataFrame, offers: DataFrame) -> DataFrame:
     """The `status`, `layout` and number of `offers` of each routed file."""
     counts = offers.groupBy("file_id").agg(F.count("*").alias("offers"))
-    return routed.join(counts, "file_id", "left").fillna({"offers": 0}).select(*FILE_COUNT)
+    counted = join_growing(routed, counts, ["file_id"], "left")
+    return counted.fillna({"offers": 0}).select(*FILE_COUNT)
