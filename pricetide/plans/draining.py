@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pricetide.operators.joins import join_growing
 from pricetide.plans.archive import archive_files
 from pricetide.plans.run import Run
 from pricetide.plans.sites import RunReport, check_lasting_record, run_site
@@ -64,9 +65,8 @@ def drain_inbox(
     archive = first.store.archive.read()
     run_no = F.row_number().over(Window.orderBy("run_at"))
     runs = archive.select("run_at").distinct().withColumn("run_no", run_no)
-    return (
-        delivered.union(delivered_later)
-        .join(archive.join(runs, "run_at"), _FILE_KEY, "left")
-        .join(first.store.processed_files.read(), _FILE_KEY, "left")
-        .select(*_FILE_KEY, "run_no", F.zeroifnull("offers").alias("offers"), "archive_path")
-    )
+    archived = archive.join(F.broadcast(runs), "run_at")
+    files = join_growing(delivered.union(delivered_later), archived, _FILE_KEY, "left")
+    files = join_growing(files, first.store.processed_files.read(), _FILE_KEY, "left")
+    offers = F.zeroifnull("offers").alias("offers")
+    return files.select(*_FILE_KEY, "run_no", offers, "archive_path")
