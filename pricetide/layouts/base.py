run_all_sites: read the workbook cells once for all sites

Symptom: Every site read all sites' cells five times, so each further site added five full scans of sheet_cells.
Evidence: On tables of 10 x sf0.1 with three sites, Spark's event log shows 15 scans of sheet_cells, 35.7 of the 79.7 million rows read. Three of the five passes only asked whether a workbook has cells, how tall it is and whether it has the mapping sheet.
Fix: One aggregate answers those three questions, and the workbooks of all sites are listed together into a part per site. Sites list their own if that fails or if they share a file id. A matrix now keeps only its own layout's heading rows, since rows let through for other layouts could crowd out its date or seller.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 4498 -> 3540 s, shuffle 9.20 -> 8.67 GB, spill 0.00 -> 0.00 GB, read 6.20 -> 3.89 GB, longest task 12 -> 23 s, peak JVM execution memory of a task 201 -> 294 MB; at 6 GB of input CPU 13965 -> 12545 s, shuffle 56.05 -> 51.78 GB, spill 5.58 -> 6.74 GB, read 33.08 -> 21.79 GB, longest task 30 -> 28 s, peak JVM execution memory of a task 638 -> 872 MB; with hot keys, at 1 GB of input CPU 3308 -> 3395 s, shuffle 9.18 -> 8.66 GB, spill 0.00 -> 0.00 GB, read 6.20 -> 3.89 GB, longest task 8 -> 21 s, peak JVM execution memory of a task 201 -> 294 MB.

@@ -7,7 +7,7 @@ listing that carries our own product code.
 import re
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, reduce
 from operator import or_
 from typing import ClassVar, NamedTuple, Self, TypeVar
@@ -41,6 +41,9 @@ FILE_COLUMNS = ["file_id", "layout", "mask", "dateprice", "lvl"]
 # What a listing keeps of its workbook.
 WORKBOOK_COLUMNS = ["file_id", "mask", "idrival", "layout", "arrived_on"]
 
+# Tells whose a workbook or listing is, where those of several sites are read together.
+SITE_NO = "site_no"
+
 L = TypeVar("L", bound="Layout")
 Step = Callable[[DataFrame, Tables], DataFrame]
 
@@ -102,7 +105,8 @@ class Deliveries:
         files: `file_id`, `file_name`, `content`, `file_format`, `layout`, `mask`, `idrival` and
             `arrived_on`.
         workbooks: The same for the readable workbooks, without name, content and format. Once
-            the run has opened them, each also has the `last_row` of its longest sheet.
+            the run has opened them, each also has the `last_row` of its longest sheet, and the
+            columns of the layouts' `outline`.
         extents: Where the workbooks' cells can be.
         tables: The catalog. Its `sheet_cells` include the workbooks that the run decoded.
         damaged: The workbooks that the run could not decode, if it tried any.
@@ -114,6 +118,17 @@ class Deliveries:
     tables: Tables
     damaged: DataFrame | None = None
 
+    @property
+    def kept_columns(self) -> list[str]:
+        """What a listing keeps of its workbook."""
+        return [*WORKBOOK_COLUMNS, *site_column(self.workbooks)]
+
+    def of_site(self, site_no: int) -> Self:
+        """One site's share of the opened deliveries of several."""
+        frames = {"files": self.files, "workbooks": self.workbooks, "damaged": self.damaged}
+        is_own = F.col(SITE_NO) == site_no
+        return replace(self, **{name: frame.where(is_own) for name, frame in frames.items()})
+
     def files_of(self, layouts: Sequence["Layout"]) -> DataFrame:
         """The files of some layouts."""
         formats = sorted({layout.file_format for layout in layouts})
@@ -192,6 +207,11 @@ class Layout(ABC):
         return {}
 
 
+def site_column(rows: DataFrame) -> list[str]:
+    """`SITE_NO` if the rows are those of several sites, and otherwise no column."""
+    return [name for name in rows.columns if name == SITE_NO]
+
+
 def is_among(layouts: Sequence[Layout]) -> Column:
     """Whether a row's `layout` is one of these."""
     return F.col("layout").isin([layout.name for layout in layouts])
@@ -223,7 +243,7 @@ def to_listings(records: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     listings = listings.withColumn("reason", _first_fault(listings, layouts))
     if (text := layouts[0].record_text(layouts)) is not None:
         listings = listings.withColumn("raw_text", F.when(F.isnotnull("reason"), text))
-    return conform(listings, LISTING)
+    return conform(listings, LISTING | dict.fromkeys(site_column(listings), "int"))
 
 
 def _spell_out_codes(listings: DataFrame, layouts: Sequence[Layout]) -> DataFrame:

@@ -13,14 +13,16 @@ from pyspark.sql import functions as F
 
 from pricetide.functions.dates import utc_clock
 from pricetide.functions.expressions import switch
-from pricetide.layouts import ALL_LAYOUTS, FEED_LAYOUTS, CodeMapping
+from pricetide.layouts import ALL_LAYOUTS, FEED_LAYOUTS, WORKBOOK_LAYOUTS, CodeMapping
 from pricetide.layouts.base import (
     FAULTS,
+    SITE_NO,
     UNREADABLE_FILE,
     Deliveries,
     Extents,
     Layout,
     is_among,
+    site_column,
     to_listings,
 )
 from pricetide.layouts.rows import WorkbookLayout
@@ -32,7 +34,7 @@ from pricetide.session import map_side_by_side, side_by_side
 from pricetide.settings import SiteSettings
 from pricetide.sources.tables import Tables
 from pricetide.sources.workbooks import decode_workbooks
-from pricetide.stores.folder import Folder
+from pricetide.stores.folder import Folder, Parts
 
 # Layouts of one file format, which are read in a single pass.
 Group = tuple[Layout, ...]
@@ -61,6 +63,26 @@ def gathered_for(files: DataFrame, site: str) -> DataFrame:
     return files.where((F.col("site_key") == F.xxhash64(F.lit(site))) & (F.col("site") == site))
 
 
+def list_workbooks(
+    tables: Tables, files: DataFrame, sites: Sequence[str], scratch: Folder
+) -> dict[str, "Listings"]:
+    """Open and list the gathered workbooks of several sites together, and give each site its own.
+
+    Cells do not name their site, so on its own each site would read those of all. No site gets any
+    listings here if two of them use the same file id, which is all that ties a cell to its file.
+    """
+    if len(sites) < 2:
+        return {}
+    site_no = F.array_position(F.lit(list(sites)), F.col("site")).cast("int") - 1
+    files = files.withColumn(SITE_NO, site_no).where(F.col(SITE_NO) >= 0)
+    inbox = Inbox(tables, [CodeMapping, *WORKBOOK_LAYOUTS], gathered=files)
+    is_shared = (F.min(SITE_NO) < F.max(SITE_NO)).alias("is_shared")
+    ids = inbox.deliveries.workbooks.groupBy("file_id").agg(is_shared)
+    if not ids.where("is_shared").isEmpty():
+        return {}
+    return dict(zip(sites, inbox.save_workbooks_by_site(scratch, len(sites))))
+
+
 @dataclass(frozen=True)
 class Listings:
     """What the deliveries list, as one frame per file format, and all that follows from it."""
@@ -72,6 +94,11 @@ class Listings:
     def layouts(self) -> list[Layout]:
         return [layout for group in self.frames for layout in group]
 
+    def with_settings(self, settings: SiteSettings) -> "Listings":
+        """The same listings, to be learned from and resolved under a site's settings."""
+        groups = (tuple(type(layout)(settings) for layout in group) for group in self.frames)
+        return replace(self, frames=dict(zip(groups, self.frames.values())))
+
     def all(self) -> DataFrame:
         """Every listing, faulty and unwanted ones included."""
         return _union(self.frames.values())
@@ -142,6 +169,7 @@ class Inbox:
     """An inbox, routed and ready to be read in some layouts. Files of other layouts are ignored.
 
     `gathered` files, which are routed already, take the place of the tables' `inbox_files`.
+    If their workbooks are `listed` already, by `list_workbooks`, they are not saved again.
     """
 
     def __init__(
@@ -150,8 +178,10 @@ class Inbox:
         layouts: Sequence[type[Layout]] = ALL_LAYOUTS,
         settings: SiteSettings = SiteSettings(),
         gathered: DataFrame | None = None,
+        listed: Listings | None = None,
     ):
         self._layouts, self._settings, self._is_gathered = layouts, settings, gathered is not None
+        self._listed = listed
         self.routed = gathered or _with_file_format(route(tables, layouts), layouts)
         files = _files_to_read(self.routed)
         readers = [layout(settings) for layout in layouts]
@@ -188,25 +218,44 @@ class Inbox:
             return _save(self._record_groups, self.deliveries, scratch)
 
         def of_workbooks() -> Listings:
+            if self._listed:
+                return self._listed.with_settings(self._settings)
             deliveries = self.opened(scratch) if open_workbooks else self.deliveries
             return _save(self._workbook_groups, deliveries, scratch)
 
         records, workbooks = side_by_side(scratch.spark, of_records, of_workbooks)
         return Listings({**records.frames, **workbooks.frames}, workbooks.deliveries)
 
+    def save_workbooks_by_site(self, scratch: Folder, sites: int) -> list[Listings]:
+        """Open the workbooks and save their listings, with a part for each `SITE_NO`."""
+        deliveries, groups = self.opened(scratch), self._workbook_groups
+
+        def save(group: Group) -> Parts:
+            listings = _read(group, deliveries).sortWithinPartitions(SITE_NO, "layout")
+            return scratch.save_parts(listings, "listings", by=[SITE_NO])
+
+        saved = dict(zip(groups, map_side_by_side(scratch.spark, save, groups)))
+        return [
+            Listings(
+                {group: parts.read(site_no=site_no) for group, parts in saved.items()},
+                deliveries.of_site(site_no),
+            )
+            for site_no in range(sites)
+        ]
+
     def opened(self, scratch: Folder) -> Deliveries:
         """The deliveries with all workbooks opened, and those that would not open set apart."""
         deliveries, tables = self.deliveries, self.deliveries.tables
         cells = deliveries.cells_for(dict.fromkeys(self._of_workbooks, F.lit(True)))
+        outlines = scratch.save(self._outlines(cells), "outlines")
         unopened = deliveries.join_workbooks(
-            deliveries.files_of(self._of_workbooks), cells.select("file_id").distinct(), "left_anti"
+            deliveries.files_of(self._of_workbooks), outlines.select("file_id"), "left_anti"
         )
         decoded = decode_workbooks(unopened, scratch)
         failures = decoded.failures.withColumnRenamed("problem", "error")
-        last_row = F.max("row_no").alias("last_row")
-        heights = cells.unionByName(decoded.cells).groupBy("file_id").agg(last_row)
+        outlines = outlines.unionByName(self._outlines(decoded.cells))
         verdicts = join_growing(deliveries.workbooks, failures, ["file_id"], "left")
-        verdicts = scratch.save(join_growing(verdicts, heights, ["file_id"], "left"), "workbooks")
+        verdicts = scratch.save(join_growing(verdicts, outlines, ["file_id"], "left"), "workbooks")
         failed = F.isnotnull("error")
         return replace(
             deliveries,
@@ -215,6 +264,13 @@ class Inbox:
             tables=tables.replace(sheet_cells=tables.sheet_cells.unionByName(decoded.cells)),
         )
 
+    def _outlines(self, cells: DataFrame) -> DataFrame:
+        """A row for each workbook that has cells, with all that the layouts ask about it."""
+        asked = {"last_row": F.max("row_no")}
+        for layout in self._of_workbooks:
+            asked |= layout.outline()
+        return cells.groupBy("file_id").agg(*(value.alias(name) for name, value in asked.items()))
+
 
 def _layout_to_read() -> Column:
     """The layout in which a routed file is read, which is null for one that is left alone."""
@@ -239,6 +295,7 @@ def _files_to_read(routed: DataFrame) -> DataFrame:
         "idrival",
         _layout_to_read().alias("layout"),
         utc_clock("arrived_at").cast("date").alias("arrived_on"),
+        *site_column(routed),
     )
 
 

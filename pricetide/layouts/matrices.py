@@ -10,7 +10,7 @@ from pricetide.functions.codes import fit_code
 from pricetide.functions.dates import DAY_FIRST, DAY_FIRST_WITH_TIME, parse_date
 from pricetide.functions.numbers import integer_key, parse_number, parse_price
 from pricetide.functions.text import piece, strip, text_after
-from pricetide.layouts.base import WORKBOOK_COLUMNS, Deliveries, by_layout, is_among
+from pricetide.layouts.base import Deliveries, by_layout, is_among
 from pricetide.layouts.rows import WorkbookLayout
 from pricetide.operators.catalog import join_catalog
 from pricetide.operators.links import links_in_listings
@@ -74,13 +74,16 @@ class MatrixLayout(WorkbookLayout):
             ranges = column_ranges(deliveries.tables.feed_formats, numbered)
             workbooks = join_catalog(workbooks, ranges, ["mask", "layout"], "left")
         cells = deliveries.cells_for({layout: layout.may_need() for layout in layouts})
+        # The scan also lets other layouts' heading rows pass, which would crowd out a sheet's own.
+        in_heading = declared(lambda layout: F.col("row_no").isin(*layout.heading_rows))
+        in_data = F.expr("row_no >= first_row")
         listings = matrix_listings(
-            deliveries.join_workbooks(cells, workbooks),
+            deliveries.join_workbooks(cells, workbooks).where(in_heading | in_data),
             is_price=declared(lambda layout: layout.is_price_column()),
             is_needed=F.expr("array_contains(needed, col_no)"),
             is_label=F.col("has_labels"),
             heading_depth=max(len(layout.heading_rows) for layout in layouts),
-            keep=WORKBOOK_COLUMNS,
+            keep=deliveries.kept_columns,
         )
         code = cell(declared(lambda layout: layout.code_column)).text
         counts = declared(lambda layout: layout.is_listing())

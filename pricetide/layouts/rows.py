@@ -9,14 +9,7 @@ from pyspark.sql import functions as F
 from pricetide.functions.codes import without_lot_suffixes
 from pricetide.functions.numbers import integer_key
 from pricetide.functions.text import strip
-from pricetide.layouts.base import (
-    FILE_COLUMNS,
-    WORKBOOK_COLUMNS,
-    Deliveries,
-    Layout,
-    by_layout,
-    is_among,
-)
+from pricetide.layouts.base import FILE_COLUMNS, Deliveries, Layout, by_layout, is_among
 from pricetide.operators.catalog import goods, has_layout, join_catalog, sellers, with_products
 from pricetide.operators.links import anchors_with_peers, links_in_listings, links_through_anchors
 from pricetide.operators.outside_keys import barcode_key, platform_key, with_competitor_key
@@ -39,6 +32,10 @@ class WorkbookLayout(Layout):
     first_row: ClassVar[int]
     columns: ClassVar[tuple[int, ...]] = ()
 
+    def outline(self) -> dict[str, Column]:
+        """Aggregates of a workbook's cells that become its columns when a run opens it."""
+        return {}
+
     def needed_columns(self) -> list[int]:
         """The columns whose cells are kept with a listing."""
         return list(self.columns)
@@ -71,7 +68,7 @@ class RowLayout(WorkbookLayout):
         cells = deliveries.join_workbooks(only_values_of(cells, sorted(read)), workbooks)
         cells = cells.where("row_no >= first_row")
         is_price, is_needed = F.expr("col_no = price_col"), F.expr("array_contains(needed, col_no)")
-        return row_listings(cells, is_price, is_needed, keep=WORKBOOK_COLUMNS)
+        return row_listings(cells, is_price, is_needed, keep=deliveries.kept_columns)
 
 
 class Iaprotek(RowLayout):
@@ -249,12 +246,20 @@ class CodeMapping(RowLayout):
         pairs = listings.where(F.col("sheet") == self.sheet).select("code", "extcode", "idrival")
         return with_products(pairs.distinct(), goods(tables.products))
 
+    def outline(self) -> dict[str, Column]:
+        return {self._has_sheet: F.bool_or(F.col("sheet") == self.sheet)}
+
     def faulty_files(self, deliveries: Deliveries) -> DataFrame:
-        """The workbooks that lack the sheet."""
-        with_sheet = deliveries.cells_for({self: F.col("sheet") == self.sheet})
-        return (
-            deliveries.workbooks.where(is_among([self]))
-            .join(with_sheet.select("file_id").distinct(), "file_id", "left_anti")
-            .withColumn("reason", F.lit("sheet"))
-            .withColumn("error", F.lit(f"the mapping has no cells on a sheet named {self.sheet}"))
-        )
+        """The workbooks that lack the sheet. Those that the run opened know this already."""
+        mappings = deliveries.workbooks.where(is_among([self]))
+        if self._has_sheet in mappings.columns:
+            lacking = mappings.where(~F.col(self._has_sheet).eqNullSafe(True))
+        else:
+            with_sheet = deliveries.cells_for({self: F.col("sheet") == self.sheet})
+            lacking = mappings.join(with_sheet.select("file_id").distinct(), "file_id", "left_anti")
+        error = f"the mapping has no cells on a sheet named {self.sheet}"
+        return lacking.withColumns({"reason": F.lit("sheet"), "error": F.lit(error)})
+
+    @property
+    def _has_sheet(self) -> str:
+        return f"has_{self.name}_sheet"

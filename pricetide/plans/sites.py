@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pricetide.layouts import ALL_LAYOUTS
 from pricetide.layouts.base import Layout
-from pricetide.layouts.inbox import Inbox, gather, gathered_for
+from pricetide.layouts.inbox import Inbox, Listings, gather, gathered_for, list_workbooks
 from pricetide.plans.ingest import offers_per_file
 from pricetide.plans.loading import files_done, files_still_due, stage_offers
 from pricetide.plans.publishing import PUBLISHERS, Publisher, publish
@@ -50,17 +50,19 @@ def run_site(
     layouts: Sequence[type[Layout]] = ALL_LAYOUTS,
     publishers: Mapping[str, Publisher] = PUBLISHERS,
     gathered: DataFrame | None = None,
+    listed: Listings | None = None,
 ) -> RunReport:
     """Load the files that no earlier run has, and publish their offers.
 
     Recording a run's files is what makes it count. If it stops before that, its files are loaded
     again. If it stops afterwards, or a publisher fails, the next run first completes it from
     staging. Stocks depend on order, so a publisher that fails again is held back for later runs.
-    The new files are `gathered` here, unless the caller has done that for several sites at once.
+    The new files are `gathered` and their workbooks `listed` here, unless the caller has done that
+    for several sites at once.
     """
     store = run.store
     if store.processed_files.log.latest().rows_written(run.id) is None:
-        _load_new_files(run, layouts, gathered)
+        _load_new_files(run, layouts, gathered, listed)
     if not run.settings.collect_stocks:
         publishers = {name: one for name, one in publishers.items() if name != "stored_stocks"}
     failures: dict[str, Exception] = {}
@@ -100,9 +102,9 @@ def run_all_sites(
 ) -> DataFrame:
     """Run each site on its own files, with its own settings and tables, and report what it wrote.
 
-    The inbox is routed and its content read once for all sites, except those whose database has a
-    catalog of their own. A failure is logged and leaves the counts that it prevented null; other
-    sites carry on.
+    The inbox is routed, its content read and its workbooks listed once for all sites, except those
+    whose database has a catalog of their own. A failure is logged and leaves the counts that it
+    prevented null; other sites carry on.
     """
     shared = Run.open(spark, source, output_dir=output_dir, run_at=run_at)
     names = [site for (site,) in shared.tables.inbox_files.select("site").distinct().collect()]
@@ -118,9 +120,12 @@ def run_all_sites(
     done = [files for _, of_run in ready.values() for files in of_run]
     with scratch_folder(spark) as scratch:
         files = gather(files_still_due(shared.tables, done, scratch), ALL_LAYOUTS, scratch)
+        sharing = sorted(site for site, (run, _) in ready.items() if not run.database)
+        listed = _list_together(shared, files, sharing, scratch)
 
         def run_one(site: str, run: Run) -> RunReport:
-            return run_site(run, gathered=None if run.database else gathered_for(files, site))
+            gathered = gathered_for(files, site) if site in sharing else None
+            return run_site(run, gathered=gathered, listed=listed.get(site))
 
         steps = {site: partial(run_one, site, run) for site, (run, _) in ready.items()}
         reports, _ = attempt_each(spark, steps)
@@ -159,13 +164,26 @@ def check_lasting_record(settings: SiteSettings, output_dir: str | None) -> None
         raise SettingsError("a site with a database needs an output folder to record its files in")
 
 
-def _load_new_files(run: Run, layouts: Sequence[type[Layout]], files: DataFrame | None) -> None:
+def _list_together(
+    shared: Run, files: DataFrame, sites: Sequence[str], scratch: Folder
+) -> Mapping[str, Listings]:
+    """If this fails, each site lists its own workbooks, so that only the one at fault is lost."""
+    try:
+        return list_workbooks(shared.tables, files, sites, scratch)
+    except Exception:
+        logger.exception("listing the workbooks of all sites together failed")
+        return {}
+
+
+def _load_new_files(
+    run: Run, layouts: Sequence[type[Layout]], files: DataFrame | None, listed: Listings | None
+) -> None:
     processed = run.store.processed_files
     with scratch_folder(run.spark) as scratch:
         if files is None:
             due = files_still_due(run.tables, files_done(run, processed), scratch, layouts)
             files = gather(due, layouts, scratch)
-        inbox = Inbox(run.tables, layouts, run.settings, files)
+        inbox = Inbox(run.tables, layouts, run.settings, files, listed)
         counts = offers_per_file(files, stage_offers(run, inbox, open_workbooks=True))
         processed.add(run.id, counts.withColumn("source", F.lit(run.source)))
 

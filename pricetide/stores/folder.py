@@ -1,13 +1,15 @@
 """Folders on the cluster's shared storage, for results and for intermediate tables."""
 
 import tempfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pricetide.schemas import ddl, no_rows
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -33,6 +35,12 @@ class Folder:
         frame.write.parquet(path, partitionBy=list(partition_by) or None)
         return self.spark.read.schema(frame.schema).parquet(path)
 
+    def save_parts(self, frame: DataFrame, label: str, by: Sequence[str]) -> "Parts":
+        """As `save`, for a table that is read part by part. The columns `by` number the parts."""
+        table = self / f"{label}-{uuid4().hex}"
+        frame.write.parquet(table.path, partitionBy=list(by))
+        return Parts(table, dict(frame.drop(*by).dtypes))
+
     def qualified_path(self) -> str:
         """The absolute path with its scheme, as Spark reports it for the files below it."""
         system, path = _locate(self)
@@ -80,6 +88,22 @@ class Folder:
             raise FileExistsError(f"{target} was created by another writer")
 
 
+@dataclass(frozen=True)
+class Parts:
+    """A saved table whose parts are read on their own, so that joins go by the size of a part."""
+
+    folder: Folder
+    columns: Mapping[str, str]
+
+    def read(self, **numbers: int) -> DataFrame:
+        """The rows of the part with these numbers, given in the order in which it was saved."""
+        spark, name = self.folder.spark, "/".join(f"{by}={n}" for by, n in numbers.items())
+        if not self.folder.has(name):
+            return no_rows(spark, self.columns)
+        rows = spark.read.schema(ddl(self.columns)).parquet((self.folder / name).path)
+        return rows.select(*self.columns)
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession) -> Iterator[Folder]:
     """A fresh folder for intermediate tables that is removed again when the block ends."""
