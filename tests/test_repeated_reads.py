@@ -5,13 +5,13 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from pricetide.layouts import WORKBOOK_LAYOUTS, CodeMapping
+from pricetide.layouts import POSITIONAL_LAYOUTS, WORKBOOK_LAYOUTS, CodeMapping
 from pricetide.layouts.inbox import Inbox
 from pricetide.plans import sites
 from pricetide.plans.run import Run
 from pricetide.settings import Sites
 from pricetide.sources.tables import Tables
-from pricetide.stores.folder import Folder
+from pricetide.stores.folder import Folder, scratch_folder
 from tests.support import files
 from tests.support.tables import DAY, delivery, good, rows
 
@@ -131,3 +131,30 @@ def test_sites_list_their_own_workbooks_if_they_cannot_share(
 def test_workbooks_are_listed_without_a_site_s_settings(spark, given):
     inbox = Inbox(Tables.open(spark, given()), [CodeMapping, *WORKBOOK_LAYOUTS], settings=None)
     assert rows(inbox.listings().all()) == []
+
+
+def test_each_step_reads_only_its_own_listings(spark, given):
+    def rows_in_files(frame) -> int:
+        paths = frame.inputFiles()
+        return spark.read.parquet(*paths).count() if paths else 0
+
+    # Made up for the test: repeated, faulty and empty lines, and files without an id or content.
+    data_dir = given(
+        inbox_files=[
+            delivery(1, "short", b"A7;95\nA7;95\n;96\n\nA8;none"),
+            delivery(None, "short", b"A9;97"),
+            delivery(2, "short"),
+            delivery(3, "dated", b"\n\n;000001;50;;;;15.03.2024;7"),
+        ],
+        feed_formats=[("short", "eprica"), ("dated", "april_krdcsv")],
+    )
+    with scratch_folder(spark) as scratch:
+        listings = Inbox(Tables.open(spark, data_dir), POSITIONAL_LAYOUTS).save_listings(scratch)
+        short, undelivered, dated = map(listings.readable, listings.layouts)
+
+        assert rows(short, "file_id", "extcode") == [(None, "A9"), (1, ""), (1, "A7"), (1, "A7")]
+        assert rows(undelivered) == [] and rows(dated, "code") == [("000001",)]
+        assert rows(listings.rejects(), "file_id", "reason") == [(1, "price"), (2, "file")]
+        assert listings.all().count() == 7
+        steps = (short, undelivered, dated, listings.rejects())
+        assert [rows_in_files(step) for step in steps] == [4, 0, 1, 2]
