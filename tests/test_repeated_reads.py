@@ -5,8 +5,9 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from pricetide.layouts import POSITIONAL_LAYOUTS, WORKBOOK_LAYOUTS, CodeMapping
+from pricetide.layouts import DBF_LAYOUTS, POSITIONAL_LAYOUTS, WORKBOOK_LAYOUTS, CodeMapping
 from pricetide.layouts.inbox import Inbox
+from pricetide.operators.resolution import ANY_PLATFORM, OWN_PLATFORM, by_platform_key, share_links
 from pricetide.plans import sites
 from pricetide.plans.run import Run
 from pricetide.settings import Sites
@@ -158,3 +159,53 @@ def test_each_step_reads_only_its_own_listings(spark, given):
         assert listings.all().count() == 7
         steps = (short, undelivered, dated, listings.rejects())
         assert [rows_in_files(step) for step in steps] == [4, 0, 1, 2]
+
+
+def test_layouts_share_one_join_of_links_and_products(spark, given, scans):
+    # Made up for the test: links that repeat, lack a key, or lead to no product or to no code.
+    widths = {"PRICERUB": 3, "NAME": 4, "CODE_OWN": 1, "CODEPOST": 2, "PRICEDATA": 8}
+    lots = [
+        {"PRICERUB": 9, "NAME": "7", "CODEPOST": code, "PRICEDATA": "20240315"}
+        for code in ("A1", "A2", "A9")
+    ]
+    data_dir = given(
+        inbox_files=[
+            delivery(1, "short", b"A1;95\nA2;95\nA3;95\nA9;95"),
+            delivery(2, "table", files.dbf(widths, lots)),
+        ],
+        feed_formats=[("short", "eprica", None, None, 70), ("table", "unico", "7", None, 71)],
+        price_lists=[(70, 5), (71, 5)],
+        products=[good(1), good(1, "000011"), (3, None)],
+        competitor_links=[
+            *[(1, "A1", 5), (2, "A2", 5), (None, "A2", 5), (3, "A3", 5), (3, "A3", 5)],
+            *[(1, None, 5), (1, "A9", None), (1, "A9", 6)],
+        ],
+    )
+    tables = Tables.open(spark, data_dir)
+    with scratch_folder(spark) as scratch:
+        listings = Inbox(tables, [*POSITIONAL_LAYOUTS, *DBF_LAYOUTS]).save_listings(scratch)
+        offers = listings.offers(tables, scratch)
+
+        assert (scans("competitor_links"), scans("products"), scans("platform_links")) == (1, 1, 0)
+        codes = ["000001", "000011"]
+        expected = [(1, code) for code in [None, None, *codes]]
+        expected += [(2, code) for code in [None, None, None, *codes]]
+        assert rows(offers, "file_id", "code") == expected
+        assert rows(offers) == rows(listings.offers(tables))
+
+
+def test_shared_platform_links_resolve_as_the_whole_table_does(spark, given):
+    platforms = ["farmnet", "farmnet", "Аптека", "", None]
+    data_dir = given(
+        products=[good(1), (3, None)],
+        platform_links=[(n, platform, "p", "m") for n in (1, 2, 3, None) for platform in platforms],
+    )
+    tables = Tables.open(spark, data_dir)
+    listings = spark.sql("from values ('p', 'm'), (null, 'm') t(product_id, producer_id) select *")
+    resolve_by = {"farmnet": [OWN_PLATFORM], "unused": [OWN_PLATFORM], None: [ANY_PLATFORM]}
+    with scratch_folder(spark) as scratch:
+        shared = share_links(tables, resolve_by, scratch)
+        for platform, matches in {"farmnet": 2, "unused": 0, None: 5}.items():
+            expected = [(None,)] * matches + [("000001",)] * matches
+            assert rows(by_platform_key(listings, shared[platform], platform), "code") == expected
+            assert rows(by_platform_key(listings, tables, platform), "code") == expected
